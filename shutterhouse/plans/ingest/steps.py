@@ -1,0 +1,149 @@
+"""The import's steps. Each takes an operational table and valid feed rows, and returns the table.
+
+An import only adds: stored rows always win. Emails, URLs and names match exactly, and feed rows
+that name an unknown user or file are dropped. New ids start above `ids_above`, by default the
+table's highest id; `id_floors` gives values that are also safe next to orphaned rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shutterhouse.frames import union_all
+from shutterhouse.functions.text import split_names
+from shutterhouse.operators.integrity import apply_defaults, check_unique
+from shutterhouse.operators.merge import insert_missing
+from shutterhouse.schemas.collections import COLLECTIONS, Collection
+from shutterhouse.schemas.feeds import MEDIAFILE_FEED
+from shutterhouse.schemas.table import Table
+from shutterhouse.sources.quarantine import rejections
+
+URL = "object_storage_url"
+
+
+def id_floors(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    """Return, per table, the highest id that it holds or that any of the tables points at.
+
+    A new row under the id of a vanished one would silently adopt that row's orphans.
+    """
+    ids = []
+    for table, rows in tables.items():
+        uses = [(table, "id"), *((key.parent, key.column) for key in table.foreign_keys)]
+        pairs = ", ".join(f"'{parent.name}', {column}" for parent, column in uses)
+        ids.append(rows.selectExpr(f"stack({len(uses)}, {pairs}) AS (table_name, id)"))
+    highest = dict(union_all(ids).groupBy("table_name").max("id").collect())
+    return {table: highest.get(table.name, 0) for table in tables}
+
+
+def ingest_users(users: DataFrame, valid: DataFrame, ids_above: int | None = None) -> DataFrame:
+    """Add a user for each new email of the file feed, under the name on its first row."""
+    named = valid.selectExpr("user_email AS email", "user_name AS display_name", "line_no")
+    return insert_missing(users, named, ["email"], "line_no", ids_above=ids_above)
+
+
+def name_conflicts(users: DataFrame, valid: DataFrame) -> DataFrame:
+    """Return each new `email` that comes with several names, and so breaks the unique key."""
+    names = valid.selectExpr("user_email AS email", "user_name").distinct()
+    return check_unique(names, ["email"]).join(users, "email", "left_anti")
+
+
+def conflict_reports(conflicts: DataFrame) -> DataFrame:
+    """Turn name conflicts into quarantine rows. The users are still loaded."""
+    return rejections(conflicts, MEDIAFILE_FEED, "email_not_unique")
+
+
+def ingest_mediafiles(
+    mediafiles: DataFrame, valid: DataFrame, users: DataFrame, ids_above: int | None = None
+) -> DataFrame:
+    """Add a file for each new URL, with the owner, flag and times of its first row."""
+    owned = _with_user_id(valid, users).select("line_no", *mediafiles.drop("id").columns)
+    return insert_missing(mediafiles, owned, [URL], "line_no", ids_above=ids_above)
+
+
+def parse_lists(feed: DataFrame, collections: Sequence[Collection] = COLLECTIONS) -> DataFrame:
+    """Turn the album and tag lists into a row per `kind` and `name`, keeping repeats."""
+    others = feed.drop(*(collection.list_column for collection in COLLECTIONS)).columns
+    lists = [F.col(collection.list_column).alias(collection.kind) for collection in collections]
+    return feed.unpivot(others, lists, "kind", "names").select(
+        *others, "kind", F.explode(split_names(F.col("names"))).alias("name")
+    )
+
+
+def listed_names(
+    feed: DataFrame, mediafiles: DataFrame, collections: Sequence[Collection] = COLLECTIONS
+) -> DataFrame:
+    """Parse the lists of known files, with `mediafile_id` and `user_id` in place of the URL.
+
+    URLs are resolved before the lists are split, so each long URL is shuffled only once.
+    """
+    files = mediafiles.selectExpr(URL, "id AS mediafile_id", "user_id")
+    return parse_lists(feed.join(files, URL).drop(URL), collections)
+
+
+def ingest_collections(
+    collection: Collection,
+    stored: DataFrame,
+    listed: DataFrame,
+    now: datetime,
+    ids_above: int | None = None,
+) -> DataFrame:
+    """Create the listed albums or tags that the files' owners do not have yet."""
+    named = listed.where(F.col("kind") == collection.kind).select("user_id", "name")
+    complete = apply_defaults(named, collection.table, now)
+    return insert_missing(stored, complete, ["user_id", "name"], ids_above=ids_above)
+
+
+def listed_links(collection: Collection, listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give each listed name the id of the album or tag of that name that the file's owner has."""
+    ids = stored.select("user_id", "name", F.col("id").alias(collection.id_column))
+    return listed.where(F.col("kind") == collection.kind).join(ids, ["user_id", "name"])
+
+
+def ingest_links(
+    collection: Collection,
+    links: DataFrame,
+    listed: DataFrame,
+    stored: DataFrame,
+    ids_above: int | None = None,
+) -> DataFrame:
+    """Link each listed file to its owner's album or tag of that name. No link is ever removed."""
+    pair = ["mediafile_id", collection.id_column]
+    wanted = listed_links(collection, listed, stored).select(*pair)
+    return insert_missing(links, wanted, pair, ids_above=ids_above)
+
+
+def ingest_duplicate_pairs(
+    duplicates: DataFrame, pairs: DataFrame, mediafiles: DataFrame, ids_above: int | None = None
+) -> DataFrame:
+    """Store each reported pair of known files once, the smaller file id first."""
+    for side in (1, 2):
+        files = mediafiles.selectExpr(f"{URL} AS {URL}_{side}", f"id AS file_{side}")
+        pairs = pairs.join(files, f"{URL}_{side}")
+    ordered = pairs.select(
+        F.least("file_1", "file_2").alias("mediafile_1_id"),
+        F.greatest("file_1", "file_2").alias("mediafile_2_id"),
+    )
+    return insert_missing(duplicates, ordered, ordered.columns, ids_above=ids_above)
+
+
+def supplied_preferences(lines: DataFrame, users: DataFrame) -> DataFrame:
+    """Tie parsed preference lines to known users, under the table's own column names."""
+    return _with_user_id(lines, users).selectExpr(
+        "user_id", "dark_theme AS is_dark_theme", "is_ai AS is_ai_allowed", "line_no"
+    )
+
+
+def ingest_user_preferences(
+    preferences: DataFrame, valid: DataFrame, users: DataFrame, ids_above: int | None = None
+) -> DataFrame:
+    """Give each user who has no preferences those of their first line."""
+    supplied = supplied_preferences(valid, users)
+    return insert_missing(preferences, supplied, ["user_id"], "line_no", ids_above=ids_above)
+
+
+def _with_user_id(rows: DataFrame, users: DataFrame) -> DataFrame:
+    return rows.join(users.selectExpr("email AS user_email", "id AS user_id"), "user_email")

@@ -1,0 +1,31 @@
+"""Writing a set of tables in dependency order, so that a restart skips what is already stored."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+
+from shutterhouse.errors import LoadStopped
+from shutterhouse.frames import run_together
+from shutterhouse.schemas.table import Table
+from shutterhouse.sources.store import Store
+
+# Tables that do not depend on each other, each with the function that writes it.
+Stage = Mapping[Table, Callable[[], object]]
+
+
+def run_stages(
+    store: Store, stages: Iterable[Stage], stop_after: Table | None = None
+) -> dict[Table, Counter[str]]:
+    """Write each stage's tables side by side, and return what each write counted.
+
+    No stage starts after a failure. With `stop_after`, the run halts with `LoadStopped` once the
+    stage that holds that table is stored.
+    """
+    counts = {}
+    for stage in stages:
+        run_together(store.spark, [step for table, step in stage.items() if not store[table].is_done()])
+        if stop_after in stage:
+            raise LoadStopped(f"Run {store.run} stopped after {stop_after.name}.")
+        counts |= {table: Counter(store[table].last_commit().counts) for table in stage}
+    return counts
