@@ -7,7 +7,7 @@ be broadcast, and why a span of it may be collected.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.errors import CalendarGapError
+from shutterhouse.frames import small_frame
 from shutterhouse.operators.keys import highest
 
 log = logging.getLogger(__name__)
@@ -83,3 +84,10 @@ def with_full_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Add the day that each row's `date_key` stands for."""
     calendar = dim_date.select(F.col("id").alias("date_key"), "full_date")
     return fact.join(F.broadcast(calendar), "date_key")
+
+
+def with_neighbouring_dates(rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
+    """Add the `previous_date` and `next_date` of each row's date among the sorted `dates`."""
+    neighbours = list(zip(dates, [None, *dates], [*dates[1:], None]))
+    ddl = f"{column} date, previous_date date, next_date date"
+    return rows.join(F.broadcast(small_frame(rows.sparkSession, neighbours, ddl)), column)

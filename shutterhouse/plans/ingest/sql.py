@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shutterhouse.plans.sql import latest_of
+from shutterhouse.plans.sql import ALL_SOURCES, latest_of
 
 
 def _flag(text: str) -> str:
@@ -197,3 +197,84 @@ FROM preference_lines JOIN users ON email = user_email
 WHERE status = 'ok' AND id NOT IN (SELECT user_id FROM preferences)
 GROUP BY id
 """
+
+
+def import_totals(batch: str) -> str:
+    """Define `totals`: what each batch adds to each table. `batch` is SQL over a feed row.
+
+    Users and files are named by email and URL, since new ids are open. Each has the batch `since`
+    which it exists, and a list, pair or preference only counts from then on.
+    """
+
+    def collections(kind: str) -> str:
+        return f"""
+    UNION ALL
+    SELECT 'app_{kind}s', min(batch) FROM listed
+    WHERE kind = '{kind}'
+      AND NOT EXISTS (FROM {kind}s WHERE user_id = owner_id AND name = listed.name)
+    GROUP BY owner_id, new_owner, name
+    UNION ALL
+    SELECT 'app_{kind}_links', min(batch) FROM listed
+    WHERE kind = '{kind}' AND NOT EXISTS (
+        FROM {kind}_links JOIN {kind}s stored ON stored.id = {kind}_id
+        WHERE mediafile_id = file_id AND user_id = owner_id AND stored.name = listed.name
+    )
+    GROUP BY object_storage_url, name"""
+
+    feeds = ("mediafiles", "albums_tags", "duplicates", "preferences")
+    batches = " UNION ".join(f"SELECT {batch} AS batch FROM feed_{feed}" for feed in feeds)
+    stored = " UNION ALL ".join(f"SELECT 'app_{t}', count(*) FROM {t}" for t in ALL_SOURCES)
+    return f"""{latest_of(*ALL_SOURCES)}, {CONVERTED_FILE_ROWS}, {PARSED_PREFERENCE_LINES},
+{LIST_NAMES},
+all_users AS (
+    SELECT email, id AS owner_id, NULL AS new_owner, DATE '-infinity' AS since FROM users
+    UNION ALL
+    SELECT user_email, NULL, user_email, min({batch}) FROM valid_rows
+    WHERE user_email NOT IN (SELECT email FROM users) GROUP BY user_email
+),
+all_files AS (
+    SELECT object_storage_url, id AS file_id, user_id AS owner_id, NULL AS new_owner,
+           DATE '-infinity' AS since
+    FROM mediafiles
+    UNION ALL
+    (SELECT object_storage_url, NULL, owner_id, new_owner, {batch} AS batch
+     FROM valid_rows JOIN all_users ON email = user_email
+     ANTI JOIN mediafiles USING (object_storage_url)
+     QUALIFY row_number() OVER (PARTITION BY object_storage_url ORDER BY batch, line_no) = 1)
+),
+listed AS (
+    SELECT *, {batch} AS batch FROM list_names JOIN all_files USING (object_storage_url)
+    WHERE since <= batch
+),
+added(table_name, batch) AS (
+    SELECT 'app_users', since FROM all_users WHERE owner_id IS NULL
+    UNION ALL SELECT 'app_mediafiles', since FROM all_files WHERE file_id IS NULL
+    {collections("album")} {collections("tag")}
+    UNION ALL
+    SELECT 'app_duplicates', min({batch}) FROM feed_duplicates
+    JOIN all_files a ON a.object_storage_url = object_storage_url_1
+    JOIN all_files b ON b.object_storage_url = object_storage_url_2
+    WHERE object_storage_url_1 <> object_storage_url_2 AND greatest(a.since, b.since) <= {batch}
+      AND NOT EXISTS (
+          FROM duplicates WHERE [mediafile_1_id, mediafile_2_id] = list_sort([a.file_id, b.file_id])
+      )
+    GROUP BY list_sort([object_storage_url_1, object_storage_url_2])
+    UNION ALL
+    SELECT 'app_preferences', min({batch}) FROM preference_lines JOIN all_users ON email = user_email
+    WHERE status = 'ok' AND since <= {batch}
+      AND NOT EXISTS (FROM preferences WHERE user_id = owner_id)
+    GROUP BY email
+),
+totals AS (
+    SELECT batch, table_name, rows_before, coalesce(n, 0) AS rows_inserted,
+           (rows_before + sum(rows_inserted) OVER (PARTITION BY table_name ORDER BY batch))::BIGINT
+               AS rows_after
+    FROM (FROM ({batches}), ({stored}) stored(table_name, rows_before))
+    LEFT JOIN (SELECT *, count(*) AS n FROM added GROUP BY ALL) USING (table_name, batch)
+)"""
+
+
+ROWS_PER_DELIVERY = f"""
+WITH {import_totals("delivery_date")}
+SELECT batch AS delivery_date, table_name, rows_inserted, rows_after FROM totals
+"""

@@ -7,6 +7,17 @@ tables by name, and exist so that tests can check the jobs against something ind
 
 from __future__ import annotations
 
+ALL_SOURCES = (
+    "users",
+    "mediafiles",
+    "albums",
+    "tags",
+    "album_links",
+    "tag_links",
+    "duplicates",
+    "preferences",
+)
+
 
 def runs_of(*tables: str) -> str:
     """Define `runs`: the numbered extract dates of the named `app_` tables."""

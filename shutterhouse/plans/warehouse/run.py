@@ -33,6 +33,7 @@ from shutterhouse.schemas.operational import (
 )
 from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import (
+    CURRENT_VERSIONS,
     DIM_ALBUM,
     DIM_DATE,
     DIM_MEDIAFILE,
@@ -70,8 +71,6 @@ _SOURCES = {
     FACT_TAGGING_ACTIVITY: set(),
 }
 
-_CURRENT_VERSIONS = [True]
-
 
 def run_warehouse(
     source: Mapping[Table, DataFrame],
@@ -202,24 +201,24 @@ class _DailyLoad:
     def _preferences(self) -> None:
         stored = self.store[DIM_USER_PREFERENCES]
         versions = dimensions.load_dim_user_preferences(
-            stored.read_slices(_CURRENT_VERSIONS),
+            stored.read_slices(CURRENT_VERSIONS),
             self.source[PREFERENCES],
             self.store.read(DIM_USER),
             self.as_of,
         )
-        stored.replace_slices(versions, _CURRENT_VERSIONS)
+        stored.replace_slices(versions, CURRENT_VERSIONS)
 
     def _tag_bridge(self) -> None:
         stored = self.store[TAG_BRIDGE]
         versions = dimensions.load_tag_bridge(
-            stored.read_slices(_CURRENT_VERSIONS),
+            stored.read_slices(CURRENT_VERSIONS),
             self.source[TAG_LINKS],
             self.source[MEDIAFILES],
             self.store.read(DIM_MEDIAFILE),
             self.store.read(DIM_TAG),
             self.as_of,
         )
-        stored.replace_slices(versions, _CURRENT_VERSIONS)
+        stored.replace_slices(versions, CURRENT_VERSIONS)
 
     def _album_stats(self) -> None:
         rows = facts.load_fact_album_stats(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shutterhouse.plans.sql import (
+    ALL_SOURCES,
     COUNT_LIVE,
     COUNT_PRESENT,
     COUNT_TRASHED,
@@ -16,16 +17,6 @@ from shutterhouse.plans.sql import (
     runs_of,
 )
 
-ALL_SOURCES = (
-    "users",
-    "mediafiles",
-    "albums",
-    "tags",
-    "album_links",
-    "tag_links",
-    "duplicates",
-    "preferences",
-)
 BRIDGE_SOURCES = ("users", "mediafiles", "tags", "tag_links")
 
 KNOWN_USERS = """

@@ -37,3 +37,9 @@ VIOLATIONS = Table(
         "record": "string",
     },
 )
+
+# One row per row that lacks required values.
+MISSING_VALUES = Table(
+    "missing_values",
+    {"table_name": "string", "missing_columns": "array<string>", "record": "string"},
+)

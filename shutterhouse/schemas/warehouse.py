@@ -24,6 +24,9 @@ VALIDITY_RULES = {
     "current_while_open": "is_current = (end_date IS NULL)",
 }
 
+# The slices of a versioned table that a run reads and replaces.
+CURRENT_VERSIONS = (True,)
+
 ALBUM_MEASURES = ("mediafile_count", "favorites_count", "trashed_count")
 ACTIVITY_MEASURES = ("num_files_uploaded_today", "total_files", "total_trashed_files")
 

@@ -41,13 +41,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and return a plain scan of the result.
 
     This cuts lineage in a way that survives lost executors. Later steps also get column pruning
-    and a true size, from which Spark decides whether a join may broadcast.
+    and a true size, from which Spark decides whether a join may broadcast. The scan belongs to
+    the session `reader`, by default that of `rows`.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -7,8 +7,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shutterhouse.plans.duplicates import jobs as duplicates
+from shutterhouse.plans.duplicates import sql as duplicates_sql
+from shutterhouse.plans.history import jobs as history
+from shutterhouse.plans.history import sql as history_sql
 from shutterhouse.plans.ingest import jobs as ingest
 from shutterhouse.plans.ingest import sql as ingest_sql
+from shutterhouse.plans.quality import jobs as quality
+from shutterhouse.plans.quality import sql as quality_sql
+from shutterhouse.plans.reports import jobs as reports
+from shutterhouse.plans.reports import sql as reports_sql
+from shutterhouse.plans.upkeep import jobs as upkeep
+from shutterhouse.plans.upkeep import sql as upkeep_sql
 from shutterhouse.plans.warehouse import jobs as warehouse
 from shutterhouse.plans.warehouse import sql as warehouse_sql
 
@@ -34,6 +44,7 @@ EXACT_RESULTS = [
     ExactResult(ingest.ingest_tag_links, ingest_sql.INSERTED_TAG_LINKS),
     ExactResult(ingest.ingest_duplicate_pairs, ingest_sql.PAIRS_AFTER_IMPORT, "id"),
     ExactResult(ingest.ingest_user_preferences, ingest_sql.PREFERENCES_AFTER_IMPORT, "id"),
+    ExactResult(ingest.ingest_deliveries_with_restart, ingest_sql.ROWS_PER_DELIVERY),
     ExactResult(warehouse.stage_operational_extracts, warehouse_sql.STAGED_EXTRACTS),
     ExactResult(warehouse.load_dim_user, warehouse_sql.USER_DIMENSION, "user_key"),
     ExactResult(warehouse.load_dim_date, warehouse_sql.DATE_DIMENSION, "date_key"),
@@ -53,4 +64,38 @@ EXACT_RESULTS = [
     ExactResult(warehouse.repair_high_water_gaps, warehouse_sql.SKIPPED_ROWS),
     ExactResult(warehouse.reconcile_dimensions, warehouse_sql.DIMENSION_DRIFT),
     ExactResult(warehouse.audit_warehouse, warehouse_sql.AUDIT_OF_SOUND_LOAD),
+    ExactResult(history.upsert_mediafile_state, history_sql.LAST_FILE_STATES),
+    ExactResult(history.version_mediafile_state, history_sql.FILE_STATE_VERSIONS),
+    ExactResult(history.version_album_membership, history_sql.ALBUM_MEMBERSHIP_VERSIONS),
+    ExactResult(history.assign_surrogate_keys, history_sql.TAG_LINK_KEYS),
+    ExactResult(history.backfill_tag_snapshot, history_sql.DAILY_TAG_STATS),
+    ExactResult(history.diff_extracts, history_sql.CHANGE_LOG),
+    ExactResult(quality.check_not_null, quality_sql.MISSING_VALUE_COUNTS),
+    ExactResult(quality.check_unique, quality_sql.KEY_COLLISIONS),
+    ExactResult(quality.check_rules, quality_sql.BROKEN_RULES),
+    ExactResult(quality.check_foreign_keys, quality_sql.ORPHANS),
+    ExactResult(quality.unmatched_feed_references, quality_sql.UNKNOWN_URLS),
+    ExactResult(upkeep.purge_trash_cascade, upkeep_sql.PURGED_ROWS),
+    ExactResult(upkeep.delete_users_restricted, upkeep_sql.DORMANT_ACCOUNT_OUTCOMES),
+    ExactResult(upkeep.apply_defaults, upkeep_sql.COMPLETE_PREFERENCES),
+    ExactResult(upkeep.merge_tag_variants, upkeep_sql.MERGED_TAG_GROUPS),
+    ExactResult(upkeep.export_name_lists, upkeep_sql.EXPORTED_NAME_LISTS),
+    ExactResult(reports.activity_calendar_rollup, reports_sql.ACTIVITY_PER_PERIOD),
+    ExactResult(reports.preferences_at_upload, reports_sql.PREFERENCES_AT_UPLOAD),
+    ExactResult(reports.preference_adoption_daily, reports_sql.DAILY_PREFERENCE_ADOPTION),
+    ExactResult(reports.tag_usage_as_of, reports_sql.TOP_TAGS_PER_RUN),
+    ExactResult(reports.tag_removal_causes, reports_sql.TAG_REMOVAL_CAUSES),
+    ExactResult(reports.duplicate_pair_trend, reports_sql.PAIR_TREND),
+    ExactResult(reports.top_albums_per_user, reports_sql.TOP_ALBUMS),
+    ExactResult(reports.user_library_profile, reports_sql.LIBRARY_PROFILES),
+    ExactResult(reports.tag_cooccurrence, reports_sql.TAG_ASSOCIATIONS),
+    ExactResult(reports.album_overlap, reports_sql.SIMILAR_ALBUMS),
+    ExactResult(reports.upload_sessions, reports_sql.UPLOAD_SESSIONS),
+    ExactResult(reports.upload_spikes, reports_sql.UPLOAD_SPIKES),
+    ExactResult(reports.upload_cohort_retention, reports_sql.COHORT_RETENTION),
+    ExactResult(reports.rolling_active_uploaders, reports_sql.ROLLING_UPLOADERS),
+    ExactResult(duplicates.duplicate_groups, duplicates_sql.COPY_GROUPS),
+    ExactResult(duplicates.duplicate_cleanup_plan, duplicates_sql.CLEANUP_PLAN),
+    ExactResult(duplicates.duplicate_distance_to_original, duplicates_sql.HOPS_FROM_ORIGINAL),
+    ExactResult(duplicates.duplicate_group_history, duplicates_sql.GROUP_HISTORY),
 ]
