@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
-from shutterhouse.functions.logic import all_that_hold, any_of
 from shutterhouse.functions.text import as_json
-from shutterhouse.operators.integrity import check_foreign_keys, check_unique, rule_breaches
+from shutterhouse.operators.integrity import check_foreign_keys
 from shutterhouse.schemas.table import Table
 from shutterhouse.workspace import materialize
 
@@ -20,21 +20,31 @@ NOT_NULL, UNIQUE, RULE, REFERENCE = KINDS = ("not_null", "unique", "rule", "refe
 
 @dataclass(frozen=True)
 class _KeyCheck:
-    """A unique or foreign key, with a query for the key values that break it."""
+    """A unique key, or a foreign key to `parent`, under a number of its own."""
 
+    number: int
     table: Table
-    kind: str
     columns: tuple[str, ...]
-    among: str
-    bad_keys: DataFrame
+    among: str = "true"
+    parent: Table | None = None
 
     @property
-    def name(self) -> str:
-        return f"{self.kind}({', '.join(self.columns)})"
+    def kind(self) -> str:
+        return REFERENCE if self.parent else UNIQUE
 
     @property
-    def label(self) -> str:
-        return f"{self.table.name} {self.name}"
+    def slots(self) -> dict[str, str]:
+        """Map the key's columns to names by type, under which all checks can share a shuffle."""
+        types = [self.table.columns[name] for name in self.columns]
+        return {
+            name: f"{types[at]}_{types[:at].count(types[at])}" for at, name in enumerate(self.columns)
+        }
+
+    def keys(self, rows: DataFrame) -> DataFrame:
+        """Select the values to check. A key with a null passes."""
+        applies = " AND ".join([f"({self.among})", *(f"{c} IS NOT NULL" for c in self.columns)])
+        values = (f"{name} AS {slot}" for name, slot in self.slots.items())
+        return rows.where(applies).selectExpr(f"{self.number} AS check", *values)
 
 
 def find_violations(
@@ -45,56 +55,61 @@ def find_violations(
     Foreign keys are looked up in `parents`, by default the checked tables themselves. All rows
     that share a unique value offend.
 
-    Keys are checked on the key columns alone. Whole rows are only joined to the bad values of the
-    checks that have any, so a sound table is scanned but never shuffled in full.
+    One aggregation checks all unique keys and one join all foreign keys, on the key columns alone.
+    Whole rows are only joined to the bad values of the checks that have any, so a sound table is
+    scanned but never shuffled in full.
     """
-    checks = [
-        check for table, rows in tables.items() for check in _key_checks(table, rows, parents or tables)
+    numbers = count()
+    unique = [_KeyCheck(next(numbers), t, k.columns, k.among) for t in tables for k in t.unique]
+    foreign = [
+        _KeyCheck(next(numbers), table, (key.column,), parent=key.parent)
+        for table in tables
+        for key in table.foreign_keys
     ]
-    bad_keys = union_all(
-        check.bad_keys.select(F.lit(check.label).alias("label"), as_json(*check.columns).alias("key"))
-        for check in checks
-    )
+    claims = union_all(check.keys(tables[check.table]) for check in unique)
+    bad_keys = claims.groupBy(*claims.columns).count().where("count > 1").drop("count")
+    if foreign:
+        bad_keys = union_all([bad_keys, _dangling_keys(foreign, tables, parents or tables)])
     bad_keys = materialize(bad_keys, "bad-keys")
-    failed = {label for (label,) in bad_keys.select("label").distinct().collect()}
-    return union_all(
-        _offending_rows(
-            table, rows, [c for c in checks if c.table is table and c.label in failed], bad_keys
-        )
+    failed_numbers = {number for (number,) in bad_keys.select("check").distinct().collect()}
+    failed = [check for check in (*unique, *foreign) if check.number in failed_numbers]
+    offending = union_all(
+        _offending_rows(table, rows, [check for check in failed if check.table is table], bad_keys)
         for table, rows in tables.items()
     )
+    kinds = F.transform("checks", lambda check: F.substring_index(check, "(", 1))
+    return offending.select("table_name", F.array_distinct(kinds).alias("kinds"), "checks", "record")
 
 
-def _key_checks(table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame]) -> list[_KeyCheck]:
-    checks = []
-    for key in table.unique:
-        repeated = check_unique(rows.where(key.among), key.columns)
-        checks.append(_KeyCheck(table, UNIQUE, key.columns, key.among, repeated))
-    for key in table.foreign_keys:
-        orphans = check_foreign_keys(rows.select(key.column), parents[key.parent], {key.column: "id"})
-        checks.append(_KeyCheck(table, REFERENCE, (key.column,), "true", orphans))
-    return checks
+def _dangling_keys(
+    checks: list[_KeyCheck], tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """Find the foreign key values without a parent. Each is looked up once, however common."""
+    targets = list(dict.fromkeys(check.parent for check in checks))
+    used = union_all(
+        check.keys(tables[check.table]).withColumn("parent", F.lit(targets.index(check.parent)))
+        for check in checks
+    )
+    ids = union_all(parents[t].selectExpr(f"{at} AS parent", "id") for at, t in enumerate(targets))
+    dangling = check_foreign_keys(used.distinct(), ids, {"parent": "parent", "bigint_0": "id"})
+    return dangling.drop("parent")
 
 
 def _offending_rows(
     table: Table, rows: DataFrame, failed: list[_KeyCheck], bad_keys: DataFrame
 ) -> DataFrame:
-    breaches: dict[str, dict[str, Column]] = {
-        NOT_NULL: {f"{NOT_NULL}({name})": F.col(name).isNull() for name in table.required},
-        UNIQUE: {},
-        RULE: {f"{RULE}({name})": broken for name, broken in rule_breaches(table.rules).items()},
-        REFERENCE: {},
-    }
-    for number, check in enumerate(failed):
-        hit = f"_bad_key_{number}"
-        values = bad_keys.where(F.col("label") == check.label).select(F.col("key").alias(hit))
-        rows = rows.join(values.distinct(), as_json(*check.columns) == F.col(hit), "left")
-        breaches[check.kind][check.name] = F.col(hit).isNotNull() & F.expr(check.among)
-    of_kind = {kind: any_of(found.values()) for kind, found in breaches.items()}
-    of_check = {name: broken for found in breaches.values() for name, broken in found.items()}
-    return rows.where(any_of(of_kind.values())).select(
+    breaches = [(NOT_NULL, name, f"{name} IS NULL") for name in table.required]
+    breaches += [(RULE, name, f"NOT ({rule})") for name, rule in table.rules.items()]
+    for check in failed:
+        hit = f"_fails_{check.number}"
+        values = bad_keys.where(f"check = {check.number}").selectExpr(
+            *(f"{slot} AS {name}" for name, slot in check.slots.items()), f"true AS {hit}"
+        )
+        rows = rows.join(values, list(check.columns), "left")
+        breaches.append((check.kind, ", ".join(check.columns), f"{hit} AND ({check.among})"))
+    broken = ", ".join(f"if({holds}, '{kind}({what})', NULL)" for kind, what, holds in breaches)
+    return rows.where(" OR ".join(holds for _, _, holds in breaches)).select(
         F.lit(table.name).alias("table_name"),
-        all_that_hold(of_kind).alias("kinds"),
-        all_that_hold(of_check).alias("checks"),
+        F.expr(f"array_compact(array({broken}))").alias("checks"),
         as_json(*table.columns).alias("record"),
     )

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shutterhouse.errors import CalendarGapError
 from shutterhouse.frames import small_frame
-from shutterhouse.operators.keys import highest
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +45,17 @@ class DaySpan:
         return spark.range(0, len(self), numPartitions=1).select(day.alias("full_date"))
 
 
-def pending_dates(fact: DataFrame, dim_date: DataFrame, as_of: date, epoch: date) -> DaySpan:
-    """Return the days after the fact's latest one, or after `epoch`, through `as_of`.
+def pending_dates(last_date_key: int, dim_date: DataFrame, as_of: date, epoch: date) -> DaySpan:
+    """Return the days after a fact's latest one, or after `epoch`, through `as_of`.
 
-    Only `date_key` of `fact` is read, so a list of its stored days does as well as its rows.
+    Date keys rise with the date, so `last_date_key` is the fact's highest: 0 if it is empty.
     """
-    loaded = with_full_date(fact.select("date_key"), dim_date)
-    return DaySpan(highest(loaded, "full_date", default=epoch) + ONE_DAY, as_of)
+    if not last_date_key:
+        return DaySpan(epoch + ONE_DAY, as_of)
+    last_loaded = dim_date.where(F.col("id") == last_date_key).select("full_date").collect()
+    if not last_loaded:
+        raise CalendarGapError(f"The calendar lacks the key {last_date_key}, which a fact holds.")
+    return DaySpan(last_loaded[0].full_date + ONE_DAY, as_of)
 
 
 def date_keys(dim_date: DataFrame, days: DaySpan) -> dict[date, int]:

@@ -29,4 +29,4 @@ def only_changes(rows: DataFrame) -> DataFrame:
 
 def load_metrics() -> list[Column]:
     """Return aggregates that count a load's rows by action, for `agg` or `observe`."""
-    return [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, *ALTERING)]
+    return [F.expr(f"count_if({ACTION} = '{name}') AS {name}") for name in (INSERTED, *ALTERING)]

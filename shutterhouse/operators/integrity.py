@@ -28,7 +28,7 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_rules(rows: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
     """Return each row once per rule it breaks, with that `rule_name`. A null result passes."""
-    broken = rule_breaches(rules)
+    broken = _breaches(rules)
     offending = rows.where(any_of(broken.values()))
     return offending.withColumn("rule_name", F.explode(all_that_hold(broken)))
 
@@ -44,17 +44,12 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, on: Mapping[str, str
 
 def enforce_rules(rows: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
     """Return the rows unchanged, but fail the job that reads them if one breaks a rule."""
-    broken = rule_breaches(rules)
+    broken = _breaches(rules)
     names = F.array_join(all_that_hold(broken), ", ")
     failure = F.raise_error(F.format_string("A row breaks %s: %s", names, as_json(*rows.columns)))
     return rows.where(F.when(any_of(broken.values()), failure).otherwise(True))
 
 
-def rule_breaches(rules: Mapping[str, Column | str]) -> dict[str, Column]:
-    """Turn rules, given as columns or SQL text, into conditions that hold where they are broken."""
-    return {name: ~(F.expr(rule) if isinstance(rule, str) else rule) for name, rule in rules.items()}
-
-
 def apply_defaults(rows: DataFrame, table: Table, now: datetime | None = None) -> DataFrame:
     """Fill the columns that `rows` omits with the table's defaults. Explicit nulls stay null."""
 
@@ -72,3 +67,8 @@ def apply_defaults(rows: DataFrame, table: Table, now: datetime | None = None) -
 
 def _complete(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(all_of(F.col(name).isNotNull() for name in keys))
+
+
+def _breaches(rules: Mapping[str, Column | str]) -> dict[str, Column]:
+    """Turn rules, given as columns or SQL text, into conditions that hold where they are broken."""
+    return {name: ~(F.expr(rule) if isinstance(rule, str) else rule) for name, rule in rules.items()}

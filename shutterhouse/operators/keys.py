@@ -8,7 +8,6 @@ takes a range sort and gives consecutive keys in a chosen order.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,31 +21,26 @@ SURROGATE_KEY = "id"
 LANES = 1 << 18
 
 
-def highest(rows: DataFrame, column: str, default: Any = 0) -> Any:
-    """Return the greatest value of a column, or `default` if there is none."""
-    value = rows.agg(F.max(column)).first()[0]
-    return default if value is None else value
+def highest(rows: DataFrame, column: str, known: int | None = None) -> int:
+    """Return the greatest value of a column, or 0. If it is `known`, nothing is read."""
+    return (rows.agg(F.max(column)).first()[0] or 0) if known is None else known
 
 
-def lane_of(natural_key: Sequence[str]) -> Column:
-    """Pick a row's lane. The whole natural key is hashed, so no owner or tag can crowd one."""
-    return F.pmod(F.xxhash64(*natural_key), F.lit(LANES))
-
-
-def next_key(lane: Column, natural_key: Sequence[str], is_new: Column, above: int) -> Column:
+def next_key(natural_key: Sequence[str], is_new: Column, above: int) -> Column:
     """Give each row where `is_new` holds its own key greater than `above`; null elsewhere.
 
     A lane owns every `LANES`-th number, so lanes count their rows without knowing of each other.
+    The whole natural key is hashed to pick the lane, so no owner or tag can crowd one.
     """
-    so_far = Window.partitionBy(lane).orderBy(*natural_key).rowsBetween(Window.unboundedPreceding, 0)
-    turn = F.count_if(is_new).over(so_far) - 1
+    lane = F.pmod(F.xxhash64(*natural_key), F.lit(LANES))
+    in_turn = Window.partitionBy(lane).orderBy(*natural_key)
+    turn = F.count_if(is_new).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - 1
     return F.when(is_new, turn * LANES + lane + (above + 1))
 
 
 def spread_keys(rows: DataFrame, natural_key: Sequence[str], above: int) -> DataFrame:
     """Add a distinct `id` greater than `above` to rows that are unique on `natural_key`."""
-    key = next_key(lane_of(natural_key), natural_key, F.lit(True), above)
-    return rows.withColumn(SURROGATE_KEY, key)
+    return rows.withColumn(SURROGATE_KEY, next_key(natural_key, F.lit(True), above))
 
 
 def assign_keys(rows: DataFrame, order_by: Sequence[str | Column], above: int = 0) -> DataFrame:

@@ -2,32 +2,24 @@
 
 Each operator takes the table before a load and returns the table after it, with an `action` on
 every row. Key columns must not be null. If the target has an `id` column and the source does not,
-`id` is a surrogate key: stored rows keep theirs and new rows get higher ones.
+`id` is a surrogate key: stored rows keep theirs and new rows get ones above `ids_above`. That is
+the target's highest id by default; pass it if it is known, or if the target is only part of a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterhouse.frames import union_all
 from shutterhouse.functions.logic import any_of
 from shutterhouse.functions.text import as_json
 from shutterhouse.operators.changes import ACTION, FLAGGED, INSERTED, KEPT, UPDATED, marked
-from shutterhouse.operators.keys import (
-    SURROGATE_KEY,
-    assign_keys,
-    highest,
-    lane_of,
-    next_key,
-    spread_keys,
-)
+from shutterhouse.operators.keys import SURROGATE_KEY, assign_keys, highest, next_key, spread_keys
 
-STORED = "stored"
-INCOMING = "incoming"
-_LANE = "_lane"
+STORED = "_stored"
+INCOMING = "_incoming"
 
 
 def first_per_key(
@@ -61,23 +53,28 @@ def insert_missing(
 ) -> DataFrame:
     """Insert the source rows whose key is new. Stored rows win; then the first by `order_by`.
 
-    New ids start above `ids_above`, by default the highest stored id. With `ids_in_key_order`
-    they are consecutive and rise with the key.
+    With `ids_in_key_order`, new ids are consecutive and rise with the key.
     """
     new = first_per_key(source, keys, order_by).join(target.select(*keys), list(keys), "left_anti")
     return _with_new_rows(target, new, keys, ids_above, ids_in_key_order)
 
 
 def append_above_high_water(
-    target: DataFrame, source: DataFrame, key: str, *, ids_in_key_order: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    *,
+    mark: int | None = None,
+    ids_above: int | None = None,
+    ids_in_key_order: bool = False,
 ) -> DataFrame:
-    """Append the source rows whose unique `key` exceeds the highest stored one, or 0.
+    """Append the source rows whose unique `key` exceeds `mark`: the highest stored one, or 0.
 
     The mark becomes a literal filter that reaches the source's scan, and no join is needed. The
     price is that a row which first appears at or below the mark is never loaded.
     """
-    new = source.where(F.col(key) > highest(target, key))
-    return _with_new_rows(target, new, [key], None, ids_in_key_order)
+    new = source.where(F.col(key) > highest(target, key, known=mark))
+    return _with_new_rows(target, new, [key], ids_above, ids_in_key_order)
 
 
 def upsert(
@@ -86,6 +83,7 @@ def upsert(
     keys: Sequence[str],
     update: Sequence[str] | Mapping[str, Column],
     *,
+    ids_above: int | None = None,
     keep_previous: Sequence[str] = (),
 ) -> DataFrame:
     """Insert new keys and overwrite only the `update` columns of known ones, also with null.
@@ -99,9 +97,10 @@ def upsert(
     is_new = F.col(STORED).isNull()
     is_matched = ~is_new & F.col(INCOMING).isNotNull()
     differs = any_of(~value.eqNullSafe(stored(name)) for name, value in update.items())
+    inserted = inserted_values(target, source, keys, is_new, ids_above)
 
     def value_of(name: str) -> Column:
-        value = F.when(is_new, new_value(name, target, source, keys, is_new))
+        value = F.when(is_new, inserted[name])
         if name in update:
             value = value.when(is_matched, update[name])
         return value.otherwise(stored(name)).alias(name)
@@ -135,55 +134,54 @@ def replace_slice(target: DataFrame, rows: DataFrame, column: str, value: object
 
 
 def pair_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return one row per key with its `stored` and `incoming` row, either of which may be null.
+    """Return one row per key with its stored and incoming values; fail on a repeated source key.
 
-    This is a full outer join written as a grouping, so that a single shuffle serves to match the
-    rows, to refuse repeated keys and to number the new ones.
+    The columns `STORED` and `INCOMING` are null where that side has no row.
     """
 
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias(side))
-
-    sides = (STORED, INCOMING)
-    repeated = F.concat(F.lit("Cannot merge, because a key is repeated: "), as_json(*keys))
-    return (
-        union_all([packed(target, STORED), packed(source, INCOMING)])
-        .withColumn(_LANE, lane_of(keys))
-        .repartition(_LANE)
-        .groupBy(_LANE, *keys)
-        .agg(
-            *(F.first(side, ignorenulls=True).alias(side) for side in sides),
-            F.greatest(*(F.count(side) for side in sides)).alias("_copies"),
-        )
-        .where(F.when(F.col("_copies") == 1, True).otherwise(F.raise_error(repeated)))
-        .drop("_copies")
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        values = (f"`{name}` AS `{prefix}_{name}`" for name in rows.columns if name not in keys)
+        return rows.selectExpr(*keys, f"true AS {prefix}", *values)
+
+    repeated = F.concat(F.lit("Cannot merge, because the source repeats the key "), as_json(*keys))
+    checked = (
+        source.withColumn("_copy", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))))
+        .where(F.when(F.col("_copy") == 1, True).otherwise(F.raise_error(repeated)))
+        .drop("_copy")
     )
+    return side(target, STORED).join(side(checked, INCOMING), list(keys), "full")
 
 
 def stored(name: str) -> Column:
     """Refer to a column of the stored row of a pair."""
-    return F.col(STORED)[name]
+    return F.col(f"{STORED}_{name}")
 
 
 def incoming(name: str) -> Column:
     """Refer to a column of the incoming row of a pair."""
-    return F.col(INCOMING)[name]
+    return F.col(f"{INCOMING}_{name}")
+
+
+def inserted_values(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], is_new: Column, ids_above: int | None
+) -> dict[str, Column]:
+    """Return the columns of a row inserted from a pair: the incoming ones, and a new id."""
+    values = {name: incoming(name) for name in source.columns if name not in keys}
+    if _needs_ids(target, source):
+        above = highest(target, SURROGATE_KEY, known=ids_above)
+        values[SURROGATE_KEY] = next_key(keys, is_new, above)
+    return values
 
 
-def new_value(
-    name: str, target: DataFrame, source: DataFrame, keys: Sequence[str], is_new: Column
-) -> Column:
-    """Return what column `name` holds in a row inserted from a pair: source data or a new id."""
-    if name == SURROGATE_KEY and name not in source.columns:
-        return next_key(F.col(_LANE), keys, is_new, highest(target, SURROGATE_KEY))
-    return incoming(name)
+def _needs_ids(target: DataFrame, source: DataFrame) -> bool:
+    return SURROGATE_KEY in target.columns and SURROGATE_KEY not in source.columns
 
 
 def _with_new_rows(
     target: DataFrame, new: DataFrame, keys: Sequence[str], ids_above: int | None, in_order: bool
 ) -> DataFrame:
-    if SURROGATE_KEY in target.columns and SURROGATE_KEY not in new.columns:
-        above = highest(target, SURROGATE_KEY) if ids_above is None else ids_above
+    if _needs_ids(target, new):
+        above = highest(target, SURROGATE_KEY, known=ids_above)
         new = assign_keys(new, keys, above) if in_order else spread_keys(new, keys, above)
     kept = marked(target, KEPT)
     return kept.unionByName(new.withColumn(ACTION, F.lit(INSERTED)).select(*kept.columns))

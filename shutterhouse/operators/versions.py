@@ -1,7 +1,8 @@
 """Slowly changing dimensions of type 2: history kept as dated versions.
 
 A version is valid from `start_date` up to, but not on, `end_date`. The current one has no end.
-Like the merge operators, these return the whole table with an `action` on every row.
+Like the merge operators, these return the target with an `action` on every row. Closed versions
+pass through untouched, so it is enough to give the current ones, along with `ids_above`.
 """
 
 from __future__ import annotations
@@ -14,27 +15,43 @@ from pyspark.sql import functions as F
 
 from shutterhouse.functions.logic import any_of
 from shutterhouse.operators.changes import ACTION, CLOSED, INSERTED, KEPT, marked
-from shutterhouse.operators.merge import INCOMING, STORED, incoming, new_value, pair_rows, stored
+from shutterhouse.operators.merge import (
+    INCOMING,
+    STORED,
+    incoming,
+    inserted_values,
+    pair_rows,
+    stored,
+)
 
 _VALIDITY = ("start_date", "end_date", "is_current")
 
 
 def scd2_attributes(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of: date
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    as_of: date,
+    ids_above: int | None = None,
 ) -> DataFrame:
     """Start a new version of each key that is new or whose `tracked` values differ.
 
     Null equals null. A key that the source lacks stays current.
     """
     differs = any_of(~stored(name).eqNullSafe(incoming(name)) for name in tracked)
-    return _advance(target, source, keys, F.col(INCOMING).isNotNull() & differs, as_of)
+    return _advance(target, source, keys, F.col(INCOMING).isNotNull() & differs, as_of, ids_above)
 
 
 def scd2_membership(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], as_of: date
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    as_of: date,
+    ids_above: int | None = None,
 ) -> DataFrame:
     """Version a set: close the keys that the source lacks, open those that are new or back."""
-    return _advance(target, source, keys, F.col(INCOMING).isNull(), as_of)
+    return _advance(target, source, keys, F.col(INCOMING).isNull(), as_of, ids_above)
 
 
 def valid_on(day: Column) -> Column:
@@ -43,13 +60,19 @@ def valid_on(day: Column) -> Column:
 
 
 def _advance(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], outdated: Column, as_of: date
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    outdated: Column,
+    as_of: date,
+    ids_above: int | None,
 ) -> DataFrame:
     """Close the `outdated` current versions and open one for each source row left without."""
     target = target.drop(ACTION)
     attributes = target.drop(*keys, *_VALIDITY).columns
     has_version = F.col(STORED).isNotNull()
     opens = F.col(INCOMING).isNotNull() & (~has_version | outdated)
+    inserted = inserted_values(target, source, keys, opens, ids_above)
 
     def version(values: list[Column], start: Column, end: Column, action: Column) -> Column:
         fields = [*values, start, end, end.isNull(), action]
@@ -63,7 +86,7 @@ def _advance(
         F.when(has_version & outdated, CLOSED).when(has_version, KEPT),
     )
     new = version(
-        [new_value(name, target, source, keys, opens) for name in attributes],
+        [inserted[name] for name in attributes],
         F.lit(as_of),
         F.lit(None).cast("date"),
         F.when(opens, INSERTED),

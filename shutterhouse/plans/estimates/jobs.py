@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
 from shutterhouse.plans.estimates import sketches
-from shutterhouse.plans.ingest.steps import parse_lists
+from shutterhouse.plans.ingest.merges import parse_lists
 from shutterhouse.schemas.collections import TAG
 from shutterhouse.schemas.feeds import LIST_FEED, TEXT_FEEDS, text_fields
 from shutterhouse.schemas.operational import MEDIAFILES

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.errors import LoadStopped
 from shutterhouse.frames import run_together, union_all
-from shutterhouse.plans.ingest import steps, validation
+from shutterhouse.plans.ingest import merges, validation
 from shutterhouse.plans.ingest.run import run_deliveries
 from shutterhouse.schemas.collections import ALBUM, TAG, Collection
 from shutterhouse.schemas.feeds import (
@@ -96,14 +96,14 @@ def parse_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the album and tag lists into one row per URL, `kind` and `name`, keeping repeats."""
     lists = validation.screen_list_feed(read_feed(spark, data_dir, LIST_FEED))
     set_aside(Store.fresh(spark, "import"), [lists.rejected])
-    return steps.parse_lists(lists.accepted).select(steps.URL, "kind", "name")
+    return merges.parse_lists(lists.accepted).select(merges.URL, "kind", "name")
 
 
 def ingest_users(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Return all users after adding the file feed's new emails, and mark those with rival names."""
     target = _Target(spark, data_dir, USERS)
     valid, conflicts = _screen_owners(target, read_feed(spark, data_dir, MEDIAFILE_FEED), strict)
-    users = target.merge(USERS, steps.ingest_users, valid)
+    users = target.merge(USERS, merges.ingest_users, valid)
     return users.join(conflicts, "email", "left").select(
         *users.columns, F.col("occurrences").isNotNull().alias("name_conflict")
     )
@@ -113,12 +113,12 @@ def ingest_mediafiles(spark: SparkSession, data_dir: str, strict: bool = False)
     """Return all files, with their owner's email, after adding the feed's new users and URLs."""
     target = _Target(spark, data_dir, USERS, MEDIAFILES)
     valid, _ = _screen_owners(target, read_feed(spark, data_dir, MEDIAFILE_FEED), strict)
-    users = target.merge(USERS, steps.ingest_users, valid)
-    files = target.merge(MEDIAFILES, steps.ingest_mediafiles, valid, users)
+    users = target.merge(USERS, merges.ingest_users, valid)
+    files = target.merge(MEDIAFILES, merges.ingest_mediafiles, valid, users)
     owners = users.selectExpr("id AS user_id", "email AS owner_email")
     return files.join(owners, "user_id", "left").select(
         "id",
-        steps.URL,
+        merges.URL,
         "owner_email",
         "is_favorite",
         "trashed_datetime",
@@ -161,7 +161,7 @@ def ingest_duplicate_pairs(spark: SparkSession, data_dir: str, strict: bool = Fa
     pairs = validation.screen_pair_feed(read_feed(spark, data_dir, PAIR_FEED))
     set_aside(target.store, [pairs.rejected], strict)
     files = target.extract[MEDIAFILES]
-    return target.merge(DUPLICATES, steps.ingest_duplicate_pairs, pairs.accepted, files)
+    return target.merge(DUPLICATES, merges.ingest_duplicate_pairs, pairs.accepted, files)
 
 
 def ingest_user_preferences(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -170,7 +170,7 @@ def ingest_user_preferences(spark: SparkSession, data_dir: str, strict: bool = F
     lines = validation.screen_preference_feed(read_feed(spark, data_dir, PREFERENCE_FEED))
     set_aside(target.store, [lines.rejected], strict)
     users = target.extract[USERS]
-    return target.merge(PREFERENCES, steps.ingest_user_preferences, lines.accepted, users)
+    return target.merge(PREFERENCES, merges.ingest_user_preferences, lines.accepted, users)
 
 
 def ingest_deliveries_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ class _Target:
     def __init__(self, spark: SparkSession, data_dir: str, *tables: Table) -> None:
         self.extract = latest_extract(spark, data_dir, *tables)
         self.store = Store.fresh(spark, "import")
-        self._floors = steps.id_floors(self.extract.tables)
+        self._floors = merges.scanned_id_floors(self.extract.tables)
 
     def merge(self, table: Table, step: Callable[..., DataFrame], *inputs: object) -> DataFrame:
         """Store `table` as `step` leaves it, and read it back with an `is_new` column."""
@@ -205,9 +205,9 @@ class _Target:
 def _screen_owners(target: _Target, feed: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
     """Set bad rows and name conflicts aside; return the valid rows and the conflicts."""
     screened = validation.screen_mediafile_feed(feed)
-    conflicts = steps.name_conflicts(target.extract[USERS], screened.accepted)
+    conflicts = merges.name_conflicts(target.extract[USERS], screened.accepted)
     conflicts = materialize(conflicts, "conflicts")
-    set_aside(target.store, [screened.rejected, steps.conflict_reports(conflicts)], strict)
+    set_aside(target.store, [screened.rejected, merges.conflict_reports(conflicts)], strict)
     return screened.accepted, conflicts
 
 
@@ -216,8 +216,8 @@ def _ingest_collections(
 ) -> DataFrame:
     target = _Target(spark, data_dir, MEDIAFILES, collection.table)
     feed = read_feed(spark, data_dir, LIST_FEED)
-    listed = steps.listed_names(feed, target.extract[MEDIAFILES], [collection])
-    create = partial(steps.ingest_collections, collection)
+    listed = merges.listed_names(feed, target.extract[MEDIAFILES], [collection])
+    create = partial(merges.ingest_collections, collection)
     return target.merge(collection.table, create, listed, load_time)
 
 
@@ -226,11 +226,11 @@ def _ingest_links(
 ) -> DataFrame:
     target = _Target(spark, data_dir, MEDIAFILES, collection.table, collection.links)
     feed = read_feed(spark, data_dir, LIST_FEED).drop("delivery_date")
-    listed = steps.listed_names(feed, target.extract[MEDIAFILES], [collection])
+    listed = merges.listed_names(feed, target.extract[MEDIAFILES], [collection])
     listed = materialize(listed, "listed")
-    create = partial(steps.ingest_collections, collection)
+    create = partial(merges.ingest_collections, collection)
     named = target.merge(collection.table, create, listed, load_time)
-    links = target.merge(collection.links, partial(steps.ingest_links, collection), listed, named)
+    links = target.merge(collection.links, partial(merges.ingest_links, collection), listed, named)
     described = named.select(
         F.col("id").alias(collection.id_column),
         F.col("name").alias(f"{collection.kind}_name"),

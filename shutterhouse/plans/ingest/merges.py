@@ -1,4 +1,4 @@
-"""The import's steps. Each takes an operational table and valid feed rows, and returns the table.
+"""The import's merges. Each takes an operational table and valid feed rows, and returns the table.
 
 An import only adds: stored rows always win. Emails, URLs and names match exactly, and feed rows
 that name an unknown user or file are dropped. New ids start above `ids_above`, by default the
@@ -19,24 +19,40 @@ from shutterhouse.operators.integrity import apply_defaults, check_unique
 from shutterhouse.operators.merge import insert_missing
 from shutterhouse.schemas.collections import COLLECTIONS, Collection
 from shutterhouse.schemas.feeds import MEDIAFILE_FEED
+from shutterhouse.schemas.operational import OPERATIONAL_TABLES
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.quarantine import rejections
+from shutterhouse.sources.store import Store
 
 URL = "object_storage_url"
 
 
-def id_floors(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
+def id_floors(highest: Mapping[Table, Mapping[str, int]]) -> dict[Table, int]:
     """Return, per table, the highest id that it holds or that any of the tables points at.
 
-    A new row under the id of a vanished one would silently adopt that row's orphans.
+    `highest` gives the greatest value in each table's id columns. A new row under the id of a
+    vanished one would silently adopt that row's orphans.
     """
-    ids = []
-    for table, rows in tables.items():
-        uses = [(table, "id"), *((key.parent, key.column) for key in table.foreign_keys)]
-        pairs = ", ".join(f"'{parent.name}', {column}" for parent, column in uses)
-        ids.append(rows.selectExpr(f"stack({len(uses)}, {pairs}) AS (table_name, id)"))
-    highest = dict(union_all(ids).groupBy("table_name").max("id").collect())
-    return {table: highest.get(table.name, 0) for table in tables}
+    floors = {table: columns.get("id", 0) for table, columns in highest.items()}
+    for table, columns in highest.items():
+        for key in table.foreign_keys:
+            floors[key.parent] = max(floors.get(key.parent, 0), columns.get(key.column, 0))
+    return floors
+
+
+def stored_id_floors(store: Store) -> dict[Table, int]:
+    """Return the id floors of stored operational tables, which their commits already tell."""
+    return id_floors({table: store[table].last_commit().highest for table in OPERATIONAL_TABLES})
+
+
+def scanned_id_floors(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    """Return the id floors of any operational tables, from one scan of their id columns."""
+    ids = union_all(
+        rows.unpivot(F.lit(table.name).alias("table_name"), table.id_columns, "column", "value")
+        for table, rows in tables.items()
+    )
+    found = ids.groupBy("table_name", "column").max("value").collect()
+    return id_floors({t: {c: value for name, c, value in found if name == t.name} for t in tables})
 
 
 def ingest_users(users: DataFrame, valid: DataFrame, ids_above: int | None = None) -> DataFrame:

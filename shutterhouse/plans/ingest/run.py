@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shutterhouse.frames import run_together, small_frame
 from shutterhouse.operators.calendar import ONE_DAY
 from shutterhouse.operators.changes import INSERTED
-from shutterhouse.plans.ingest import steps, validation
-from shutterhouse.plans.stages import run_stages
+from shutterhouse.plans.ingest import merges, validation
+from shutterhouse.plans.steps import run_steps
 from shutterhouse.schemas.collections import COLLECTIONS, Collection
 from shutterhouse.schemas.feeds import (
     LIST_FEED,
@@ -112,15 +112,14 @@ def merge_feeds(
     `malformed` are quarantine rows for records that the reader already had to reject.
     """
     screens = [partial(screen, feeds[feed]) for feed, screen in _SCREENS.items()]
-    find_floors = partial(steps.id_floors, store.read_all(OPERATIONAL_TABLES))
-    *screened, floors = run_together(store.spark, [*screens, find_floors])
+    screened = run_together(store.spark, screens)
     valid = {feed: result.accepted for feed, result in zip(_SCREENS, screened)}
 
-    conflicts = steps.name_conflicts(store.read(USERS), valid[MEDIAFILE_FEED])
+    conflicts = merges.name_conflicts(store.read(USERS), valid[MEDIAFILE_FEED])
     rejected = [result.rejected for result in screened]
-    set_aside(store, [*malformed, *rejected, steps.conflict_reports(conflicts)], strict)
+    set_aside(store, [*malformed, *rejected, merges.conflict_reports(conflicts)], strict)
 
-    counts = _Import(store, valid, floors, load_time).run(stop_after)
+    counts = _Import(store, valid, merges.stored_id_floors(store), load_time).run(stop_after)
     inserted = [(table.name, counted[INSERTED]) for table, counted in counts.items()]
     return small_frame(store.spark, inserted, "table_name string, rows_inserted bigint").join(
         count_rows(store.read_all(OPERATIONAL_TABLES), "rows_after"), "table_name"
@@ -137,43 +136,43 @@ class _Import:
     load_time: datetime
 
     def run(self, stop_after: Table | None) -> dict[Table, Counter[str]]:
-        owners_and_files = [
-            {USERS: self._add_users},
-            {MEDIAFILES: self._add_mediafiles, PREFERENCES: self._add_preferences},
-        ]
-        counts = run_stages(self.store, owners_and_files, stop_after)
+        owners_and_files = {
+            USERS: self._add_users,
+            PREFERENCES: self._add_preferences,
+            MEDIAFILES: self._add_mediafiles,
+        }
+        counts = run_steps(self.store, owners_and_files, stop_after)
         # Four steps need the lists resolved against the largest table, so that is done once.
-        listed = steps.listed_names(self.valid[LIST_FEED], self.store.read(MEDIAFILES))
+        listed = merges.listed_names(self.valid[LIST_FEED], self.store.read(MEDIAFILES))
         listed = materialize(listed.select("kind", "user_id", "name", "mediafile_id"), "listed")
-        their_dependants = [
-            {each.table: partial(self._add_collections, each, listed) for each in COLLECTIONS}
-            | {DUPLICATES: self._add_pairs},
-            {each.links: partial(self._add_links, each, listed) for each in COLLECTIONS},
-        ]
-        return counts | run_stages(self.store, their_dependants, stop_after)
+        their_dependants = {DUPLICATES: self._add_pairs}
+        for collection in COLLECTIONS:
+            their_dependants[collection.table] = partial(self._add_collections, collection, listed)
+            their_dependants[collection.links] = partial(self._add_links, collection, listed)
+        return counts | run_steps(self.store, their_dependants, stop_after)
 
     def _append(self, table: Table, step: Callable[..., DataFrame], *inputs: object) -> None:
         self.store[table].append(step(self.store.read(table), *inputs, self.floors[table]))
 
     def _add_users(self) -> None:
-        self._append(USERS, steps.ingest_users, self.valid[MEDIAFILE_FEED])
+        self._append(USERS, merges.ingest_users, self.valid[MEDIAFILE_FEED])
 
     def _add_mediafiles(self) -> None:
         users = self.store.read(USERS)
-        self._append(MEDIAFILES, steps.ingest_mediafiles, self.valid[MEDIAFILE_FEED], users)
+        self._append(MEDIAFILES, merges.ingest_mediafiles, self.valid[MEDIAFILE_FEED], users)
 
     def _add_preferences(self) -> None:
         users = self.store.read(USERS)
-        self._append(PREFERENCES, steps.ingest_user_preferences, self.valid[PREFERENCE_FEED], users)
+        self._append(PREFERENCES, merges.ingest_user_preferences, self.valid[PREFERENCE_FEED], users)
 
     def _add_pairs(self) -> None:
         files = self.store.read(MEDIAFILES)
-        self._append(DUPLICATES, steps.ingest_duplicate_pairs, self.valid[PAIR_FEED], files)
+        self._append(DUPLICATES, merges.ingest_duplicate_pairs, self.valid[PAIR_FEED], files)
 
     def _add_collections(self, collection: Collection, listed: DataFrame) -> None:
-        step = partial(steps.ingest_collections, collection)
+        step = partial(merges.ingest_collections, collection)
         self._append(collection.table, step, listed, self.load_time)
 
     def _add_links(self, collection: Collection, listed: DataFrame) -> None:
-        step = partial(steps.ingest_links, collection)
+        step = partial(merges.ingest_links, collection)
         self._append(collection.links, step, listed, self.store.read(collection.table))

@@ -10,7 +10,7 @@ from shutterhouse.functions.text import as_json, lower_ascii
 from shutterhouse.functions.times import utc_day
 from shutterhouse.operators import integrity
 from shutterhouse.operators.merge import last_per_key
-from shutterhouse.plans.ingest.steps import URL
+from shutterhouse.plans.ingest.merges import URL
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
 from shutterhouse.schemas.feeds import LIST_FEED, MEDIAFILE_FEED, PAIR_FEED, TEXT_FEEDS, text_fields
 from shutterhouse.schemas.logs import MISSING_VALUES

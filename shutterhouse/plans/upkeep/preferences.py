@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shutterhouse.frames import union_all
 from shutterhouse.operators.integrity import apply_defaults
 from shutterhouse.operators.merge import first_per_key
-from shutterhouse.plans.ingest.steps import supplied_preferences
+from shutterhouse.plans.ingest.merges import supplied_preferences
 from shutterhouse.schemas.operational import PREFERENCE_FLAGS, PREFERENCES
 
 

@@ -1,7 +1,8 @@
 """Loads of the dimensions and the tag bridge.
 
 Each takes the table before a run and returns it after the run, with an `action` on every row.
-`as_of` is the run date; nothing reads the clock.
+`as_of` is the run date; nothing reads the clock. `ids_above` and `mark` are the table's highest
+surrogate key and source id, which are looked up in the table unless they are given.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ def keys_of(dimension: DataFrame, entity: str, *attributes: str) -> DataFrame:
     return dimension.select(f"{entity}_id", F.col("id").alias(f"{entity}_key"), *attributes)
 
 
-def load_dim_user(dim_user: DataFrame, users: DataFrame) -> DataFrame:
+def load_dim_user(dim_user: DataFrame, users: DataFrame, ids_above: int | None = None) -> DataFrame:
     """Insert new users and overwrite the email and name of known ones. Departed users stay."""
     source = users.withColumnRenamed("id", "user_id")
-    return upsert(dim_user, source, ["user_id"], ["email", "display_name"])
+    return upsert(dim_user, source, ["user_id"], ["email", "display_name"], ids_above=ids_above)
 
 
 def load_dim_date(dim_date: DataFrame, as_of: date, epoch: date = EPOCH) -> DataFrame:
@@ -62,10 +63,22 @@ def mediafile_members(mediafiles: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def load_dim_mediafile(dim_mediafile: DataFrame, mediafiles: DataFrame, as_of: date) -> DataFrame:
+def load_dim_mediafile(
+    dim_mediafile: DataFrame,
+    mediafiles: DataFrame,
+    as_of: date,
+    ids_above: int | None = None,
+    mark: int | None = None,
+) -> DataFrame:
     """Append the files above the high-water mark, with keys that rise with the file id."""
-    members = mediafile_members(mediafiles, as_of)
-    return append_above_high_water(dim_mediafile, members, "mediafile_id", ids_in_key_order=True)
+    return append_above_high_water(
+        dim_mediafile,
+        mediafile_members(mediafiles, as_of),
+        "mediafile_id",
+        mark=mark,
+        ids_above=ids_above,
+        ids_in_key_order=True,
+    )
 
 
 def collection_members(
@@ -79,11 +92,19 @@ def collection_members(
 
 
 def load_dim_collection(
-    collection: Collection, dimension: DataFrame, source: DataFrame, dim_user: DataFrame, as_of: date
+    collection: Collection,
+    dimension: DataFrame,
+    source: DataFrame,
+    dim_user: DataFrame,
+    as_of: date,
+    ids_above: int | None = None,
+    mark: int | None = None,
 ) -> DataFrame:
     """Append the albums or tags above the high-water mark. Later renames are not picked up."""
     members = collection_members(collection, source, dim_user, as_of)
-    return append_above_high_water(dimension, members, collection.id_column)
+    return append_above_high_water(
+        dimension, members, collection.id_column, mark=mark, ids_above=ids_above
+    )
 
 
 def flag_deleted(
@@ -97,13 +118,17 @@ def flag_deleted(
 
 
 def load_dim_user_preferences(
-    versions: DataFrame, preferences: DataFrame, dim_user: DataFrame, as_of: date
+    versions: DataFrame,
+    preferences: DataFrame,
+    dim_user: DataFrame,
+    as_of: date,
+    ids_above: int | None = None,
 ) -> DataFrame:
     """Start a new version when a known user's flags change. Deleted preferences stay current."""
     source = preferences.join(keys_of(dim_user, "user"), "user_id").select(
         F.col("id").alias("user_preferences_id"), "user_key", *PREFERENCE_FLAGS
     )
-    return scd2_attributes(versions, source, ["user_key"], PREFERENCE_FLAGS, as_of)
+    return scd2_attributes(versions, source, ["user_key"], PREFERENCE_FLAGS, as_of, ids_above)
 
 
 def load_tag_bridge(
@@ -113,6 +138,7 @@ def load_tag_bridge(
     dim_mediafile: DataFrame,
     dim_tag: DataFrame,
     as_of: date,
+    ids_above: int | None = None,
 ) -> DataFrame:
     """Version the tag links of live files: trashing a file closes them, restoring reopens them."""
     live_files = mediafiles.where(live_on(as_of)).select(F.col("id").alias("mediafile_id"))
@@ -122,7 +148,7 @@ def load_tag_bridge(
         .join(keys_of(dim_tag, "tag"), "tag_id")
         .select(F.col("id").alias("mediafiles_tags_id"), "mediafile_key", "tag_key")
     )
-    return scd2_membership(bridge, active, ["mediafile_key", "tag_key"], as_of)
+    return scd2_membership(bridge, active, ["mediafile_key", "tag_key"], as_of, ids_above)
 
 
 def _horizon(as_of: date) -> date:

@@ -16,9 +16,9 @@ from shutterhouse.frames import small_frame
 from shutterhouse.operators.audit import find_violations
 from shutterhouse.operators.calendar import DaySpan, date_key_of, pending_dates
 from shutterhouse.operators.changes import ALTERING, INSERTED
-from shutterhouse.plans.stages import Stage, run_stages
+from shutterhouse.plans.steps import Steps, run_steps
 from shutterhouse.plans.warehouse import dimensions, facts
-from shutterhouse.schemas.collections import COLLECTIONS, Collection
+from shutterhouse.schemas.collections import ALBUM, TAG, Collection
 from shutterhouse.schemas.logs import LOAD_LOG, VIOLATIONS
 from shutterhouse.schemas.operational import (
     ALBUM_LINKS,
@@ -114,11 +114,8 @@ def load_tables(
 ) -> dict[Table, Counter[str]]:
     """Load `tables` and those they point at; log and return each load's counts by action."""
     needed = _with_ancestors(tables)
-    stages = [
-        {table: step for table, step in stage.items() if table in needed}
-        for stage in _DailyLoad(warehouse, source, run_date, epoch).stages()
-    ]
-    return run_stages(warehouse, stages, stop_after)
+    steps = _DailyLoad(warehouse, source, run_date, epoch).steps()
+    return run_steps(warehouse, {t: steps[t] for t in WAREHOUSE_TABLES if t in needed}, stop_after)
 
 
 def report_violations(warehouse: Store, tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -166,35 +163,50 @@ class _DailyLoad:
     as_of: date
     epoch: date
 
-    def stages(self) -> list[Stage]:
-        return [
-            {DIM_USER: self._users, DIM_DATE: self._calendar, DIM_MEDIAFILE: self._mediafiles},
-            {each.dimension: partial(self._collection, each) for each in COLLECTIONS}
-            | {DIM_USER_PREFERENCES: self._preferences},
-            {TAG_BRIDGE: self._tag_bridge, FACT_ALBUM_STATS: self._album_stats},
-            {
-                FACT_MEDIAFILE_ACTIVITY: self._mediafile_activity,
-                FACT_DUPLICATES: self._duplicates,
-                FACT_TAGGING_ACTIVITY: self._tagging_activity,
-            },
-        ]
+    def steps(self) -> Steps:
+        return {
+            DIM_USER: self._users,
+            DIM_DATE: self._calendar,
+            DIM_MEDIAFILE: self._mediafiles,
+            DIM_ALBUM: partial(self._collection, ALBUM),
+            DIM_TAG: partial(self._collection, TAG),
+            DIM_USER_PREFERENCES: self._preferences,
+            TAG_BRIDGE: self._tag_bridge,
+            FACT_ALBUM_STATS: self._album_stats,
+            FACT_MEDIAFILE_ACTIVITY: self._mediafile_activity,
+            FACT_DUPLICATES: self._duplicates,
+            FACT_TAGGING_ACTIVITY: self._tagging_activity,
+        }
 
     def _users(self) -> None:
-        stored = self.store[DIM_USER]
-        stored.replace(dimensions.load_dim_user(stored.read(), self.source[USERS]))
+        stored, users = self.store[DIM_USER], self.source[USERS]
+        stored.replace(dimensions.load_dim_user(stored.read(), users, stored.highest()))
 
     def _calendar(self) -> None:
         stored = self.store[DIM_DATE]
         stored.append(dimensions.load_dim_date(stored.read(), self.as_of, self.epoch))
 
     def _mediafiles(self) -> None:
-        stored, files = self.store[DIM_MEDIAFILE], self.source[MEDIAFILES]
-        stored.append(dimensions.load_dim_mediafile(stored.read(), files, self.as_of))
+        stored = self.store[DIM_MEDIAFILE]
+        appended = dimensions.load_dim_mediafile(
+            stored.read(),
+            self.source[MEDIAFILES],
+            self.as_of,
+            stored.highest(),
+            stored.highest("mediafile_id"),
+        )
+        stored.append(appended)
 
     def _collection(self, collection: Collection) -> None:
         stored, source = self.store[collection.dimension], self.source[collection.table]
         appended = dimensions.load_dim_collection(
-            collection, stored.read(), source, self.store.read(DIM_USER), self.as_of
+            collection,
+            stored.read(),
+            source,
+            self.store.read(DIM_USER),
+            self.as_of,
+            stored.highest(),
+            stored.highest(collection.id_column),
         )
         stored.replace(dimensions.flag_deleted(collection, appended, source, self.as_of))
 
@@ -205,6 +217,7 @@ class _DailyLoad:
             self.source[PREFERENCES],
             self.store.read(DIM_USER),
             self.as_of,
+            stored.highest(),
         )
         stored.replace_slices(versions, CURRENT_VERSIONS)
 
@@ -217,6 +230,7 @@ class _DailyLoad:
             self.store.read(DIM_MEDIAFILE),
             self.store.read(DIM_TAG),
             self.as_of,
+            stored.highest(),
         )
         stored.replace_slices(versions, CURRENT_VERSIONS)
 
@@ -263,8 +277,8 @@ class _DailyLoad:
         stored.replace_slices(events, [date_key], metrics)
 
     def _pending_days(self, fact: Table) -> DaySpan:
-        stored_days = self.store[fact].slices()
-        return pending_dates(stored_days, self.store.read(DIM_DATE), self.as_of, self.epoch)
+        last_date_key = self.store[fact].highest("date_key")
+        return pending_dates(last_date_key, self.store.read(DIM_DATE), self.as_of, self.epoch)
 
     def _run_date_key(self) -> int:
         return date_key_of(self.store.read(DIM_DATE), self.as_of)

@@ -68,6 +68,11 @@ class Table:
         """The columns that must never be null."""
         return [name for name in self.columns if name not in self.nullable]
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The columns that hold an id or a surrogate key, the table's own or another's."""
+        return [name for name in self.columns if name == "id" or name.endswith(("_id", "_key"))]
+
     def with_ancestors(self) -> set[Table]:
         """Return this table and all that it points at, directly or through others."""
         return {self}.union(*(key.parent.with_ancestors() for key in self.foreign_keys))

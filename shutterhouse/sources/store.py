@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from shutterhouse.errors import ConstraintError, SchemaMismatchError
 from shutterhouse.frames import empty_frame, run_together, small_frame, union_all
-from shutterhouse.functions.logic import any_of
 from shutterhouse.operators.changes import INSERTED, load_metrics, marked, only_changes
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.journal import Folder, Journal
@@ -39,13 +38,17 @@ SliceValue = int | bool | date
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: its folders, the run that wrote it and what that run counted."""
+    """One state of a table: its folders, the run that wrote it and what that run counted.
+
+    `highest` holds the greatest value ever stored in each id column.
+    """
 
     number: int
     schema: str
     run: str | None = None
     folders: list[str] = field(default_factory=list)
     counts: dict[str, int] = field(default_factory=dict)
+    highest: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
@@ -95,12 +98,9 @@ class StoredTable:
         prefix = _write_prefix(commit.number)
         return self._read([folder for folder in commit.folders if folder.startswith(prefix)])
 
-    def slices(self) -> DataFrame:
-        """Return the values of the partition column that have rows, without reading any."""
-        column = self.table.partition_by
-        values = sorted({(_slice_of(folder),) for folder in self.last_commit().folders})
-        names = small_frame(self._spark, values, "name string")
-        return names.select(F.col("name").cast(self.table.columns[column]).alias(column))
+    def highest(self, column: str = "id") -> int:
+        """Return the greatest value ever stored in an id column, or 0, without reading any row."""
+        return self.last_commit().highest.get(column, 0)
 
     def append(self, rows: DataFrame) -> Counter[str]:
         """Add rows to the stored ones. Of a merge's result, only the inserted rows are written."""
@@ -145,24 +145,30 @@ class StoredTable:
     ) -> Counter[str]:
         table = self.table
         name = _write_prefix(base.number + 1) + uuid.uuid4().hex
-        lacks_value = any_of(F.col(column).isNull() for column in table.required)
-        # Counted in the stage that writes, where Spark counts a retried task only once.
+        lacks_value = " OR ".join(f"{column} IS NULL" for column in table.required)
+        # Taken in the stage that writes, where Spark counts a retried task only once.
         observation = Observation()
-        counted = marked(rows, INSERTED).observe(
+        observed = marked(rows, INSERTED).observe(
             observation,
-            F.count("*").alias("written"),
-            F.count_if(lacks_value).alias("incomplete"),
+            F.expr(f"array({', '.join(f'max({c})' for c in table.id_columns)}) AS highest"),
+            F.expr("count(*) AS written"),
+            F.expr(f"count_if({lacks_value or 'false'}) AS incomplete"),
             *load_metrics(),
             *metrics,
         )
-        typed = counted.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
+        typed = observed.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
         typed.write.parquet(f"{self.location}/{name}", partitionBy=table.partition_by)
 
-        counts = +Counter(observation.get)
+        figures = dict(observation.get)
+        highest = {
+            column: max(value or 0, base.highest.get(column, 0))
+            for column, value in zip(table.id_columns, figures.pop("highest"))
+        }
+        counts = +Counter(figures)
         if counts["incomplete"]:
             raise ConstraintError(f"{counts['incomplete']} rows of {table.name} lack a value.")
         folders = kept + (self._folders_of(name) if counts["written"] else [])
-        commit = Commit(base.number + 1, table.ddl, self._run, folders, dict(counts))
+        commit = Commit(base.number + 1, table.ddl, self._run, folders, dict(counts), highest)
         self._commits.append(asdict(commit), after=base.number)
         log.info("%s, run %s: %s", table.name, self._run, commit.counts)
         return counts

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shutterhouse.plans.stages import Stage, run_stages
+from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.extracts import EXTRACT_DATE
 from shutterhouse.sources.store import Store
@@ -43,10 +43,10 @@ def apply_batches(
     stream: DataFrame,
     store: Store,
     name: str,
-    plan: Callable[[Store, DataFrame], Sequence[Stage]],
+    plan: Callable[[Store, DataFrame], Steps],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that runs the stages which `plan` gives for each batch.
+    """Start a stream that runs, in order, the steps which `plan` gives for each batch.
 
     Spark replays a batch that was cut short. Every commit is named after its batch, so the replay
     skips the tables that already have it.
@@ -56,7 +56,9 @@ def apply_batches(
         run = store.for_run(f"{name} batch {batch_id}")
         # Read back through the caller's session, whose joins adapt to size and skew.
         rows = materialize(batch, "batch", reader=store.spark)
-        run_stages(run, plan(run, rows))
+        for table, step in plan(run, rows).items():
+            if not run[table].is_done():
+                step()
 
     writer = checkpointed(stream, store.root, name, every)
     return writer.foreachBatch(apply).start()

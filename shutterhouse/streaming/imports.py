@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shutterhouse.operators.keys import spread_keys
 from shutterhouse.operators.merge import first_per_key
-from shutterhouse.plans.ingest import steps, validation
-from shutterhouse.plans.ingest.steps import URL
-from shutterhouse.plans.stages import Stage
+from shutterhouse.plans.ingest import merges, validation
+from shutterhouse.plans.ingest.merges import URL
+from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.collections import TAG
 from shutterhouse.schemas.feeds import QUARANTINE
 from shutterhouse.schemas.operational import TAG_LINKS, TAGS
@@ -55,18 +55,16 @@ def import_files(
     memory, so a repeat is recognised however late it comes.
     """
 
-    def plan(run: Store, batch: DataFrame) -> list[Stage]:
+    def plan(run: Store, batch: DataFrame) -> Steps:
         screened = validation.split_by_problem(batch)
         valid = screened.accepted.select(*NEW_FILES.columns)
         stored_urls = mediafiles.select(URL).union(run.read(NEW_FILES).select(URL))
         known = touched_by(valid, stored_urls, [URL])
         new = first_per_key(valid, [URL], "line_no").join(known, URL, "left_anti")
-        return [
-            {
-                NEW_FILES: lambda: run[NEW_FILES].append(new),
-                QUARANTINE: lambda: run[QUARANTINE].append(screened.rejected),
-            }
-        ]
+        return {
+            QUARANTINE: lambda: run[QUARANTINE].append(screened.rejected),
+            NEW_FILES: lambda: run[NEW_FILES].append(new),
+        }
 
     return apply_batches(validation.convert_mediafile_feed(feed), store, "files", plan, every)
 
@@ -80,29 +78,29 @@ def import_tag_links(
     """
     pair = ["mediafile_id", "tag_id"]
 
-    def plan(run: Store, batch: DataFrame) -> list[Stage]:
+    def plan(run: Store, batch: DataFrame) -> Steps:
         listed = (
-            steps.listed_names(batch, mediafiles, [TAG])
+            merges.listed_names(batch, mediafiles, [TAG])
             .groupBy("mediafile_id", "user_id", "kind", "name")
             .agg(F.min("delivery_date").alias("first_delivery"))
         )
         listed = materialize(listed, "listed")
-        floors = steps.id_floors(run.read_all([TAGS, TAG_LINKS]))
+        floors = merges.stored_id_floors(run)
 
         def create_tags() -> None:
             known = touched_by(listed, run.read(TAGS), ["user_id", "name"])
             now = datetime.now(timezone.utc)
-            run[TAGS].append(steps.ingest_collections(TAG, known, listed, now, floors[TAGS]))
+            run[TAGS].append(merges.ingest_collections(TAG, known, listed, now, floors[TAGS]))
 
         def note_new_links() -> None:
             known = touched_by(listed, run.read(TAG_LINKS), ["mediafile_id"])
-            new = steps.listed_links(TAG, listed, run.read(TAGS)).join(known, pair, "left_anti")
+            new = merges.listed_links(TAG, listed, run.read(TAGS)).join(known, pair, "left_anti")
             run[NEW_TAG_LINKS].append(new.withColumnRenamed("name", "tag_name"))
 
         def store_links() -> None:
             new = run[NEW_TAG_LINKS].read_last_write().select(*pair)
             run[TAG_LINKS].append(spread_keys(new, pair, floors[TAG_LINKS]))
 
-        return [{TAGS: create_tags}, {NEW_TAG_LINKS: note_new_links}, {TAG_LINKS: store_links}]
+        return {TAGS: create_tags, NEW_TAG_LINKS: note_new_links, TAG_LINKS: store_links}
 
     return apply_batches(feed.drop("album_names"), store, "tag-links", plan, every)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shutterhouse.functions.times import SECONDS_PER_DAY
-from shutterhouse.plans.ingest.steps import URL, parse_lists
+from shutterhouse.plans.ingest.merges import URL, parse_lists
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
 from shutterhouse.schemas.collections import ALBUM
 from shutterhouse.schemas.table import Table

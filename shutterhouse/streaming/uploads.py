@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shutterhouse.functions.times import utc_day
 from shutterhouse.operators.merge import incoming, stored, upsert
-from shutterhouse.plans.ingest.steps import URL
+from shutterhouse.plans.ingest.merges import URL
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
-from shutterhouse.plans.stages import Stage
+from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.extracts import distinct_dates
 from shutterhouse.sources.store import Store
@@ -51,7 +51,7 @@ def count_daily_uploads(feed: DataFrame, store: Store, every: str | None = None)
     upload = ["user_email", URL, "uploaded_datetime"]
     upload_date = utc_day("uploaded_datetime")
 
-    def plan(run: Store, batch: DataFrame) -> list[Stage]:
+    def plan(run: Store, batch: DataFrame) -> Steps:
         months = distinct_dates([batch], "upload_month")
 
         def remember_uploads() -> None:
@@ -78,7 +78,7 @@ def count_daily_uploads(feed: DataFrame, store: Store, every: str | None = None)
             day = ["user_email", "upload_date"]
             counts.replace_slices(upsert(counts.read_slices(months), arrived, day, combined), months)
 
-        return [{SEEN_UPLOADS: remember_uploads}, {DAILY_UPLOADS: add_to_counts}]
+        return {SEEN_UPLOADS: remember_uploads, DAILY_UPLOADS: add_to_counts}
 
     month = F.trunc(upload_date, "month").alias("upload_month")
     uploads = valid_mediafile_rows(feed).select(*upload, month)

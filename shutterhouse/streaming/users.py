@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shutterhouse.functions.logic import any_of
 from shutterhouse.operators.merge import incoming, last_per_key, stored, upsert
-from shutterhouse.plans.stages import Stage
+from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.operational import PREFERENCE_FLAGS
 from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import DIM_USER
@@ -33,9 +33,9 @@ PREFERENCE_EVENTS = Table(
 def maintain_dim_user(extracts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert arriving user extracts, in whatever order, into `live_dim_user`."""
 
-    def plan(run: Store, batch: DataFrame) -> list[Stage]:
+    def plan(run: Store, batch: DataFrame) -> Steps:
         dimension = run[LIVE_DIM_USER]
-        return [{LIVE_DIM_USER: lambda: dimension.replace(merge_users(dimension.read(), batch))}]
+        return {LIVE_DIM_USER: lambda: dimension.replace(merge_users(dimension.read(), batch))}
 
     return apply_batches(extracts, store, "users", plan, every)
 
@@ -63,9 +63,9 @@ def track_preferences(extracts: DataFrame, store: Store, every: str | None = Non
     A user's last event holds their last flags, so the table itself is the stream's memory.
     """
 
-    def plan(run: Store, batch: DataFrame) -> list[Stage]:
+    def plan(run: Store, batch: DataFrame) -> Steps:
         events = run[PREFERENCE_EVENTS]
-        return [{PREFERENCE_EVENTS: lambda: events.append(new_events(events.read(), batch))}]
+        return {PREFERENCE_EVENTS: lambda: events.append(new_events(events.read(), batch))}
 
     return apply_batches(extracts, store, "preferences", plan, every)
 
