@@ -21,5 +21,9 @@ class ConcurrentWriteError(ShutterhouseError):
     """Another writer published to the same table first."""
 
 
+class RunOrderError(ShutterhouseError):
+    """A run would go back in time, or pass over one that is unfinished."""
+
+
 class LoadStopped(ShutterhouseError):
     """A load halted at the point its caller asked for; starting it again resumes it."""

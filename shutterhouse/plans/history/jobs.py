@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
+from shutterhouse.functions.times import live_on
 from shutterhouse.operators.calendar import ONE_DAY, DaySpan
 from shutterhouse.operators.changes import ACTION, UPDATED
 from shutterhouse.operators.diff import change_log
-from shutterhouse.operators.merge import insert_missing, upsert
+from shutterhouse.operators.merge import incoming, insert_missing, stored, upsert
 from shutterhouse.operators.versions import scd2_attributes, scd2_membership
 from shutterhouse.plans.warehouse.facts import file_snapshot, linked_files
 from shutterhouse.schemas.operational import (
@@ -65,6 +66,14 @@ TAG_LINK_KEYS = Table(
     {"mediafile_id": "bigint", "tag_id": "bigint", "id": "bigint", "assigned_on": "date"},
 )
 
+_MILESTONES = ("first_seen", "favored_on", "filed_on", "tagged_on", "trashed_on", "removed_on")
+
+FILE_LIFECYCLE = Table(
+    "mediafile_lifecycle",
+    {"mediafile_id": "bigint"} | dict.fromkeys(_MILESTONES, "date"),
+    nullable=_MILESTONES[1:],
+)
+
 TAG_SNAPSHOT = Table(
     "tag_snapshot",
     {
@@ -83,7 +92,7 @@ def upsert_mediafile_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only those two columns are overwritten. A null trash time overwrites too, so restores show.
     """
-    stored = _new_table(spark, FILE_STATE)
+    table = _new_table(spark, FILE_STATE)
     for day, files in _extracts(spark, data_dir, MEDIAFILES):
         source = files.select(
             F.col("id").alias("mediafile_id"),
@@ -93,43 +102,71 @@ def upsert_mediafile_state(spark: SparkSession, data_dir: str) -> DataFrame:
             *_STATE_COLUMNS,
             F.lit(0).cast("bigint").alias("times_changed"),
         )
-        merged = upsert(stored.read(), source, ["mediafile_id"], list(_STATE_COLUMNS))
+        merged = upsert(table.read(), source, ["mediafile_id"], list(_STATE_COLUMNS))
         changed_now = (F.col(ACTION) == UPDATED).cast("bigint")
-        stored.replace(merged.withColumn("times_changed", F.col("times_changed") + changed_now))
-    return stored.read()
+        table.replace(merged.withColumn("times_changed", F.col("times_changed") + changed_now))
+    return table.read()
 
 
 def version_mediafile_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return dated versions of each file's favourite flag and trash time."""
-    stored = _new_table(spark, FILE_STATE_VERSIONS)
+    table = _new_table(spark, FILE_STATE_VERSIONS)
     for day, files in _extracts(spark, data_dir, MEDIAFILES):
         source = files.select(F.col("id").alias("mediafile_id"), *_STATE_COLUMNS)
-        current = stored.read_slices(CURRENT_VERSIONS)
+        current = table.read_slices(CURRENT_VERSIONS)
         versions = scd2_attributes(current, source, ["mediafile_id"], list(_STATE_COLUMNS), day)
-        stored.replace_slices(versions, CURRENT_VERSIONS)
-    return stored.read()
+        table.replace_slices(versions, CURRENT_VERSIONS)
+    return table.read()
 
 
 def version_album_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a dated version for each unbroken period in which a file was in an album."""
-    stored = _new_table(spark, ALBUM_MEMBERSHIP)
+    table = _new_table(spark, ALBUM_MEMBERSHIP)
     for day, links in _extracts(spark, data_dir, ALBUM_LINKS):
         source = links.withColumnRenamed("id", "link_id")
-        current = stored.read_slices(CURRENT_VERSIONS)
+        current = table.read_slices(CURRENT_VERSIONS)
         versions = scd2_membership(current, source, ["mediafile_id", "album_id"], day)
-        stored.replace_slices(versions, CURRENT_VERSIONS)
-    return stored.read()
+        table.replace_slices(versions, CURRENT_VERSIONS)
+    return table.read()
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a lasting, gap-free key for every file and tag pair, in order of first appearance."""
-    stored = _new_table(spark, TAG_LINK_KEYS)
+    table = _new_table(spark, TAG_LINK_KEYS)
     pair = ["mediafile_id", "tag_id"]
     for day, links in _extracts(spark, data_dir, TAG_LINKS):
-        known = stored.read().drop("assigned_on")
+        known = table.read().drop("assigned_on")
         keyed = insert_missing(known, links.select(*pair), pair, ids_in_key_order=True)
-        stored.append(keyed.withColumn("assigned_on", F.lit(day)))
-    return stored.read().withColumnRenamed("id", "surrogate_key")
+        table.append(keyed.withColumn("assigned_on", F.lit(day)))
+    return table.read().withColumnRenamed("id", "surrogate_key")
+
+
+def track_mediafile_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return an accumulating snapshot: per file, the first run date of each step in its life.
+
+    The steps are being seen, favoured, put in an album, tagged, trashed and gone. A date, once
+    set, is never changed.
+    """
+    table = _new_table(spark, FILE_LIFECYCLE)
+    for extract in ExtractArchive.open(spark, data_dir, MEDIAFILES, ALBUM_LINKS, TAG_LINKS):
+        files = extract[MEDIAFILES].select(
+            F.col("id").alias("mediafile_id"),
+            F.lit(True).alias("first_seen"),
+            F.col("is_favorite").alias("favored_on"),
+            (~live_on(extract.date)).alias("trashed_on"),
+        )
+        filed = extract[ALBUM_LINKS].selectExpr("mediafile_id", "true AS filed_on")
+        tagged = extract[TAG_LINKS].selectExpr("mediafile_id", "true AS tagged_on")
+        known = table.read().selectExpr("mediafile_id", "true AS removed_on")
+        is_present = F.count("first_seen") > 0
+        reached = {name: is_present & F.max(name) for name in _MILESTONES}
+        reached["removed_on"] = ~is_present & F.max("removed_on")
+        dates = (F.when(holds, F.lit(extract.date)).alias(name) for name, holds in reached.items())
+        today = union_all([files, filed, tagged, known]).groupBy("mediafile_id").agg(*dates)
+        first_dates = {name: F.coalesce(stored(name), incoming(name)) for name in _MILESTONES}
+        source = today.dropna(how="all", subset=list(_MILESTONES))
+        table.replace(upsert(table.read(), source, ["mediafile_id"], first_dates))
+    return table.read()
 
 
 def backfill_tag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +179,9 @@ def backfill_tag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         DaySpan(EPOCH + ONE_DAY, latest.date),
     )
     names = {"uploaded": "files_uploaded_today", "live": "live_files", "trashed": "trashed_files"}
-    stored = _new_table(spark, TAG_SNAPSHOT)
-    stored.append(snapshot.withColumnsRenamed(names))
-    return stored.read()
+    table = _new_table(spark, TAG_SNAPSHOT)
+    table.append(snapshot.withColumnsRenamed(names))
+    return table.read()
 
 
 def diff_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from shutterhouse.plans.sql import (
     COUNT_TRASHED,
     COUNT_UPLOADED,
     LATEST_DATE,
+    TRASH_DAY,
     days_between,
     latest_of,
     memberships,
@@ -54,6 +55,27 @@ SELECT mediafile_id, tag_id,
 FROM app_tag_links GROUP BY mediafile_id, tag_id
 """
 
+FILE_MILESTONES = f"""
+WITH {runs_of("mediafiles", "album_links", "tag_links")},
+reached AS (
+    SELECT mediafile_id, min(extract_date) AS first_seen,
+           min(extract_date) FILTER (is_favorite) AS favored_on,
+           min(extract_date) FILTER (album_id IS NOT NULL) AS filed_on,
+           min(extract_date) FILTER (tag_id IS NOT NULL) AS tagged_on,
+           min(extract_date) FILTER ({TRASH_DAY} <= extract_date) AS trashed_on
+    FROM (SELECT id AS mediafile_id, * FROM app_mediafiles)
+    LEFT JOIN app_album_links USING (extract_date, mediafile_id)
+    LEFT JOIN app_tag_links USING (extract_date, mediafile_id)
+    GROUP BY mediafile_id
+)
+SELECT *, (
+    SELECT min(run.extract_date) FROM runs run
+    WHERE run.extract_date > first_seen
+      AND NOT EXISTS (FROM app_mediafiles WHERE id = mediafile_id AND extract_date = run.extract_date)
+) AS removed_on
+FROM reached
+"""
+
 DAILY_TAG_STATS = f"""
 WITH {latest_of("tags", "tag_links", "mediafiles")}
 SELECT tag_id, full_date, {COUNT_UPLOADED} AS files_uploaded_today, {COUNT_LIVE} AS live_files,

@@ -47,6 +47,8 @@ from shutterhouse.workspace import materialize
 # When new albums and tags count as created, unless the caller says otherwise.
 DEFAULT_LOAD_TIME = datetime(2020, 3, 4, tzinfo=timezone.utc)
 
+DEFAULT_RETRY_DAYS = 7
+
 
 def read_text_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the three all-text feeds over as CSV files, and return what the reader gets back.
@@ -74,7 +76,7 @@ def read_text_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_preference_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every preferences line but the headers, and say in `status` why a bad one is bad."""
-    parsed = validation.parse_preference_lines(read_feed(spark, data_dir, PREFERENCE_FEED))
+    parsed = validation.parse_preference_lines(_preference_lines(spark, data_dir))
     set_aside(Store.fresh(spark, "import"), [validation.split_by_status(parsed).rejected])
     return parsed.select("line_no", *PREFERENCE_FIELDS, "status")
 
@@ -167,7 +169,7 @@ def ingest_duplicate_pairs(spark: SparkSession, data_dir: str, strict: bool = Fa
 def ingest_user_preferences(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Return all preferences after adding those of known users who had none."""
     target = _Target(spark, data_dir, USERS, PREFERENCES)
-    lines = validation.screen_preference_feed(read_feed(spark, data_dir, PREFERENCE_FEED))
+    lines = validation.screen_preference_feed(_preference_lines(spark, data_dir))
     set_aside(target.store, [lines.rejected], strict)
     users = target.extract[USERS]
     return target.merge(PREFERENCES, merges.ingest_user_preferences, lines.accepted, users)
@@ -178,8 +180,7 @@ def ingest_deliveries_with_restart(spark: SparkSession, data_dir: str) -> DataFr
 
     The second start knows only what is stored. Returns the delivery log.
     """
-    store = Store.fresh(spark, "operational")
-    store.replace_all(latest_extract(spark, data_dir, *OPERATIONAL_TABLES).tables)
+    store = _stored_latest_extract(spark, data_dir)
     feeds = {feed: read_feed(spark, data_dir, feed) for feed in FEEDS}
     if days := distinct_dates(feeds.values(), "delivery_date"):
         with suppress(LoadStopped):
@@ -187,6 +188,14 @@ def ingest_deliveries_with_restart(spark: SparkSession, data_dir: str) -> DataFr
     return run_deliveries(Store(spark, store.root), feeds)
 
 
+def ingest_deliveries_with_retry(
+    spark: SparkSession, data_dir: str, retry_days: int = DEFAULT_RETRY_DAYS
+) -> DataFrame:
+    """Import day by day without losing rows that come before their file or user; return the log."""
+    feeds = {feed: read_feed(spark, data_dir, feed) for feed in FEEDS}
+    return run_deliveries(_stored_latest_extract(spark, data_dir), feeds, retry_days=retry_days)
+
+
 class _Target:
     """The latest extract of some tables, and a new store for their state after an import."""
 
@@ -202,6 +211,16 @@ class _Target:
         return self.store.read(table).withColumn("is_new", F.col("id") > floor)
 
 
+def _preference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.without_headers(read_feed(spark, data_dir, PREFERENCE_FEED))
+
+
+def _stored_latest_extract(spark: SparkSession, data_dir: str) -> Store:
+    store = Store.fresh(spark, "operational")
+    store.replace_all(latest_extract(spark, data_dir, *OPERATIONAL_TABLES).tables)
+    return store
+
+
 def _screen_owners(target: _Target, feed: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
     """Set bad rows and name conflicts aside; return the valid rows and the conflicts."""
     screened = validation.screen_mediafile_feed(feed)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import run_together, small_frame
-from shutterhouse.operators.calendar import ONE_DAY
+from shutterhouse.operators.calendar import ONE_DAY, DaySpan
 from shutterhouse.operators.changes import INSERTED
 from shutterhouse.plans.ingest import merges, validation
 from shutterhouse.plans.steps import run_steps
@@ -37,7 +37,7 @@ from shutterhouse.sources.csv_feeds import feed_path, read_feed_lines, read_text
 from shutterhouse.sources.extracts import distinct_dates
 from shutterhouse.sources.quarantine import set_aside
 from shutterhouse.sources.store import Store, count_rows
-from shutterhouse.workspace import materialize
+from shutterhouse.workspace import materialize, scratch_space
 
 _SCREENS = {
     MEDIAFILE_FEED: validation.screen_mediafile_feed,
@@ -46,6 +46,9 @@ _SCREENS = {
     PREFERENCE_FEED: validation.screen_preference_feed,
 }
 
+# The feeds whose rows can arrive before the file or user that they name.
+_RETRIED = (LIST_FEED, PAIR_FEED, PREFERENCE_FEED)
+
 
 def run_ingest(
     spark: SparkSession,
@@ -69,55 +72,76 @@ def run_ingest(
         for feed in TEXT_FEEDS
     ]
     read_lines = partial(read_feed_lines, spark, feed_path(feed_dir, PREFERENCE_FEED))
-    *texts, lines = run_together(spark, [*readers, read_lines])
-    feeds = {feed: text.accepted for feed, text in zip(TEXT_FEEDS, texts)} | {PREFERENCE_FEED: lines}
-    malformed = [text.rejected for text in texts]
-    totals = merge_feeds(store, feeds, load_time, malformed=malformed, strict=strict)
+    with scratch_space(spark):
+        *texts, lines = run_together(spark, [*readers, read_lines])
+        feeds = {feed: text.accepted for feed, text in zip(TEXT_FEEDS, texts)}
+        feeds[PREFERENCE_FEED] = validation.without_headers(lines)
+        valid, rejected = screen_feeds(spark, feeds)
+        rejected += [text.rejected for text in texts]
+        totals = merge_feeds(store, valid, rejected, load_time, strict=strict)
     return before.join(totals, "table_name")
 
 
 def run_deliveries(
-    store: Store, feeds: Mapping[Table, DataFrame], stop_at: tuple[date, Table] | None = None
+    store: Store,
+    feeds: Mapping[Table, DataFrame],
+    *,
+    retry_days: int = 0,
+    stop_at: tuple[date, Table] | None = None,
 ) -> DataFrame:
     """Import each delivery date on its own, oldest first, and return the delivery log.
 
-    Finished deliveries are skipped, and an interrupted one carries on at the first table it has
-    not written. The load time is the midnight that ends the delivery day. `stop_at` halts the job
-    in the given delivery once the given table is stored.
+    Finished deliveries are skipped, and an interrupted one carries on with the tables it has not
+    written. The load time is the midnight that ends the delivery day. `stop_at` halts the job in
+    the given delivery once the given table is stored.
+
+    A list, pair or preference whose file or user is still unknown is dropped. With `retry_days`,
+    it is offered again in the deliveries of that many following days.
     """
+    spark, delivered_on = store.spark, F.col("delivery_date")
     finished = {commit.run for commit in store[DELIVERY_LOG].history()}
-    for day in distinct_dates(feeds.values(), "delivery_date"):
+    days = distinct_dates(feeds.values(), "delivery_date")
+    feeds = {**feeds, PREFERENCE_FEED: validation.without_headers(feeds[PREFERENCE_FEED])}
+    for day in days:
         run = store.for_run(f"delivery {day}")
         if run.run in finished:
             continue
-        delivered = {feed: rows.where(F.col("delivery_date") == day) for feed, rows in feeds.items()}
         stop_after = stop_at[1] if stop_at and stop_at[0] == day else None
         load_time = datetime.combine(day + ONE_DAY, time.min)
-        totals = merge_feeds(run, delivered, load_time, stop_after=stop_after)
+        with scratch_space(spark):
+            delivered = {feed: rows.where(delivered_on == day) for feed, rows in feeds.items()}
+            valid, rejected = screen_feeds(spark, delivered)
+            if recent := DaySpan(day - retry_days * ONE_DAY, day - ONE_DAY):
+                waiting = {feed: feeds[feed].where(recent.holds(delivered_on)) for feed in _RETRIED}
+                offered_again, _ = screen_feeds(spark, waiting)
+                valid |= {feed: valid[feed].unionByName(rows) for feed, rows in offered_again.items()}
+            totals = merge_feeds(run, valid, rejected, load_time, stop_after=stop_after)
         run[DELIVERY_LOG].append(totals.withColumn("delivery_date", F.lit(day)))
     return store.read(DELIVERY_LOG)
 
 
+def screen_feeds(
+    spark: SparkSession, feeds: Mapping[Table, DataFrame]
+) -> tuple[dict[Table, DataFrame], list[DataFrame]]:
+    """Validate headerless feeds side by side; return each one's valid rows, and the rejected."""
+    screens = [partial(_SCREENS[feed], rows) for feed, rows in feeds.items()]
+    screened = dict(zip(feeds, run_together(spark, screens)))
+    valid = {feed: result.accepted for feed, result in screened.items()}
+    return valid, [result.rejected for result in screened.values()]
+
+
 def merge_feeds(
     store: Store,
-    feeds: Mapping[Table, DataFrame],
+    valid: Mapping[Table, DataFrame],
+    rejected: Sequence[DataFrame],
     load_time: datetime,
     *,
-    malformed: Sequence[DataFrame] = (),
     strict: bool = False,
     stop_after: Table | None = None,
 ) -> DataFrame:
-    """Validate the four feeds and append what is new; return each table's rows inserted and after.
-
-    `malformed` are quarantine rows for records that the reader already had to reject.
-    """
-    screens = [partial(screen, feeds[feed]) for feed, screen in _SCREENS.items()]
-    screened = run_together(store.spark, screens)
-    valid = {feed: result.accepted for feed, result in zip(_SCREENS, screened)}
-
+    """Set rejected rows aside and append what is new; return the rows inserted and after."""
     conflicts = merges.name_conflicts(store.read(USERS), valid[MEDIAFILE_FEED])
-    rejected = [result.rejected for result in screened]
-    set_aside(store, [*malformed, *rejected, merges.conflict_reports(conflicts)], strict)
+    set_aside(store, [*rejected, merges.conflict_reports(conflicts)], strict)
 
     counts = _Import(store, valid, merges.stored_id_floors(store), load_time).run(stop_after)
     inserted = [(table.name, counted[INSERTED]) for table, counted in counts.items()]

@@ -199,11 +199,11 @@ GROUP BY id
 """
 
 
-def import_totals(batch: str) -> str:
+def import_totals(batch: str, retry_days: int = 0) -> str:
     """Define `totals`: what each batch adds to each table. `batch` is SQL over a feed row.
 
     Users and files are named by email and URL, since new ids are open. Each has the batch `since`
-    which it exists, and a list, pair or preference only counts from then on.
+    which it exists, and a list, pair or preference counts if it came at most `retry_days` earlier.
     """
 
     def collections(kind: str) -> str:
@@ -243,25 +243,28 @@ all_files AS (
      QUALIFY row_number() OVER (PARTITION BY object_storage_url ORDER BY batch, line_no) = 1)
 ),
 listed AS (
-    SELECT *, {batch} AS batch FROM list_names JOIN all_files USING (object_storage_url)
-    WHERE since <= batch
+    SELECT *, greatest({batch}, since) AS batch
+    FROM list_names JOIN all_files USING (object_storage_url)
+    WHERE since <= {batch} + {retry_days}
 ),
 added(table_name, batch) AS (
     SELECT 'app_users', since FROM all_users WHERE owner_id IS NULL
     UNION ALL SELECT 'app_mediafiles', since FROM all_files WHERE file_id IS NULL
     {collections("album")} {collections("tag")}
     UNION ALL
-    SELECT 'app_duplicates', min({batch}) FROM feed_duplicates
+    SELECT 'app_duplicates', min(greatest({batch}, a.since, b.since)) FROM feed_duplicates
     JOIN all_files a ON a.object_storage_url = object_storage_url_1
     JOIN all_files b ON b.object_storage_url = object_storage_url_2
-    WHERE object_storage_url_1 <> object_storage_url_2 AND greatest(a.since, b.since) <= {batch}
+    WHERE object_storage_url_1 <> object_storage_url_2
+      AND greatest(a.since, b.since) <= {batch} + {retry_days}
       AND NOT EXISTS (
           FROM duplicates WHERE [mediafile_1_id, mediafile_2_id] = list_sort([a.file_id, b.file_id])
       )
     GROUP BY list_sort([object_storage_url_1, object_storage_url_2])
     UNION ALL
-    SELECT 'app_preferences', min({batch}) FROM preference_lines JOIN all_users ON email = user_email
-    WHERE status = 'ok' AND since <= {batch}
+    SELECT 'app_preferences', min(greatest({batch}, since))
+    FROM preference_lines JOIN all_users ON email = user_email
+    WHERE status = 'ok' AND since <= {batch} + {retry_days}
       AND NOT EXISTS (FROM preferences WHERE user_id = owner_id)
     GROUP BY email
 ),
@@ -278,3 +281,8 @@ ROWS_PER_DELIVERY = f"""
 WITH {import_totals("delivery_date")}
 SELECT batch AS delivery_date, table_name, rows_inserted, rows_after FROM totals
 """
+
+ROWS_PER_DELIVERY_WITH_RETRY = f"""
+WITH {import_totals("delivery_date", retry_days=7)}
+SELECT batch AS delivery_date, table_name, rows_inserted, rows_after FROM totals
+"""

@@ -78,20 +78,21 @@ def screen_mediafile_feed(feed: DataFrame) -> Screened:
     return split_by_problem(materialize(convert_mediafile_feed(feed), "converted"))
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first raw line of each file, whatever it says."""
+    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lines.join(headers, "line_no", "left_anti")
+
+
 def read_typed_feed(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Parse raw CSV lines into `fields` of text and flags, and give each line a `status`.
 
-    The first line of each file is its header and is skipped. The status is 'malformed', 'bad_flag'
-    or 'missing_value', whichever applies first, and otherwise 'ok'.
+    The status is 'malformed', 'bad_flag' or 'missing_value', whichever applies first, or 'ok'.
     """
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     line, width = F.col("raw_line"), len(fields)
     flags = [name for name, data_type in fields.items() if data_type == "boolean"]
-    texts = (
-        lines.join(headers, "line_no", "left_anti")
-        .withColumns({name: csv_field(line, at, width) for at, name in enumerate(fields, start=1)})
-        .withColumns({name: unquote(F.col(name)) for name in fields})
-    )
+    quoted = {name: csv_field(line, at, width) for at, name in enumerate(fields, start=1)}
+    texts = lines.withColumns(quoted).withColumns({name: unquote(F.col(name)) for name in fields})
     status = first_that_holds(
         {
             "malformed": ~is_csv_record(line, width),
@@ -104,7 +105,7 @@ def read_typed_feed(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 
 def parse_preference_lines(lines: DataFrame) -> DataFrame:
-    """Parse the preferences feed once, into `user_email`, `dark_theme`, `is_ai` and `status`."""
+    """Parse headerless preference lines once, into their three fields and a `status`."""
     return materialize(read_typed_feed(lines, PREFERENCE_FIELDS), "preferences")
 
 
@@ -119,7 +120,7 @@ def split_by_status(parsed: DataFrame) -> Screened:
 
 
 def screen_preference_feed(lines: DataFrame) -> Screened:
-    """Validate the raw lines of the preferences feed."""
+    """Validate the headerless raw lines of the preferences feed."""
     return split_by_status(parse_preference_lines(lines))
 
 

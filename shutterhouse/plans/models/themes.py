@@ -19,6 +19,7 @@ from shutterhouse.workspace import materialize
 
 MODELLED_NAMES = 50_000
 
+_PASSES = 15
 _NAMES_IN_LABEL = 3
 
 
@@ -66,17 +67,22 @@ def _basket_mixtures(baskets: DataFrame, names: DataFrame, themes: int, seed: in
     if not vocabulary:
         return empty_frame(names.sparkSession, "is_file boolean, holder bigint, mixture array<double>")
 
+    # Inference costs far more than its bytes suggest, so these partitions must not be coalesced.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     documents = (
         baskets.select("is_file", "holder", term)
         .join(F.broadcast(small_frame(names.sparkSession, vocabulary, "term string")), "term")
+        .repartition(partitions, "is_file", "holder")
         .groupBy("is_file", "holder")
-        .agg(F.collect_set("term").alias("terms"))
+        .agg(F.collect_set("term").alias("terms"), F.count("*").alias("names"))
     )
     counter = CountVectorizerModel.from_vocabulary([row.term for row in vocabulary], "terms", "features")
     vectors = materialize(counter.transform(documents).drop("terms"), "basket-vectors")
+    # Only a basket of several names says which names belong together.
+    telling = vectors.where("names > 1")
     model = LDA(
-        k=themes, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51
-    ).fit(vectors)
+        k=themes, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0
+    ).fit(vectors if telling.isEmpty() else telling)
     mixtures = model.transform(vectors).select(
         "is_file", "holder", vector_to_array("topicDistribution").alias("mixture")
     )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
+from shutterhouse.functions.logic import all_that_hold, any_of
 from shutterhouse.functions.text import as_json, lower_ascii
 from shutterhouse.functions.times import utc_day
 from shutterhouse.operators import integrity
 from shutterhouse.operators.merge import last_per_key
 from shutterhouse.plans.ingest.merges import URL
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
+from shutterhouse.plans.quality.audit import audit_tables
 from shutterhouse.schemas.feeds import LIST_FEED, MEDIAFILE_FEED, PAIR_FEED, TEXT_FEEDS, text_fields
 from shutterhouse.schemas.logs import MISSING_VALUES
 from shutterhouse.schemas.operational import MEDIAFILES, OPERATIONAL_TABLES, USERS
@@ -124,6 +126,39 @@ def unmatched_feed_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ignored_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the valid feed rows that disagree with a stored file, and on what.
+
+    The import never changes a stored row, so these corrections would be lost without a word.
+    """
+    latest = latest_extract(spark, data_dir, USERS, MEDIAFILES)
+    owners = latest[USERS].selectExpr("id AS user_id", "email AS user_email")
+    stored = latest[MEDIAFILES].alias("stored")
+    fed = valid_mediafile_rows(read_feed(spark, data_dir, MEDIAFILE_FEED)).alias("fed")
+    stored_values = {"user_email": F.col("owner.user_email")} | {
+        name: F.col(f"stored.{name}")
+        for name in ("is_favorite", "trashed_datetime", "uploaded_datetime")
+    }
+    differs = {name: ~value.eqNullSafe(F.col(f"fed.{name}")) for name, value in stored_values.items()}
+    return (
+        fed.join(stored, URL)
+        .join(owners.alias("owner"), "user_id", "left")
+        .where(any_of(differs.values()))
+        .select(
+            "line_no",
+            "delivery_date",
+            F.col("id").alias("mediafile_id"),
+            F.array_join(all_that_hold(differs), ",").alias("differing_columns"),
+        )
+    )
+
+
+def audit_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the latest extract against all its constraints; count failures per table and kind."""
+    latest = latest_extract(spark, data_dir, *OPERATIONAL_TABLES)
+    return audit_tables(Store.fresh(spark, "checks"), latest.tables)
+
+
 def _missing_per_delivery(rows: DataFrame, feed: Table, required: list[str]) -> DataFrame:
     missing = (F.count_if(F.col(name).isNull()).alias(name) for name in required)
     return (

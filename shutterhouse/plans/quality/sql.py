@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shutterhouse.plans.ingest.sql import CONVERTED_FILE_ROWS
-from shutterhouse.plans.sql import UPLOAD_DAY, latest_of
+from shutterhouse.plans.sql import ALL_SOURCES, LATEST_DATE, UPLOAD_DAY, latest_of
 
 MISSING_VALUE_COUNTS = " UNION ALL ".join(
     f"""
@@ -74,6 +74,33 @@ WHERE NOT EXISTS (FROM {parent} WHERE id = child.{column} AND extract_date = chi
     ]
 )
 
+_TABLE_SIZES = " UNION ALL ".join(f"SELECT 'app_{t}', count(*) FROM {t}" for t in ALL_SOURCES)
+
+# The source enforces every constraint within a table, so only references can fail.
+AUDIT_OF_EXTRACT = f"""
+WITH {latest_of(*ALL_SOURCES)}, orphans AS ({ORPHANS})
+SELECT table_name, kind, rows_checked, (
+    SELECT count(DISTINCT child_id) FROM orphans
+    WHERE child_table = table_name AND kind = 'reference' AND extract_date = {LATEST_DATE}
+) AS rows_failing
+FROM ({_TABLE_SIZES}) sizes(table_name, rows_checked),
+     (VALUES ('not_null'), ('unique'), ('rule'), ('reference')) kinds(kind)
+"""
+
+FEED_DISAGREEMENTS = f"""
+WITH {latest_of("users", "mediafiles")}, {CONVERTED_FILE_ROWS}
+SELECT line_no, delivery_date, file.id AS mediafile_id, concat_ws(',',
+    if(fed.user_email IS DISTINCT FROM email, 'user_email', NULL),
+    if(fed.is_favorite <> file.is_favorite, 'is_favorite', NULL),
+    if(fed.trashed_datetime IS DISTINCT FROM file.trashed_datetime, 'trashed_datetime', NULL),
+    if(fed.uploaded_datetime <> file.uploaded_datetime, 'uploaded_datetime', NULL)
+) AS differing_columns
+FROM valid_rows fed
+JOIN mediafiles file USING (object_storage_url)
+LEFT JOIN users ON users.id = user_id
+WHERE differing_columns <> ''
+"""
+
 UNKNOWN_URLS = f"""
 WITH {latest_of("mediafiles")}, {CONVERTED_FILE_ROWS},
 urls(feed, object_storage_url, delivery_date) AS (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.functions.text import as_json
 from shutterhouse.operators.integrity import check_not_null
-from shutterhouse.plans.ingest.validation import parse_preference_lines
+from shutterhouse.plans.ingest.validation import parse_preference_lines, without_headers
 from shutterhouse.plans.upkeep import cleanup, export
 from shutterhouse.plans.upkeep.preferences import complete_preferences
 from shutterhouse.plans.upkeep.tag_variants import merge_variants
@@ -51,7 +51,7 @@ def delete_users_restricted(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user preferences, and store those with an explicit null as violations."""
     latest = latest_extract(spark, data_dir, USERS, PREFERENCES)
-    lines = parse_preference_lines(read_feed(spark, data_dir, PREFERENCE_FEED))
+    lines = parse_preference_lines(without_headers(read_feed(spark, data_dir, PREFERENCE_FEED)))
     complete = materialize(complete_preferences(latest[USERS], latest[PREFERENCES], lines), "flags")
     violations = check_not_null(complete, PREFERENCE_FLAGS).withColumns(
         {"table_name": F.lit(PREFERENCES.name), "record": as_json(*complete.columns)}

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import run_together, union_all
@@ -64,6 +64,42 @@ def restate_activity(warehouse: Store, mediafiles: DataFrame, days: DaySpan) ->
     )
 
 
+def find_discontinuities(warehouse: Store) -> DataFrame:
+    """Find where the user snapshot does not carry over from one day to the next.
+
+    A user's files should be yesterday's plus today's uploads. Files that are `unexplained` beyond
+    that arrived after their day was frozen; a negative number stands for files deleted for good.
+    """
+    in_turn = Window.partitionBy("user_key").orderBy("date_key")
+    files = F.col("total_files") + F.col("total_trashed_files")
+    balances = warehouse.read(FACT_MEDIAFILE_ACTIVITY).select(
+        "user_key",
+        "date_key",
+        F.lag(files).over(in_turn).alias("files_before"),
+        F.col("num_files_uploaded_today").alias("uploads"),
+        files.alias("files_after"),
+    )
+    balances = balances.withColumn("unexplained", F.expr("files_after - files_before - uploads"))
+    return views.resolve_keys(balances.where("unexplained <> 0"), warehouse).select(
+        "user_id", "full_date", "files_before", "uploads", "files_after", "unexplained"
+    )
+
+
+def anonymize_departed(dim_user: DataFrame, users: DataFrame) -> DataFrame:
+    """Erase the email and name of the users that a full copy of the source lacks.
+
+    Their keys, and so their facts, stay. This also frees the address for whoever takes it next.
+    """
+    present = users.select(F.col("id").alias("user_id"))
+    erased = dim_user.join(present, "user_id", "left_anti").withColumns(
+        {
+            "email": F.format_string("departed-%d@users.invalid", "user_id"),
+            "display_name": F.lit("Departed user"),
+        }
+    )
+    return upsert(dim_user, erased, ["user_id"], ["email", "display_name"])
+
+
 def repair_gaps(warehouse: Store, source: Mapping[Table, DataFrame], as_of: date) -> DataFrame:
     """Insert by key the files, albums and tags that first appeared below a high-water mark.
 

@@ -14,17 +14,11 @@ from pyspark.sql import functions as F
 
 from shutterhouse.errors import LoadStopped
 from shutterhouse.frames import union_all
-from shutterhouse.operators.audit import KINDS
 from shutterhouse.operators.calendar import DaySpan, with_full_date
 from shutterhouse.operators.integrity import check_unique
+from shutterhouse.plans.quality.audit import audit_tables, report_violations
 from shutterhouse.plans.warehouse import corrections, views
-from shutterhouse.plans.warehouse.run import (
-    load_tables,
-    open_sources,
-    rebuild,
-    report_violations,
-    run_warehouse,
-)
+from shutterhouse.plans.warehouse.run import load_tables, open_sources, rebuild, run_warehouse
 from shutterhouse.schemas.collections import ALBUM, TAG
 from shutterhouse.schemas.logs import LOAD_LOG
 from shutterhouse.schemas.operational import MEDIAFILES, OPERATIONAL_TABLES, USERS
@@ -219,15 +213,20 @@ def reconcile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all stored tables in full, and count the failing rows per table and kind of check."""
     warehouse = _rebuilt(spark, data_dir, *WAREHOUSE_TABLES)
-    tables = warehouse.read_all(WAREHOUSE_TABLES)
-    failing = (
-        report_violations(warehouse, tables)
-        .select("table_name", F.explode("kinds").alias("kind"))
-        .groupBy("table_name", "kind")
-        .agg(F.count("*").alias("rows_failing"))
-    )
-    checked = count_rows(tables, "rows_checked").withColumn("kind", F.explode(F.lit(list(KINDS))))
-    return checked.join(failing, ["table_name", "kind"], "left").fillna({"rows_failing": 0})
+    return audit_tables(warehouse, warehouse.read_all(WAREHOUSE_TABLES))
+
+
+def snapshot_discontinuities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the days on which a user's files changed by more or less than their uploads."""
+    return corrections.find_discontinuities(_rebuilt(spark, data_dir, FACT_MEDIAFILE_ACTIVITY))
+
+
+def anonymize_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the user dimension after erasing the email and name of everyone who has left."""
+    archive = open_sources(spark, data_dir, DIM_USER)
+    stored = rebuild(archive, DIM_USER)[DIM_USER]
+    stored.replace(corrections.anonymize_departed(stored.read(), archive.latest()[USERS]))
+    return stored.read().drop("id")
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

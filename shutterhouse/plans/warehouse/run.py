@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -12,14 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shutterhouse.errors import RunOrderError
 from shutterhouse.frames import small_frame
-from shutterhouse.operators.audit import find_violations
 from shutterhouse.operators.calendar import DaySpan, date_key_of, pending_dates
 from shutterhouse.operators.changes import ALTERING, INSERTED
+from shutterhouse.plans.quality.audit import report_violations
 from shutterhouse.plans.steps import Steps, run_steps
 from shutterhouse.plans.warehouse import dimensions, facts
 from shutterhouse.schemas.collections import ALBUM, TAG, Collection
-from shutterhouse.schemas.logs import LOAD_LOG, VIOLATIONS
+from shutterhouse.schemas.logs import LOAD_LOG
 from shutterhouse.schemas.operational import (
     ALBUM_LINKS,
     ALBUMS,
@@ -53,8 +53,7 @@ from shutterhouse.schemas.warehouse import (
 )
 from shutterhouse.sources.extracts import ExtractArchive
 from shutterhouse.sources.store import Store, count_rows
-
-log = logging.getLogger(__name__)
+from shutterhouse.workspace import scratch_space
 
 # The operational tables that each load reads itself.
 _SOURCES = {
@@ -85,7 +84,8 @@ def run_warehouse(
 
     The run is finished when its metrics, which are also returned, reach the `load_log` table. If
     it fails or is halted by `stop_after`, call again with the same source and date: tables that
-    it has stored are skipped. A finished date can be run again, on a changed source too.
+    it has stored are skipped. The last date can be run again, on a changed source too, but an
+    earlier one cannot.
 
     With `audit`, the dimensions, the bridge and the fact rows of this run are checked against the
     schema's constraints, and the offending rows are left in the `violations` table.
@@ -93,7 +93,7 @@ def run_warehouse(
     warehouse = Store(source[USERS].sparkSession, warehouse_dir)
     for table in (*WAREHOUSE_TABLES, LOAD_LOG):
         warehouse[table].create()
-    run = warehouse.for_run(f"load {warehouse[LOAD_LOG].last_commit().number} for {run_date}")
+    run = warehouse.for_run(_run_name(warehouse, run_date))
     counts = load_tables(run, source, run_date, epoch=epoch, stop_after=stop_after)
     if audit:
         new_facts = {fact: run[fact].read_last_write() for fact in FACTS}
@@ -115,15 +115,8 @@ def load_tables(
     """Load `tables` and those they point at; log and return each load's counts by action."""
     needed = _with_ancestors(tables)
     steps = _DailyLoad(warehouse, source, run_date, epoch).steps()
-    return run_steps(warehouse, {t: steps[t] for t in WAREHOUSE_TABLES if t in needed}, stop_after)
-
-
-def report_violations(warehouse: Store, tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Check tables against their constraints; store, warn of and return the offending rows."""
-    offending = warehouse[VIOLATIONS].replace(find_violations(tables))[INSERTED]
-    if offending:
-        log.warning("%d rows break constraints; see %s", offending, warehouse[VIOLATIONS].location)
-    return warehouse.read(VIOLATIONS)
+    with scratch_space(warehouse.spark):
+        return run_steps(warehouse, {t: steps[t] for t in steps if t in needed}, stop_after)
 
 
 def open_sources(spark: SparkSession, data_dir: str, *tables: Table) -> ExtractArchive:
@@ -144,6 +137,22 @@ def _with_ancestors(tables: Iterable[Table]) -> set[Table]:
     return set().union(*(table.with_ancestors() for table in tables))
 
 
+def _run_name(warehouse: Store, run_date: date) -> str:
+    """Name a run by its date and by the runs finished before it, so a restart gets the same name.
+
+    Passing over an unfinished run would lose the events of a bridge that it had already stored.
+    """
+    finished = warehouse[LOAD_LOG].last_commit()
+    name = f"{run_date}#{finished.number}"
+    started = {warehouse[table].last_commit().run for table in WAREHOUSE_TABLES}
+    for other in started - {name, None}:
+        if other.endswith(f"#{finished.number}"):
+            raise RunOrderError(f"Run {other} is unfinished; start it again before {run_date}.")
+        if other.partition("#")[0] > str(run_date):
+            raise RunOrderError(f"Run {other} is stored, so the earlier {run_date} cannot follow.")
+    return name
+
+
 def _metrics(warehouse: Store, run_date: date, counts: Mapping[Table, Counter[str]]) -> DataFrame:
     rows = [
         (run_date, table.name, counted[INSERTED], sum(counted[action] for action in ALTERING))

@@ -368,3 +368,24 @@ SELECT dimension, source_id, 'stale_name', in_warehouse.name, in_source.name
 FROM in_warehouse JOIN in_source USING (dimension, source_id)
 WHERE in_warehouse.name <> in_source.name
 """
+
+UNEXPLAINED_FILE_CHANGES = f"""
+WITH {runs_of("users", "mediafiles")}, {KNOWN_USERS}, {ACTIVITY_FACT}
+SELECT now.user_id, now.full_date,
+       earlier.total_files + earlier.total_trashed_files AS files_before,
+       now.num_files_uploaded_today AS uploads,
+       now.total_files + now.total_trashed_files AS files_after,
+       files_after - files_before - uploads AS unexplained
+FROM activity_fact now
+JOIN activity_fact earlier
+    ON earlier.user_id = now.user_id AND earlier.full_date = now.full_date - 1
+WHERE unexplained <> 0
+"""
+
+ANONYMIZED_USERS = f"""
+WITH {latest_of("users")}
+SELECT id AS user_id, email, display_name FROM users
+UNION
+SELECT id, 'departed-' || id || '@users.invalid', 'Departed user'
+FROM app_users ANTI JOIN users USING (id)
+"""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.errors import ConstraintError, SchemaMismatchError
 from shutterhouse.frames import empty_frame, run_together, small_frame, union_all
-from shutterhouse.operators.changes import INSERTED, load_metrics, marked, only_changes
+from shutterhouse.operators.changes import INSERTED, KEPT, load_metrics, marked, only_changes
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.journal import Folder, Journal
 from shutterhouse.workspace import new_folder
@@ -123,6 +123,11 @@ class StoredTable:
         kept = [folder for folder in base.folders if _slice_of(folder) not in dropped]
         return self._write(rows, base, kept, metrics)
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends as few, well-sized ones. Use it between runs."""
+        slices = [self.table.partition_by] if self.table.partition_by else []
+        self.replace(marked(self.read().hint("rebalance", *slices), KEPT))
+
     def unused_folders(self) -> list[str]:
         """List the writes that were wholly replaced or never committed, but none still running."""
         commit = self.last_commit()

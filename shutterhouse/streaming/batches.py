@@ -11,7 +11,7 @@ from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.extracts import EXTRACT_DATE
 from shutterhouse.sources.store import Store
-from shutterhouse.workspace import materialize
+from shutterhouse.workspace import materialize, scratch_space
 
 
 def watch_feed(
@@ -54,11 +54,12 @@ def apply_batches(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run = store.for_run(f"{name} batch {batch_id}")
-        # Read back through the caller's session, whose joins adapt to size and skew.
-        rows = materialize(batch, "batch", reader=store.spark)
-        for table, step in plan(run, rows).items():
-            if not run[table].is_done():
-                step()
+        with scratch_space(store.spark):
+            # Read back through the caller's session, whose joins adapt to size and skew.
+            rows = materialize(batch, "batch", reader=store.spark)
+            for table, step in plan(run, rows).items():
+                if not run[table].is_done():
+                    step()
 
     writer = checkpointed(stream, store.root, name, every)
     return writer.foreachBatch(apply).start()

@@ -7,6 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from shutterhouse.errors import ShutterhouseError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +41,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder, within the open scratch space if there is one."""
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's intermediate results in a new folder, and remove that folder afterwards.
+
+    Loads use this so that daily runs and streams leave nothing behind. Whatever must outlive the
+    block has to be in a stored table by then.
+    """
+    own_folder = new_folder(spark, "scratch")
+    token = _scratch_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ EXACT_RESULTS = [
     ExactResult(ingest.ingest_duplicate_pairs, ingest_sql.PAIRS_AFTER_IMPORT, "id"),
     ExactResult(ingest.ingest_user_preferences, ingest_sql.PREFERENCES_AFTER_IMPORT, "id"),
     ExactResult(ingest.ingest_deliveries_with_restart, ingest_sql.ROWS_PER_DELIVERY),
+    ExactResult(ingest.ingest_deliveries_with_retry, ingest_sql.ROWS_PER_DELIVERY_WITH_RETRY),
     ExactResult(warehouse.stage_operational_extracts, warehouse_sql.STAGED_EXTRACTS),
     ExactResult(warehouse.load_dim_user, warehouse_sql.USER_DIMENSION, "user_key"),
     ExactResult(warehouse.load_dim_date, warehouse_sql.DATE_DIMENSION, "date_key"),
@@ -64,17 +65,22 @@ EXACT_RESULTS = [
     ExactResult(warehouse.repair_high_water_gaps, warehouse_sql.SKIPPED_ROWS),
     ExactResult(warehouse.reconcile_dimensions, warehouse_sql.DIMENSION_DRIFT),
     ExactResult(warehouse.audit_warehouse, warehouse_sql.AUDIT_OF_SOUND_LOAD),
+    ExactResult(warehouse.snapshot_discontinuities, warehouse_sql.UNEXPLAINED_FILE_CHANGES),
+    ExactResult(warehouse.anonymize_departed_users, warehouse_sql.ANONYMIZED_USERS),
     ExactResult(history.upsert_mediafile_state, history_sql.LAST_FILE_STATES),
     ExactResult(history.version_mediafile_state, history_sql.FILE_STATE_VERSIONS),
     ExactResult(history.version_album_membership, history_sql.ALBUM_MEMBERSHIP_VERSIONS),
     ExactResult(history.assign_surrogate_keys, history_sql.TAG_LINK_KEYS),
     ExactResult(history.backfill_tag_snapshot, history_sql.DAILY_TAG_STATS),
     ExactResult(history.diff_extracts, history_sql.CHANGE_LOG),
+    ExactResult(history.track_mediafile_lifecycle, history_sql.FILE_MILESTONES),
     ExactResult(quality.check_not_null, quality_sql.MISSING_VALUE_COUNTS),
     ExactResult(quality.check_unique, quality_sql.KEY_COLLISIONS),
     ExactResult(quality.check_rules, quality_sql.BROKEN_RULES),
     ExactResult(quality.check_foreign_keys, quality_sql.ORPHANS),
     ExactResult(quality.unmatched_feed_references, quality_sql.UNKNOWN_URLS),
+    ExactResult(quality.ignored_feed_updates, quality_sql.FEED_DISAGREEMENTS),
+    ExactResult(quality.audit_operational_tables, quality_sql.AUDIT_OF_EXTRACT),
     ExactResult(upkeep.purge_trash_cascade, upkeep_sql.PURGED_ROWS),
     ExactResult(upkeep.delete_users_restricted, upkeep_sql.DORMANT_ACCOUNT_OUTCOMES),
     ExactResult(upkeep.apply_defaults, upkeep_sql.COMPLETE_PREFERENCES),

@@ -62,10 +62,10 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 
 
 def assert_matches_sql(
-    result: DataFrame, sql: str, data_dir: str, open_key: str | None = None
+    actual: pa.Table, sql: str, data_dir: str, open_key: str | None = None
 ) -> None:
     """Check a result against its SQL. `open_key` names a surrogate key that the SQL leaves out."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     compared = [name for name in actual.column_names if name != open_key]
     assert sorted(compared) == sorted(expected.column_names), expected.column_names
     assert_same_rows(rows_of(actual, *compared), rows_of(expected, *compared))
