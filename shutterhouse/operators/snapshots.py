@@ -78,6 +78,7 @@ def daily_series(
 ) -> DataFrame:
     """Return the snapshot of all changes taken together: one row per `full_date` in `days`."""
     everything = changes.sparkSession.range(0, 1, numPartitions=1).toDF("_all")
-    pooled = changes.withColumn("_all", F.lit(0).cast("bigint"))
+    # This is 0 for every dated change. A literal 0 would be folded into a nested-loop join.
+    pooled = changes.withColumn("_all", F.col("day").isNull().cast("bigint"))
     series = periodic_snapshot(everything, pooled, "_all", days, daily=daily, running=running)
     return series.drop("_all")

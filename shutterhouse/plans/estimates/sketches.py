@@ -71,13 +71,16 @@ def frequent_names(names: DataFrame, min_share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(name, {_NAMES_TRACKED}) AS sketch"),
             F.count("*").alias("rows"),
         )
-        .selectExpr(
-            f"approx_top_k_combine(sketch, {_NAMES_TRACKED}) AS sketch", "sum(rows) AS total_count"
+        # Grouping by a constant gives no row for no input, where the merge itself would fail.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_NAMES_TRACKED}) AS sketch"),
+            F.sum("rows").alias("total_count"),
         )
     )
+    leaders = f"inline(approx_top_k_estimate(sketch, {ceil(2 / min_share)}))"
     return (
-        merged.where("total_count > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {ceil(2 / min_share)}))", "total_count")
+        merged.selectExpr(leaders, "total_count")
         .where(F.col("count") >= F.col("total_count") * min_share)
         .selectExpr("item AS name", "count AS approx_count", "total_count")
     )

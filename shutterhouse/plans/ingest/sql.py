@@ -222,7 +222,8 @@ def import_totals(batch: str, retry_days: int = 0) -> str:
     GROUP BY object_storage_url, name"""
 
     feeds = ("mediafiles", "albums_tags", "duplicates", "preferences")
-    batches = " UNION ".join(f"SELECT {batch} AS batch FROM feed_{feed}" for feed in feeds)
+    days = " UNION ".join([*(f"SELECT delivery_date FROM feed_{f}" for f in feeds), "SELECT NULL"])
+    batches = f"SELECT DISTINCT {batch} AS batch FROM ({days}) WHERE batch IS NOT NULL"
     stored = " UNION ALL ".join(f"SELECT 'app_{t}', count(*) FROM {t}" for t in ALL_SOURCES)
     return f"""{latest_of(*ALL_SOURCES)}, {CONVERTED_FILE_ROWS}, {PARSED_PREFERENCE_LINES},
 {LIST_NAMES},

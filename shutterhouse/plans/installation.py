@@ -9,15 +9,18 @@ from pyspark.sql import SparkSession
 from shutterhouse.plans.ingest.run import run_ingest
 from shutterhouse.plans.warehouse.run import run_warehouse
 from shutterhouse.schemas.operational import OPERATIONAL_TABLES
+from shutterhouse.schemas.warehouse import EPOCH
 from shutterhouse.sources.store import Store
 
 
-def set_up_installation(spark: SparkSession, feed_dir: str, root: str, run_date: date) -> Store:
+def set_up_installation(
+    spark: SparkSession, feed_dir: str, root: str, run_date: date, epoch: date = EPOCH
+) -> Store:
     """Import CSV feeds into `<root>/operational`, then load and return `<root>/warehouse`."""
     operational = Store(spark, f"{root}/operational")
     warehouse = Store(spark, f"{root}/warehouse")
     for table in OPERATIONAL_TABLES:
         operational[table].create()
     run_ingest(spark, feed_dir, operational.root, datetime.combine(run_date, time.min))
-    run_warehouse(operational.read_all(OPERATIONAL_TABLES), warehouse.root, run_date)
+    run_warehouse(operational.read_all(OPERATIONAL_TABLES), warehouse.root, run_date, epoch=epoch)
     return warehouse

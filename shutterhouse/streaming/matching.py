@@ -32,8 +32,9 @@ def match_lists_to_files(lists: DataFrame, files: DataFrame, max_days_apart: int
     """Join each listed album to the valid file rows of its URL delivered at about the same time.
 
     Each stream must bring its deliveries oldest first, but either may be ahead. A row is held
-    until the slower stream has moved past its reach. Repeats are dropped before the join, so a URL
-    that is sent over and over holds one row per distinct album or owner.
+    until both streams have moved past its reach, which after a restart takes a new row from each.
+    Repeats are dropped before the join, so a URL that is sent over and over holds one row per
+    distinct album or owner.
     """
     albums = parse_lists(lists.dropna(subset=[URL]), [ALBUM]).selectExpr(
         f"{URL} AS listed_url", "name AS album_name", "delivery_date AS list_delivery"

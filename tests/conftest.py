@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shutterhouse.session import build_session
+from tests.awkward_data import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,15 @@ def sample_dir() -> str:
 def large_sample_dir() -> str:
     """A data folder large enough to judge the quality of models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A tiny data folder full of collisions, gaps and broken values."""
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), seed=2)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"), 0, extract_dates=(), delivery_dates=())

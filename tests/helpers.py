@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
 import duckdb
@@ -74,6 +76,28 @@ def assert_matches_sql(
         assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
 
 
+def run_ahead(tasks: Mapping[Hashable, Callable[[], DataFrame]]) -> Iterator[dict[Hashable, Future]]:
+    """Compute results in the background, a few at a time; small jobs mostly wait on Spark."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {key: pool.submit(lambda task=task: task().toArrow()) for key, task in tasks.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(frame: DataFrame) -> str:
     """Return the physical plan as text; after an action, as it was finally run."""
     return frame._jdf.queryExecution().executedPlan().toString()
