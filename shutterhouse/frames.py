@@ -24,7 +24,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """Return a DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(ddl)]
+    nulls = [
+        F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(ddl)
+    ]
     return spark.range(0).select(*nulls).limit(0)
 
 

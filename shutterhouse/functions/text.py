@@ -21,7 +21,8 @@ _LIST_NAME = "[^, ](?:[^,]*[^, ])?"
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case the letters A to Z and leave every other character alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    letter_by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def parse_flag(text: Column) -> Column:
@@ -58,8 +59,7 @@ def fold_name(name: Column) -> Column:
     composed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), trimmed, F.lit(False)
     )
-    is_ascii = F.octet_length(name) == F.length(name)
-    return F.lower(F.when(is_ascii, trimmed).when(~is_ascii, composed))
+    return F.lower(F.when(~_is_ascii(name), composed).otherwise(trimmed))
 
 
 def is_csv_record(line: Column, width: int) -> Column:
@@ -89,5 +89,10 @@ def as_json(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
+def _is_ascii(text: Column) -> Column:
+    """Tell apart the text that can take a much faster path."""
+    return F.octet_length(text) == F.length(text)
+
+
 def _csv_record(width: int) -> str:
     return rf"\A{','.join([_CSV_FIELD] * width)}\z"

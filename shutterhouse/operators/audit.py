@@ -37,7 +37,8 @@ class _KeyCheck:
         """Map the key's columns to names by type, under which all checks can share a shuffle."""
         types = [self.table.columns[name] for name in self.columns]
         return {
-            name: f"{types[at]}_{types[:at].count(types[at])}" for at, name in enumerate(self.columns)
+            name: f"{types[at]}_{types[:at].count(types[at])}"
+            for at, name in enumerate(self.columns)
         }
 
     def keys(self, rows: DataFrame) -> DataFrame:
@@ -78,7 +79,9 @@ def find_violations(
         for table, rows in tables.items()
     )
     kinds = F.transform("checks", lambda check: F.substring_index(check, "(", 1))
-    return offending.select("table_name", F.array_distinct(kinds).alias("kinds"), "checks", "record")
+    return offending.select(
+        "table_name", F.array_distinct(kinds).alias("kinds"), "checks", "record"
+    )
 
 
 def _dangling_keys(

@@ -22,7 +22,9 @@ class Deletion:
     remaining: Mapping[Table, DataFrame]
 
 
-def cascade_delete(tables: Mapping[Table, DataFrame], requests: Mapping[Table, DataFrame]) -> Deletion:
+def cascade_delete(
+    tables: Mapping[Table, DataFrame], requests: Mapping[Table, DataFrame]
+) -> Deletion:
     """Delete the rows whose `id` is requested, with all rows of `tables` that cascade from them.
 
     A request is refused, without blocking others, if a row points at it through a refusing key
@@ -46,7 +48,9 @@ def cascade_delete(tables: Mapping[Table, DataFrame], requests: Mapping[Table, D
             doomed.append(requested)
         if doomed:
             deleted[table] = materialize(union_all(doomed).distinct(), "deleted")
-    remaining = {table: tables[table].join(ids, "id", "left_anti") for table, ids in deleted.items()}
+    remaining = {
+        table: tables[table].join(ids, "id", "left_anti") for table, ids in deleted.items()
+    }
     return Deletion(deleted, refused, remaining)
 
 

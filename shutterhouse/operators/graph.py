@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     even a long chain by a constant factor per pass (Bögeholz, Brand and Todor, ICDE 2020).
     """
     if "graph" not in edges.columns:
-        return connected_components(edges.withColumn("graph", F.lit(0)), edges_per_task).drop("graph")
+        one_graph = edges.withColumn("graph", F.lit(0))
+        return connected_components(one_graph, edges_per_task).drop("graph")
 
     passes = []
     for seed in count():
@@ -53,7 +54,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for earlier in reversed(passes):
         final = roots.selectExpr("graph", "vertex AS root", "root AS final_root")
         traced = earlier.join(final, ["graph", "root"], "left")
-        roots = materialize(traced.selectExpr(*_VERTEX, "coalesce(final_root, root) AS root"), "roots")
+        roots = materialize(
+            traced.selectExpr(*_VERTEX, "coalesce(final_root, root) AS root"), "roots"
+        )
     return roots
 
 
@@ -107,8 +110,9 @@ def _spread_out(edges: DataFrame) -> DataFrame:
     frontier = empty_frame(spark, "vertex bigint")
     reached = edges.selectExpr("origin AS vertex").distinct()
     for hops in count():
-        reached.write.parquet(f"{folder}/hops={hops}")
-        behind, frontier = frontier, spark.read.schema(reached.schema).parquet(f"{folder}/hops={hops}")
+        level = f"{folder}/hops={hops}"
+        reached.write.parquet(level)
+        behind, frontier = frontier, spark.read.schema(reached.schema).parquet(level)
         if frontier.isEmpty():
             break
         neighbours = arcs.join(frontier, "vertex", "left_semi").selectExpr("neighbour AS vertex")

@@ -16,7 +16,10 @@ def contract(batches: Iterable[pd.DataFrame], chunk_rows: int) -> Iterator[pd.Da
     for edges in _chunks(batches, chunk_rows):
         edges = edges.sort_values(["priority", "b"])
         ends = pd.DataFrame(
-            {"graph": np.tile(edges["graph"], 2), "vertex": np.concatenate([edges["b"], edges["a"]])}
+            {
+                "graph": np.tile(edges["graph"], 2),
+                "vertex": np.concatenate([edges["b"], edges["a"]]),
+            }
         )
         numbers = ends.groupby(["graph", "vertex"], sort=False).ngroup().to_numpy()
         vertices = ends.drop_duplicates()

@@ -39,7 +39,8 @@ def check_foreign_keys(child: DataFrame, parent: DataFrame, on: Mapping[str, str
     A key with a null points at nothing and passes.
     """
     parent_keys = parent.select(*(F.col(theirs).alias(ours) for ours, theirs in on.items()))
-    return _complete(child, list(on)).join(parent_keys, list(on), "left_anti").select(*child.columns)
+    orphans = _complete(child, list(on)).join(parent_keys, list(on), "left_anti")
+    return orphans.select(*child.columns)
 
 
 def enforce_rules(rows: DataFrame, rules: Mapping[str, Column | str]) -> DataFrame:
@@ -71,4 +72,6 @@ def _complete(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _breaches(rules: Mapping[str, Column | str]) -> dict[str, Column]:
     """Turn rules, given as columns or SQL text, into conditions that hold where they are broken."""
-    return {name: ~(F.expr(rule) if isinstance(rule, str) else rule) for name, rule in rules.items()}
+    return {
+        name: ~(F.expr(rule) if isinstance(rule, str) else rule) for name, rule in rules.items()
+    }

@@ -3,7 +3,7 @@
 Each operator takes the table before a load and returns the table after it, with an `action` on
 every row. Key columns must not be null. If the target has an `id` column and the source does not,
 `id` is a surrogate key: stored rows keep theirs and new rows get ones above `ids_above`. That is
-the target's highest id by default; pass it if it is known, or if the target is only part of a table.
+the target's highest id by default; pass it if it is known or the target is only part of a table.
 """
 
 from __future__ import annotations

@@ -50,7 +50,8 @@ def cleanup_plan(
     )
     claim = F.struct(~F.col("is_favorite"), "uploaded_datetime", "vertex")
     totals = {"keeper": (F.min, claim), "group_size": group_size()}
-    copies = with_group_totals(_grouped_files(own_pairs, live), ["root"], "vertex", totals).selectExpr(
+    grouped = with_group_totals(_grouped_files(own_pairs, live), ["root"], "vertex", totals)
+    copies = grouped.selectExpr(
         "vertex AS mediafile_id", "keeper.vertex AS keeper_id", "user_id", "group_size"
     )
     keeper_tags = tag_links.selectExpr("mediafile_id AS keeper_id", "tag_id")
@@ -91,7 +92,10 @@ def group_history(pairs: DataFrame, dates: Sequence[date]) -> DataFrame:
     """
     edges = pairs.selectExpr(f"unix_date({EXTRACT_DATE}) AS graph", *_AS_EDGE)
     members = _named_groups(connected_components(edges), ["graph", "root"]).selectExpr(
-        f"date_from_unix_date(CAST(graph AS int)) AS {EXTRACT_DATE}", "vertex", "group_id", "group_size"
+        f"date_from_unix_date(CAST(graph AS int)) AS {EXTRACT_DATE}",
+        "vertex",
+        "group_id",
+        "group_size",
     )
     members = materialize(members, "group-members")
     before = with_neighbouring_dates(members, EXTRACT_DATE, dates).selectExpr(

@@ -17,7 +17,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a keeper among each user's live copies, and list the others with tags to move."""
     latest = latest_extract(spark, data_dir, DUPLICATES, MEDIAFILES, TAG_LINKS)
-    return groups.cleanup_plan(latest[DUPLICATES], latest[MEDIAFILES], latest[TAG_LINKS], latest.date)
+    return groups.cleanup_plan(
+        latest[DUPLICATES], latest[MEDIAFILES], latest[TAG_LINKS], latest.date
+    )
 
 
 def duplicate_distance_to_original(spark: SparkSession, data_dir: str) -> DataFrame:

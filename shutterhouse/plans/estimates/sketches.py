@@ -46,7 +46,9 @@ def uploaders_per_period(
 
 def time_to_trash(mediafiles: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate, per upload month, percentiles of the whole seconds from upload to trash."""
-    lifetime = F.expr("(unix_micros(trashed_datetime) - unix_micros(uploaded_datetime)) DIV 1000000")
+    lifetime = F.expr(
+        "(unix_micros(trashed_datetime) - unix_micros(uploaded_datetime)) DIV 1000000"
+    )
     shares = [percentile / 100 for percentile in percentiles]
     monthly = (
         mediafiles.where("trashed_datetime >= uploaded_datetime")
@@ -99,7 +101,9 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count_if(value.isNull()).alias("null_count"),
             F.count_if(value == "").alias("empty_count"),
             F.max(F.length(value)).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _HLL_PRECISION)).alias("approx_distinct"),
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(hashed, _HLL_PRECISION)
+            ).alias("approx_distinct"),
         )
 
     return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))

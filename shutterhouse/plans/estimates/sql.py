@@ -24,7 +24,8 @@ GROUP BY ALL
 """
 
 EXACT_TAG_COUNTS = f"""
-WITH {LIST_NAMES} SELECT name, count(*) AS occurrences FROM list_names WHERE kind = 'tag' GROUP BY ALL
+WITH {LIST_NAMES}
+SELECT name, count(*) AS occurrences FROM list_names WHERE kind = 'tag' GROUP BY ALL
 """
 
 EXACT_FEED_PROFILE = " UNION ALL ".join(

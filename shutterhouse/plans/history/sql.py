@@ -70,8 +70,9 @@ reached AS (
 )
 SELECT *, (
     SELECT min(run.extract_date) FROM runs run
-    WHERE run.extract_date > first_seen
-      AND NOT EXISTS (FROM app_mediafiles WHERE id = mediafile_id AND extract_date = run.extract_date)
+    WHERE run.extract_date > first_seen AND NOT EXISTS (
+        FROM app_mediafiles WHERE id = mediafile_id AND extract_date = run.extract_date
+    )
 ) AS removed_on
 FROM reached
 """

@@ -114,7 +114,9 @@ def run_deliveries(
             if recent := DaySpan(day - retry_days * ONE_DAY, day - ONE_DAY):
                 waiting = {feed: feeds[feed].where(recent.holds(delivered_on)) for feed in _RETRIED}
                 offered_again, _ = screen_feeds(spark, waiting)
-                valid |= {feed: valid[feed].unionByName(rows) for feed, rows in offered_again.items()}
+                valid |= {
+                    feed: valid[feed].unionByName(rows) for feed, rows in offered_again.items()
+                }
             totals = merge_feeds(run, valid, rejected, load_time, stop_after=stop_after)
         run[DELIVERY_LOG].append(totals.withColumn("delivery_date", F.lit(day)))
     return store.read(DELIVERY_LOG)
@@ -187,7 +189,9 @@ class _Import:
 
     def _add_preferences(self) -> None:
         users = self.store.read(USERS)
-        self._append(PREFERENCES, merges.ingest_user_preferences, self.valid[PREFERENCE_FEED], users)
+        self._append(
+            PREFERENCES, merges.ingest_user_preferences, self.valid[PREFERENCE_FEED], users
+        )
 
     def _add_pairs(self) -> None:
         files = self.store.read(MEDIAFILES)

@@ -129,7 +129,8 @@ def screen_list_feed(feed: DataFrame) -> Screened:
     has_url = F.col("object_storage_url").isNotNull()
     lists_names = has_names(F.col("album_names")) | has_names(F.col("tag_names"))
     return Screened(
-        feed.where(has_url), rejections(feed.where(~has_url & lists_names), LIST_FEED, "missing_url")
+        feed.where(has_url),
+        rejections(feed.where(~has_url & lists_names), LIST_FEED, "missing_url"),
     )
 
 

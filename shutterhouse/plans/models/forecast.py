@@ -44,7 +44,10 @@ def histories(daily: DataFrame, starts: Sequence[date]) -> DataFrame:
         .groupBy("user_id", "start")
         .agg(
             *(total((1, days)).alias(f"uploads_{days}") for days in _LOOKBACK_DAYS),
-            *(F.count_if(days_before.between(1, days)).alias(f"active_{days}") for days in _LOOKBACK_DAYS),
+            *(
+                F.count_if(days_before.between(1, days)).alias(f"active_{days}")
+                for days in _LOOKBACK_DAYS
+            ),
             F.min(F.when(days_before > 0, days_before)).alias("days_idle"),
             F.max(days_before).alias("days_known"),
             total((1 - PERIOD_DAYS, 0)).alias("actual_uploads"),
@@ -55,7 +58,9 @@ def histories(daily: DataFrame, starts: Sequence[date]) -> DataFrame:
 
 def train(daily: DataFrame, start: date) -> LinearModel:
     """Learn from the periods that ended before `start`. No later upload is looked at."""
-    earlier = [start - timedelta(days=PERIOD_DAYS * (back + 1)) for back in range(_TRAINING_PERIODS)]
+    earlier = [
+        start - timedelta(days=PERIOD_DAYS * (back + 1)) for back in range(_TRAINING_PERIODS)
+    ]
     examples = histories(daily.where(F.col("full_date") < start), earlier)
     estimator = LinearRegression(regParam=1e-3, solver="normal")
     return fit(estimator, examples, _FEATURES, "ln(1 + actual_uploads)")

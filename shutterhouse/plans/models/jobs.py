@@ -32,8 +32,12 @@ def predict_trashing(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trashing.train(files.where(F.col(EXTRACT_DATE) < dates[-2]), known, dates[:-1])
     scored = trashing.score(model, files.where(F.col(EXTRACT_DATE) == dates[-2]))
     judged = trashing.with_outcome(scored, history, dates[-2:])
-    judged = materialize(judged.selectExpr("id AS mediafile_id", "score", "was_discarded"), "scores")
-    log.info("Area under the ROC curve on the latest extract: %.3f", trashing.ranking_quality(judged))
+    judged = materialize(
+        judged.selectExpr("id AS mediafile_id", "score", "was_discarded"), "scores"
+    )
+    log.info(
+        "Area under the ROC curve on the latest extract: %.3f", trashing.ranking_quality(judged)
+    )
     return judged
 
 
@@ -42,13 +46,17 @@ def forecast_user_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = latest_extract(spark, data_dir, MEDIAFILES)
     daily = materialize(daily_uploads(latest[MEDIAFILES]), "daily-uploads")
     start = latest.date - timedelta(days=forecast.PERIOD_DAYS - 1)
-    forecasts = materialize(forecast.predict(forecast.train(daily, start), daily, start), "forecast")
-    log.info("Mean squared log error: %s, repeating the last period: %s", *forecast.errors(forecasts))
+    forecasts = materialize(
+        forecast.predict(forecast.train(daily, start), daily, start), "forecast"
+    )
+    log.info(
+        "Mean squared log error: %s, repeating the last period: %s", *forecast.errors(forecasts)
+    )
     return forecasts
 
 
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each owner of files in one of four segments, by how they upload, favour, trash and tag."""
+    """Put the owners of files in four segments, by how they upload, favour, trash and tag."""
     latest = latest_extract(spark, data_dir, MEDIAFILES, TAG_LINKS)
     return segments.segment(segments.user_habits(latest[MEDIAFILES], latest[TAG_LINKS]))
 

@@ -30,7 +30,9 @@ class LinearModel:
 
     def value(self) -> Column:
         """Return the weighted sum of the features."""
-        terms = (f"{weight}D * CAST({feature} AS double)" for feature, weight in self.weights.items())
+        terms = (
+            f"{weight}D * CAST({feature} AS double)" for feature, weight in self.weights.items()
+        )
         return F.expr(" + ".join([f"{self.intercept}D", *terms]))
 
     def probability(self) -> Column:

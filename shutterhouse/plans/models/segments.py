@@ -49,7 +49,10 @@ def segment(habits: DataFrame, segments: int = 4) -> DataFrame:
     if not standardised:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    starts = [KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment") for seed in _SEEDS]
+    starts = [
+        KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment")
+        for seed in _SEEDS
+    ]
     models = run_together(habits.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

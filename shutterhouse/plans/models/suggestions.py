@@ -28,7 +28,7 @@ _RANKS_PER_BLOCK = 10_000
 
 @dataclass(frozen=True)
 class Suggestions:
-    """Rows of `user_id`, `place` and `name`: the `learned` ones, and a merely `popular` baseline."""
+    """Rows of `user_id`, `place` and `name`: the `learned` ones and a `popular` baseline."""
 
     learned: DataFrame
     popular: DataFrame
@@ -50,7 +50,10 @@ def suggest_tags(tags: DataFrame, places: int = 10) -> Suggestions:
     )
     learned = top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], places)
     return Suggestions(
-        *(rows.join(ranked, "rank").select("user_id", "place", "name") for rows in (learned, popular))
+        *(
+            rows.join(ranked, "rank").select("user_id", "place", "name")
+            for rows in (learned, popular)
+        )
     )
 
 
@@ -68,7 +71,9 @@ def _circle_scores(owned: DataFrame) -> DataFrame:
     common = top_per_group(holders, ["circle"], [F.desc("count"), "rank"], _NAMES_PER_CIRCLE)
     # All members hold the circle's own name, so the highest count is the circle's size.
     members = F.max("count").over(Window.partitionBy("circle"))
-    shares = common.select("circle", "rank", (F.col("count") / (members + _PRIOR_MEMBERS)).alias("score"))
+    shares = common.select(
+        "circle", "rank", (F.col("count") / (members + _PRIOR_MEMBERS)).alias("score")
+    )
     return circles.join(materialize(shares, "circle-shares"), "circle").drop("circle")
 
 

@@ -60,23 +60,26 @@ def tag_themes(tags: DataFrame, links: DataFrame, themes: int = 12, seed: int =
 
 def _basket_mixtures(baskets: DataFrame, names: DataFrame, themes: int, seed: int) -> DataFrame:
     """Fit the topic model, and return the `mixture` of each basket that has a modelled name."""
+    spark = baskets.sparkSession
     # Names stand in as hashes, so the vocabulary's size does not depend on their length.
     term = F.hex(F.xxhash64("name")).alias("term")
-    shared = names.where("user_count > 1").orderBy(F.desc("user_count"), "name").limit(MODELLED_NAMES)
-    vocabulary = sorted(set(shared.select(term).collect()))
+    shared = names.where("user_count > 1").orderBy(F.desc("user_count"), "name")
+    vocabulary = sorted(set(shared.limit(MODELLED_NAMES).select(term).collect()))
     if not vocabulary:
-        return empty_frame(names.sparkSession, "is_file boolean, holder bigint, mixture array<double>")
+        return empty_frame(spark, "is_file boolean, holder bigint, mixture array<double>")
 
     # Inference costs far more than its bytes suggest, so these partitions must not be coalesced.
-    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = (
         baskets.select("is_file", "holder", term)
-        .join(F.broadcast(small_frame(names.sparkSession, vocabulary, "term string")), "term")
+        .join(F.broadcast(small_frame(spark, vocabulary, "term string")), "term")
         .repartition(partitions, "is_file", "holder")
         .groupBy("is_file", "holder")
         .agg(F.collect_set("term").alias("terms"), F.count("*").alias("names"))
     )
-    counter = CountVectorizerModel.from_vocabulary([row.term for row in vocabulary], "terms", "features")
+    counter = CountVectorizerModel.from_vocabulary(
+        [row.term for row in vocabulary], "terms", "features"
+    )
     vectors = materialize(counter.transform(documents).drop("terms"), "basket-vectors")
     # Only a basket of several names says which names belong together.
     telling = vectors.where("names > 1")

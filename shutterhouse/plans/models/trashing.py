@@ -10,7 +10,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterhouse.functions.text import lower_ascii
 from shutterhouse.functions.times import utc_day
 from shutterhouse.operators.calendar import with_neighbouring_dates
 from shutterhouse.plans.models.linear import LinearModel, fit
@@ -39,7 +38,8 @@ def kept_files(history: DataFrame) -> DataFrame:
     owners = history.groupBy(EXTRACT_DATE, "user_id").agg(
         F.count("*").alias("owner_files"), F.count("trashed_datetime").alias("owner_trashed")
     )
-    extension = lower_ascii(F.substring_index("object_storage_url", ".", -1))
+    extension = F.substring_index("object_storage_url", ".", -1)
+    age_days = F.datediff(EXTRACT_DATE, utc_day("uploaded_datetime"))
     return (
         history.where("trashed_datetime IS NULL")
         .select(
@@ -47,7 +47,7 @@ def kept_files(history: DataFrame) -> DataFrame:
             "user_id",
             "id",
             "is_favorite",
-            F.greatest(F.datediff(EXTRACT_DATE, utc_day("uploaded_datetime")), F.lit(0)).alias("age_days"),
+            F.greatest(age_days, F.lit(0)).alias("age_days"),
             F.pmod(F.xxhash64(extension), F.lit(_FORMAT_BUCKETS)).alias("format_bucket"),
         )
         .join(materialize(owners, "owners"), [EXTRACT_DATE, "user_id"])
@@ -59,7 +59,9 @@ def with_outcome(files: DataFrame, history: DataFrame, dates: Sequence[date]) ->
 
     Files of the last date have no outcome yet and are left out.
     """
-    still_kept = history.where(F.col("trashed_datetime").isNull() & F.col(EXTRACT_DATE).isin(dates[1:]))
+    still_kept = history.where(
+        F.col("trashed_datetime").isNull() & F.col(EXTRACT_DATE).isin(dates[1:])
+    )
     still_kept = still_kept.selectExpr("id", f"{EXTRACT_DATE} AS next_date", "true AS kept")
     return (
         with_neighbouring_dates(files, EXTRACT_DATE, dates)
@@ -79,7 +81,9 @@ def train(files: DataFrame, history: DataFrame, dates: Sequence[date]) -> Linear
 
 def score(model: LinearModel, files: DataFrame) -> DataFrame:
     """Add each kept file's `score`, from 0 to 1."""
-    return files.withColumn("horizon_days", F.lit(HORIZON_DAYS)).withColumn("score", model.probability())
+    return files.withColumn("horizon_days", F.lit(HORIZON_DAYS)).withColumn(
+        "score", model.probability()
+    )
 
 
 def ranking_quality(scored: DataFrame) -> float:

@@ -59,7 +59,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     key = ["rule_name", "key_1", "key_2"]
     claims = union_all(
-        rows.select(F.lit(rule), *columns).toDF(*key) for rule, (rows, columns) in keys_of_rule.items()
+        rows.select(F.lit(rule), *columns).toDF(*key)
+        for rule, (rows, columns) in keys_of_rule.items()
     )
     return integrity.check_unique(claims, key)
 
@@ -75,7 +76,9 @@ def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "rule_name", f"{EXTRACT_DATE} AS batch_date", URL, "id AS mediafile_id"
     )
     bad_pairs = integrity.check_rules(read_feed(spark, data_dir, PAIR_FEED), PAIR_FEED.rules)
-    bad_pairs = bad_pairs.selectExpr("rule_name", "delivery_date AS batch_date", f"{URL}_1 AS {URL}")
+    bad_pairs = bad_pairs.selectExpr(
+        "rule_name", "delivery_date AS batch_date", f"{URL}_1 AS {URL}"
+    )
     return union_all([bad_files, bad_pairs])
 
 
@@ -139,7 +142,9 @@ def ignored_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         name: F.col(f"stored.{name}")
         for name in ("is_favorite", "trashed_datetime", "uploaded_datetime")
     }
-    differs = {name: ~value.eqNullSafe(F.col(f"fed.{name}")) for name, value in stored_values.items()}
+    differs = {
+        name: ~value.eqNullSafe(F.col(f"fed.{name}")) for name, value in stored_values.items()
+    }
     return (
         fed.join(stored, URL)
         .join(owners.alias("owner"), "user_id", "left")

@@ -84,7 +84,9 @@ def user_library_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the tag names used together on three or more live files, with confidence and lift."""
     latest = latest_extract(spark, data_dir, TAG_LINKS, TAGS, MEDIAFILES)
-    return libraries.tag_cooccurrence(latest[TAG_LINKS], latest[TAGS], latest[MEDIAFILES], latest.date)
+    return libraries.tag_cooccurrence(
+        latest[TAG_LINKS], latest[TAGS], latest[MEDIAFILES], latest.date
+    )
 
 
 def album_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def library_profile(tables: Mapping[Table, DataFrame], as_of: date) -> DataFrame
 
     Links and pairs are first reduced to two flags per file, so no file is counted twice.
     """
-    linked = [tables[each.links].selectExpr("mediafile_id AS id", "true AS filed") for each in COLLECTIONS]
+    linked = [
+        tables[each.links].selectExpr("mediafile_id AS id", "true AS filed") for each in COLLECTIONS
+    ]
     paired = tables[DUPLICATES].selectExpr(
         "explode(array(mediafile_1_id, mediafile_2_id)) AS id", "true AS paired"
     )
@@ -46,7 +48,9 @@ def library_profile(tables: Mapping[Table, DataFrame], as_of: date) -> DataFrame
         )
     )
     collection_counts = (
-        union_all(tables[each.table].selectExpr("user_id", f"1 AS {each.kind}") for each in COLLECTIONS)
+        union_all(
+            tables[each.table].selectExpr("user_id", f"1 AS {each.kind}") for each in COLLECTIONS
+        )
         .groupBy("user_id")
         .agg(*(F.count(each.kind).alias(f"{each.kind}_count") for each in COLLECTIONS))
     )

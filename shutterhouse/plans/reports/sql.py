@@ -84,8 +84,9 @@ FROM usage QUALIFY place <= 20
 TAG_REMOVAL_CAUSES = f"""
 WITH {BRIDGE_INPUTS}, {BRIDGE}
 SELECT mediafile_id, tag_id, end_date, (end_date - start_date)::INT AS days_open,
-       CASE WHEN NOT EXISTS (FROM app_mediafiles WHERE id = mediafile_id AND extract_date = end_date)
-                THEN 'file_deleted'
+       CASE WHEN NOT EXISTS (
+                FROM app_mediafiles WHERE id = mediafile_id AND extract_date = end_date
+            ) THEN 'file_deleted'
             WHEN NOT EXISTS (FROM app_tags WHERE id = tag_id AND extract_date = end_date)
                 THEN 'tag_deleted'
             WHEN NOT EXISTS (
@@ -222,7 +223,8 @@ WITH files AS (
     FROM app_mediafiles QUALIFY extract_date = max(extract_date) OVER (PARTITION BY id)
 ),
 cohorts AS (
-    SELECT user_id, min(month) AS cohort_month, count(*) OVER (PARTITION BY min(month)) AS cohort_size
+    SELECT user_id, min(month) AS cohort_month,
+           count(*) OVER (PARTITION BY min(month)) AS cohort_size
     FROM files GROUP BY user_id
 )
 SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since,

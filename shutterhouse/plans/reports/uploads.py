@@ -59,9 +59,8 @@ def sessions(mediafiles: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def spikes(mediafiles: DataFrame, min_uploads: int = 10, lookback_days: int = 28) -> DataFrame:
     """Return the days on which a user uploaded more than in all `lookback_days` before."""
-    before = (
-        Window.partitionBy("user_id").orderBy(F.unix_date("full_date")).rangeBetween(-lookback_days, -1)
-    )
+    timeline = Window.partitionBy("user_id").orderBy(F.unix_date("full_date"))
+    before = timeline.rangeBetween(-lookback_days, -1)
     compared = daily_uploads(mediafiles).withColumns(
         {
             "prior_uploads": F.coalesce(F.sum("uploads").over(before), F.lit(0)),

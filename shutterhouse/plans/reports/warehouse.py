@@ -210,10 +210,11 @@ def user_overview(warehouse: Store, day: date) -> DataFrame:
         .groupBy("user_key")
         .agg(F.count("*").alias("albums"), F.sum("mediafile_count").alias("album_entries"))
     )
+    tag_of_version = warehouse.read(TAG_BRIDGE).selectExpr("id AS bridge_tag_key", "tag_key")
     tagging = (
         _one_day_of(warehouse, FACT_TAGGING_ACTIVITY, day)
         .where(F.col("event_type") == TAG_ADDED)
-        .join(warehouse.read(TAG_BRIDGE).selectExpr("id AS bridge_tag_key", "tag_key"), "bridge_tag_key")
+        .join(tag_of_version, "bridge_tag_key")
         .groupBy("tag_key")
         .agg(F.sum("event_count").alias("events"))
         .join(keys_of(warehouse.read(DIM_TAG), "tag", "user_key"), "tag_key")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from threading import Event
 
@@ -11,6 +11,7 @@ from shutterhouse.errors import LoadStopped
 from shutterhouse.frames import run_together
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.store import Store
+from shutterhouse.workspace import scratch_space
 
 # Tables, parents first, each with the function that writes it.
 Steps = Mapping[Table, Callable[[], object]]
@@ -27,22 +28,37 @@ def run_steps(
     """
     tables = list(steps)
     if stop_after in steps:
-        tables = tables[: tables.index(stop_after) + 1]
-    ended, failed = {table: Event() for table in tables}, Event()
+        run_series([(store, {t: steps[t] for t in tables[: tables.index(stop_after) + 1]})])
+        raise LoadStopped(f"Run {store.run} stopped after {stop_after.name}.")
+    run_series([(store, steps)])
+    return {table: Counter(store[table].last_commit().counts) for table in tables}
+
 
-    def run(table: Table) -> None:
+def run_series(runs: Sequence[tuple[Store, Steps]]) -> None:
+    """Carry out successive runs over the same tables, each table at its own pace.
+
+    A parent may get ahead of its children. That is safe, since a named run goes on seeing a table
+    as it wrote it.
+    """
+    if not runs:
+        return
+    first_store, tables = runs[0]
+    ended, failed = [{table: Event() for table in tables} for _ in runs], Event()
+
+    def write(table: Table) -> None:
+        parents = {key.parent for key in table.foreign_keys} & tables.keys()
         try:
-            for parent in ended.keys() & {key.parent for key in table.foreign_keys}:
-                ended[parent].wait()
-            if not failed.is_set() and not store[table].is_done():
-                steps[table]()
+            for (store, steps), ended_in_run in zip(runs, ended):
+                for parent in parents:
+                    ended_in_run[parent].wait()
+                if not failed.is_set() and not store[table].is_done():
+                    with scratch_space(store.spark):
+                        steps[table]()
+                ended_in_run[table].set()
         except BaseException:
             failed.set()
+            for ended_in_run in ended:
+                ended_in_run[table].set()
             raise
-        finally:
-            ended[table].set()
 
-    run_together(store.spark, [partial(run, table) for table in tables])
-    if stop_after in steps:
-        raise LoadStopped(f"Run {store.run} stopped after {stop_after.name}.")
-    return {table: Counter(store[table].last_commit().counts) for table in tables}
+    run_together(first_store.spark, [partial(write, table) for table in tables])

@@ -31,7 +31,9 @@ def name_lists(tables: Mapping[Table, DataFrame]) -> DataFrame:
     exportable = (F.col("owner_id") == F.col("user_id")) & fits_in_list(F.col("name"))
 
     def name_list(collection: Collection) -> Column:
-        names = F.collect_set(F.when(exportable & (F.col("kind") == collection.kind), F.col("name")))
+        names = F.collect_set(
+            F.when(exportable & (F.col("kind") == collection.kind), F.col("name"))
+        )
         joined = F.array_join(F.sort_array(names), ", ")
         return F.nullif(joined, F.lit("")).alias(collection.list_column)
 

@@ -49,7 +49,9 @@ def restate_activity(warehouse: Store, mediafiles: DataFrame, days: DaySpan) ->
     """
     fact, dim_date = warehouse[FACT_MEDIAFILE_ACTIVITY], warehouse.read(DIM_DATE)
     keys = date_keys(dim_date, days).values()
-    recounted = facts.load_fact_mediafile_activity(days, mediafiles, warehouse.read(DIM_USER), dim_date)
+    recounted = facts.load_fact_mediafile_activity(
+        days, mediafiles, warehouse.read(DIM_USER), dim_date
+    )
     merged = upsert(
         fact.read_slices(keys),
         recounted,

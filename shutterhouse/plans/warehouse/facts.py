@@ -44,7 +44,12 @@ def file_snapshot(entities: DataFrame, files: DataFrame, key: str, days: DaySpan
         ),
     )
     snapshot = periodic_snapshot(
-        entities, changes, key, days, daily=["uploaded"], running=["present", "favorites", "trashed"]
+        entities,
+        changes,
+        key,
+        days,
+        daily=["uploaded"],
+        running=["present", "favorites", "trashed"],
     )
     return snapshot.withColumn("live", F.col("present") - F.col("trashed"))
 
@@ -70,7 +75,11 @@ def load_fact_mediafile_activity(
 
 
 def load_fact_album_stats(
-    days: DaySpan, links: DataFrame, mediafiles: DataFrame, dim_album: DataFrame, dim_date: DataFrame
+    days: DaySpan,
+    links: DataFrame,
+    mediafiles: DataFrame,
+    dim_album: DataFrame,
+    dim_date: DataFrame,
 ) -> DataFrame:
     """Count, for every undeleted album and day, its files, favourites and trashed files.
 
@@ -100,7 +109,9 @@ def load_fact_duplicates(
 
     A second run of the day keeps what the first one recorded and raises no count.
     """
-    pairs = duplicates.join(mediafiles.selectExpr("id AS mediafile_1_id", "user_id"), "mediafile_1_id")
+    pairs = duplicates.join(
+        mediafiles.selectExpr("id AS mediafile_1_id", "user_id"), "mediafile_1_id"
+    )
     for side in (1, 2):
         keys = dim_mediafile.selectExpr(f"mediafile_id AS mediafile_{side}_id", f"id AS key_{side}")
         pairs = pairs.join(keys, f"mediafile_{side}_id")

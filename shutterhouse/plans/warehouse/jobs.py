@@ -39,7 +39,7 @@ from shutterhouse.schemas.warehouse import (
 )
 from shutterhouse.sources import staging
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, dataset_path
-from shutterhouse.sources.store import Store, count_rows
+from shutterhouse.sources.store import Store
 
 # The first day that a restatement recounts, unless the caller says otherwise.
 DEFAULT_RESTATE_FROM = date(2020, 2, 1)
@@ -58,7 +58,9 @@ def stage_operational_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Schemas are read from the files, so that a missing or retyped column stops the job.
     """
-    found = {table: spark.read.parquet(dataset_path(data_dir, table)) for table in OPERATIONAL_TABLES}
+    found = {
+        table: spark.read.parquet(dataset_path(data_dir, table)) for table in OPERATIONAL_TABLES
+    }
     archive, area = ExtractArchive(found), Store.fresh(spark, "staging")
     staging.stage_archive(area, archive)
     staging.stage_extract(area, archive.latest())
@@ -154,7 +156,9 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
                     extract.tables, warehouse.root, extract.date, audit=False, stop_after=stop_after
                 )
     measures = union_all(
-        warehouse.read(fact).selectExpr(f"'{fact.name}' AS table_name", "date_key", f"{measure} AS m")
+        warehouse.read(fact).selectExpr(
+            f"'{fact.name}' AS table_name", "date_key", f"{measure} AS m"
+        )
         for fact, measure in _CONTROL_MEASURES.items()
     )
     totals = measures.groupBy("table_name", "date_key").agg(

@@ -16,7 +16,7 @@ from shutterhouse.frames import small_frame
 from shutterhouse.operators.calendar import DaySpan, date_key_of, pending_dates
 from shutterhouse.operators.changes import ALTERING, INSERTED
 from shutterhouse.plans.quality.audit import report_violations
-from shutterhouse.plans.steps import Steps, run_steps
+from shutterhouse.plans.steps import Steps, run_series, run_steps
 from shutterhouse.plans.warehouse import dimensions, facts
 from shutterhouse.schemas.collections import ALBUM, TAG, Collection
 from shutterhouse.schemas.logs import LOAD_LOG
@@ -53,7 +53,6 @@ from shutterhouse.schemas.warehouse import (
 )
 from shutterhouse.sources.extracts import ExtractArchive
 from shutterhouse.sources.store import Store, count_rows
-from shutterhouse.workspace import scratch_space
 
 # The operational tables that each load reads itself.
 _SOURCES = {
@@ -113,10 +112,8 @@ def load_tables(
     stop_after: Table | None = None,
 ) -> dict[Table, Counter[str]]:
     """Load `tables` and those they point at; log and return each load's counts by action."""
-    needed = _with_ancestors(tables)
-    steps = _DailyLoad(warehouse, source, run_date, epoch).steps()
-    with scratch_space(warehouse.spark):
-        return run_steps(warehouse, {t: steps[t] for t in steps if t in needed}, stop_after)
+    steps = _DailyLoad(warehouse, source, run_date, epoch).steps(tables)
+    return run_steps(warehouse, steps, stop_after)
 
 
 def open_sources(spark: SparkSession, data_dir: str, *tables: Table) -> ExtractArchive:
@@ -128,8 +125,11 @@ def open_sources(spark: SparkSession, data_dir: str, *tables: Table) -> ExtractA
 def rebuild(archive: ExtractArchive, *tables: Table) -> Store:
     """Build `tables` in a new warehouse by loading every extract under its own date."""
     warehouse = Store.fresh(archive.spark, "warehouse")
-    for extract in archive:
-        load_tables(warehouse.for_run(str(extract.date)), extract.tables, extract.date, tables)
+    loads = [
+        _DailyLoad(warehouse.for_run(str(extract.date)), extract.tables, extract.date, EPOCH)
+        for extract in archive
+    ]
+    run_series([(load.store, load.steps(tables)) for load in loads])
     return warehouse
 
 
@@ -172,8 +172,9 @@ class _DailyLoad:
     as_of: date
     epoch: date
 
-    def steps(self) -> Steps:
-        return {
+    def steps(self, tables: Iterable[Table]) -> Steps:
+        needed = _with_ancestors(tables)
+        all_steps = {
             DIM_USER: self._users,
             DIM_DATE: self._calendar,
             DIM_MEDIAFILE: self._mediafiles,
@@ -186,6 +187,7 @@ class _DailyLoad:
             FACT_DUPLICATES: self._duplicates,
             FACT_TAGGING_ACTIVITY: self._tagging_activity,
         }
+        return {table: step for table, step in all_steps.items() if table in needed}
 
     def _users(self) -> None:
         stored, users = self.store[DIM_USER], self.source[USERS]

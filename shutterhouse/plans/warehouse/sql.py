@@ -88,7 +88,8 @@ def _bridge(run_date: str) -> str:
 active_links AS (
     SELECT link.*
     FROM app_tag_links link
-    JOIN app_mediafiles file ON file.id = link.mediafile_id AND file.extract_date = link.extract_date
+    JOIN app_mediafiles file
+        ON file.id = link.mediafile_id AND file.extract_date = link.extract_date
     JOIN loaded_files USING (mediafile_id)
     JOIN loaded_tags USING (tag_id)
     WHERE greatest(loaded_files.loaded_on, loaded_tags.loaded_on) <= link.extract_date
@@ -128,7 +129,9 @@ ACTIVITY_COUNTS = f"""{COUNT_UPLOADED} AS num_files_uploaded_today, {COUNT_LIVE}
     {COUNT_TRASHED} AS total_trashed_files"""
 
 ACTIVITY_FACT = f"""
-users_of_run AS (SELECT extract_date, user_id FROM runs JOIN known_users ON known_since <= extract_date),
+users_of_run AS (
+    SELECT extract_date, user_id FROM runs JOIN known_users ON known_since <= extract_date
+),
 activity_fact AS (
     SELECT extract_date, user_id, full_date, {ACTIVITY_COUNTS}
     FROM users_of_run
@@ -291,7 +294,8 @@ WITH {_WHOLE_WAREHOUSE}
 SELECT table_name, kind,
        (SELECT count(*) FROM insertions WHERE table_name = checked.table_name) AS rows_checked,
        CASE WHEN table_name = 'dim_user' AND kind = 'unique' THEN (
-                SELECT count(*) FROM (FROM known_users QUALIFY count(*) OVER (PARTITION BY email) > 1)
+                SELECT count(*)
+                FROM (FROM known_users QUALIFY count(*) OVER (PARTITION BY email) > 1)
             )
             WHEN table_name = 'dim_date' AND kind = 'rule' THEN (
                 SELECT count(*) FROM calendar WHERE year(full_date) > 2100

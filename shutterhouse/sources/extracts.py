@@ -79,7 +79,9 @@ class ExtractArchive:
         """Return one day's extract. The date is a literal filter, so scans skip the others."""
         that_day = F.col(EXTRACT_DATE) == day
         tables = self.histories.items()
-        return Extract(day, {table: rows.where(that_day).drop(EXTRACT_DATE) for table, rows in tables})
+        return Extract(
+            day, {table: rows.where(that_day).drop(EXTRACT_DATE) for table, rows in tables}
+        )
 
     def latest(self) -> Extract:
         """Return the newest extract, which is empty if there is none."""

@@ -60,9 +60,12 @@ class StoredTable:
         self._spark = spark
         self._run = run
         self._commits = Journal(spark, f"{self.location}/_commits")
+        self._written_by_run: Commit | None = None
 
     def last_commit(self) -> Commit:
-        """Return the table's current state; number 0 if it was never written."""
+        """Return the table's state: as this run wrote it, or the newest; number 0 if none."""
+        if self._written_by_run:
+            return self._written_by_run
         number = len(self._commits)
         commit = Commit(**self._commits.record(number)) if number else Commit(0, self.table.ddl)
         if commit.schema != self.table.ddl:
@@ -175,6 +178,8 @@ class StoredTable:
         folders = kept + (self._folders_of(name) if counts["written"] else [])
         commit = Commit(base.number + 1, table.ddl, self._run, folders, dict(counts), highest)
         self._commits.append(asdict(commit), after=base.number)
+        if self._run is not None:
+            self._written_by_run = commit
         log.info("%s, run %s: %s", table.name, self._run, commit.counts)
         return counts
 
@@ -228,7 +233,8 @@ class Store:
 def count_rows(tables: Mapping[Table, DataFrame], alias: str) -> DataFrame:
     """Return each `table_name` with its number of rows, zeros included, from a single job."""
     ones = [
-        rows.selectExpr(f"'{table.name}' AS table_name", "1 AS row") for table, rows in tables.items()
+        rows.selectExpr(f"'{table.name}' AS table_name", "1 AS row")
+        for table, rows in tables.items()
     ]
     zeros = [(table.name, 0) for table in tables]
     listed = small_frame(ones[0].sparkSession, zeros, "table_name string, row int")

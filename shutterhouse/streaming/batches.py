@@ -67,7 +67,8 @@ def apply_batches(
 
 def touched_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow a stored table to a batch's keys; for a small batch it is scanned but not shuffled."""
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    batch_keys = materialize(batch.select(*keys).distinct(), "batch-keys")
+    return stored.join(batch_keys, list(keys), "left_semi").select(*stored.columns)
 
 
 def _watch(spark: SparkSession, folder: str, ddl: str, files_per_batch: int | None) -> DataFrame:

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shutterhouse.functions.times import SECONDS_PER_DAY
 from shutterhouse.plans.ingest.merges import URL, parse_lists
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
+from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.collections import ALBUM
 from shutterhouse.schemas.table import Table
-from shutterhouse.streaming.batches import checkpointed
+from shutterhouse.sources.store import Store
+from shutterhouse.streaming.batches import apply_batches, touched_by
+from shutterhouse.workspace import materialize
+
+# The rows that can still match. `value` is a list row's album name or a file row's email.
+WAITING_ROWS = Table(
+    "waiting_rows",
+    {"is_list": "boolean", URL: "string", "value": "string", "delivery_date": "date"},
+    partition_by="delivery_date",
+)
 
 LIST_MATCHES = Table(
     "list_matches",
@@ -24,43 +35,54 @@ LIST_MATCHES = Table(
     },
 )
 
-# Any delay under a day lets one delivery span many batches, yet ends it when the next begins.
-_DELIVERY_GRACE = "1 hour"
 
-
-def match_lists_to_files(lists: DataFrame, files: DataFrame, max_days_apart: int = 1) -> DataFrame:
+def match_lists_to_files(
+    lists: DataFrame,
+    files: DataFrame,
+    store: Store,
+    every: str | None = None,
+    max_days_apart: int = 1,
+) -> StreamingQuery:
     """Join each listed album to the valid file rows of its URL delivered at about the same time.
 
-    Each stream must bring its deliveries oldest first, but either may be ahead. A row is held
-    until both streams have moved past its reach, which after a restart takes a new row from each.
-    Repeats are dropped before the join, so a URL that is sent over and over holds one row per
-    distinct album or owner.
+    Each match is appended to `list_matches` once. Each stream must bring its deliveries oldest
+    first, but either may be ahead: rows wait until the slower stream has moved past their reach.
+
+    They wait in a table, because a stream-stream join keeps all rows of one URL in one task,
+    whereas a join within a batch splits a hot URL.
     """
-    albums = parse_lists(lists.dropna(subset=[URL]), [ALBUM]).selectExpr(
-        f"{URL} AS listed_url", "name AS album_name", "delivery_date AS list_delivery"
-    )
-    owners = valid_mediafile_rows(files).selectExpr(URL, "user_email", "delivery_date AS file_delivery")
-    # The spare hours absorb a clock change in the session's time zone; they reach no other day.
-    reach = f"INTERVAL {max_days_apart * 24 + 3} HOURS"
-    matches = F.expr(
-        f"listed_url = {URL} AND list_time BETWEEN file_time - {reach} AND file_time + {reach}"
+    albums = parse_lists(lists.dropna(subset=[URL]), [ALBUM])
+    owners = valid_mediafile_rows(files)
+    arrivals = albums.selectExpr("true AS is_list", URL, "name AS value", "delivery_date").union(
+        owners.selectExpr("false", URL, "user_email", "delivery_date")
     )
-    joined = _once_per_delivery(albums, "list").join(_once_per_delivery(owners, "file"), matches)
-    return joined.select(*LIST_MATCHES.columns)
 
+    def plan(run: Store, batch: DataFrame) -> Steps:
+        waiting = run.read(WAITING_ROWS)
+        earlier = materialize(touched_by(batch, waiting, [URL]), "earlier")
+        new = materialize(batch.distinct().join(earlier, batch.columns, "left_anti"), "new")
+        pairs = _same_url(new, earlier.union(new)).union(_same_url(earlier, new))
+        matches = pairs.where(F.abs(F.datediff("list_delivery", "file_delivery")) <= max_days_apart)
+        expired = _out_of_reach(waiting.union(new), timedelta(days=max_days_apart))
+        # Matches go first, so a replayed batch still finds the waiting rows as they were.
+        return {
+            LIST_MATCHES: lambda: run[LIST_MATCHES].append(matches),
+            WAITING_ROWS: lambda: run[WAITING_ROWS].replace_slices(new, expired),
+        }
 
-def store_matches(matches: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Append matches to Parquet files under `root`; the file sink commits each batch once."""
-    writer = checkpointed(matches, root, LIST_MATCHES.name, every)
-    return writer.format("parquet").start(f"{root}/{LIST_MATCHES.name}")
+    return apply_batches(arrivals, store, "matches", plan, every)
 
 
-def read_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Return the matches committed under `root` so far."""
-    return spark.read.schema(LIST_MATCHES.ddl).parquet(f"{root}/{LIST_MATCHES.name}")
+def _same_url(list_side: DataFrame, file_side: DataFrame) -> DataFrame:
+    albums = list_side.where("is_list").toDF("_", URL, "album_name", "list_delivery")
+    owners = file_side.where("NOT is_list").toDF("_", URL, "user_email", "file_delivery")
+    return albums.join(owners, URL).select(*LIST_MATCHES.columns)
 
 
-def _once_per_delivery(rows: DataFrame, side: str) -> DataFrame:
-    midnight = F.timestamp_seconds(F.unix_date(f"{side}_delivery").cast("bigint") * SECONDS_PER_DAY)
-    timed = rows.withColumn(f"{side}_time", midnight)
-    return timed.withWatermark(f"{side}_time", _DELIVERY_GRACE).dropDuplicates()
+def _out_of_reach(rows: DataFrame, reach: timedelta) -> list[date]:
+    """Return the delivery dates that neither stream can bring a match for any more."""
+    delivered = rows.select("is_list", "delivery_date").distinct().collect()
+    newest = dict(sorted(delivered))
+    if len(newest) < 2:
+        return []
+    return [day for _, day in delivered if day + reach < min(newest.values())]

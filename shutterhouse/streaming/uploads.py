@@ -76,7 +76,9 @@ def count_daily_uploads(feed: DataFrame, store: Store, every: str | None = None)
             }
             counts = run[DAILY_UPLOADS]
             day = ["user_email", "upload_date"]
-            counts.replace_slices(upsert(counts.read_slices(months), arrived, day, combined), months)
+            counts.replace_slices(
+                upsert(counts.read_slices(months), arrived, day, combined), months
+            )
 
         return {SEEN_UPLOADS: remember_uploads, DAILY_UPLOADS: add_to_counts}
 

@@ -30,7 +30,9 @@ PREFERENCE_EVENTS = Table(
 )
 
 
-def maintain_dim_user(extracts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def maintain_dim_user(
+    extracts: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Upsert arriving user extracts, in whatever order, into `live_dim_user`."""
 
     def plan(run: Store, batch: DataFrame) -> Steps:
@@ -57,7 +59,9 @@ def merge_users(dimension: DataFrame, extracts: DataFrame) -> DataFrame:
     return upsert(dimension, newest, ["user_id"], update)
 
 
-def track_preferences(extracts: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_preferences(
+    extracts: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append to `preference_events` whenever a user's flags change. Extracts come oldest first.
 
     A user's last event holds their last flags, so the table itself is the stream's memory.
@@ -73,7 +77,9 @@ def track_preferences(extracts: DataFrame, store: Store, every: str | None = Non
 def new_events(events: DataFrame, extracts: DataFrame) -> DataFrame:
     """Return the events that further preference extracts add to the stored `events`."""
     last = last_per_key(touched_by(extracts, events, ["user_id"]), ["user_id"], "changed_on")
-    last = last.select("user_id", F.struct("changed_on", "version_no", *PREFERENCE_FLAGS).alias("last"))
+    last = last.select(
+        "user_id", F.struct("changed_on", "version_no", *PREFERENCE_FLAGS).alias("last")
+    )
     in_turn = Window.partitionBy("user_id").orderBy(EXTRACT_DATE)
     earlier_flags = {
         was: F.coalesce(F.lag(flag).over(in_turn), F.col(f"last.{flag}"))

@@ -33,7 +33,7 @@ _ARROW_TYPES = {
 
 _EMAILS = ["", "A@x.test", "a@x.test ", 'q"t,c@x.test', *(f"{c}@x.test" for c in "abcdefghijkl")]
 _URLS = ["", "U/1", " u/2 ", 'u/"a",\nb', "#u\\", *(f"u/{number}" for number in range(70))]
-_NAMES = ["trip", "Trip", "\ttrip", "café", "café", "cafe", "a,b", " sea", "", "\U0001f30a"]
+_NAMES = ["trip", "Trip", "\ttrip", "café", "cafe\u0301", "cafe", "a,b", " sea", "", "\U0001f30a"]
 _FLAGS = ["t", " OFF ", "yes", "0", "tru", "N"] * 4 + [None, "", "o", "true\n"]
 _TIMES = [
     "2020-02-09",
@@ -123,7 +123,9 @@ def _extract(chance: random.Random, on: date) -> dict[Table, list[tuple]]:
 def _feeds(chance: random.Random, days: Sequence[date]) -> dict[Table, list[tuple]]:
     def delivered(count: int, make: Callable[[int], tuple]) -> list[tuple]:
         """Spread rows over the days, with line numbers that rise with the date."""
-        return [(*make(3 * at), days[at * len(days) // count]) for at in range(count if days else 0)]
+        return [
+            (*make(3 * at), days[at * len(days) // count]) for at in range(count if days else 0)
+        ]
 
     def url() -> str | None:
         return chance.choice([None, *_URLS[:12], *_URLS[-12:]])
@@ -147,14 +149,18 @@ def _feeds(chance: random.Random, days: Sequence[date]) -> dict[Table, list[tupl
         return "" if value is None else chance.choice([value, quoted]).replace("\n", "")
 
     def preference_line(line_no: int) -> tuple:
-        values = [chance.choice(_EMAILS), *chance.choices(_FLAGS, k=chance.choice([1, 3] + [2] * 9))]
+        values = [
+            chance.choice(_EMAILS), *chance.choices(_FLAGS, k=chance.choice([1, 3] + [2] * 9))
+        ]
         line = chance.choice(["", '"open,t,f', *[",".join(map(field, values))] * 12])
         return line_no, chance.choice(["b.csv", "a.csv"]), line
 
     return {
         feeds.MEDIAFILE_FEED: delivered(70, file_row),
         feeds.LIST_FEED: delivered(60, lambda _: (url(), names(), names())) * 2,
-        feeds.PAIR_FEED: delivered(90, lambda _: (url(), url())) + delivered(2, lambda _: (None, None)),
+        feeds.PAIR_FEED: delivered(90, lambda _: (url(), url())) + delivered(
+            2, lambda _: (None, None)
+        ),
         feeds.PREFERENCE_FEED: delivered(40, preference_line),
     }
 

@@ -53,4 +53,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
-    return write_data_folder(tmp_path_factory.mktemp("empty"), 0, extract_dates=(), delivery_dates=())
+    return write_data_folder(
+        tmp_path_factory.mktemp("empty"), 0, extract_dates=(), delivery_dates=()
+    )

@@ -66,7 +66,9 @@ def source(
     spark: SparkSession, changed: dict[Table, list[tuple]] | None = None
 ) -> dict[Table, DataFrame]:
     """Return the eight tables, with the `changed` ones holding other rows."""
-    return {table: table_frame(spark, table, rows) for table, rows in (ROWS | (changed or {})).items()}
+    return {
+        table: table_frame(spark, table, rows) for table, rows in (ROWS | (changed or {})).items()
+    }
 
 
 def write_feeds(folder: Path) -> str:

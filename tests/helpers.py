@@ -76,7 +76,9 @@ def assert_matches_sql(
         assert len(set(keys)) == len(keys) and all(key > 0 for key in keys)
 
 
-def run_ahead(tasks: Mapping[Hashable, Callable[[], DataFrame]]) -> Iterator[dict[Hashable, Future]]:
+def run_ahead(tasks: Mapping[Hashable, Callable[[], DataFrame]]) -> Iterator[
+    dict[Hashable, Future]
+]:
     """Compute results in the background, a few at a time; small jobs mostly wait on Spark."""
     pool = ThreadPoolExecutor(max_workers=6)
     try:

@@ -32,9 +32,12 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, job, exact_sql
 def test_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
     lifetimes = dict(rows_of(run_sql(sql.LIFETIMES_PER_MONTH, data_dir)))
     estimated = rows_of(jobs.approx_time_to_trash(spark, data_dir))
-    assert [row[:2] for row in estimated] == [(month, p) for month in lifetimes for p in (50, 90, 99)]
+    assert [row[:2] for row in estimated] == [
+        (month, p) for month in lifetimes for p in (50, 90, 99)
+    ]
     for month, percentile, count, seconds in estimated:
-        lowest, highest = bisect_left(lifetimes[month], seconds) + 1, bisect_right(lifetimes[month], seconds)
+        lowest = bisect_left(lifetimes[month], seconds) + 1
+        highest = bisect_right(lifetimes[month], seconds)
         margin = 0.01 * count + 1
         assert count == len(lifetimes[month]) and lowest <= highest
         assert lowest - margin <= count * percentile / 100 <= highest + margin
@@ -43,7 +46,9 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
 def test_frequent_tags_are_all_found_and_rare_ones_are_not(spark, data_dir):
     counts = dict(rows_of(run_sql(sql.EXACT_TAG_COUNTS, data_dir)))
     total, reported = sum(counts.values()), rows_of(jobs.approx_frequent_tags(spark, data_dir))
-    assert {name for name, _, _ in reported} >= {n for n, count in counts.items() if count >= 0.004 * total}
+    assert {name for name, _, _ in reported} >= {
+        n for n, count in counts.items() if count >= 0.004 * total
+    }
     for name, estimate, reported_total in reported:
         assert reported_total == total and counts[name] >= 0.002 * total
         assert abs(estimate - counts[name]) <= ceil(0.001 * total)

@@ -11,7 +11,9 @@ from tests.helpers import assert_matches_sql, run_ahead
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Start the jobs of all selected cases."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     yield from run_ahead(
         {
             (case["expected"], case["folder"]): partial(

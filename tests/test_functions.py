@@ -50,7 +50,9 @@ def test_other_time_text_is_unreadable(spark):
     dates = [None, "", " ", "2024", "2024-01", "2023-02-29", "0000-01-01", "2024-1-2", "２024-01-02"]
     endings = ["Z", "\n", " 10:00", " 24:00:00", " 23:59:60", " 10:00:00.", " 10:00:00.1234567"]
     zones = ["+16", "+0300", " +03", "z", "+03:60"]
-    values = [*dates, *(f"2024-01-02{e}" for e in endings), *(f"2024-01-02 10:00:00{z}" for z in zones)]
+    values = [
+        *dates, *(f"2024-01-02{e}" for e in endings), *(f"2024-01-02 10:00:00{z}" for z in zones)
+    ]
     assert set(applied(spark, times.parse_instant, values).values()) == {None}
 
 

@@ -41,7 +41,9 @@ def search(edges):
 def test_components_are_exact(spark, edges_per_task):
     edges = shapes(chain_length=500)
     expected = search(edges)
-    roots = rows_of(connected_components(small_frame(spark, edges, "a long, b long"), edges_per_task))
+    roots = rows_of(
+        connected_components(small_frame(spark, edges, "a long, b long"), edges_per_task)
+    )
     assert [vertex for vertex, _ in roots] == sorted(expected)
     assert all(expected[vertex][0] == expected[root][0] for vertex, root in roots)
     assert len({root for _, root in roots}) == len({origin for origin, _ in expected.values()})
@@ -50,7 +52,9 @@ def test_components_are_exact(spark, edges_per_task):
 def test_graphs_do_not_connect_each_other(spark):
     edges = [(1, 1, 2), (1, 3, 4), (2, 2, 3)]
     roots = connected_components(small_frame(spark, edges, "graph int, a long, b long"))
-    assert rows_of(roots.groupBy("graph", "root").count(), "graph", "count") == [(1, 2), (1, 2), (2, 2)]
+    assert rows_of(roots.groupBy("graph", "root").count(), "graph", "count") == [
+        (1, 2), (1, 2), (2, 2)
+    ]
 
 
 @pytest.mark.parametrize(("chain_length", "edges_per_task"), [(5, 6), (3_000, 10_000)])

@@ -44,7 +44,9 @@ def test_the_first_valid_row_wins(imported):
 
 
 def test_names_are_per_owner_and_case(imported):
-    albums = imported.read(ALBUMS).join(imported.read(USERS).toDF("user_id", "email", "_"), "user_id")
+    albums = imported.read(ALBUMS).join(
+        imported.read(USERS).toDF("user_id", "email", "_"), "user_id"
+    )
     assert rows_of(albums, "email", "name", "created_datetime") == [
         ("a@x.test", "Trip", LOAD_TIME),
         ("a@x.test", "trip", LOAD_TIME),

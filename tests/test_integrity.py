@@ -19,7 +19,9 @@ NOON = utc("2024-01-02 12:00")
 
 @pytest.fixture
 def numbers(spark):
-    return small_frame(spark, [(1, 2), (1, 2), (3, 1), (None, 5), (None, 5), (None, None)], "a int, b int")
+    return small_frame(
+        spark, [(1, 2), (1, 2), (3, 1), (None, 5), (None, 5), (None, None)], "a int, b int"
+    )
 
 
 def test_not_null_names_every_missing_column(numbers):

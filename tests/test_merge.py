@@ -11,12 +11,16 @@ from shutterhouse.operators.versions import scd2_attributes, scd2_membership
 from tests.helpers import day, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = day("2024-01-01"), day("2024-01-02"), day("2024-01-03")
-VERSIONS = "id bigint, k int, v string, note string, start_date date, end_date date, is_current boolean"
+VERSIONS = (
+    "id bigint, k int, v string, note string, start_date date, end_date date, is_current boolean"
+)
 
 
 @pytest.fixture
 def target(spark):
-    return small_frame(spark, [(10, 1, "a", "x"), (20, 5, "b", "x")], "id long, k int, v string, note string")
+    return small_frame(
+        spark, [(10, 1, "a", "x"), (20, 5, "b", "x")], "id long, k int, v string, note string"
+    )
 
 
 def source(spark, *rows):
@@ -26,7 +30,9 @@ def source(spark, *rows):
 def test_insert_missing_keeps_stored_rows_and_takes_the_first_new_one(spark, target):
     offered = source(spark, (1, "rival", "1"), (2, "second", "3"), (2, None, "2"))
     merged = merge.insert_missing(target, offered, ["k"], order_by="note", ids_above=500)
-    assert rows_of(merged, "k", "v", ACTION) == [(1, "a", "kept"), (2, None, "inserted"), (5, "b", "kept")]
+    assert rows_of(merged, "k", "v", ACTION) == [
+        (1, "a", "kept"), (2, None, "inserted"), (5, "b", "kept")
+    ]
     assert [key > 500 for _, key in rows_of(merged, "k", "id")] == [False, True, False]
 
 
@@ -57,7 +63,9 @@ def test_high_water_mark_skips_late_rows(spark, target):
 
 
 def test_soft_delete_is_never_undone(spark):
-    flagged = small_frame(spark, [(1, False), (2, False), (3, True), (4, True)], "k int, gone boolean")
+    flagged = small_frame(
+        spark, [(1, False), (2, False), (3, True), (4, True)], "k int, gone boolean"
+    )
     present = source(spark, (1, "", ""), (1, "", ""), (3, "", ""))
     assert rows_of(merge.soft_delete_missing(flagged, present, ["k"], "gone")) == [
         (1, False, "kept"),
@@ -91,7 +99,9 @@ def test_a_member_can_leave_and_return_repeatedly(spark):
     for present, as_of in [(True, MONDAY), (False, TUESDAY), (True, WEDNESDAY), (False, WEDNESDAY)]:
         advanced = scd2_membership(versions, member.limit(int(present)), ["k"], as_of)
         versions = small_frame(spark, rows_of(advanced.drop(ACTION)), VERSIONS)
-    assert rows_of(versions, "start_date", "end_date") == [(MONDAY, TUESDAY), (WEDNESDAY, WEDNESDAY)]
+    assert rows_of(versions, "start_date", "end_date") == [
+        (MONDAY, TUESDAY), (WEDNESDAY, WEDNESDAY)
+    ]
     assert len(set(rows_of(versions, "id"))) == 2
 
 

@@ -64,7 +64,11 @@ def test_the_forecast_ignores_its_own_period(spark, sample_dir):
     daily = daily_uploads(latest_extract(spark, sample_dir, MEDIAFILES)[MEDIAFILES])
     start = day("2020-02-16")
     with_future, without = (
-        rows_of(forecast.predict(forecast.train(rows, start), rows, start), "user_id", "forecast_uploads")
+        rows_of(
+            forecast.predict(forecast.train(rows, start), rows, start),
+            "user_id",
+            "forecast_uploads",
+        )
         for rows in (daily, daily.where(F.col("full_date") < start))
     )
     assert with_future == without
@@ -84,7 +88,9 @@ def test_segments_are_tight(request, spark, folder):
 
 def test_suggestions_are_adopted_more_than_popular_names(spark, large_sample_dir):
     archive = ExtractArchive.open(spark, large_sample_dir, TAGS)
-    early, late = (set(rows_of(archive.on(archive.dates[at])[TAGS], "user_id", "name")) for at in (0, -1))
+    early, late = (
+        set(rows_of(archive.on(archive.dates[at])[TAGS], "user_id", "name")) for at in (0, -1)
+    )
     holders = Counter(name for _, name in early)
     popular = sorted(holders, key=lambda name: (-holders[name], name))
     owners = sorted({user for user, _ in early})
@@ -94,7 +100,9 @@ def test_suggestions_are_adopted_more_than_popular_names(spark, large_sample_dir
         for name in [name for name in popular if (user, name) not in early][:10]
     )
     suggested = rows_of(jobs.recommend_tags(spark, large_sample_dir))
-    assert [row[:2] for row in suggested] == [(user, place) for user in owners for place in range(1, 11)]
+    assert [row[:2] for row in suggested] == [
+        (user, place) for user in owners for place in range(1, 11)
+    ]
     assert len({(user, name) for user, _, name, _ in suggested} - early) == len(suggested)
     assert all(adopted == ((user, name) in late) for user, _, name, adopted in suggested)
     assert sum(adopted for *_, adopted in suggested) > baseline
@@ -102,8 +110,12 @@ def test_suggestions_are_adopted_more_than_popular_names(spark, large_sample_dir
 
 def test_a_user_with_nearly_every_name_gets_just_the_rest(spark):
     owned = [(1, f"name {n}") for n in range(300)] + [(2, f"name {n}") for n in range(299, 303)]
-    learned = suggestions.suggest_tags(small_frame(spark, owned, "user_id long, name string")).learned
-    assert rows_of(learned.where("user_id = 1"), "name") == [(f"name {n}",) for n in (300, 301, 302)]
+    learned = suggestions.suggest_tags(
+        small_frame(spark, owned, "user_id long, name string")
+    ).learned
+    assert rows_of(learned.where("user_id = 1"), "name") == [
+        (f"name {n}",) for n in (300, 301, 302)
+    ]
     assert learned.where("user_id = 2").count() == 10
 
 

@@ -16,7 +16,9 @@ def test_no_pair_is_lost(spark, min_shared, min_jaccard):
     sets = [set(chance.choices(range(20), weights, k=chance.randint(1, 25))) for _ in range(150)]
     sets[0] |= {100, 101}
     members = [(name, element) for name, elements in enumerate(sets) for element in elements]
-    found = overlapping_sets(small_frame(spark, members, "set int, element int"), min_shared, min_jaccard)
+    found = overlapping_sets(
+        small_frame(spark, members, "set int, element int"), min_shared, min_jaccard
+    )
     smaller_first = sorted(range(len(sets)), key=lambda name: len(sets[name]))
     expected = [
         (a, b, shared)
@@ -29,5 +31,7 @@ def test_no_pair_is_lost(spark, min_shared, min_jaccard):
 
 def test_an_element_in_every_set_is_not_paired(spark):
     """Pairing the holders of element -1 would take twenty billion rows."""
-    members = spark.range(200_000).selectExpr("id AS set", "explode(array(-1, id DIV 2)) AS element")
+    members = spark.range(200_000).selectExpr(
+        "id AS set", "explode(array(-1, id DIV 2)) AS element"
+    )
     assert overlapping_sets(members, min_shared=2).count() == 100_000

@@ -29,7 +29,12 @@ def calendar(spark):
 def test_snapshot_equals_a_day_by_day_count(spark, length):
     chance = random.Random(length)
     changes = [
-        (chance.randrange(1, 8), EPOCH + timedelta(days=chance.randrange(-3, 16)), 1, chance.randint(-2, 2))
+        (
+            chance.randrange(1, 8),
+            EPOCH + timedelta(days=chance.randrange(-3, 16)),
+            1,
+            chance.randint(-2, 2),
+        )
         for _ in range(30)
     ]
     days = DaySpan(EPOCH, EPOCH + timedelta(days=length - 1))
@@ -54,7 +59,9 @@ def test_snapshot_equals_a_day_by_day_count(spark, length):
 
 
 def test_calendar_reaches_five_years_ahead_and_only_adds_missing_days(calendar):
-    assert rows_of(calendar)[-1][1:8] == (day("2029-02-28"), 28, 3, "Wednesday", 2, "February", 2029)
+    assert rows_of(calendar)[-1][1:8] == (
+        day("2029-02-28"), 28, 3, "Wednesday", 2, "February", 2029
+    )
     assert only_changes(load_dim_date(calendar, day("2024-02-28"))).isEmpty()
     added = only_changes(load_dim_date(calendar, day("2024-03-01")))
     assert rows_of(added, "id", "full_date") == [(calendar.count() + 1, day("2029-03-01"))]
@@ -63,7 +70,8 @@ def test_calendar_reaches_five_years_ahead_and_only_adds_missing_days(calendar):
 def test_pending_days_follow_the_last_loaded_one(calendar):
     as_of = day("2024-01-05")
     assert pending_dates(0, calendar, as_of, EPOCH) == DaySpan(day("2024-01-02"), as_of)
-    assert list(pending_dates(date_key_of(calendar, day("2024-01-04")), calendar, as_of, EPOCH)) == [as_of]
+    yesterday = date_key_of(calendar, day("2024-01-04"))
+    assert list(pending_dates(yesterday, calendar, as_of, EPOCH)) == [as_of]
     assert not pending_dates(date_key_of(calendar, as_of), calendar, as_of, EPOCH)
 
 
@@ -78,5 +86,7 @@ def test_a_missing_day_is_skipped_but_its_files_still_count(spark, calendar, cap
     incomplete = calendar.where(F.col("full_date") != day("2024-01-03"))
     days = DaySpan(day("2024-01-02"), day("2024-01-04"))
     fact = with_full_date(load_fact_mediafile_activity(days, files, users, incomplete), calendar)
-    assert rows_of(fact, "full_date", *ACTIVITY_MEASURES) == [(days.first, 0, 0, 0), (days.last, 0, 1, 0)]
+    assert rows_of(fact, "full_date", *ACTIVITY_MEASURES) == [
+        (days.first, 0, 0, 0), (days.last, 0, 1, 0)
+    ]
     assert "lacks 2024-01-03" in caplog.text

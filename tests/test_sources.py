@@ -20,10 +20,12 @@ from tests.helpers import day, in_order, plan_of, rows_of, settings, table_frame
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     chance = random.Random(0)
-    pieces = [*'"", \t\n\r\\#aé\0﻿ \U0001f30a', "\r\n"]
+    pieces = [*'"", \t\n\r\\#aé\0\ufeff \U0001f30a', "\r\n"]
 
     def value():
-        return None if chance.random() < 0.2 else "".join(chance.choices(pieces, k=chance.randrange(5)))
+        return None if chance.random() < 0.2 else "".join(
+            chance.choices(pieces, k=chance.randrange(5))
+        )
 
     rows = [(value(), value()) for _ in range(20_000)] + [("x" * 2_000_000, "")]
     frame = small_frame(spark, rows, "object_storage_url_1 string, object_storage_url_2 string")
@@ -53,7 +55,8 @@ def test_line_numbers_follow_file_names_and_splits(spark, tmp_path):
         whole = read_text_feed(spark, str(tmp_path), MEDIAFILE_FEED).accepted
         lines = read_feed_lines(spark, str(tmp_path))
     expected = [(n, str(n)) for n in range(1, 2_000)]
-    assert rows_of(split, "line_no", "user_name") == rows_of(whole, "line_no", "user_name") == expected
+    assert rows_of(split, "line_no", "user_name") == expected
+    assert rows_of(whole, "line_no", "user_name") == expected
     assert rows_of(lines.where("raw_line = 'header'"), "line_no") == [(1,), (301,)]
 
 
@@ -69,7 +72,9 @@ def test_staging_a_date_again_replaces_only_that_date(spark, tmp_path):
 def test_staging_refuses_missing_and_retyped_columns(spark, tmp_path):
     users = small_frame(spark, [(1, "a@x.test")], "id int, email string")
     with pytest.raises(SchemaMismatchError, match="id is int .* display_name is missing"):
-        staging.stage_extract(Store(spark, str(tmp_path)), Extract(day("2024-01-01"), {USERS: users}))
+        staging.stage_extract(
+            Store(spark, str(tmp_path)), Extract(day("2024-01-01"), {USERS: users})
+        )
 
 
 @pytest.fixture
@@ -87,7 +92,9 @@ def fill(database, rows):
 
 def test_a_table_with_wide_id_gaps_is_read_in_even_parts(spark, database):
     ids = [1, *range(2**40, 2**40 + 600), *range(2**50, 2**50 + 600, 3)]
-    rows = [(id_, 1, f"u/{id_}", id_ % 2 == 0, None, utc("2024-01-02 03:04:05.678901")) for id_ in ids]
+    rows = [
+        (id_, 1, f"u/{id_}", id_ % 2 == 0, None, utc("2024-01-02 03:04:05.678901")) for id_ in ids
+    ]
     fill(database, table_frame(spark, MEDIAFILES, rows).withColumn("undeclared", F.lit(1)))
     read = read_operational_table(spark, database, MEDIAFILES)
     assert rows_of(read) == rows

@@ -18,7 +18,10 @@ from shutterhouse.sources.store import Store
 from tests.helpers import rows_of, table_frame
 
 FACT = Table(
-    "fact", {"id": "bigint", "day": "bigint", "note": "string"}, nullable=("note",), partition_by="day"
+    "fact",
+    {"id": "bigint", "day": "bigint", "note": "string"},
+    nullable=("note",),
+    partition_by="day",
 )
 FIRST_ROWS = [(1, 1, "a"), (2, 2, None)]
 

@@ -12,7 +12,7 @@ from shutterhouse.sources.store import Store, StoredTable
 from shutterhouse.streaming import imports, matching, uploads, users
 from shutterhouse.streaming.batches import watch_extracts, watch_feed
 from tests.gallery import FIFTH, FOURTH, SECOND, THIRD, source
-from tests.helpers import day, rows_of, settings, utc
+from tests.helpers import day, rows_of, utc
 
 
 class Inbox:
@@ -66,11 +66,15 @@ def test_each_file_is_stored_and_each_bad_row_quarantined_once(spark, store, fil
     def start():
         return imports.import_files(files.stream, source(spark)[MEDIAFILES], store)
 
-    files.drop(file_row(1, "u/1"), file_row(2, "u/8", "bad"), file_row(4, "u/9"), file_row(3, "u/9"))
+    files.drop(
+        file_row(1, "u/1"), file_row(2, "u/8", "bad"), file_row(4, "u/9"), file_row(3, "u/9")
+    )
     crash_then_restart(start, before_writing=imports.NEW_FILES)
     files.drop(file_row(5, "u/9"), file_row(6, "u/8", "1999-01-01"))
     start().awaitTermination()
-    assert rows_of(store.read(imports.NEW_FILES), "object_storage_url", "line_no") == [("u/8", 6), ("u/9", 3)]
+    assert rows_of(store.read(imports.NEW_FILES), "object_storage_url", "line_no") == [
+        ("u/8", 6), ("u/9", 3)
+    ]
     assert rows_of(store.read(QUARANTINE), "reason") == [("bad_uploaded",)]
 
 
@@ -105,23 +109,20 @@ def test_late_uploads_correct_their_own_day(store, files):
     ]
 
 
-def test_lists_wait_for_a_slower_file_stream_and_then_expire(spark, store, files, lists):
-    def catch_up():
-        query = matching.store_matches(matching.match_lists_to_files(lists.stream, files.stream), store.root)
-        query.awaitTermination()
-        return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
+def test_lists_wait_for_a_slower_file_stream_and_then_expire(store, files, lists):
+    def start():
+        return matching.match_lists_to_files(lists.stream, files.stream, store)
 
     much_later = day("2024-02-01")
-    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        lists.drop(*(("u/1", "Trip, Trip", None, on) for on in (SECOND, FOURTH, FIFTH, much_later)))
-        files.drop(file_row(1, "u/2"))
-        catch_up()
-        files.drop(file_row(2, "u/1"), file_row(3, "u/1"), file_row(4, "u/3", delivered=much_later))
-        lists.drop(("u/1", "Trip", None, much_later))
-        rows_held = catch_up()
-    matches = matching.read_matches(spark, store.root)
+    lists.drop(*(("u/1", "Trip, Trip", None, on) for on in (SECOND, FOURTH, FIFTH, much_later)))
+    start().awaitTermination()
+    files.drop(file_row(1, "u/1"), file_row(2, "u/2"))
+    crash_then_restart(start, before_writing=matching.WAITING_ROWS)
+    files.drop(file_row(3, "u/1"), file_row(4, "u/3", delivered=much_later))
+    start().awaitTermination()
+    matches = store.read(matching.LIST_MATCHES)
     assert rows_of(matches, "list_delivery", "file_delivery") == [(SECOND, THIRD), (FOURTH, THIRD)]
-    assert rows_held == 4, "only the last row of each stream, for the join and against repeats"
+    assert rows_of(store.read(matching.WAITING_ROWS), "delivery_date") == [(much_later,)] * 2
 
 
 def test_an_older_extract_never_overwrites_a_newer_one(spark, store, tmp_path):

@@ -19,7 +19,9 @@ START = utc("2024-01-01 23:15")
 
 
 def files_uploaded(spark, *offsets, favorites=()):
-    rows = [(at, 1, f"u/{at}", at in favorites, None, START + after) for at, after in enumerate(offsets)]
+    rows = [
+        (at, 1, f"u/{at}", at in favorites, None, START + after) for at, after in enumerate(offsets)
+    ]
     return table_frame(spark, MEDIAFILES, rows)
 
 
@@ -32,7 +34,9 @@ def test_a_purge_makes_no_orphan_and_a_second_finds_nothing(spark, sample_dir):
 
 def test_merged_tags_keep_one_link_per_file(spark):
     names = {1: "Café", 2: " café\n", 3: "cafe"}
-    tags = table_frame(spark, TAGS, [(id_, 1, name, START, START, START) for id_, name in names.items()])
+    tags = table_frame(
+        spark, TAGS, [(id_, 1, name, START, START, START) for id_, name in names.items()]
+    )
     links = table_frame(spark, TAG_LINKS, [(1, 7, 1), (2, 7, 2), (3, 8, 2), (4, 8, 3), (5, 8, 99)])
     merge = merge_variants(tags, links)
     assert rows_of(merge.groups) == [(1, 1, "Café", 2, 3, 2)]

@@ -171,7 +171,8 @@ def test_a_same_day_rerun_replaces_events_but_keeps_pairs(spark, empty):
         counts = load_tables(empty, source(spark, changed), THIRD, facts, epoch=EPOCH)
     events = views.tagging_events(empty)
     assert rows_of(events, "mediafile_id", "event_type") == [(1, "Tag added"), (2, "Tag removed")]
-    assert [counts[FACT_TAGGING_ACTIVITY][name] for name in ("deleted", "tags_added", "tags_removed")] == [2, 1, 1]
+    counted = counts[FACT_TAGGING_ACTIVITY]
+    assert [counted[name] for name in ("deleted", "tags_added", "tags_removed")] == [2, 1, 1]
     assert rows_of(views.duplicate_pairs(empty), "mediafile_2_id") == [(2,), (4,)]
 
 
@@ -195,7 +196,9 @@ def test_a_frozen_day_changes_only_when_restated(spark, empty):
 def test_a_repaired_file_can_be_paired(spark, empty):
     tables = [*corrections.LOADED_BY_MARK, FACT_DUPLICATES]
     load_tables(empty, source(spark, {MEDIAFILES: FILES[1:]}), THIRD, tables, epoch=EPOCH)
-    assert rows_of(corrections.repair_gaps(empty, source(spark), THIRD)) == [("dim_mediafile", 1, True)]
+    assert rows_of(corrections.repair_gaps(empty, source(spark), THIRD)) == [
+        ("dim_mediafile", 1, True)
+    ]
     assert corrections.repair_gaps(empty, source(spark), THIRD).isEmpty()
     load_tables(empty, source(spark), FOURTH, [FACT_DUPLICATES], epoch=EPOCH)
     assert rows_of(views.duplicate_pairs(empty)) == [(FOURTH, 1, 4, 1, 1)]
