@@ -20,7 +20,7 @@ from shutterhouse.plans.warehouse import corrections
 from shutterhouse.plans.warehouse.run import run_warehouse
 from shutterhouse.schemas.feeds import QUARANTINE
 from shutterhouse.schemas.logs import DELIVERY_LOG, LOAD_LOG, VIOLATIONS
-from shutterhouse.schemas.operational import MEDIAFILES, OPERATIONAL_TABLES, USERS
+from shutterhouse.schemas.operational import ALBUM_LINKS, MEDIAFILES, OPERATIONAL_TABLES, USERS
 from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import EPOCH, WAREHOUSE_TABLES
 from shutterhouse.session import build_session
@@ -84,12 +84,7 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _import(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge a folder of CSV feeds into the operational tables."""
     return run_ingest(
-        spark,
-        arguments.feeds,
-        arguments.operational,
-        arguments.load_time,
-        strict=arguments.strict,
-        multiline=not arguments.single_line,
+        spark, arguments.feeds, arguments.operational, arguments.load_time, strict=arguments.strict
     )
 
 
@@ -118,9 +113,12 @@ def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _restate(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Recount frozen days of the user snapshot."""
+    """Recount frozen days of the user snapshot or the album snapshot."""
     warehouse, days = Store(spark, arguments.warehouse), DaySpan(arguments.since, arguments.date)
-    return corrections.restate_activity(warehouse, _source(spark, arguments)[MEDIAFILES], days)
+    source = _source(spark, arguments)
+    if arguments.albums:
+        return corrections.restate_albums(warehouse, source[ALBUM_LINKS], source[MEDIAFILES], days)
+    return corrections.restate_activity(warehouse, source[MEDIAFILES], days)
 
 
 def _repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -204,7 +202,6 @@ def _parser() -> argparse.ArgumentParser:
     importing = add("import", _import, "feeds", "operational")
     importing.add_argument("--load-time", type=datetime.fromisoformat, default=now)
     importing.add_argument("--strict", action="store_true", help="stop on the first invalid row")
-    importing.add_argument("--single-line", action="store_true", help="no value has a line break")
 
     extracting = dated(add("extract", _extract, "staging"))
     extracting.add_argument("--url", required=True, help="JDBC address of the database")
@@ -215,7 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--epoch", type=date.fromisoformat, default=EPOCH, help="calendar start")
     loading.add_argument("--no-audit", action="store_true")
 
-    add_run("restate", _restate).add_argument("--since", type=date.fromisoformat, required=True)
+    restating = add_run("restate", _restate)
+    restating.add_argument("--since", type=date.fromisoformat, required=True)
+    restating.add_argument("--albums", action="store_true", help="the album snapshot instead")
+
     add_run("repair", _repair)
     add("audit", _audit, "store")
     add("compact", _compact, "store").add_argument("table")

@@ -62,14 +62,11 @@ def fold_name(name: Column) -> Column:
     return F.lower(F.when(~_is_ascii(name), composed).otherwise(trimmed))
 
 
-def is_csv_record(line: Column, width: int) -> Column:
-    """Tell whether a line is exactly `width` well-formed CSV fields."""
-    return line.rlike(_csv_record(width))
-
-
-def csv_field(line: Column, position: int, width: int) -> Column:
-    """Return the field at `position`, from 1, still quoted; empty if the line is malformed."""
-    return F.regexp_extract(line, _csv_record(width), position)
+def csv_fields(record: Column, width: int) -> Column:
+    """Return a record's fields, still quoted; null unless it is `width` well-formed ones."""
+    is_well_formed = record.rlike(rf"\A{','.join([_CSV_FIELD] * width)}\z")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{_CSV_FIELD},"), 1)
+    return F.when(is_well_formed, fields)
 
 
 def unquote(field: Column) -> Column:
@@ -92,7 +89,3 @@ def as_json(*columns: str) -> Column:
 def _is_ascii(text: Column) -> Column:
     """Tell apart the text that can take a much faster path."""
     return F.octet_length(text) == F.length(text)
-
-
-def _csv_record(width: int) -> str:
-    return rf"\A{','.join([_CSV_FIELD] * width)}\z"

@@ -22,7 +22,8 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
     """Return every pair of sets with enough shared elements and a high enough Jaccard index.
 
     `members` holds distinct rows of `set` and `element`. Each pair comes once, the smaller set
-    first, as `set_a`, `set_b`, `size_a`, `size_b`, `shared` and `jaccard`.
+    first, as `set_a`, `set_b`, `size_a`, `size_b`, `shared` and `jaccard`. The input is read
+    twice, so materialize it if it is the result of a join.
     """
 
     def required(size_a: Column, size_b: Column) -> Column:
@@ -32,7 +33,7 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
     shareable = _shareable_members(members, min_shared)
     # A set only seeks partners at least its own size, and an equal one demands the least.
-    seeking = _hold_back(shareable, required(size, size) - 1)
+    seeking = materialize(_hold_back(shareable, required(size, size) - 1), "seeking")
     sought = shareable.selectExpr("set AS set_b", "size AS size_b", "element")
 
     pair = ["set_a", "set_b", "size_a", "size_b"]

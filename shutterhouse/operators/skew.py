@@ -1,4 +1,4 @@
-"""Group-wide values on every row, for groups too large for one task."""
+"""Working with groups and join keys that are too large for one task."""
 
 from __future__ import annotations
 
@@ -38,3 +38,12 @@ def with_group_totals(
         {name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()}
     )
     return salted.join(merged, part).select(*rows.columns, *totals)
+
+
+def splittable(lookup: DataFrame, key: str) -> DataFrame:
+    """Prepare a lookup table that an earlier step has partitioned by `key` for a skewed join.
+
+    Spark only splits a hot partition if both sides of the join come straight from a shuffle.
+    Passing the key through an expression that changes nothing gives this side its own.
+    """
+    return lookup.withColumn(key, F.greatest(key, key))

@@ -38,7 +38,12 @@ from shutterhouse.schemas.operational import (
     USERS,
 )
 from shutterhouse.schemas.table import Table
-from shutterhouse.sources.csv_feeds import feed_path, read_text_feed, write_text_feed
+from shutterhouse.sources.csv_feeds import (
+    feed_path,
+    read_text_feed,
+    without_headers,
+    write_text_feed,
+)
 from shutterhouse.sources.extracts import distinct_dates, latest_extract, read_feed
 from shutterhouse.sources.quarantine import Screened, set_aside
 from shutterhouse.sources.store import Store
@@ -212,7 +217,7 @@ class _Target:
 
 
 def _preference_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.without_headers(read_feed(spark, data_dir, PREFERENCE_FEED))
+    return without_headers(read_feed(spark, data_dir, PREFERENCE_FEED))
 
 
 def _stored_latest_extract(spark: SparkSession, data_dir: str) -> Store:

@@ -33,7 +33,12 @@ from shutterhouse.schemas.operational import (
     USERS,
 )
 from shutterhouse.schemas.table import Table
-from shutterhouse.sources.csv_feeds import feed_path, read_feed_lines, read_text_feed
+from shutterhouse.sources.csv_feeds import (
+    feed_path,
+    read_feed_lines,
+    read_text_feed,
+    without_headers,
+)
 from shutterhouse.sources.extracts import distinct_dates
 from shutterhouse.sources.quarantine import set_aside
 from shutterhouse.sources.store import Store, count_rows
@@ -57,7 +62,6 @@ def run_ingest(
     load_time: datetime,
     *,
     strict: bool = False,
-    multiline: bool = True,
 ) -> DataFrame:
     """Merge the four CSV feeds in `feed_dir` into the operational tables in `target_dir`.
 
@@ -68,14 +72,13 @@ def run_ingest(
     store = Store(spark, target_dir)
     before = count_rows(store.read_all(OPERATIONAL_TABLES), "rows_before")
     readers = [
-        partial(read_text_feed, spark, feed_path(feed_dir, feed), feed, multiline=multiline)
-        for feed in TEXT_FEEDS
+        partial(read_text_feed, spark, feed_path(feed_dir, feed), feed) for feed in TEXT_FEEDS
     ]
     read_lines = partial(read_feed_lines, spark, feed_path(feed_dir, PREFERENCE_FEED))
     with scratch_space(spark):
         *texts, lines = run_together(spark, [*readers, read_lines])
         feeds = {feed: text.accepted for feed, text in zip(TEXT_FEEDS, texts)}
-        feeds[PREFERENCE_FEED] = validation.without_headers(lines)
+        feeds[PREFERENCE_FEED] = without_headers(lines)
         valid, rejected = screen_feeds(spark, feeds)
         rejected += [text.rejected for text in texts]
         totals = merge_feeds(store, valid, rejected, load_time, strict=strict)
@@ -101,7 +104,7 @@ def run_deliveries(
     spark, delivered_on = store.spark, F.col("delivery_date")
     finished = {commit.run for commit in store[DELIVERY_LOG].history()}
     days = distinct_dates(feeds.values(), "delivery_date")
-    feeds = {**feeds, PREFERENCE_FEED: validation.without_headers(feeds[PREFERENCE_FEED])}
+    feeds = {**feeds, PREFERENCE_FEED: without_headers(feeds[PREFERENCE_FEED])}
     for day in days:
         run = store.for_run(f"delivery {day}")
         if run.run in finished:

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.functions.logic import any_of, first_that_holds
-from shutterhouse.functions.text import (
-    as_json,
-    csv_field,
-    has_names,
-    is_csv_record,
-    parse_flag,
-    unquote,
-)
+from shutterhouse.functions.text import as_json, csv_fields, has_names, parse_flag, unquote
 from shutterhouse.functions.times import parse_instant
 from shutterhouse.operators.integrity import check_rules
 from shutterhouse.schemas.feeds import (
@@ -78,30 +71,26 @@ def screen_mediafile_feed(feed: DataFrame) -> Screened:
     return split_by_problem(materialize(convert_mediafile_feed(feed), "converted"))
 
 
-def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first raw line of each file, whatever it says."""
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return lines.join(headers, "line_no", "left_anti")
-
-
 def read_typed_feed(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Parse raw CSV lines into `fields` of text and flags, and give each line a `status`.
 
     The status is 'malformed', 'bad_flag' or 'missing_value', whichever applies first, or 'ok'.
     """
-    line, width = F.col("raw_line"), len(fields)
     flags = [name for name, data_type in fields.items() if data_type == "boolean"]
-    quoted = {name: csv_field(line, at, width) for at, name in enumerate(fields, start=1)}
-    texts = lines.withColumns(quoted).withColumns({name: unquote(F.col(name)) for name in fields})
+    quoted = F.col("_fields")
+    texts = lines.withColumn("_fields", csv_fields(F.col("raw_line"), len(fields))).withColumns(
+        {name: unquote(quoted[at]) for at, name in enumerate(fields)}
+    )
     status = first_that_holds(
         {
-            "malformed": ~is_csv_record(line, width),
+            "malformed": quoted.isNull(),
             "bad_flag": any_of(F.col(f).isNotNull() & parse_flag(F.col(f)).isNull() for f in flags),
             "missing_value": any_of(F.col(name).isNull() for name in fields),
             "ok": F.lit(True),
         }
     )
-    return texts.withColumns({"status": status} | {name: parse_flag(F.col(name)) for name in flags})
+    typed_flags = {name: parse_flag(F.col(name)) for name in flags}
+    return texts.withColumns({"status": status, **typed_flags}).drop("_fields")
 
 
 def parse_preference_lines(lines: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def album_overlap(
     contents = links.selectExpr("album_id AS set", "mediafile_id AS element").join(
         albums.selectExpr("id AS set"), "set", "left_semi"
     )
-    pairs = overlapping_sets(contents, min_files, min_jaccard)
+    pairs = overlapping_sets(materialize(contents, "album-contents"), min_files, min_jaccard)
     for side in "ab":
         owners = albums.selectExpr(f"id AS set_{side}", f"user_id AS owner_{side}")
         pairs = pairs.join(owners, f"set_{side}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.functions.text import as_json
 from shutterhouse.operators.integrity import check_not_null
-from shutterhouse.plans.ingest.validation import parse_preference_lines, without_headers
+from shutterhouse.plans.ingest.validation import parse_preference_lines
 from shutterhouse.plans.upkeep import cleanup, export
 from shutterhouse.plans.upkeep.preferences import complete_preferences
 from shutterhouse.plans.upkeep.tag_variants import merge_variants
@@ -24,7 +24,7 @@ from shutterhouse.schemas.operational import (
     TAGS,
     USERS,
 )
-from shutterhouse.sources.csv_feeds import feed_path, write_text_feed
+from shutterhouse.sources.csv_feeds import feed_path, without_headers, write_text_feed
 from shutterhouse.sources.extracts import latest_extract, read_feed
 from shutterhouse.sources.store import Store
 from shutterhouse.workspace import materialize, new_folder

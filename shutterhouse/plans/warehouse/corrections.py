@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -20,11 +20,13 @@ from shutterhouse.schemas.operational import ALBUMS, MEDIAFILES, TAGS, USERS
 from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import (
     ACTIVITY_MEASURES,
+    ALBUM_MEASURES,
     DIM_ALBUM,
     DIM_DATE,
     DIM_MEDIAFILE,
     DIM_TAG,
     DIM_USER,
+    FACT_ALBUM_STATS,
     FACT_MEDIAFILE_ACTIVITY,
 )
 from shutterhouse.sources.store import Store
@@ -47,25 +49,24 @@ def restate_activity(warehouse: Store, mediafiles: DataFrame, days: DaySpan) ->
     The daily load freezes a day when it first runs, so late uploads, restores and deletes only
     show here. Only the folders of `days` are rewritten.
     """
-    fact, dim_date = warehouse[FACT_MEDIAFILE_ACTIVITY], warehouse.read(DIM_DATE)
-    keys = date_keys(dim_date, days).values()
-    recounted = facts.load_fact_mediafile_activity(
-        days, mediafiles, warehouse.read(DIM_USER), dim_date
-    )
-    merged = upsert(
-        fact.read_slices(keys),
-        recounted,
-        ["date_key", "user_key"],
-        ACTIVITY_MEASURES,
-        keep_previous=["total_files"],
-    )
-    merged = materialize(merged, "restated")
-    fact.replace_slices(merged, keys)
-    return views.resolve_keys(only_changes(merged), warehouse).select(
+    dim_user, dim_date = warehouse.read(DIM_USER), warehouse.read(DIM_DATE)
+    recounted = facts.load_fact_mediafile_activity(days, mediafiles, dim_user, dim_date)
+    return _restate(warehouse, FACT_MEDIAFILE_ACTIVITY, recounted, ACTIVITY_MEASURES, days).select(
         "user_id", "full_date", ACTION, *ACTIVITY_MEASURES, "previous_total_files"
     )
 
 
+def restate_albums(
+    warehouse: Store, links: DataFrame, mediafiles: DataFrame, days: DaySpan
+) -> DataFrame:
+    """Recount days of the album snapshot likewise. Deleted albums keep the rows they have."""
+    dim_album, dim_date = warehouse.read(DIM_ALBUM), warehouse.read(DIM_DATE)
+    recounted = facts.load_fact_album_stats(days, links, mediafiles, dim_album, dim_date)
+    return _restate(warehouse, FACT_ALBUM_STATS, recounted, ALBUM_MEASURES, days).select(
+        "album_id", "full_date", ACTION, *ALBUM_MEASURES, "previous_mediafile_count"
+    )
+
+
 def find_discontinuities(warehouse: Store) -> DataFrame:
     """Find where the user snapshot does not carry over from one day to the next.
 
@@ -147,6 +148,18 @@ def find_drift(warehouse: Store, source: Mapping[Table, DataFrame]) -> DataFrame
     )
 
 
+def _restate(
+    warehouse: Store, fact: Table, recounted: DataFrame, measures: Sequence[str], days: DaySpan
+) -> DataFrame:
+    """Upsert recounted snapshot rows on their id, which follows from their entity and day."""
+    keys = date_keys(warehouse.read(DIM_DATE), days).values()
+    frozen = warehouse[fact].read_slices(keys)
+    merged = upsert(frozen, recounted, ["id"], measures, keep_previous=measures)
+    merged = materialize(merged, "restated")
+    warehouse[fact].replace_slices(merged, keys)
+    return views.resolve_keys(only_changes(merged), warehouse)
+
+
 def _drift(dimension: Table, stored: DataFrame, source: DataFrame, id_column: str) -> DataFrame:
     stored_id, source_id = F.col(f"stored.{id_column}"), F.col("source.id")
     issues: dict[str, Column] = {"not_loaded": stored_id.isNull()}

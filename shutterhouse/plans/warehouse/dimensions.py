@@ -18,6 +18,7 @@ from shutterhouse.operators.calendar import ONE_DAY, DaySpan
 from shutterhouse.operators.changes import ACTION, FLAGGED, INSERTED, KEPT, marked
 from shutterhouse.operators.integrity import apply_defaults
 from shutterhouse.operators.merge import append_above_high_water, soft_delete_missing, upsert
+from shutterhouse.operators.skew import splittable
 from shutterhouse.operators.versions import scd2_attributes, scd2_membership
 from shutterhouse.schemas.collections import Collection
 from shutterhouse.schemas.operational import PREFERENCE_FLAGS
@@ -144,7 +145,7 @@ def load_tag_bridge(
     live_files = mediafiles.where(live_on(as_of)).select(F.col("id").alias("mediafile_id"))
     live_keys = keys_of(dim_mediafile, "mediafile").join(live_files, "mediafile_id", "left_semi")
     active = (
-        links.join(live_keys, "mediafile_id")
+        links.join(splittable(live_keys, "mediafile_id"), "mediafile_id")
         .join(keys_of(dim_tag, "tag"), "tag_id")
         .select(F.col("id").alias("mediafiles_tags_id"), "mediafile_key", "tag_key")
     )

@@ -112,7 +112,8 @@ def load_fact_duplicates(
     pairs = duplicates.join(
         mediafiles.selectExpr("id AS mediafile_1_id", "user_id"), "mediafile_1_id"
     )
-    for side in (1, 2):
+    # No two joins in a row share a key, so Spark can split a hot file in each of them.
+    for side in (2, 1):
         keys = dim_mediafile.selectExpr(f"mediafile_id AS mediafile_{side}_id", f"id AS key_{side}")
         pairs = pairs.join(keys, f"mediafile_{side}_id")
     # Keys rise with file ids, except for late files that a repair inserted.

@@ -21,7 +21,7 @@ from shutterhouse.plans.warehouse import corrections, views
 from shutterhouse.plans.warehouse.run import load_tables, open_sources, rebuild, run_warehouse
 from shutterhouse.schemas.collections import ALBUM, TAG
 from shutterhouse.schemas.logs import LOAD_LOG
-from shutterhouse.schemas.operational import MEDIAFILES, OPERATIONAL_TABLES, USERS
+from shutterhouse.schemas.operational import ALBUM_LINKS, MEDIAFILES, OPERATIONAL_TABLES, USERS
 from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import (
     DIM_ALBUM,
@@ -190,6 +190,16 @@ def restate_mediafile_activity(
     return corrections.restate_activity(warehouse, latest[MEDIAFILES], days)
 
 
+def restate_album_stats(
+    spark: SparkSession, data_dir: str, restate_from: date = DEFAULT_RESTATE_FROM
+) -> DataFrame:
+    """Recount the album snapshot from `restate_from` on, and return each corrected row."""
+    archive = open_sources(spark, data_dir, FACT_ALBUM_STATS)
+    warehouse, latest = rebuild(archive, FACT_ALBUM_STATS), archive.latest()
+    days = DaySpan(restate_from, latest.date)
+    return corrections.restate_albums(warehouse, latest[ALBUM_LINKS], latest[MEDIAFILES], days)
+
+
 def repair_high_water_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the rows that high-water-mark loads skipped, and tell when each was first seen."""
     archive = open_sources(spark, data_dir, *corrections.LOADED_BY_MARK)

@@ -140,15 +140,17 @@ activity_fact AS (
     GROUP BY extract_date, user_id, full_date
 )"""
 
+_ALBUM_COUNTS = f"""{COUNT_PRESENT} AS mediafile_count,
+    count(*) FILTER (is_favorite AND {UPLOAD_DAY} <= full_date) AS favorites_count,
+    {COUNT_TRASHED} AS trashed_count"""
+
 ALBUM_FACT = f"""
 albums_of_run AS (
     SELECT extract_date, album_id FROM runs
     JOIN loaded_albums ON loaded_on <= extract_date AND coalesce(extract_date < deleted_on, true)
 ),
 album_fact AS (
-    SELECT extract_date, album_id, full_date, {COUNT_PRESENT} AS mediafile_count,
-           count(*) FILTER (is_favorite AND {UPLOAD_DAY} <= full_date) AS favorites_count,
-           {COUNT_TRASHED} AS trashed_count
+    SELECT extract_date, album_id, full_date, {_ALBUM_COUNTS}
     FROM albums_of_run
     JOIN {_days_loaded("albums_of_run")} USING (extract_date)
     LEFT JOIN app_album_links USING (extract_date, album_id)
@@ -326,6 +328,29 @@ WHERE recounted.num_files_uploaded_today IS DISTINCT FROM frozen.num_files_uploa
    OR recounted.total_trashed_files <> frozen.total_trashed_files
 """
 
+RESTATED_ALBUM_STATS = f"""
+WITH {latest_of("users", "mediafiles", "albums", "album_links")}, {KNOWN_USERS}, {LOADED_ALBUMS},
+{ALBUM_FACT},
+recounted AS (
+    SELECT album_id, full_date, {_ALBUM_COUNTS}
+    FROM (
+        SELECT album_id, {days_between("DATE '2020-02-01'", LATEST_DATE)} AS full_date
+        FROM loaded_albums WHERE deleted_on IS NULL
+    )
+    LEFT JOIN album_links USING (album_id)
+    LEFT JOIN mediafiles ON mediafiles.id = mediafile_id
+    GROUP BY album_id, full_date
+)
+SELECT album_id, full_date,
+       CASE WHEN frozen.mediafile_count IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+       recounted.mediafile_count, recounted.favorites_count, recounted.trashed_count,
+       frozen.mediafile_count AS previous_mediafile_count
+FROM recounted LEFT JOIN album_fact frozen USING (album_id, full_date)
+WHERE recounted.mediafile_count IS DISTINCT FROM frozen.mediafile_count
+   OR recounted.favorites_count <> frozen.favorites_count
+   OR recounted.trashed_count <> frozen.trashed_count
+"""
+
 _MIRRORED = f"""{latest_of("users", "mediafiles", "albums", "tags")}, {KNOWN_USERS},
 {LOADED_FILES}, {LOADED_ALBUMS}, {LOADED_TAGS},
 in_source(dimension, source_id, name, owner_id) AS (

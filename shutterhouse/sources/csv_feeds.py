@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterhouse.operators.keys import number_rows
+from shutterhouse.functions.text import csv_fields, unquote
+from shutterhouse.operators.keys import assign_keys, number_rows
+from shutterhouse.operators.skew import with_group_totals
 from shutterhouse.schemas.feeds import text_fields
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.quarantine import Screened, rejections
 from shutterhouse.workspace import materialize
 
+MAX_TASK_BYTES = 512 * 1024 * 1024
+
 _MALFORMED = "raw_record"
 
 _WRITE_OPTIONS = {
@@ -32,6 +36,7 @@ _READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     # With the default, empty text, a quoted empty field would also be read as null.
     "nullValue": "\0no value\0",
+    "multiLine": True,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _MALFORMED,
 }
@@ -48,36 +53,97 @@ def write_text_feed(rows: DataFrame, path: str, feed: Table) -> None:
 
 
 def read_text_feed(
-    spark: SparkSession, path: str, feed: Table, *, multiline: bool = True
+    spark: SparkSession, path: str, feed: Table, max_task_bytes: int = MAX_TASK_BYTES
 ) -> Screened:
     """Read an all-text feed, rejecting records with too few or too many fields.
 
     The files are parsed once, in full, into the shared folder. Later steps thus see the same rows
     even if more files arrive, and a short record is noticed whichever columns they use.
 
-    A file whose values may hold line breaks cannot be split, so each is read by one task. Deliver
-    a large feed as many files, or pass `multiline=False` if no value has a line break.
+    Since values may hold line breaks, Spark's CSV reader gives each file to one task. If a file is
+    larger than `max_task_bytes`, the feed is read as lines instead, which any number of tasks can
+    share. That way is stricter: even a quote inside a bare field opens a quoted stretch, and the
+    lines up to the quote that closes it are rejected together.
     """
     fields = text_fields(feed)
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, _MALFORMED]))
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep=_line_ending(spark, path))
-    records = reader.options(**_READ_OPTIONS).csv(path)
-    if "line_no" in feed.columns:
-        records = _in_arrival_order(records)
+    files = spark.read.format("binaryFile").load(path)
+    if not files.select("length").where(F.col("length") > max_task_bytes).isEmpty():
+        records = materialize(_parse_in_splits(spark, path, fields), "feed")
+    elif "line_no" in feed.columns:
+        records = _in_arrival_order(_parse_whole_files(spark, path, fields))
     else:
-        records = materialize(records.withColumn("file_name", F.col("_metadata.file_path")), "feed")
+        records = materialize(_parse_whole_files(spark, path, fields), "feed")
     is_malformed = F.col(_MALFORMED).isNotNull()
     return Screened(
-        records.where(~is_malformed).drop(_MALFORMED, "file_name"),
+        records.where(~is_malformed).select(*(c for c in feed.columns if c != "delivery_date")),
         rejections(records.where(is_malformed).drop(*fields), feed, "malformed"),
     )
 
 
 def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a feed of one record per line unparsed, as `raw_line`, `file_name` and `line_no`."""
+    return _without_carriage_return(_numbered_lines(spark, path))
+
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first raw line of each file, whatever it says."""
+    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lines.join(headers, "line_no", "left_anti")
+
+
+def _parse_whole_files(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, _MALFORMED]))
+    records = reader.options(lineSep=_line_ending(spark, path), **_READ_OPTIONS).csv(path)
+    return records.withColumn("file_name", F.col("_metadata.file_path"))
+
+
+def _parse_in_splits(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
+    records = _without_carriage_return(_rejoin_quoted_breaks(_numbered_lines(spark, path)))
+    record = F.col("raw_line")
+    return (
+        without_headers(records.where(record != ""))
+        .withColumn("fields", csv_fields(record, len(fields)))
+        .select(
+            *(unquote(F.col("fields")[at]).alias(name) for at, name in enumerate(fields)),
+            F.when(F.col("fields").isNull(), record).alias(_MALFORMED),
+            "file_name",
+            "line_no",
+        )
+    )
+
+
+def _rejoin_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has a line break inside quotes.
+
+    A line with an odd number of quotes enters or leaves such a value. Within a file these lines
+    therefore pair up, as the first and the last line of one record.
+    """
+    is_odd = F.regexp_count("raw_line", F.lit('"')) % 2 == 1
+    turns = assign_keys(lines.where(is_odd).select("file_name", "line_no"), ["line_no"])
+    spans = (
+        with_group_totals(turns, ["file_name"], "id", {"first_id": (F.min, F.col("id"))})
+        .groupBy("file_name", F.expr("(id - first_id) DIV 2"))
+        .agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
+        .selectExpr("opens", "explode(sequence(opens, closes)) AS line_no")
+    )
+    spans = materialize(spans, "quoted-breaks")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
+    rejoined = (
+        lines.join(spans, "line_no")
+        .groupBy("file_name", "opens")
+        .agg(F.array_join(in_order, "\n").alias("raw_line"))
+        .withColumnRenamed("opens", "line_no")
+    )
+    return lines.join(spans, "line_no", "left_anti").unionByName(rejoined)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n")
-    return _in_arrival_order(lines.select(F.regexp_replace("value", r"\r\z", "").alias("raw_line")))
+    return _in_arrival_order(lines.withColumnRenamed("value", "raw_line"))
+
+
+def _without_carriage_return(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
 
 
 def _in_arrival_order(records: DataFrame) -> DataFrame:

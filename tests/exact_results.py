@@ -62,6 +62,7 @@ EXACT_RESULTS = [
     ExactResult(warehouse.resume_warehouse_load, warehouse_sql.FACT_CONTROL_TOTALS),
     ExactResult(warehouse.rerun_tagging_day, warehouse_sql.TAGGING_EVENTS_AFTER_RERUN),
     ExactResult(warehouse.restate_mediafile_activity, warehouse_sql.RESTATED_ACTIVITY),
+    ExactResult(warehouse.restate_album_stats, warehouse_sql.RESTATED_ALBUM_STATS),
     ExactResult(warehouse.repair_high_water_gaps, warehouse_sql.SKIPPED_ROWS),
     ExactResult(warehouse.reconcile_dimensions, warehouse_sql.DIMENSION_DRIFT),
     ExactResult(warehouse.audit_warehouse, warehouse_sql.AUDIT_OF_SOUND_LOAD),

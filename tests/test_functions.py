@@ -95,10 +95,10 @@ def test_csv_fields_tell_null_from_empty_text(spark):
         '"x,""y""",b': 'x,"y"',
         '"' + '""' * 50_000 + '",b': '"' * 50_000,
     }
-    first_value = applied(spark, lambda line: text.unquote(text.csv_field(line, 1, 2)), expected)
+    first_value = applied(spark, lambda line: text.unquote(text.csv_fields(line, 2)[0]), expected)
     assert first_value == expected
 
 
 def test_malformed_csv_records_are_recognised(spark):
     lines = ["", "a", "a,b,c", '"a,b', 'a"b,c', '"a" ,b', '"a"",b']
-    assert set(applied(spark, lambda line: text.is_csv_record(line, 2), lines).values()) == {False}
+    assert set(applied(spark, lambda line: text.csv_fields(line, 2), lines).values()) == {None}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.operators.merge import append_above_high_water
 from shutterhouse.operators.ranking import top_per_group
-from shutterhouse.operators.skew import group_size, with_group_totals
+from shutterhouse.operators.skew import group_size, splittable, with_group_totals
 from shutterhouse.plans.history import jobs as history
 from shutterhouse.plans.quality import jobs as quality
 from shutterhouse.plans.reports import jobs as reports
@@ -18,6 +18,7 @@ from shutterhouse.sources.extracts import latest_extract
 from tests.helpers import day, plan_of, rows_of, settings
 
 AS_IF_HUGE = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -78,6 +79,13 @@ def test_a_hot_owner_is_split_in_a_dimension_lookup(spark, skewed):
     assert "skew=true" in plan_of(members)
 
 
+def test_a_hot_key_is_split_against_an_aggregated_lookup(skewed):
+    sizes = splittable(skewed.groupBy("user_id").count(), "user_id")
+    joined = skewed.join(sizes, "user_id")
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["user_id"], ["name"], 3))
     assert "Partial" in plan[plan.index("Exchange") :]

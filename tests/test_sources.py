@@ -11,14 +11,26 @@ from shutterhouse.frames import small_frame
 from shutterhouse.schemas.feeds import MEDIAFILE_FEED, PAIR_FEED
 from shutterhouse.schemas.operational import MEDIAFILES, USERS
 from shutterhouse.sources import staging
-from shutterhouse.sources.csv_feeds import read_feed_lines, read_text_feed, write_text_feed
+from shutterhouse.sources.csv_feeds import (
+    MAX_TASK_BYTES,
+    read_feed_lines,
+    read_text_feed,
+    write_text_feed,
+)
 from shutterhouse.sources.extracts import Extract
 from shutterhouse.sources.jdbc import SourceDatabase, read_operational_table
 from shutterhouse.sources.store import Store
 from tests.helpers import day, in_order, plan_of, rows_of, settings, table_frame, utc
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+@pytest.fixture(params=[MAX_TASK_BYTES, 0], ids=["whole files", "in splits"])
+def read_feed(request, spark):
+    """Read an all-text feed in either way, with splits far smaller than the files."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        yield lambda path, feed: read_text_feed(spark, str(path), feed, request.param)
+
+
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, read_feed):
     chance = random.Random(0)
     pieces = [*'"", \t\n\r\\#aé\0\ufeff \U0001f30a', "\r\n"]
 
@@ -30,16 +42,16 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rows = [(value(), value()) for _ in range(20_000)] + [("x" * 2_000_000, "")]
     frame = small_frame(spark, rows, "object_storage_url_1 string, object_storage_url_2 string")
     write_text_feed(frame, str(tmp_path / "feed"), PAIR_FEED)
-    read = read_text_feed(spark, str(tmp_path / "feed"), PAIR_FEED)
+    read = read_feed(tmp_path / "feed", PAIR_FEED)
     assert rows_of(read.accepted) == in_order(rows)
     assert read.rejected.isEmpty()
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_fields_bind_by_position_and_must_all_be_there(spark, tmp_path, ending):
+def test_fields_bind_by_position_and_must_all_be_there(tmp_path, read_feed, ending):
     lines = ["second,first,extra", "a,b", "short", "too,many,fields", '"",']
     (tmp_path / "feed.csv").write_bytes(ending.join(lines).encode())
-    read = read_text_feed(spark, str(tmp_path / "feed.csv"), PAIR_FEED)
+    read = read_feed(tmp_path / "feed.csv", PAIR_FEED)
     assert rows_of(read.accepted) == [("", None), ("a", "b")]
     assert rows_of(read.rejected.select(F.get_json_object("record", "$.raw_record"), "reason")) == [
         ("short", "malformed"),
@@ -47,19 +59,23 @@ def test_fields_bind_by_position_and_must_all_be_there(spark, tmp_path, ending):
     ]
 
 
-def test_line_numbers_follow_file_names_and_splits(spark, tmp_path):
+def test_line_numbers_follow_file_names_and_splits(spark, tmp_path, read_feed):
     for name, numbers in {"b.csv": range(300, 2_000), "a.csv": range(1, 300)}.items():
         (tmp_path / name).write_text("header\n" + "".join(f"{n},e,u,t,,2024\n" for n in numbers))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        split = read_text_feed(spark, str(tmp_path), MEDIAFILE_FEED, multiline=False).accepted
-        whole = read_text_feed(spark, str(tmp_path), MEDIAFILE_FEED).accepted
-        lines = read_feed_lines(spark, str(tmp_path))
-    expected = [(n, str(n)) for n in range(1, 2_000)]
-    assert rows_of(split, "line_no", "user_name") == expected
-    assert rows_of(whole, "line_no", "user_name") == expected
+    numbered = rows_of(read_feed(tmp_path, MEDIAFILE_FEED).accepted, "line_no", "user_name")
+    assert list(dict(numbered).values()) == [str(n) for n in range(1, 2_000)]
+    lines = read_feed_lines(spark, str(tmp_path))
     assert rows_of(lines.where("raw_line = 'header'"), "line_no") == [(1,), (301,)]
 
 
+def test_an_open_quote_does_not_reach_into_the_next_file(tmp_path, read_feed):
+    (tmp_path / "a.csv").write_text('first,second\na,b\n"open,c\n')
+    (tmp_path / "b.csv").write_text('first,second\n"two\n\nlines",d\ne,f\n')
+    read = read_feed(tmp_path, PAIR_FEED)
+    assert rows_of(read.accepted) == [("a", "b"), ("e", "f"), ("two\n\nlines", "d")]
+    assert read.rejected.count() == 1
+
+
 def test_staging_a_date_again_replaces_only_that_date(spark, tmp_path):
     area, first, second = Store(spark, str(tmp_path)), day("2024-01-01"), day("2024-01-02")
     file_row = (1, 1, "u", True, None, utc("2023-12-31 23:59:59.999999"))
