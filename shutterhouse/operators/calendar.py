@@ -29,6 +29,11 @@ class DaySpan:
     first: date
     last: date
 
+    @classmethod
+    def covering(cls, dates: Sequence[date]) -> DaySpan:
+        """Return the shortest span that holds all `dates`; an empty one if there are none."""
+        return cls(min(dates), max(dates)) if dates else cls(date(1970, 1, 2), date(1970, 1, 1))
+
     def __len__(self) -> int:
         return max(0, (self.last - self.first).days + 1)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterhouse.functions.logic import any_of
@@ -23,6 +23,7 @@ from shutterhouse.operators.merge import (
     pair_rows,
     stored,
 )
+from shutterhouse.operators.snapshots import deltas
 
 _VALIDITY = ("start_date", "end_date", "is_current")
 
@@ -59,6 +60,24 @@ def valid_on(day: Column) -> Column:
     return (F.col("start_date") <= day) & (F.col("end_date").isNull() | (day < F.col("end_date")))
 
 
+def distinct_member_changes(versions: DataFrame, group: str, member: str, name: str) -> DataFrame:
+    """Return a `name` of +1 or -1 for each `day` on which a member enters or leaves a group.
+
+    A member is in while any of its versions is valid. Running sums of these changes are exact
+    distinct counts on every day, at a cost that does not grow with the number of days.
+    """
+    ends = deltas((F.col("start_date"), {"step": 1}), (F.col("end_date"), {"step": -1}))
+    steps = (
+        versions.select(group, member, ends)
+        .dropna(subset=["day"])
+        .groupBy(group, member, "day")
+        .agg(F.sum("step").alias("step"))
+    )
+    valid = F.sum("step").over(Window.partitionBy(group, member).orderBy("day"))
+    change = (valid > 0).cast("int") - (valid - F.col("step") > 0).cast("int")
+    return steps.select(group, "day", change.alias(name))
+
+
 def _advance(
     target: DataFrame,
     source: DataFrame,

@@ -94,16 +94,14 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def profile(name: str) -> Column:
         value = F.col(name)
         # The sketch skips empty text, but not its hash.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_PRECISION)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
             F.count_if(value == "").alias("empty_count"),
             F.max(F.length(value)).alias("max_length"),
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg(hashed, _HLL_PRECISION)
-            ).alias("approx_distinct"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
     return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))

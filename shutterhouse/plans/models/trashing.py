@@ -81,9 +81,8 @@ def train(files: DataFrame, history: DataFrame, dates: Sequence[date]) -> Linear
 
 def score(model: LinearModel, files: DataFrame) -> DataFrame:
     """Add each kept file's `score`, from 0 to 1."""
-    return files.withColumn("horizon_days", F.lit(HORIZON_DAYS)).withColumn(
-        "score", model.probability()
-    )
+    within_horizon = files.withColumn("horizon_days", F.lit(HORIZON_DAYS))
+    return within_horizon.withColumn("score", model.probability())
 
 
 def ranking_quality(scored: DataFrame) -> float:

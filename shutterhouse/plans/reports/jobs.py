@@ -45,8 +45,7 @@ def preferences_at_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 def preference_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the use of the dark theme and of AI on each day from the first extract to the last."""
     archive = open_sources(spark, data_dir, DIM_USER_PREFERENCES)
-    last = archive.latest().date
-    days = DaySpan(min(archive.dates, default=last + ONE_DAY), last)
+    days = DaySpan.covering(archive.dates)
     return warehouse.preference_adoption(rebuild(archive, DIM_USER_PREFERENCES), days)
 
 

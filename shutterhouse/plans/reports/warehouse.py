@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shutterhouse.frames import union_all
 from shutterhouse.functions.logic import first_that_holds
 from shutterhouse.functions.times import periods_of, utc_day
 from shutterhouse.operators.calendar import (
@@ -17,8 +18,8 @@ from shutterhouse.operators.calendar import (
     with_neighbouring_dates,
 )
 from shutterhouse.operators.ranking import top_per_group
-from shutterhouse.operators.snapshots import daily_series, deltas
-from shutterhouse.operators.versions import valid_on
+from shutterhouse.operators.snapshots import daily_series, deltas, periodic_snapshot
+from shutterhouse.operators.versions import distinct_member_changes, valid_on
 from shutterhouse.plans.warehouse import views
 from shutterhouse.plans.warehouse.dimensions import keys_of
 from shutterhouse.schemas.operational import MEDIAFILES, PREFERENCE_FLAGS, TAG_LINKS, TAGS
@@ -117,17 +118,15 @@ def preference_adoption(warehouse: Store, days: DaySpan) -> DataFrame:
 def tag_usage(warehouse: Store, dates: Sequence[date], places: int = 20) -> DataFrame:
     """Rank the tag names on the most files, across owners, as they stood on each of `dates`."""
     tags = keys_of(warehouse.read(DIM_TAG), "tag", "name", "user_key")
-    usage = (
-        warehouse.read(TAG_BRIDGE)
-        .join(tags, "tag_key")
-        .withColumn("full_date", F.explode(F.lit(list(dates)).cast("array<date>")))
-        .where(valid_on(F.col("full_date")))
-        .groupBy("full_date", "name")
-        .agg(
-            F.count_distinct("mediafile_key").alias("file_count"),
-            F.count_distinct("user_key").alias("user_count"),
-        )
-    )
+    versions = warehouse.read(TAG_BRIDGE).join(tags, "tag_key")
+    counted = {"file_count": "mediafile_key", "user_count": "user_key"}
+    changes = union_all(
+        distinct_member_changes(versions, "name", member, count)
+        for count, member in counted.items()
+    )
+    names, days = tags.select("name").distinct(), DaySpan.covering(dates)
+    daily = periodic_snapshot(names, changes.fillna(0), "name", days, running=list(counted))
+    usage = daily.where(F.col("full_date").isin(list(dates)) & (F.col("file_count") > 0))
     return top_per_group(usage, ["full_date"], [F.desc("file_count"), "name"], places)
 
 

@@ -19,6 +19,9 @@ def name_lists(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     A link is left out, and counted in `links_skipped`, if an import could not rebuild it: its
     album or tag is missing, belongs to someone else, or has a name that a list cannot carry.
+
+    The feed has one row per file, so each file's names are gathered in one value. The links of a
+    popular album or tag never are.
     """
     links = union_all(
         tables[each.links]

@@ -151,10 +151,9 @@ def find_drift(warehouse: Store, source: Mapping[Table, DataFrame]) -> DataFrame
 def _restate(
     warehouse: Store, fact: Table, recounted: DataFrame, measures: Sequence[str], days: DaySpan
 ) -> DataFrame:
-    """Upsert recounted snapshot rows on their id, which follows from their entity and day."""
     keys = date_keys(warehouse.read(DIM_DATE), days).values()
     frozen = warehouse[fact].read_slices(keys)
-    merged = upsert(frozen, recounted, ["id"], measures, keep_previous=measures)
+    merged = upsert(frozen, recounted, fact.grain, measures, keep_previous=measures)
     merged = materialize(merged, "restated")
     warehouse[fact].replace_slices(merged, keys)
     return views.resolve_keys(only_changes(merged), warehouse)

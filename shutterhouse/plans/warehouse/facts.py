@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.functions.times import by_end_of, utc_day
@@ -24,9 +24,6 @@ from shutterhouse.schemas.warehouse import (
     TAG_REMOVED,
 )
 
-# More than the days in ten thousand years, so no date key ever reaches it.
-_DATE_KEY_LIMIT = 1 << 22
-
 
 def file_snapshot(entities: DataFrame, files: DataFrame, key: str, days: DaySpan) -> DataFrame:
     """Count each entity's files at the end of each day.
@@ -65,7 +62,6 @@ def load_fact_mediafile_activity(
     """Count, for every user and day, that day's uploads and the live and trashed files."""
     snapshot = file_snapshot(keys_of(dim_user, "user"), mediafiles, "user_id", days)
     return with_date_key(snapshot, dim_date, days).select(
-        _daily_id("user_key"),
         "date_key",
         "user_key",
         F.col("uploaded").alias("num_files_uploaded_today"),
@@ -88,7 +84,6 @@ def load_fact_album_stats(
     albums = keys_of(dim_album.where("NOT is_deleted"), "album")
     snapshot = file_snapshot(albums, linked_files(links, mediafiles), "album_id", days)
     return with_date_key(snapshot, dim_date, days).select(
-        _daily_id("album_key"),
         "album_key",
         "date_key",
         F.col("present").alias("mediafile_count"),
@@ -109,9 +104,8 @@ def load_fact_duplicates(
 
     A second run of the day keeps what the first one recorded and raises no count.
     """
-    pairs = duplicates.join(
-        mediafiles.selectExpr("id AS mediafile_1_id", "user_id"), "mediafile_1_id"
-    )
+    first_owners = mediafiles.selectExpr("id AS mediafile_1_id", "user_id")
+    pairs = duplicates.join(first_owners, "mediafile_1_id")
     # No two joins in a row share a key, so Spark can split a hot file in each of them.
     for side in (2, 1):
         keys = dim_mediafile.selectExpr(f"mediafile_id AS mediafile_{side}_id", f"id AS key_{side}")
@@ -124,10 +118,7 @@ def load_fact_duplicates(
         F.greatest("key_1", "key_2").alias("mediafile2_key"),
     )
     checked = enforce_rules(apply_defaults(recorded, FACT_DUPLICATES), FACT_DUPLICATES.rules)
-    grain = ["date_key", "mediafile1_key", "mediafile2_key"]
-    numbered_within_day = fact.withColumn("id", F.expr(f"id DIV {_DATE_KEY_LIMIT}"))
-    merged = upsert(numbered_within_day, checked, grain, ["duplicate_pair_count"])
-    return merged.withColumn("id", _daily_id("id"))
+    return upsert(fact, checked, FACT_DUPLICATES.grain, ["duplicate_pair_count"])
 
 
 def tag_added_events(bridge: DataFrame, as_of: date) -> DataFrame:
@@ -150,15 +141,5 @@ def load_fact_tagging_activity(
 
 
 def _events(versions: DataFrame, event_type: str) -> DataFrame:
-    """A version is added once and removed once, so its key and the type identify an event."""
-    events = versions.select(
-        (F.col("id") * 2 + int(event_type == TAG_REMOVED)).alias("id"),
-        F.col("id").alias("bridge_tag_key"),
-        F.lit(event_type).alias("event_type"),
-    )
+    events = versions.selectExpr("id AS bridge_tag_key").withColumn("event_type", F.lit(event_type))
     return apply_defaults(events, FACT_TAGGING_ACTIVITY)
-
-
-def _daily_id(unique_within_day: str) -> Column:
-    """Derive a fact row's id from its day, so that no shuffle and no other day is needed."""
-    return (F.col(unique_within_day) * _DATE_KEY_LIMIT + F.col("date_key")).alias("id")

@@ -68,6 +68,11 @@ class Table:
         """The columns that must never be null."""
         return [name for name in self.columns if name not in self.nullable]
 
+    @property
+    def grain(self) -> tuple[str, ...]:
+        """The columns that identify a row: those of the first unique key."""
+        return self.unique[0].columns
+
     @property
     def id_columns(self) -> list[str]:
         """The columns that hold an id or a surrogate key, the table's own or another's."""

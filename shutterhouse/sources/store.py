@@ -69,7 +69,9 @@ class StoredTable:
         number = len(self._commits)
         commit = Commit(**self._commits.record(number)) if number else Commit(0, self.table.ddl)
         if commit.schema != self.table.ddl:
-            raise SchemaMismatchError(f"{self.location} holds ({commit.schema}).")
+            raise SchemaMismatchError(
+                f"{self.location} holds ({commit.schema}), not ({self.table.ddl})."
+            )
         return commit
 
     def history(self) -> list[Commit]:
@@ -151,37 +153,45 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, base: Commit, kept: list[str], metrics: Sequence[Column] = ()
     ) -> Counter[str]:
-        table = self.table
-        name = _write_prefix(base.number + 1) + uuid.uuid4().hex
-        lacks_value = " OR ".join(f"{column} IS NULL" for column in table.required)
-        # Taken in the stage that writes, where Spark counts a retried task only once.
-        observation = Observation()
+        table, number = self.table, base.number + 1
+        name = _write_prefix(number) + uuid.uuid4().hex
+        figures = self._write_files(rows, name, metrics)
+        highest = {
+            column: max(figures.pop(f"max_{column}") or 0, base.highest.get(column, 0))
+            for column in table.id_columns
+        }
+        if incomplete := figures.pop("incomplete"):
+            raise ConstraintError(f"{incomplete} rows of {table.name} lack a required value.")
+
+        folders = kept + (self._folders_of(name) if figures["written"] else [])
+        commit = Commit(number, table.ddl, self._run, folders, figures, highest)
+        self._commits.append(asdict(commit), after=base.number)
+        if self._run is not None:
+            self._written_by_run = commit
+        counted = ", ".join(f"{count} {what}" for what, count in figures.items())
+        log.info("%s (%s): %s", table.name, self._run or f"commit {number}", counted)
+        return Counter(figures)
+
+    def _write_files(self, rows: DataFrame, name: str, metrics: Sequence[Column]) -> dict[str, int]:
+        """Write rows to a new folder, and return what was observed of them on the way.
+
+        The figures are taken in the stage that writes, where Spark counts a retried task once.
+        """
+        table, observation = self.table, Observation()
+        lacks_value = " OR ".join(f"{column} IS NULL" for column in table.required) or "false"
         observed = marked(rows, INSERTED).observe(
             observation,
-            F.expr(f"array({', '.join(f'max({c})' for c in table.id_columns)}) AS highest"),
             F.expr("count(*) AS written"),
-            F.expr(f"count_if({lacks_value or 'false'}) AS incomplete"),
+            F.expr(f"count_if({lacks_value}) AS incomplete"),
+            *(F.expr(f"max({column}) AS max_{column}") for column in table.id_columns),
             *load_metrics(),
             *metrics,
         )
-        typed = observed.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in table.columns.items()))
+        typed = observed.selectExpr(
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items())
+        )
         typed.write.parquet(f"{self.location}/{name}", partitionBy=table.partition_by)
-
-        figures = dict(observation.get)
-        highest = {
-            column: max(value or 0, base.highest.get(column, 0))
-            for column, value in zip(table.id_columns, figures.pop("highest"))
-        }
-        counts = +Counter(figures)
-        if counts["incomplete"]:
-            raise ConstraintError(f"{counts['incomplete']} rows of {table.name} lack a value.")
-        folders = kept + (self._folders_of(name) if counts["written"] else [])
-        commit = Commit(base.number + 1, table.ddl, self._run, folders, dict(counts), highest)
-        self._commits.append(asdict(commit), after=base.number)
-        if self._run is not None:
-            self._written_by_run = commit
-        log.info("%s, run %s: %s", table.name, self._run, commit.counts)
-        return counts
+        return dict(observation.get)
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.table.partition_by:
