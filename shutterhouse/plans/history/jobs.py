@@ -1,25 +1,20 @@
 """History jobs over a data folder, built from the same operators as the warehouse.
 
-Each keeps one stored table: it loads the extracts oldest first, and every run starts from what
-the previous one stored.
+Most keep one stored table: they load the extracts oldest first, and every run starts from what the
+previous one stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
-from shutterhouse.functions.times import live_on
 from shutterhouse.operators.calendar import ONE_DAY, DaySpan
-from shutterhouse.operators.changes import ACTION, UPDATED
 from shutterhouse.operators.diff import change_log
-from shutterhouse.operators.merge import incoming, insert_missing, stored, upsert
-from shutterhouse.operators.versions import scd2_attributes, scd2_membership
+from shutterhouse.plans.history import loads
 from shutterhouse.plans.warehouse.facts import file_snapshot, linked_files
+from shutterhouse.schemas import history
 from shutterhouse.schemas.operational import (
     ALBUM_LINKS,
     MEDIAFILES,
@@ -28,145 +23,54 @@ from shutterhouse.schemas.operational import (
     TAGS,
 )
 from shutterhouse.schemas.table import Table
-from shutterhouse.schemas.warehouse import CURRENT_VERSIONS, EPOCH, VALIDITY_COLUMNS
+from shutterhouse.schemas.warehouse import CURRENT_VERSIONS, EPOCH
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, latest_extract
 from shutterhouse.sources.store import Store, StoredTable
 
-_STATE_COLUMNS = {"is_favorite": "boolean", "trashed_datetime": "timestamp"}
-
-FILE_STATE = Table(
-    "mediafile_state",
-    {
-        "mediafile_id": "bigint",
-        "user_id": "bigint",
-        "uploaded_datetime": "timestamp",
-        "first_seen": "date",
-        **_STATE_COLUMNS,
-        "times_changed": "bigint",
-    },
-    nullable=("trashed_datetime",),
-)
-
-FILE_STATE_VERSIONS = Table(
-    "mediafile_state_versions",
-    {"mediafile_id": "bigint", **VALIDITY_COLUMNS, **_STATE_COLUMNS},
-    nullable=("end_date", "trashed_datetime"),
-    partition_by="is_current",
-)
-
-ALBUM_MEMBERSHIP = Table(
-    "album_membership",
-    {"mediafile_id": "bigint", "album_id": "bigint", **VALIDITY_COLUMNS, "link_id": "bigint"},
-    nullable=("end_date",),
-    partition_by="is_current",
-)
-
-TAG_LINK_KEYS = Table(
-    "tag_link_keys",
-    {"mediafile_id": "bigint", "tag_id": "bigint", "id": "bigint", "assigned_on": "date"},
-)
-
-_MILESTONES = ("first_seen", "favored_on", "filed_on", "tagged_on", "trashed_on", "removed_on")
-
-FILE_LIFECYCLE = Table(
-    "mediafile_lifecycle",
-    {"mediafile_id": "bigint"} | dict.fromkeys(_MILESTONES, "date"),
-    nullable=_MILESTONES[1:],
-)
-
-TAG_SNAPSHOT = Table(
-    "tag_snapshot",
-    {
-        "tag_id": "bigint",
-        "full_date": "date",
-        "files_uploaded_today": "bigint",
-        "live_files": "bigint",
-        "trashed_files": "bigint",
-    },
-    partition_by="full_date",
-)
-
 
 def upsert_mediafile_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return each file's last known favourite and trash state, and how often it changed.
-
-    Only those two columns are overwritten. A null trash time overwrites too, so restores show.
-    """
-    table = _new_table(spark, FILE_STATE)
-    for day, files in _extracts(spark, data_dir, MEDIAFILES):
-        source = files.select(
-            F.col("id").alias("mediafile_id"),
-            "user_id",
-            "uploaded_datetime",
-            F.lit(day).alias("first_seen"),
-            *_STATE_COLUMNS,
-            F.lit(0).cast("bigint").alias("times_changed"),
-        )
-        merged = upsert(table.read(), source, ["mediafile_id"], list(_STATE_COLUMNS))
-        changed_now = (F.col(ACTION) == UPDATED).cast("bigint")
-        table.replace(merged.withColumn("times_changed", F.col("times_changed") + changed_now))
-    return table.read()
+    """Return each file's last known favourite and trash state, and how often it changed."""
+    stored = _new_table(spark, history.FILE_STATE)
+    for extract in ExtractArchive.open(spark, data_dir, MEDIAFILES):
+        stored.replace(loads.load_file_state(stored.read(), extract))
+    return stored.read()
 
 
 def version_mediafile_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return dated versions of each file's favourite flag and trash time."""
-    table = _new_table(spark, FILE_STATE_VERSIONS)
-    for day, files in _extracts(spark, data_dir, MEDIAFILES):
-        source = files.select(F.col("id").alias("mediafile_id"), *_STATE_COLUMNS)
-        current = table.read_slices(CURRENT_VERSIONS)
-        versions = scd2_attributes(current, source, ["mediafile_id"], list(_STATE_COLUMNS), day)
-        table.replace_slices(versions, CURRENT_VERSIONS)
-    return table.read()
+    stored = _new_table(spark, history.FILE_STATE_VERSIONS)
+    for extract in ExtractArchive.open(spark, data_dir, MEDIAFILES):
+        versions = loads.load_file_versions(stored.read_slices(CURRENT_VERSIONS), extract)
+        stored.replace_slices(versions, CURRENT_VERSIONS)
+    return stored.read()
 
 
 def version_album_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a dated version for each unbroken period in which a file was in an album."""
-    table = _new_table(spark, ALBUM_MEMBERSHIP)
-    for day, links in _extracts(spark, data_dir, ALBUM_LINKS):
-        source = links.withColumnRenamed("id", "link_id")
-        current = table.read_slices(CURRENT_VERSIONS)
-        versions = scd2_membership(current, source, ["mediafile_id", "album_id"], day)
-        table.replace_slices(versions, CURRENT_VERSIONS)
-    return table.read()
+    stored = _new_table(spark, history.ALBUM_MEMBERSHIP)
+    for extract in ExtractArchive.open(spark, data_dir, ALBUM_LINKS):
+        versions = loads.load_album_membership(stored.read_slices(CURRENT_VERSIONS), extract)
+        stored.replace_slices(versions, CURRENT_VERSIONS)
+    return stored.read()
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return a lasting, gap-free key for every file and tag pair, in order of first appearance."""
-    table = _new_table(spark, TAG_LINK_KEYS)
-    pair = ["mediafile_id", "tag_id"]
-    for day, links in _extracts(spark, data_dir, TAG_LINKS):
-        known = table.read().drop("assigned_on")
-        keyed = insert_missing(known, links.select(*pair), pair, ids_in_key_order=True)
-        table.append(keyed.withColumn("assigned_on", F.lit(day)))
-    return table.read().withColumnRenamed("id", "surrogate_key")
+    stored = _new_table(spark, history.TAG_LINK_KEYS)
+    for extract in ExtractArchive.open(spark, data_dir, TAG_LINKS):
+        stored.append(loads.load_tag_link_keys(stored.read(), extract))
+    return stored.read().withColumnRenamed("id", "surrogate_key")
 
 
 def track_mediafile_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return an accumulating snapshot: per file, the first run date of each step in its life.
 
-    The steps are being seen, favoured, put in an album, tagged, trashed and gone. A date, once
-    set, is never changed.
+    The steps are being seen, favoured, put in an album, tagged, trashed and gone.
     """
-    table = _new_table(spark, FILE_LIFECYCLE)
+    stored = _new_table(spark, history.FILE_LIFECYCLE)
     for extract in ExtractArchive.open(spark, data_dir, MEDIAFILES, ALBUM_LINKS, TAG_LINKS):
-        files = extract[MEDIAFILES].select(
-            F.col("id").alias("mediafile_id"),
-            F.lit(True).alias("first_seen"),
-            F.col("is_favorite").alias("favored_on"),
-            (~live_on(extract.date)).alias("trashed_on"),
-        )
-        filed = extract[ALBUM_LINKS].selectExpr("mediafile_id", "true AS filed_on")
-        tagged = extract[TAG_LINKS].selectExpr("mediafile_id", "true AS tagged_on")
-        known = table.read().selectExpr("mediafile_id", "true AS removed_on")
-        is_present = F.count("first_seen") > 0
-        reached = {name: is_present & F.max(name) for name in _MILESTONES}
-        reached["removed_on"] = ~is_present & F.max("removed_on")
-        dates = (F.when(holds, F.lit(extract.date)).alias(name) for name, holds in reached.items())
-        today = union_all([files, filed, tagged, known]).groupBy("mediafile_id").agg(*dates)
-        first_dates = {name: F.coalesce(stored(name), incoming(name)) for name in _MILESTONES}
-        source = today.dropna(how="all", subset=list(_MILESTONES))
-        table.replace(upsert(table.read(), source, ["mediafile_id"], first_dates))
-    return table.read()
+        stored.replace(loads.load_file_lifecycle(stored.read(), extract))
+    return stored.read()
 
 
 def backfill_tag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,9 +83,9 @@ def backfill_tag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         DaySpan(EPOCH + ONE_DAY, latest.date),
     )
     names = {"uploaded": "files_uploaded_today", "live": "live_files", "trashed": "trashed_files"}
-    table = _new_table(spark, TAG_SNAPSHOT)
-    table.append(snapshot.withColumnsRenamed(names))
-    return table.read()
+    stored = _new_table(spark, history.TAG_SNAPSHOT)
+    stored.append(snapshot.withColumnsRenamed(names))
+    return stored.read()
 
 
 def diff_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +101,3 @@ def diff_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_table(spark: SparkSession, table: Table) -> StoredTable:
     return Store.fresh(spark, "history")[table]
-
-
-def _extracts(spark: SparkSession, data_dir: str, table: Table) -> Iterator[tuple[date, DataFrame]]:
-    for extract in ExtractArchive.open(spark, data_dir, table):
-        yield extract.date, extract[table]

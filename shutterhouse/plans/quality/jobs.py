@@ -3,178 +3,74 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
-from shutterhouse.functions.logic import all_that_hold, any_of
-from shutterhouse.functions.text import as_json, lower_ascii
-from shutterhouse.functions.times import utc_day
 from shutterhouse.operators import integrity
 from shutterhouse.operators.merge import last_per_key
 from shutterhouse.plans.ingest.merges import URL
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
+from shutterhouse.plans.quality import extracts, feeds
 from shutterhouse.plans.quality.audit import audit_tables
-from shutterhouse.schemas.feeds import LIST_FEED, MEDIAFILE_FEED, PAIR_FEED, TEXT_FEEDS, text_fields
+from shutterhouse.schemas.feeds import LIST_FEED, MEDIAFILE_FEED, PAIR_FEED, TEXT_FEEDS
 from shutterhouse.schemas.logs import MISSING_VALUES
 from shutterhouse.schemas.operational import MEDIAFILES, OPERATIONAL_TABLES, USERS
-from shutterhouse.schemas.table import Table
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, latest_extract, read_feed
 from shutterhouse.sources.store import Store
-from shutterhouse.workspace import materialize
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of each required feed column per delivery, and store those rows."""
-    offenders, counts = [], []
-    for feed in TEXT_FEEDS:
-        rows = read_feed(spark, data_dir, feed).withColumn("record", as_json(*feed.columns))
-        if feed is MEDIAFILE_FEED:
-            # The import reads an empty time as null. Everywhere else, empty text is a value.
-            rows = rows.withColumn("uploaded_datetime", F.nullif("uploaded_datetime", F.lit("")))
-        required = [name for name in text_fields(feed) if name in feed.required]
-        offending = integrity.check_not_null(rows, required)
-        offenders.append(offending.withColumn("table_name", F.lit(feed.name)))
-        counts.append(_missing_per_delivery(rows, feed, required))
-    Store.fresh(spark, "checks")[MISSING_VALUES].append(union_all(offenders))
-    return union_all(counts)
+    delivered = [(read_feed(spark, data_dir, feed), feed) for feed in TEXT_FEEDS]
+    offending = union_all(feeds.incomplete_rows(rows, feed) for rows, feed in delivered)
+    Store.fresh(spark, "checks")[MISSING_VALUES].append(offending)
+    return union_all(feeds.missing_per_delivery(rows, feed) for rows, feed in delivered)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the incoming values that would collide on a unique key, with their occurrences."""
-    files = read_feed(spark, data_dir, MEDIAFILE_FEED)
-    pairs = read_feed(spark, data_dir, PAIR_FEED).select(*text_fields(PAIR_FEED)).dropna()
     users = ExtractArchive.open(spark, data_dir, USERS).histories[USERS]
-    no_second_key = F.lit("")
-    keys_of_rule = {
-        "user_email": (
-            files.select("user_email", "user_name").dropna().distinct(),
-            ("user_email", no_second_key),
-        ),
-        "file_url": (files, (URL, no_second_key)),
-        "duplicate_pair": (pairs, (F.least(*pairs.columns), F.greatest(*pairs.columns))),
-        "dim_user_email": (
-            last_per_key(users.drop("display_name"), ["id"], EXTRACT_DATE),
-            ("email", no_second_key),
-        ),
-    }
-    key = ["rule_name", "key_1", "key_2"]
-    claims = union_all(
-        rows.select(F.lit(rule), *columns).toDF(*key)
-        for rule, (rows, columns) in keys_of_rule.items()
+    return feeds.key_collisions(
+        read_feed(spark, data_dir, MEDIAFILE_FEED),
+        read_feed(spark, data_dir, PAIR_FEED),
+        last_per_key(users.drop("display_name"), ["id"], EXTRACT_DATE),
     )
-    return integrity.check_unique(claims, key)
 
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return self pairs in the feed, and files trashed before their upload or from the future."""
-    file_rules = {
-        "trash_not_before_upload": F.col("trashed_datetime") >= F.col("uploaded_datetime"),
-        "upload_not_in_future": utc_day("uploaded_datetime") <= F.col(EXTRACT_DATE),
-    }
-    files = ExtractArchive.open(spark, data_dir, MEDIAFILES).histories[MEDIAFILES]
-    bad_files = integrity.check_rules(files, file_rules).selectExpr(
+    history = ExtractArchive.open(spark, data_dir, MEDIAFILES).histories[MEDIAFILES]
+    files = extracts.implausible_files(history).selectExpr(
         "rule_name", f"{EXTRACT_DATE} AS batch_date", URL, "id AS mediafile_id"
     )
-    bad_pairs = integrity.check_rules(read_feed(spark, data_dir, PAIR_FEED), PAIR_FEED.rules)
-    bad_pairs = bad_pairs.selectExpr(
-        "rule_name", "delivery_date AS batch_date", f"{URL}_1 AS {URL}"
-    )
-    return union_all([bad_files, bad_pairs])
+    self_pairs = integrity.check_rules(read_feed(spark, data_dir, PAIR_FEED), PAIR_FEED.rules)
+    pairs = self_pairs.selectExpr("rule_name", "delivery_date AS batch_date", f"{URL}_1 AS {URL}")
+    return union_all([files, pairs])
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every reference among the operational tables whose parent its extract lacks."""
-    histories = ExtractArchive.open(spark, data_dir, *OPERATIONAL_TABLES).histories
-    return union_all(
-        integrity.check_foreign_keys(
-            rows, histories[key.parent], {EXTRACT_DATE: EXTRACT_DATE, key.column: "id"}
-        ).selectExpr(
-            EXTRACT_DATE,
-            f"'{table.name}' AS child_table",
-            f"'{key.column}' AS child_column",
-            "id AS child_id",
-            f"{key.column} AS missing_id",
-        )
-        for table, rows in histories.items()
-        for key in table.foreign_keys
-    )
+    archive = ExtractArchive.open(spark, data_dir, *OPERATIONAL_TABLES)
+    return extracts.broken_references(archive.histories)
 
 
 def unmatched_feed_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the URLs that the import would drop from the list and pair feeds as unknown.
-
-    `near_match` marks those that differ from a known URL only in outer spaces or ASCII case.
-    """
-    stored = latest_extract(spark, data_dir, MEDIAFILES)[MEDIAFILES].select(URL)
-    arriving = valid_mediafile_rows(read_feed(spark, data_dir, MEDIAFILE_FEED)).select(URL)
-    known = stored.union(materialize(arriving.distinct(), "arriving-urls"))
-    mentions = union_all(
-        read_feed(spark, data_dir, feed).select(
-            F.lit(feed.name).alias("feed"), F.explode(F.array(*urls)).alias(URL), "delivery_date"
-        )
-        for feed, urls in {LIST_FEED: [URL], PAIR_FEED: text_fields(PAIR_FEED)}.items()
-    )
-    folded = lower_ascii(F.trim(URL)).alias("folded")
-    unmatched = (
-        mentions.dropna(subset=[URL])
-        .groupBy("feed", URL)
-        .agg(F.count("*").alias("mentions"), F.min("delivery_date").alias("first_delivery"))
-        .join(known, URL, "left_anti")
-    )
-    # Stored, these few rows have a true size, so the known URLs need not be shuffled again.
-    unmatched = materialize(unmatched.select("*", folded), "unmatched")
-    near = known.select(folded).join(unmatched, "folded", "left_semi").distinct()
-    return unmatched.join(near.withColumn("near", F.lit(True)), "folded", "left").select(
-        "feed", URL, "mentions", "first_delivery", F.col("near").isNotNull().alias("near_match")
+    """Return the URLs that the import would drop as unknown, and mark likely misspellings."""
+    return feeds.unmatched_urls(
+        read_feed(spark, data_dir, LIST_FEED),
+        read_feed(spark, data_dir, PAIR_FEED),
+        valid_mediafile_rows(read_feed(spark, data_dir, MEDIAFILE_FEED)),
+        latest_extract(spark, data_dir, MEDIAFILES)[MEDIAFILES],
     )
 
 
 def ignored_feed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the valid feed rows that disagree with a stored file, and on what.
-
-    The import never changes a stored row, so these corrections would be lost without a word.
-    """
+    """Return the feed's corrections to stored files, which an import that only adds would lose."""
     latest = latest_extract(spark, data_dir, USERS, MEDIAFILES)
-    owners = latest[USERS].selectExpr("id AS user_id", "email AS user_email")
-    stored = latest[MEDIAFILES].alias("stored")
-    fed = valid_mediafile_rows(read_feed(spark, data_dir, MEDIAFILE_FEED)).alias("fed")
-    stored_values = {"user_email": F.col("owner.user_email")} | {
-        name: F.col(f"stored.{name}")
-        for name in ("is_favorite", "trashed_datetime", "uploaded_datetime")
-    }
-    differs = {
-        name: ~value.eqNullSafe(F.col(f"fed.{name}")) for name, value in stored_values.items()
-    }
-    return (
-        fed.join(stored, URL)
-        .join(owners.alias("owner"), "user_id", "left")
-        .where(any_of(differs.values()))
-        .select(
-            "line_no",
-            "delivery_date",
-            F.col("id").alias("mediafile_id"),
-            F.array_join(all_that_hold(differs), ",").alias("differing_columns"),
-        )
-    )
+    valid_rows = valid_mediafile_rows(read_feed(spark, data_dir, MEDIAFILE_FEED))
+    return feeds.ignored_updates(valid_rows, latest[MEDIAFILES], latest[USERS])
 
 
 def audit_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the latest extract against all its constraints; count failures per table and kind."""
     latest = latest_extract(spark, data_dir, *OPERATIONAL_TABLES)
     return audit_tables(Store.fresh(spark, "checks"), latest.tables)
-
-
-def _missing_per_delivery(rows: DataFrame, feed: Table, required: list[str]) -> DataFrame:
-    missing = (F.count_if(F.col(name).isNull()).alias(name) for name in required)
-    return (
-        rows.groupBy("delivery_date")
-        .agg(F.count("*").alias("rows_checked"), *missing)
-        .unpivot(["delivery_date", "rows_checked"], required, "column_name", "rows_missing")
-        .select(
-            F.lit(feed.name).alias("table_name"),
-            "column_name",
-            "delivery_date",
-            "rows_checked",
-            "rows_missing",
-        )
-    )

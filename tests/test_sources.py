@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from shutterhouse import cli
 from shutterhouse.errors import SchemaMismatchError
 from shutterhouse.frames import small_frame
 from shutterhouse.schemas.feeds import MEDIAFILE_FEED, PAIR_FEED
@@ -20,6 +21,7 @@ from shutterhouse.sources.csv_feeds import (
 from shutterhouse.sources.extracts import Extract
 from shutterhouse.sources.jdbc import SourceDatabase, read_operational_table
 from shutterhouse.sources.store import Store
+from tests import gallery
 from tests.helpers import day, in_order, plan_of, rows_of, settings, table_frame, utc
 
 
@@ -101,9 +103,10 @@ def database(spark, tmp_path):
     return SourceDatabase(url, {"user": "reader", "password": "made-up"}, connections=4)
 
 
-def fill(database, rows):
+def fill(database, rows, table=MEDIAFILES):
     in_capitals = rows.toDF(*map(str.upper, rows.columns))
-    in_capitals.write.jdbc(database.url, "mediafiles", properties=database.properties)
+    name = database.qualified_name(table)
+    in_capitals.write.jdbc(database.url, name, properties=database.properties)
 
 
 def test_a_table_with_wide_id_gaps_is_read_in_even_parts(spark, database):
@@ -120,6 +123,17 @@ def test_a_table_with_wide_id_gaps_is_read_in_even_parts(spark, database):
     assert "made-up" not in repr(database)
 
 
+def test_the_command_line_stages_all_tables(spark, database, tmp_path, monkeypatch):
+    for table, rows in gallery.source(spark).items():
+        fill(database, rows, table)
+    for name, variable in cli.CREDENTIAL_VARIABLES.items():
+        monkeypatch.setenv(variable, database.properties[name])
+    area = Store(spark, str(tmp_path / "staging"))
+    assert cli.main(["extract", area.root, "--url", database.url, "--date", "2024-01-03"]) == 0
+    for table, staged in staging.staged_extract(area, gallery.THIRD).tables.items():
+        assert rows_of(staged) == [row[: len(staged.columns)] for row in gallery.ROWS[table]]
+
+
 def test_an_empty_table_is_read(spark, database):
     fill(database, table_frame(spark, MEDIAFILES, []))
     assert read_operational_table(spark, database, MEDIAFILES).isEmpty()
