@@ -110,3 +110,14 @@ def ignored_updates(valid_rows: DataFrame, mediafiles: DataFrame, users: DataFra
             F.array_join(all_that_hold(differs), ",").alias("differing_columns"),
         )
     )
+
+
+def _required_fields(feed: Table) -> list[str]:
+    return [name for name in text_fields(feed) if name in feed.required]
+
+
+def _as_imported(rows: DataFrame, feed: Table) -> DataFrame:
+    """The import reads an empty time as null. Everywhere else, empty text is a value."""
+    if feed is not MEDIAFILE_FEED:
+        return rows
+    return rows.withColumn("uploaded_datetime", F.nullif("uploaded_datetime", F.lit("")))
