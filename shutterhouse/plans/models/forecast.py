@@ -61,7 +61,7 @@ def train(daily: DataFrame, start: date) -> LinearModel:
     earlier = [
         start - timedelta(days=PERIOD_DAYS * (back + 1)) for back in range(_TRAINING_PERIODS)
     ]
-    examples = histories(daily.where(F.col("full_date") < start), earlier)
+    examples = histories(daily.where(F.col("full_date") < start), earlier).drop("user_id", "start")
     estimator = LinearRegression(regParam=1e-3, solver="normal")
     return fit(estimator, examples, _FEATURES, "ln(1 + actual_uploads)")
 

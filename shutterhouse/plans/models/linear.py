@@ -46,13 +46,19 @@ def fit(
     features: Sequence[str],
     label: str,
 ) -> LinearModel:
-    """Fit `label` from `features`. Without any example, the model's value is always 0."""
+    """Fit `label` from `features`. Without any example, the model's value is always 0.
+
+    Equal examples are counted first and enter as one weighted row, so the passes of the solver
+    read the distinct cases and not the data.
+    """
     values = F.array(*(F.expr(f"CAST({feature} AS double)") for feature in features))
-    numeric = examples.select(values.alias("features"), F.expr(label).cast("double").alias("label"))
+    cases = examples.groupBy(*examples.columns).count()
+    numeric = cases.select(values.alias("features"), F.expr(f"double({label}) AS label"), "count")
     numeric = materialize(numeric, "examples")
     if numeric.isEmpty():
         return LinearModel(0.0, {})
-    fitted = estimator.fit(numeric.withColumn("features", array_to_vector("features")))
+    vectors = numeric.withColumn("features", array_to_vector("features"))
+    fitted = estimator.fit(vectors, {estimator.weightCol: "count"})
     intercept = np.clip(fitted.intercept, -_MAX_INTERCEPT, _MAX_INTERCEPT)
     weights = np.around([intercept, *fitted.coefficients.toArray()], _DECIMALS).tolist()
     return LinearModel(weights[0], dict(zip(features, weights[1:])))

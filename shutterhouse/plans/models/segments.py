@@ -15,7 +15,7 @@ from shutterhouse.workspace import materialize
 HABITS = ("log_files", "favorite_share", "trashed_share", "tagged_share")
 
 # k-means only finds a local optimum, so the best of several starts is taken.
-_SEEDS = (1, 2, 3, 4, 5, 6)
+_SEEDS = (1, 2, 3, 4)
 
 # A spread below this is floating-point noise on a constant feature.
 _NO_SPREAD = 1e-12

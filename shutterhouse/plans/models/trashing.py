@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shutterhouse.functions.times import utc_day
 from shutterhouse.operators.calendar import with_neighbouring_dates
+from shutterhouse.operators.skew import splittable
 from shutterhouse.plans.models.linear import LinearModel, fit
 from shutterhouse.sources.extracts import EXTRACT_DATE
-from shutterhouse.workspace import materialize
 
 # A score is the chance of being discarded within this many days.
 HORIZON_DAYS = 30
@@ -22,12 +22,21 @@ HORIZON_DAYS = 30
 # File extensions are hashed into this many indicators, so their number never matters.
 _FORMAT_BUCKETS = 32
 
+# What is known of a file. Logarithms are cut to quarters, which bounds the distinct cases.
+_TRAITS = {
+    "is_favorite": "is_favorite",
+    "log_age": "floor(4 * ln(1 + greatest(age_days, 0))) / 4",
+    "owner_log_files": "floor(4 * ln(files)) / 4",
+    "owner_log_odds": "floor(4 * ln((trashed + 0.5D) / (files - trashed + 4.5D))) / 4",
+    "format_bucket": f"pmod(xxhash64(extension), {_FORMAT_BUCKETS})",
+}
+
 _FEATURES = (
     "is_favorite",
-    "ln(1 + age_days)",
-    "exp(-age_days / 21)",
-    "ln((owner_trashed + 0.5) / (owner_files - owner_trashed + 4.5))",
-    "ln(owner_files)",
+    "log_age",
+    "exp(-exp(log_age) / 21)",
+    "owner_log_files",
+    "owner_log_odds",
     "ln(horizon_days)",
     *(f"format_bucket = {bucket}" for bucket in range(_FORMAT_BUCKETS)),
 )
@@ -36,21 +45,14 @@ _FEATURES = (
 def kept_files(history: DataFrame) -> DataFrame:
     """Describe each extract's untrashed files, using nothing but that same extract."""
     owners = history.groupBy(EXTRACT_DATE, "user_id").agg(
-        F.count("*").alias("owner_files"), F.count("trashed_datetime").alias("owner_trashed")
+        F.count("*").alias("files"), F.count("trashed_datetime").alias("trashed")
     )
-    extension = F.substring_index("object_storage_url", ".", -1)
-    age_days = F.datediff(EXTRACT_DATE, utc_day("uploaded_datetime"))
     return (
         history.where("trashed_datetime IS NULL")
-        .select(
-            EXTRACT_DATE,
-            "user_id",
-            "id",
-            "is_favorite",
-            F.greatest(age_days, F.lit(0)).alias("age_days"),
-            F.pmod(F.xxhash64(extension), F.lit(_FORMAT_BUCKETS)).alias("format_bucket"),
-        )
-        .join(materialize(owners, "owners"), [EXTRACT_DATE, "user_id"])
+        .withColumn("age_days", F.datediff(EXTRACT_DATE, utc_day("uploaded_datetime")))
+        .withColumn("extension", F.substring_index("object_storage_url", ".", -1))
+        .join(splittable(owners, "user_id"), [EXTRACT_DATE, "user_id"])
+        .selectExpr(EXTRACT_DATE, "id", *(f"{trait} AS {name}" for name, trait in _TRAITS.items()))
     )
 
 
@@ -73,8 +75,8 @@ def with_outcome(files: DataFrame, history: DataFrame, dates: Sequence[date]) ->
 
 def train(files: DataFrame, history: DataFrame, dates: Sequence[date]) -> LinearModel:
     """Learn from what became of kept `files` between each two successive `dates`."""
-    examples = with_outcome(files, history, dates).withColumn(
-        "horizon_days", F.datediff("next_date", EXTRACT_DATE)
+    examples = with_outcome(files, history, dates).select(
+        *_TRAITS, F.datediff("next_date", EXTRACT_DATE).alias("horizon_days"), "was_discarded"
     )
     return fit(LogisticRegression(regParam=1e-3, maxIter=30), examples, _FEATURES, "was_discarded")
 

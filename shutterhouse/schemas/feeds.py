@@ -63,7 +63,10 @@ VALID_MEDIAFILE_ROWS = Table(
 )
 
 # Feed rows that were set aside; `record` holds their raw values as JSON.
-QUARANTINE = Table("quarantine", {"feed": "string", "reason": "string", "record": "string"})
+QUARANTINE = Table(
+    "quarantine",
+    {"feed": "string", "reason": "string", "record": "string", "set_aside_at": "timestamp"},
+)
 
 
 def text_fields(feed: Table) -> list[str]:

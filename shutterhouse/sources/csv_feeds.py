@@ -55,7 +55,7 @@ def write_text_feed(rows: DataFrame, path: str, feed: Table) -> None:
 def read_text_feed(
     spark: SparkSession, path: str, feed: Table, max_task_bytes: int = MAX_TASK_BYTES
 ) -> Screened:
-    """Read an all-text feed, rejecting records with too few or too many fields.
+    """Read an all-text feed with each row's `file_name`; reject too few or too many fields.
 
     The files are parsed once, in full, into the shared folder. Later steps thus see the same rows
     even if more files arrive, and a short record is noticed whichever columns they use.
@@ -73,9 +73,10 @@ def read_text_feed(
         records = _in_arrival_order(_parse_whole_files(spark, path, fields))
     else:
         records = materialize(_parse_whole_files(spark, path, fields), "feed")
+    kept = [name for name in feed.columns if name in records.columns]
     is_malformed = F.col(_MALFORMED).isNotNull()
     return Screened(
-        records.where(~is_malformed).select(*(c for c in feed.columns if c != "delivery_date")),
+        records.where(~is_malformed).select(*kept, "file_name"),
         rejections(records.where(is_malformed).drop(*fields), feed, "malformed"),
     )
 

@@ -32,6 +32,7 @@ def rejections(
         F.lit(feed.name).alias("feed"),
         F.lit(reason).alias("reason"),
         (as_json(*rows.columns) if record is None else record).alias("record"),
+        F.current_timestamp().alias("set_aside_at"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table
@@ -28,17 +28,6 @@ def watch_extracts(
     return _watch(spark, folder, f"{table.ddl}, {EXTRACT_DATE} date", files_per_batch)
 
 
-def checkpointed(stream: DataFrame, root: str, name: str, every: str | None) -> DataStreamWriter:
-    """Prepare a writer that keeps its progress under `root`, beside what it writes.
-
-    It polls at the interval `every`, such as '1 minute'. Without one, it works off what has
-    arrived and stops; the next start carries on from there.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/_progress/{name}")
-    return writer.trigger(**trigger)
-
-
 def apply_batches(
     stream: DataFrame,
     store: Store,
@@ -48,6 +37,10 @@ def apply_batches(
 ) -> StreamingQuery:
     """Start a stream that runs, in order, the steps which `plan` gives for each batch.
 
+    It polls at the interval `every`, such as '1 minute'. Without one, it works off what has arrived
+    and stops. Its progress is kept in the store, so the next start carries on from there. A batch
+    of an aggregation holds the groups that changed.
+
     Spark replays a batch that was cut short. Every commit is named after its batch, so the replay
     skips the tables that already have it.
     """
@@ -61,8 +54,13 @@ def apply_batches(
                 if not run[table].is_done():
                     step()
 
-    writer = checkpointed(stream, store.root, name, every)
-    return writer.foreachBatch(apply).start()
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{store.root}/_progress/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .foreachBatch(apply)
+        .start()
+    )
 
 
 def touched_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from shutterhouse.plans.ingest.merges import URL
 from shutterhouse.plans.ingest.validation import valid_mediafile_rows
 from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table
-from shutterhouse.sources.extracts import distinct_dates
 from shutterhouse.sources.store import Store
 from shutterhouse.streaming.batches import apply_batches, touched_by
 
@@ -22,7 +21,7 @@ SEEN_UPLOADS = Table(
         "user_email": "string",
         URL: "string",
         "uploaded_datetime": "timestamp",
-        "upload_month": "date",
+        "upload_month": "int",
     },
     partition_by="upload_month",
 )
@@ -35,7 +34,7 @@ DAILY_UPLOADS = Table(
         "uploads": "bigint",
         "first_upload": "timestamp",
         "last_upload": "timestamp",
-        "upload_month": "date",
+        "upload_month": "int",
     },
     partition_by="upload_month",
 )
@@ -52,7 +51,7 @@ def count_daily_uploads(feed: DataFrame, store: Store, every: str | None = None)
     upload_date = utc_day("uploaded_datetime")
 
     def plan(run: Store, batch: DataFrame) -> Steps:
-        months = distinct_dates([batch], "upload_month")
+        months = [month for (month,) in batch.select("upload_month").distinct().collect()]
 
         def remember_uploads() -> None:
             seen = touched_by(batch, run[SEEN_UPLOADS].read_slices(months), upload)
@@ -76,12 +75,11 @@ def count_daily_uploads(feed: DataFrame, store: Store, every: str | None = None)
             }
             counts = run[DAILY_UPLOADS]
             day = ["user_email", "upload_date"]
-            counts.replace_slices(
-                upsert(counts.read_slices(months), arrived, day, combined), months
-            )
+            merged = upsert(counts.read_slices(months), arrived, day, combined)
+            counts.replace_slices(merged, months)
 
         return {SEEN_UPLOADS: remember_uploads, DAILY_UPLOADS: add_to_counts}
 
-    month = F.trunc(upload_date, "month").alias("upload_month")
+    month = (F.year(upload_date) * 100 + F.month(upload_date)).alias("upload_month")
     uploads = valid_mediafile_rows(feed).select(*upload, month)
     return apply_batches(uploads, store, "daily-uploads", plan, every)

@@ -55,7 +55,7 @@ def test_names_are_per_owner_and_case(imported):
 
 
 def test_bad_rows_are_quarantined_with_their_raw_values(imported):
-    quarantine = imported.read(QUARANTINE).distinct()
+    quarantine = imported.read(QUARANTINE).drop("set_aside_at").distinct()
     assert rows_of(quarantine, "feed", "reason") == [
         ("feed_albums_tags", "missing_url"),
         ("feed_duplicates", "self_pair"),
@@ -64,7 +64,8 @@ def test_bad_rows_are_quarantined_with_their_raw_values(imported):
         ("feed_mediafiles", "malformed"),
         ("feed_preferences", "missing_value"),
     ]
-    assert '"is_favorite":"maybe"' in quarantine.where("reason = 'bad_favorite'").first().record
+    record = quarantine.where("reason = 'bad_favorite'").first().record
+    assert '"is_favorite":"maybe"' in record and "feed_mediafiles.csv" in record
 
 
 def test_importing_again_adds_nothing(spark, feed_dir, imported):

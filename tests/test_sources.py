@@ -18,7 +18,7 @@ from shutterhouse.sources.csv_feeds import (
     read_text_feed,
     write_text_feed,
 )
-from shutterhouse.sources.extracts import Extract
+from shutterhouse.sources.extracts import EXTRACT_DATE, Extract, ExtractArchive, dataset_path
 from shutterhouse.sources.jdbc import SourceDatabase, read_operational_table
 from shutterhouse.sources.store import Store
 from tests import gallery
@@ -45,7 +45,7 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path, read_feed):
     frame = small_frame(spark, rows, "object_storage_url_1 string, object_storage_url_2 string")
     write_text_feed(frame, str(tmp_path / "feed"), PAIR_FEED)
     read = read_feed(tmp_path / "feed", PAIR_FEED)
-    assert rows_of(read.accepted) == in_order(rows)
+    assert rows_of(read.accepted.drop("file_name")) == in_order(rows)
     assert read.rejected.isEmpty()
 
 
@@ -54,7 +54,7 @@ def test_fields_bind_by_position_and_must_all_be_there(tmp_path, read_feed, endi
     lines = ["second,first,extra", "a,b", "short", "too,many,fields", '"",']
     (tmp_path / "feed.csv").write_bytes(ending.join(lines).encode())
     read = read_feed(tmp_path / "feed.csv", PAIR_FEED)
-    assert rows_of(read.accepted) == [("", None), ("a", "b")]
+    assert rows_of(read.accepted.drop("file_name")) == [("", None), ("a", "b")]
     assert rows_of(read.rejected.select(F.get_json_object("record", "$.raw_record"), "reason")) == [
         ("short", "malformed"),
         ("too,many,fields", "malformed"),
@@ -74,10 +74,21 @@ def test_an_open_quote_does_not_reach_into_the_next_file(tmp_path, read_feed):
     (tmp_path / "a.csv").write_text('first,second\na,b\n"open,c\n')
     (tmp_path / "b.csv").write_text('first,second\n"two\n\nlines",d\ne,f\n')
     read = read_feed(tmp_path, PAIR_FEED)
-    assert rows_of(read.accepted) == [("a", "b"), ("e", "f"), ("two\n\nlines", "d")]
+    assert rows_of(read.accepted.drop("file_name")) == [
+        ("a", "b"), ("e", "f"), ("two\n\nlines", "d")
+    ]
     assert read.rejected.count() == 1
 
 
+def test_a_partitioned_data_folder_is_pruned_by_date(spark, awkward_dir, tmp_path):
+    archive = ExtractArchive.open(spark, awkward_dir, USERS)
+    partitioned = dataset_path(str(tmp_path), USERS)
+    archive.histories[USERS].write.parquet(partitioned, partitionBy=EXTRACT_DATE)
+    latest = ExtractArchive.open(spark, str(tmp_path), USERS).latest()[USERS]
+    assert rows_of(latest) == rows_of(archive.latest()[USERS])
+    assert f"PartitionFilters: [isnotnull({EXTRACT_DATE}" in plan_of(latest)
+
+
 def test_staging_a_date_again_replaces_only_that_date(spark, tmp_path):
     area, first, second = Store(spark, str(tmp_path)), day("2024-01-01"), day("2024-01-02")
     file_row = (1, 1, "u", True, None, utc("2023-12-31 23:59:59.999999"))

@@ -9,7 +9,7 @@ from shutterhouse.frames import small_frame
 from shutterhouse.schemas.feeds import LIST_FEED, MEDIAFILE_FEED, QUARANTINE
 from shutterhouse.schemas.operational import MEDIAFILES, PREFERENCES, TAG_LINKS, TAGS, USERS
 from shutterhouse.sources.store import Store, StoredTable
-from shutterhouse.streaming import imports, matching, uploads, users
+from shutterhouse.streaming import imports, matching, monitoring, uploads, users
 from shutterhouse.streaming.batches import watch_extracts, watch_feed
 from tests.gallery import FIFTH, FOURTH, SECOND, THIRD, source
 from tests.helpers import day, rows_of, utc
@@ -125,6 +125,24 @@ def test_lists_wait_for_a_slower_file_stream_and_then_expire(store, files, lists
     assert rows_of(store.read(matching.WAITING_ROWS), "delivery_date") == [(much_later,)] * 2
 
 
+def test_a_delivery_is_counted_across_batches_and_forgotten_once_closed(store, files):
+    def start():
+        return monitoring.monitor_file_feed(files.stream, store)
+
+    much_later = day("2024-02-01")
+    files.drop(file_row(1, "u/1"), file_row(2, "u/2", "bad"))
+    crash_then_restart(start, before_writing=monitoring.FEED_QUALITY)
+    files.drop(file_row(3, "u/3", "2023-12-31"), file_row(4, "u/4", delivered=much_later))
+    query = start()
+    query.awaitTermination()
+    assert rows_of(store.read(monitoring.FEED_QUALITY)) == [
+        (THIRD, "bad_uploaded", 1, None),
+        (THIRD, "valid", 2, 3),
+        (much_later, "valid", 1, 30),
+    ]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_an_older_extract_never_overwrites_a_newer_one(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path / "users", watch_extracts, USERS)
     inbox.drop((1, "new@x.test", "New", FIFTH), (1, "mid@x.test", "Mid", FOURTH))
