@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import union_all
@@ -23,37 +23,46 @@ class Deletion:
 
 
 def cascade_delete(
-    tables: Mapping[Table, DataFrame], requests: Mapping[Table, DataFrame]
+    tables: Mapping[Table, DataFrame], requests: Mapping[Table, DataFrame | Column]
 ) -> Deletion:
-    """Delete the rows whose `id` is requested, with all rows of `tables` that cascade from them.
+    """Delete the requested rows, with all rows of `tables` that cascade from them.
 
-    A request is refused, without blocking others, if a row points at it through a refusing key
-    before the deletion. A parent that was already missing takes nothing with it.
+    A request is a DataFrame of ids or a condition. It is refused for a row, without blocking the
+    others, if something points at that row through a refusing key before the deletion. A parent
+    that was already missing takes nothing with it.
     """
-    deleted: dict[Table, DataFrame] = {}
-    refused: dict[Table, DataFrame] = {}
+    deleted, refused, remaining = {}, {}, {}
     for table in sorted(tables, key=lambda each: len(each.with_ancestors())):
-        rows = tables[table]
+        rows, request = tables[table], requests.get(table)
         doomed = [
             _pointing_at(rows, key.column, deleted[key.parent])
             for key in table.foreign_keys
             if key.on_delete is OnDelete.CASCADE and key.parent in deleted
         ]
-        if table in requests:
-            requested = _pointing_at(rows, "id", requests[table])
+        if request is not None:
+            requested = _requested_ids(rows, request)
             if holders := _refusing_holders(table, tables):
                 held = requested.join(union_all(holders).distinct(), "id", "left_semi")
                 refused[table] = materialize(held, "refused")
                 requested = requested.join(refused[table], "id", "left_anti")
             doomed.append(requested)
-        if doomed:
-            deleted[table] = materialize(union_all(doomed).distinct(), "deleted")
-    remaining = {
-        table: tables[table].join(ids, "id", "left_anti") for table, ids in deleted.items()
-    }
+        if not doomed:
+            continue
+        deleted[table] = materialize(union_all(doomed).distinct(), "deleted")
+        if isinstance(request, Column) and len(doomed) == 1 and table not in refused:
+            # The condition alone decides, so the table need not be shuffled.
+            remaining[table] = rows.where(~request.eqNullSafe(True))
+        else:
+            remaining[table] = rows.join(deleted[table], "id", "left_anti")
     return Deletion(deleted, refused, remaining)
 
 
+def _requested_ids(rows: DataFrame, request: DataFrame | Column) -> DataFrame:
+    if isinstance(request, Column):
+        return rows.where(request).select("id")
+    return _pointing_at(rows, "id", request)
+
+
 def _pointing_at(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     return rows.join(targets.select(F.col("id").alias(column)), column, "left_semi").select("id")
 

@@ -31,7 +31,7 @@ def purge(
         table: check_foreign_keys(tables[table], tables[USERS], {"user_id": "id"})
         for table in (ALBUMS, TAGS)
     }
-    return cascade_delete(tables, {MEDIAFILES: tables[MEDIAFILES].where(expired), **ownerless})
+    return cascade_delete(tables, {MEDIAFILES: expired, **ownerless})
 
 
 def purged_rows(deletion: Deletion) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.errors import RunOrderError
-from shutterhouse.frames import small_frame
+from shutterhouse.frames import run_together, small_frame
 from shutterhouse.operators.calendar import DaySpan, date_key_of, pending_dates
 from shutterhouse.operators.changes import ALTERING, INSERTED
 from shutterhouse.plans.quality.audit import report_violations
@@ -94,11 +94,10 @@ def run_warehouse(
         warehouse[table].create()
     run = warehouse.for_run(_run_name(warehouse, run_date))
     counts = load_tables(run, source, run_date, epoch=epoch, stop_after=stop_after)
-    if audit:
-        new_facts = {fact: run[fact].read_last_write() for fact in FACTS}
-        others = run.read_all(table for table in WAREHOUSE_TABLES if table not in FACTS)
-        report_violations(run, others | new_facts)
-    run[LOAD_LOG].append(_metrics(run, run_date, counts))
+    measure = partial(_measure, run, run_date, counts)
+    checks = [partial(_audit_run, run)] if audit else []
+    metrics, *_ = run_together(run.spark, [measure, *checks])
+    run[LOAD_LOG].append(metrics)
     return run[LOAD_LOG].read_last_write()
 
 
@@ -153,14 +152,26 @@ def _run_name(warehouse: Store, run_date: date) -> str:
     return name
 
 
-def _metrics(warehouse: Store, run_date: date, counts: Mapping[Table, Counter[str]]) -> DataFrame:
+def _audit_run(run: Store) -> None:
+    new_facts = {fact: run[fact].read_last_write() for fact in FACTS}
+    others = run.read_all(table for table in WAREHOUSE_TABLES if table not in FACTS)
+    report_violations(run, others | new_facts)
+
+
+def _measure(run: Store, run_date: date, counts: Mapping[Table, Counter[str]]) -> DataFrame:
+    """Return a row of the load log per table. The stored rows are counted, not inferred."""
+    rows_after = dict(count_rows(run.read_all(counts), "rows_after").collect())
     rows = [
-        (run_date, table.name, counted[INSERTED], sum(counted[action] for action in ALTERING))
+        (
+            run_date,
+            table.name,
+            counted[INSERTED],
+            sum(counted[action] for action in ALTERING),
+            rows_after[table.name],
+        )
         for table, counted in counts.items()
     ]
-    ddl = "run_date date, table_name string, rows_inserted bigint, rows_changed bigint"
-    stored = count_rows(warehouse.read_all(counts), "rows_after")
-    return small_frame(warehouse.spark, rows, ddl).join(stored, "table_name")
+    return small_frame(run.spark, rows, LOAD_LOG.ddl).hint("rebalance")
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shutterhouse.frames import small_frame
 from shutterhouse.operators import integrity
@@ -106,8 +107,15 @@ def test_deleting_a_file_takes_its_links_and_pairs(spark, library):
     }
 
 
+def test_a_condition_that_meets_a_null_keeps_the_row(library):
+    deletion = cascade_delete(library, {MEDIAFILES: F.expr("nullif(id, 1) > 2")})
+    assert rows_of(deletion.remaining[MEDIAFILES], "id") == [(1,), (2,)]
+    assert rows_of(deletion.remaining[DUPLICATES], "id") == [(1,)]
+
+
 def test_an_owner_of_files_is_refused_without_blocking_others(library):
-    deletion = cascade_delete(library, {USERS: library[USERS]})
+    deletion = cascade_delete(library, {USERS: F.lit(True)})
+    assert rows_of(deletion.remaining[USERS], "id") == [(1,)]
     assert rows_of(deletion.refused[USERS]) == [(1,)]
     assert {table: rows_of(ids) for table, ids in deletion.deleted.items()} == {
         USERS: [(2,)],
