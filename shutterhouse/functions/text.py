@@ -13,7 +13,8 @@ FALSE_WORDS = ("f", "fa", "fal", "fals", "false", "n", "no", "of", "off", "0")
 
 # A CSV field is wholly quoted with inner quotes doubled, or free of commas and quotes.
 # Possessive repeats keep the matcher's stack flat however long the field is.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_CSV_FIELD = f'("{_QUOTED_TEXT}"|[^,"]*+)'
 
 # A list name runs from one comma to the next, without the spaces at either end.
 _LIST_NAME = "[^, ](?:[^,]*[^, ])?"
@@ -69,6 +70,13 @@ def csv_fields(record: Column, width: int) -> Column:
     return F.when(is_well_formed, fields)
 
 
+def enters_or_leaves_quotes(line: Column) -> Column:
+    """Tell whether a line can be the first or the last of a CSV record of several lines."""
+    enters = f'(?:{_CSV_FIELD},)*+"{_QUOTED_TEXT}'
+    leaves = rf'{_QUOTED_TEXT}"(?:,{_CSV_FIELD})*+\r?'
+    return line.rlike(rf"\A(?:{enters}|{leaves})\z")
+
+
 def unquote(field: Column) -> Column:
     """Return a CSV field's value: null if it is bare and empty, empty text if quoted and empty."""
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -53,6 +53,7 @@ def tag_themes(tags: DataFrame, links: DataFrame, themes: int = 12, seed: int =
     leading = top_per_group(assigned, ["theme"], [F.desc("user_count"), "name"], _NAMES_IN_LABEL)
     label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "name")))["name"], " / ")
     labels = leading.groupBy("theme").agg(label.alias("theme_label"))
+    # There is one label per theme, however many names there are.
     return assigned.join(F.broadcast(labels), "theme", "left").select(
         "name", "user_count", "theme", "theme_label", "affinity"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.frames import run_together, union_all
 from shutterhouse.functions.logic import all_that_hold, any_of
-from shutterhouse.operators.calendar import DaySpan, date_keys
+from shutterhouse.operators.calendar import ONE_DAY, DaySpan, date_keys, pending_dates
 from shutterhouse.operators.changes import ACTION, only_changes
 from shutterhouse.operators.merge import insert_missing, upsert
 from shutterhouse.plans.warehouse import dimensions, facts, views
@@ -47,8 +47,9 @@ def restate_activity(warehouse: Store, mediafiles: DataFrame, days: DaySpan) ->
     """Recount days of the user snapshot from today's files, and return the rows that changed.
 
     The daily load freezes a day when it first runs, so late uploads, restores and deletes only
-    show here. Only the folders of `days` are rewritten.
+    show here. Only the folders of `days` are rewritten, and days still to be loaded are left out.
     """
+    days = _already_loaded(warehouse, FACT_MEDIAFILE_ACTIVITY, days)
     dim_user, dim_date = warehouse.read(DIM_USER), warehouse.read(DIM_DATE)
     recounted = facts.load_fact_mediafile_activity(days, mediafiles, dim_user, dim_date)
     return _restate(warehouse, FACT_MEDIAFILE_ACTIVITY, recounted, ACTIVITY_MEASURES, days).select(
@@ -60,6 +61,7 @@ def restate_albums(
     warehouse: Store, links: DataFrame, mediafiles: DataFrame, days: DaySpan
 ) -> DataFrame:
     """Recount days of the album snapshot likewise. Deleted albums keep the rows they have."""
+    days = _already_loaded(warehouse, FACT_ALBUM_STATS, days)
     dim_album, dim_date = warehouse.read(DIM_ALBUM), warehouse.read(DIM_DATE)
     recounted = facts.load_fact_album_stats(days, links, mediafiles, dim_album, dim_date)
     return _restate(warehouse, FACT_ALBUM_STATS, recounted, ALBUM_MEASURES, days).select(
@@ -148,6 +150,13 @@ def find_drift(warehouse: Store, source: Mapping[Table, DataFrame]) -> DataFrame
     )
 
 
+def _already_loaded(warehouse: Store, fact: Table, days: DaySpan) -> DaySpan:
+    """Writing a later day would make the next run resume after it, and skip those in between."""
+    last_date_key, dim_date = warehouse[fact].highest("date_key"), warehouse.read(DIM_DATE)
+    pending = pending_dates(last_date_key, dim_date, days.last, epoch=days.first - ONE_DAY)
+    return DaySpan(days.first, min(days.last, pending.first - ONE_DAY))
+
+
 def _restate(
     warehouse: Store, fact: Table, recounted: DataFrame, measures: Sequence[str], days: DaySpan
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterhouse.functions.text import csv_fields, unquote
+from shutterhouse.functions.text import csv_fields, enters_or_leaves_quotes, unquote
 from shutterhouse.operators.keys import assign_keys, number_rows
 from shutterhouse.operators.skew import with_group_totals
 from shutterhouse.schemas.feeds import text_fields
@@ -62,8 +62,8 @@ def read_text_feed(
 
     Since values may hold line breaks, Spark's CSV reader gives each file to one task. If a file is
     larger than `max_task_bytes`, the feed is read as lines instead, which any number of tasks can
-    share. That way is stricter: even a quote inside a bare field opens a quoted stretch, and the
-    lines up to the quote that closes it are rejected together.
+    share. That way is stricter: a quote inside a bare field makes its record malformed, and a quote
+    that is never closed can take the following lines of its file into the quarantine with it.
     """
     fields = text_fields(feed)
     files = spark.read.format("binaryFile").load(path)
@@ -116,11 +116,11 @@ def _parse_in_splits(spark: SparkSession, path: str, fields: list[str]) -> DataF
 def _rejoin_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that has a line break inside quotes.
 
-    A line with an odd number of quotes enters or leaves such a value. Within a file these lines
-    therefore pair up, as the first and the last line of one record.
+    Within a file, the lines that enter and leave such a value take turns, so they pair up as the
+    first and the last line of one record. Only those few lines are sorted.
     """
-    is_odd = F.regexp_count("raw_line", F.lit('"')) % 2 == 1
-    turns = assign_keys(lines.where(is_odd).select("file_name", "line_no"), ["line_no"])
+    is_turn = enters_or_leaves_quotes(F.col("raw_line"))
+    turns = assign_keys(lines.where(is_turn).select("file_name", "line_no"), ["line_no"])
     spans = (
         with_group_totals(turns, ["file_name"], "id", {"first_id": (F.min, F.col("id"))})
         .groupBy("file_name", F.expr("(id - first_id) DIV 2"))

@@ -80,6 +80,13 @@ def test_an_open_quote_does_not_reach_into_the_next_file(tmp_path, read_feed):
     assert read.rejected.count() == 1
 
 
+def test_a_stray_quote_costs_only_its_own_record_in_a_split_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('first,second\n5" disk,b\nc,d\n"two\nlines",e\n')
+    read = read_text_feed(spark, str(tmp_path), PAIR_FEED, max_task_bytes=0)
+    assert rows_of(read.accepted.drop("file_name")) == [("c", "d"), ("two\nlines", "e")]
+    assert read.rejected.count() == 1
+
+
 def test_a_partitioned_data_folder_is_pruned_by_date(spark, awkward_dir, tmp_path):
     archive = ExtractArchive.open(spark, awkward_dir, USERS)
     partitioned = dataset_path(str(tmp_path), USERS)

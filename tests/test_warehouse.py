@@ -193,6 +193,15 @@ def test_a_frozen_day_changes_only_when_restated(spark, empty):
     assert corrections.restate_activity(empty, late[MEDIAFILES], days).isEmpty()
 
 
+def test_restating_leaves_pending_days_to_the_daily_load(spark, empty):
+    tables = source(spark)
+    load_tables(empty, tables, THIRD, [FACT_MEDIAFILE_ACTIVITY], epoch=EPOCH)
+    assert corrections.restate_activity(empty, tables[MEDIAFILES], DaySpan(FIFTH, FIFTH)).isEmpty()
+    load_tables(empty, tables, FIFTH, [FACT_MEDIAFILE_ACTIVITY], epoch=EPOCH)
+    loaded = views.mediafile_activity(empty).select("full_date").distinct()
+    assert rows_of(loaded) == [(SECOND,), (THIRD,), (FOURTH,), (FIFTH,)]
+
+
 def test_a_repaired_file_can_be_paired(spark, empty):
     tables = [*corrections.LOADED_BY_MARK, FACT_DUPLICATES]
     load_tables(empty, source(spark, {MEDIAFILES: FILES[1:]}), THIRD, tables, epoch=EPOCH)
