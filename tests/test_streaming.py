@@ -109,6 +109,19 @@ def test_late_uploads_correct_their_own_day(store, files):
     ]
 
 
+def test_a_running_stream_picks_up_arrivals_at_its_interval(store, files):
+    query = uploads.count_daily_uploads(files.stream, store, every="1 second")
+    try:
+        for line_no in (1, 2):
+            files.drop(file_row(line_no, f"u/{line_no}"))
+            # The first wait may end with a poll that had listed the folder before the drop.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(store.read(uploads.DAILY_UPLOADS), "uploads") == [(line_no,)]
+    finally:
+        query.stop()
+
+
 def test_lists_wait_for_a_slower_file_stream_and_then_expire(store, files, lists):
     def start():
         return matching.match_lists_to_files(lists.stream, files.stream, store)
