@@ -23,7 +23,7 @@ def contract(batches: Iterable[pd.DataFrame], chunk_rows: int) -> Iterator[pd.Da
         )
         numbers = ends.groupby(["graph", "vertex"], sort=False).ngroup().to_numpy()
         vertices = ends.drop_duplicates()
-        roots = _least_reachable(*np.split(numbers, 2), len(vertices))
+        roots = least_reachable(*np.split(numbers, 2), len(vertices))
         yield vertices.assign(root=vertices["vertex"].to_numpy()[roots])
 
 
@@ -45,7 +45,7 @@ def count_hops(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vertex": vertices, "hops": hops})
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, vertex_count: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, vertex_count: int) -> np.ndarray:
     """Hook larger roots under smaller ones and flatten the trees, until no edge joins two."""
     roots = np.arange(vertex_count)
     while len(a):
