@@ -26,7 +26,7 @@ _DECODE_BYTES = 1 << 16
 _MEMO_BYTES = 48 << 20
 _ENTRY_OVERHEAD = 140
 # The bytes with which white space can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -35,13 +35,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special tokens are added, but those spelled out in a text get their ids. A null or empty
     text has no ids. Rows are independent of each other, so repeated rows get equal ids.
     """
+    begin_added = (token.encode()[0] for token in vocabulary.added)
+    begins_word = ~np.isin(np.arange(256), [*_MAY_BEGIN_SPACE, *begin_added])
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = _segment_encoder(vocabulary)
         for texts in batches:
             chunks = arrays.text_slices(texts, _ENCODE_BYTES)
-            yield from (_encode_texts(texts[rows], ids_of) for rows in chunks)
+            yield from (_encode_texts(texts[rows], begins_word, ids_of) for rows in chunks)
 
     return docs.withColumn("ids", token_ids(or_empty("text")))
 
@@ -93,11 +95,13 @@ def _segment_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
     return _Memo(lambda segment: b"".join(map(of_word, vocabulary.words(segment)))).__getitem__
 
 
-def _encode_texts(texts: pa.Array, ids_of: Callable[[str], bytes]) -> pa.ListArray:
+def _encode_texts(
+    texts: pa.Array, begins_word: np.ndarray, ids_of: Callable[[str], bytes]
+) -> pa.ListArray:
     data, offsets = arrays.byte_view(texts)
     # No word, added token or Unicode composition reaches across the last blank before a word.
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = is_space(data[:-1]) & ~_MAY_BEGIN_SPACE[data[1:]]
+    cuts[:-2] = is_space(data[:-1]) & begins_word[data[1:]]
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     buffers = pa.py_buffer(bounds), pa.py_buffer(data)
