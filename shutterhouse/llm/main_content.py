@@ -107,12 +107,12 @@ def _with_role(region: _Region, role: str) -> Iterator[_Region]:
         yield from [part] if part.role == role else _with_role(part, role)
 
 
-def _headings(region: _Region, tags: set[str]) -> Iterator[_Region]:
-    if region.tag in tags and region.varies:
+def _headings(region: _Region, tags: set[str], drop_template: bool = True) -> Iterator[_Region]:
+    if region.tag in tags and (region.varies or not drop_template):
         yield region
     else:
         for part in region.parts:
-            yield from _headings(part, tags)
+            yield from _headings(part, tags, drop_template)
 
 
 def _titles_before(inner: _Region, region: _Region) -> list[_Region]:
@@ -126,7 +126,7 @@ def _kept(region: _Region, drop_template: bool, in_article: bool = False) -> Ite
     in_article = in_article or region.role == markup.ARTICLE
     for part in region.parts:
         if part.role == markup.HEADER:
-            for heading in _headings(part, markup.HEADINGS):
+            for heading in _headings(part, markup.HEADINGS, drop_template):
                 yield from _kept(heading, False)
         elif part.tag in markup.PROSE or part.tag == markup.TEXT:
             yield from _kept(part, False)
