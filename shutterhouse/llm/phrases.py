@@ -25,7 +25,10 @@ _INDEX_BYTES = 1 << 18
 
 
 def parse(batches: Batches, length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    """List the phrases of texts by place, anchor and content hash, without their bytes."""
+    """List the phrases of texts by place, anchor and content hash, without their bytes.
+
+    A phrase can only hold a window twice if its anchor `recurs` nearby.
+    """
     for chunk in arrays.text_chunks(batches):
         data, offsets = arrays.byte_view(chunk["text"])
         found = [
@@ -34,7 +37,7 @@ def parse(batches: Batches, length: int, anchor_length: int) -> Iterator[pa.Reco
         ]
         if not found:
             continue
-        rows, starts, ends, anchors = map(np.concatenate, zip(*found))
+        rows, starts, ends, anchors, recurs = map(np.concatenate, zip(*found))
         view = memoryview(data)
         contents = (view[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(rows))
@@ -46,6 +49,7 @@ def parse(batches: Batches, length: int, anchor_length: int) -> Iterator[pa.Reco
                 "size": (ends - starts).astype(np.int32),
                 "anchor": anchors.view(np.int64),
                 "phrase": hashes.view(np.int64),
+                "recurs": recurs,
             }
         )
 
@@ -105,7 +109,7 @@ def _whole_characters(stretches: list[memoryview]) -> str:
 def _phrases_from(
     first: int, data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int
 ) -> tuple[np.ndarray, ...]:
-    """Parse a bounded run of windows into the text, start, end and anchor of each phrase."""
+    """Parse a bounded run of windows into each phrase's text, start, end, anchor and recurrence."""
     piece, unit = data[first : first + _WINDOWS_AT_ONCE + length - 1], min(8, anchor_length)
     units = arrays.eight_bytes(piece)[: len(piece) - unit + 1] << np.uint64(64 - 8 * unit)
     hashes = arrays.window_hashes(units, anchor_length, unit)
@@ -122,7 +126,9 @@ def _phrases_from(
     starts, ends = windows + first, np.append(windows[1:], len(opens)) + first + length - 1
     rows = np.searchsorted(offsets, starts, "right") - 1
     inside = ends <= offsets[rows + 1]
-    return rows[inside], starts[inside], ends[inside], anchors[windows[inside]]
+    anchors, low = anchors[windows[inside]], np.sort(hashes[hashes <= anchors.max()])
+    recurs = np.isin(anchors, low[~arrays.changes(low)])
+    return rows[inside], starts[inside], ends[inside], anchors, recurs
 
 
 def _blocks_of_whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -97,11 +97,12 @@ def _shared_places(texts: DataFrame, length: int, anchor_length: int) -> DataFra
     """List the phrases whose anchor occurs more than once, with its number of `places`."""
     parsed = texts.mapInArrow(
         partial(phrases.parse, length=length, anchor_length=anchor_length),
-        f"id bigint, copies bigint, start int, size int, {_ENTRY_DDL}",
+        f"id bigint, copies bigint, start int, size int, {_ENTRY_DDL}, recurs boolean",
     )
     parsed = materialize(parsed, "phrases")
-    anchors = parsed.groupBy("anchor").agg(F.sum("copies").alias("places")).where("places > 1")
-    return materialize(parsed.join(materialize(anchors, "anchors"), "anchor"), "places")
+    places = F.expr("sum(copies) + int(bool_or(recurs)) AS places")
+    anchors = materialize(parsed.groupBy("anchor").agg(places).where("places > 1"), "anchors")
+    return materialize(parsed.drop("recurs").join(anchors, "anchor"), "places")
 
 
 def _dictionary(texts: DataFrame, places: DataFrame) -> DataFrame:
