@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from shutterhouse.workspace import new_folder, scratch_space
 
+BATCH_BYTES = 4 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +22,17 @@ def or_empty(text: str | Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Make the session hand Python `BATCH_BYTES` at a time, unless it has a limit of its own.
+
+    With Spark's default, ten thousand whole texts lie in each worker at once, several times over
+    and outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+    return rows
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Make `key` identify a row, as operators that compare rows with each other need.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import arrays, wrappers
-from shutterhouse.llm.corpus import or_empty, stored_result
+from shutterhouse.llm.corpus import in_small_batches, or_empty, stored_result
 from shutterhouse.llm.html_tokens import Page, tokenize
 from shutterhouse.llm.main_content import main_blocks
 from shutterhouse.llm.wrappers import Term, Text
@@ -48,7 +48,7 @@ def infer_wrappers(
     wrapper lacks is added when the page is aligned with it. Pages without a host get no wrapper.
     """
     named = pages.select(host_of("url").alias("host"), or_empty("html").alias("text"))
-    streams = named.where("host <> ''").mapInArrow(
+    streams = in_small_batches(named.where("host <> ''")).mapInArrow(
         _summarise, "host string, tokens string, pages bigint, texts string"
     )
     streams = materialize(streams.withColumn("stream", F.xxhash64("tokens")), "token-streams")
@@ -85,7 +85,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     known = known.select(F.struct("host", "wrapper").alias("text"))
     paired = pages.drop("text").join(known, host_of("url") == F.col("text.host"), "left")
     extract = F.arrow_udf(_extract, "string")
-    return paired.withColumn("text", extract(or_empty("html"), "text.wrapper"))
+    return in_small_batches(paired).withColumn("text", extract(or_empty("html"), "text.wrapper"))
 
 
 def _texts(page: Page) -> list[Text]:

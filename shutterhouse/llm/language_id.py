@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import arrays, byte_cnn
-from shutterhouse.llm.corpus import or_empty, with_fields
+from shutterhouse.llm.corpus import in_small_batches, or_empty, with_fields
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -75,7 +75,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     # Marked so that the optimizer does not run the network a second time for a later filter.
-    return with_fields(docs, identify.asNondeterministic()(or_empty("text")), "lang_pred", "score")
+    found = identify.asNondeterministic()(or_empty("text"))
+    return with_fields(in_small_batches(docs), found, "lang_pred", "score")
 
 
 def _sample(labelled: DataFrame, sample_rows: int, seed: int) -> list[tuple[str, str]]:

@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import probes
-from shutterhouse.llm.corpus import one_per_id, or_empty, stored_result, with_fields, with_results
+from shutterhouse.llm.corpus import (
+    in_small_batches,
+    one_per_id,
+    or_empty,
+    stored_result,
+    with_fields,
+    with_results,
+)
 from shutterhouse.llm.spans import SPANS_DDL
 from shutterhouse.operators.skew import splittable
 from shutterhouse.workspace import materialize
@@ -42,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     """
     if window < 1 or doublings < 0:
         raise ValueError("The window must be positive and the doublings not negative.")
-    docs, text = one_per_id(docs), or_empty("text")
+    docs, text = one_per_id(in_small_batches(docs)), or_empty("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
     lengths = sorted({-(-window // 2**halvings) for halvings in range(doublings + 1)})
     marked = with_results(docs, _repeated_windows(texts, lengths))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import arrays
-from shutterhouse.llm.corpus import or_empty
+from shutterhouse.llm.corpus import in_small_batches, or_empty
 from shutterhouse.llm.transducer import TextDecoder
 from shutterhouse.llm.vocabulary import Vocabulary
 from shutterhouse.llm.words import is_space
@@ -45,7 +45,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             chunks = arrays.text_slices(texts, _ENCODE_BYTES)
             yield from (_encode_texts(texts[rows], begins_word, ids_of) for rows in chunks)
 
-    return docs.withColumn("ids", token_ids(or_empty("text")))
+    return in_small_batches(docs).withColumn("ids", token_ids(or_empty("text")))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -67,7 +67,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 bounds = pairwise(offsets[arrays.offsets_of(counts[rows])].tolist())
                 yield pa.array([_decode(data[a + len(gap) : b]) for a, b in bounds], pa.string())
 
-    return docs.withColumn("decoded", decoded_text("ids"))
+    return in_small_batches(docs).withColumn("decoded", decoded_text("ids"))
 
 
 class _Memo(dict):
