@@ -75,6 +75,8 @@ def _compare_blocks(coded: DataFrame, threshold: float, block_values: int) -> Da
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("blocks", "other")
+        # Without this, the grouping would reuse the join's partitioning by label alone.
+        .repartition(*_SPACE, "low", "high")
         .groupBy(*_SPACE, "low", "high")
         .applyInArrow(link_blocks, "id bigint, links bigint, root bigint")
     )
