@@ -33,8 +33,8 @@ FROM texts LEFT JOIN sizes USING (doc_id) LEFT JOIN components ON id = doc_id
 NEAR_DUPLICATE_VECTORS = f"""
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
-      AND len(list_filter(embedding, x -> x <> 0)) > 0),
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
 links AS MATERIALIZED (
     SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
     WHERE a <> b
