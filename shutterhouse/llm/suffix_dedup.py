@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import phrases, run_index
-from shutterhouse.llm.corpus import one_per_id, or_empty, stored_result, with_fields, with_results
+from shutterhouse.llm.corpus import (
+    in_small_batches,
+    one_per_id,
+    or_empty,
+    stored_result,
+    with_fields,
+    with_results,
+)
 from shutterhouse.llm.spans import SPANS_DDL
 from shutterhouse.workspace import materialize
 
@@ -46,7 +53,7 @@ def remove_repeated_bytes(
     """
     if not 0 < 2 * min_bytes <= index_bytes <= run_index.CAPACITY:
         raise ValueError(f"Need 0 < 2 * min_bytes <= index_bytes <= {run_index.CAPACITY}.")
-    docs, text = one_per_id(docs), or_empty("text").cast("binary")
+    docs, text = one_per_id(in_small_batches(docs)), or_empty("text").cast("binary")
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
     marked = with_results(docs, _repeats_per_document(texts, min_bytes, index_bytes))
     remove = F.arrow_udf(
