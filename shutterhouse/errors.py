@@ -9,6 +9,10 @@ class SchemaMismatchError(ShutterhouseError):
     """A source or a stored table does not have its declared columns and types."""
 
 
+class MissingFeedError(ShutterhouseError):
+    """An import was given no feed, or a path that does not exist."""
+
+
 class ConstraintError(ShutterhouseError):
     """Rows break a constraint, so nothing was published."""
 

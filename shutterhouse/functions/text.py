@@ -67,14 +67,24 @@ def csv_fields(record: Column, width: int) -> Column:
     """Return a record's fields, still quoted; null unless it is `width` well-formed ones."""
     is_well_formed = record.rlike(rf"\A{','.join([_CSV_FIELD] * width)}\z")
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{_CSV_FIELD},"), 1)
-    return F.when(is_well_formed, fields)
+    bare = F.split(record, ",")
+    unquoted = F.when(~record.contains('"'), F.when(F.size(bare) == width, bare))
+    return unquoted.when(is_well_formed, fields)
 
 
-def enters_or_leaves_quotes(line: Column) -> Column:
-    """Tell whether a line can be the first or the last of a CSV record of several lines."""
-    enters = f'(?:{_CSV_FIELD},)*+"{_QUOTED_TEXT}'
-    leaves = rf'{_QUOTED_TEXT}"(?:,{_CSV_FIELD})*+\r?'
-    return line.rlike(rf"\A(?:{enters}|{leaves})\z")
+def enters_quotes(line: Column) -> Column:
+    """Tell whether a line can be the first of a CSV record of several lines."""
+    return line.rlike(rf'\A(?:{_CSV_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def leaves_quotes(line: Column) -> Column:
+    """Tell whether a line can be the last of a CSV record of several lines."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_CSV_FIELD})*+\r?\z')
+
+
+def is_csv_record(text: Column) -> Column:
+    """Tell whether a text is well-formed CSV fields, however many."""
+    return text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\r?\z")
 
 
 def unquote(field: Column) -> Column:

@@ -12,18 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import run_together, small_frame
-from shutterhouse.operators.calendar import ONE_DAY, DaySpan
+from shutterhouse.operators.calendar import ONE_DAY
 from shutterhouse.operators.changes import INSERTED
-from shutterhouse.plans.ingest import merges, validation
+from shutterhouse.plans.ingest import merges, validation, waiting
 from shutterhouse.plans.steps import run_steps
 from shutterhouse.schemas.collections import COLLECTIONS, Collection
-from shutterhouse.schemas.feeds import (
-    LIST_FEED,
-    MEDIAFILE_FEED,
-    PAIR_FEED,
-    PREFERENCE_FEED,
-    TEXT_FEEDS,
-)
+from shutterhouse.schemas.feeds import LIST_FEED, MEDIAFILE_FEED, PAIR_FEED, PREFERENCE_FEED
 from shutterhouse.schemas.logs import DELIVERY_LOG
 from shutterhouse.schemas.operational import (
     DUPLICATES,
@@ -34,14 +28,15 @@ from shutterhouse.schemas.operational import (
 )
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.csv_feeds import (
-    feed_path,
+    Delivery,
+    locate_feeds,
     read_feed_lines,
     read_text_feed,
     without_headers,
 )
 from shutterhouse.sources.extracts import distinct_dates
-from shutterhouse.sources.quarantine import set_aside
-from shutterhouse.sources.store import Store, count_rows
+from shutterhouse.sources.quarantine import Screened, set_aside
+from shutterhouse.sources.store import Store
 from shutterhouse.workspace import materialize, scratch_space
 
 _SCREENS = {
@@ -51,38 +46,32 @@ _SCREENS = {
     PREFERENCE_FEED: validation.screen_preference_feed,
 }
 
-# The feeds whose rows can arrive before the file or user that they name.
-_RETRIED = (LIST_FEED, PAIR_FEED, PREFERENCE_FEED)
-
 
 def run_ingest(
     spark: SparkSession,
-    feed_dir: str,
+    delivery: Delivery,
     target_dir: str,
     load_time: datetime,
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Merge the four CSV feeds in `feed_dir` into the operational tables in `target_dir`.
+    """Merge any of the four CSV feeds into the operational tables in `target_dir`.
 
-    Missing tables are created. Invalid rows go to the `quarantine` table beside them; with
-    `strict`, the first one stops the import before any table is changed. Importing the same feeds
-    again adds nothing. Returns each table's rows before, inserted and after.
+    Only the tables that the given feeds fill are written, and missing ones are created. Invalid
+    rows go to the `quarantine` table beside them; with `strict`, the first one stops the import
+    before any table is changed. Importing the same feeds again adds nothing, not even to the
+    quarantine. Returns each table's rows before, inserted and after.
     """
-    store = Store(spark, target_dir)
-    before = count_rows(store.read_all(OPERATIONAL_TABLES), "rows_before")
-    readers = [
-        partial(read_text_feed, spark, feed_path(feed_dir, feed), feed) for feed in TEXT_FEEDS
-    ]
-    read_lines = partial(read_feed_lines, spark, feed_path(feed_dir, PREFERENCE_FEED))
+    paths, store = locate_feeds(spark, delivery), Store(spark, target_dir)
     with scratch_space(spark):
-        *texts, lines = run_together(spark, [*readers, read_lines])
-        feeds = {feed: text.accepted for feed, text in zip(TEXT_FEEDS, texts)}
-        feeds[PREFERENCE_FEED] = without_headers(lines)
-        valid, rejected = screen_feeds(spark, feeds)
-        rejected += [text.rejected for text in texts]
+        readers = [partial(_read_and_screen, spark, feed, path) for feed, path in paths.items()]
+        screened = dict(zip(paths, run_together(spark, readers)))
+        valid = {feed: result.accepted for feed, result in screened.items()}
+        rejected = [result.rejected for result in screened.values()]
         totals = merge_feeds(store, valid, rejected, load_time, strict=strict)
-    return before.join(totals, "table_name")
+    return totals.selectExpr(
+        "table_name", "rows_after - rows_inserted AS rows_before", "rows_inserted", "rows_after"
+    )
 
 
 def run_deliveries(
@@ -99,7 +88,7 @@ def run_deliveries(
     the given delivery once the given table is stored.
 
     A list, pair or preference whose file or user is still unknown is dropped. With `retry_days`,
-    it is offered again in the deliveries of that many following days.
+    it waits in a table for the deliveries of that many following days, and is then quarantined.
     """
     spark, delivered_on = store.spark, F.col("delivery_date")
     finished = {commit.run for commit in store[DELIVERY_LOG].history()}
@@ -114,13 +103,13 @@ def run_deliveries(
         with scratch_space(spark):
             delivered = {feed: rows.where(delivered_on == day) for feed, rows in feeds.items()}
             valid, rejected = screen_feeds(spark, delivered)
-            if recent := DaySpan(day - retry_days * ONE_DAY, day - ONE_DAY):
-                waiting = {feed: feeds[feed].where(recent.holds(delivered_on)) for feed in _RETRIED}
-                offered_again, _ = screen_feeds(spark, waiting)
-                valid |= {
-                    feed: valid[feed].unionByName(rows) for feed, rows in offered_again.items()
-                }
+            if retry_days:
+                oldest = day - retry_days * ONE_DAY
+                valid, expired = waiting.with_waiting_rows(run, valid, day, oldest)
+                rejected += expired
             totals = merge_feeds(run, valid, rejected, load_time, stop_after=stop_after)
+            if retry_days:
+                waiting.keep_unmatched(run, valid)
         run[DELIVERY_LOG].append(totals.withColumn("delivery_date", F.lit(day)))
     return store.read(DELIVERY_LOG)
 
@@ -145,14 +134,30 @@ def merge_feeds(
     stop_after: Table | None = None,
 ) -> DataFrame:
     """Set rejected rows aside and append what is new; return the rows inserted and after."""
-    conflicts = merges.name_conflicts(store.read(USERS), valid[MEDIAFILE_FEED])
-    set_aside(store, [*rejected, merges.conflict_reports(conflicts)], strict)
+    if MEDIAFILE_FEED in valid:
+        conflicts = merges.name_conflicts(store.read(USERS), valid[MEDIAFILE_FEED])
+        rejected = [*rejected, merges.conflict_reports(conflicts)]
+    set_aside(store, rejected, strict)
 
     counts = _Import(store, valid, merges.stored_id_floors(store), load_time).run(stop_after)
-    inserted = [(table.name, counted[INSERTED]) for table, counted in counts.items()]
-    return small_frame(store.spark, inserted, "table_name string, rows_inserted bigint").join(
-        count_rows(store.read_all(OPERATIONAL_TABLES), "rows_after"), "table_name"
-    )
+    totals = [
+        (table.name, counts.get(table, Counter())[INSERTED], store[table].last_commit().rows)
+        for table in OPERATIONAL_TABLES
+    ]
+    ddl = "table_name string, rows_inserted bigint, rows_after bigint"
+    return small_frame(store.spark, totals, ddl).coalesce(1)
+
+
+def _read_and_screen(spark: SparkSession, feed: Table, path: str) -> Screened:
+    if feed is PREFERENCE_FEED:
+        return validation.screen_preference_feed(without_headers(read_feed_lines(spark, path)))
+    if feed is MEDIAFILE_FEED:
+        records = read_text_feed(spark, path, feed, validation.convert_mediafile_feed)
+        screened = validation.split_by_problem(records.accepted)
+    else:
+        records = read_text_feed(spark, path, feed)
+        screened = _SCREENS[feed](records.accepted)
+    return Screened(screened.accepted, screened.rejected.union(records.rejected))
 
 
 @dataclass(frozen=True)
@@ -165,20 +170,22 @@ class _Import:
     load_time: datetime
 
     def run(self, stop_after: Table | None) -> dict[Table, Counter[str]]:
-        owners_and_files = {
-            USERS: self._add_users,
-            PREFERENCES: self._add_preferences,
-            MEDIAFILES: self._add_mediafiles,
-        }
-        counts = run_steps(self.store, owners_and_files, stop_after)
-        # Four steps need the lists resolved against the largest table, so that is done once.
-        listed = merges.listed_names(self.valid[LIST_FEED], self.store.read(MEDIAFILES))
-        listed = materialize(listed.select("kind", "user_id", "name", "mediafile_id"), "listed")
-        their_dependants = {DUPLICATES: self._add_pairs}
-        for collection in COLLECTIONS:
-            their_dependants[collection.table] = partial(self._add_collections, collection, listed)
-            their_dependants[collection.links] = partial(self._add_links, collection, listed)
-        return counts | run_steps(self.store, their_dependants, stop_after)
+        steps, dependants = {}, {}
+        if MEDIAFILE_FEED in self.valid:
+            steps |= {USERS: self._add_users, MEDIAFILES: self._add_mediafiles}
+        counts = run_steps(self.store, steps, stop_after)
+        if PREFERENCE_FEED in self.valid:
+            dependants[PREFERENCES] = self._add_preferences
+        if PAIR_FEED in self.valid:
+            dependants[DUPLICATES] = self._add_pairs
+        if LIST_FEED in self.valid:
+            # Four steps need the lists resolved against the largest table, so that is done once.
+            listed = merges.listed_names(self.valid[LIST_FEED], self.store.read(MEDIAFILES))
+            listed = materialize(listed.select("kind", "user_id", "name", "mediafile_id"), "listed")
+            for collection in COLLECTIONS:
+                dependants[collection.table] = partial(self._add_collections, collection, listed)
+                dependants[collection.links] = partial(self._add_links, collection, listed)
+        return counts | run_steps(self.store, dependants, stop_after)
 
     def _append(self, table: Table, step: Callable[..., DataFrame], *inputs: object) -> None:
         self.store[table].append(step(self.store.read(table), *inputs, self.floors[table]))
@@ -187,8 +194,12 @@ class _Import:
         self._append(USERS, merges.ingest_users, self.valid[MEDIAFILE_FEED])
 
     def _add_mediafiles(self) -> None:
-        users = self.store.read(USERS)
-        self._append(MEDIAFILES, merges.ingest_mediafiles, self.valid[MEDIAFILE_FEED], users)
+        """The stored files are narrowed first, so a small delivery only scans them."""
+        valid, users = self.valid[MEDIAFILE_FEED], self.store.read(USERS)
+        urls = valid.select(merges.URL).distinct()
+        named = self.store.read(MEDIAFILES).join(urls, merges.URL, "left_semi")
+        files = merges.ingest_mediafiles(named, valid, users, self.floors[MEDIAFILES])
+        self.store[MEDIAFILES].append(files)
 
     def _add_preferences(self) -> None:
         users = self.store.read(USERS)
@@ -205,5 +216,7 @@ class _Import:
         self._append(collection.table, step, listed, self.load_time)
 
     def _add_links(self, collection: Collection, listed: DataFrame) -> None:
-        step = partial(merges.ingest_links, collection)
-        self._append(collection.links, step, listed, self.store.read(collection.table))
+        table, files = collection.links, listed.select("mediafile_id").distinct()
+        links = self.store.read(table).join(files, "mediafile_id", "left_semi")
+        named, floor = self.store.read(collection.table), self.floors[table]
+        self.store[table].append(merges.ingest_links(collection, links, listed, named, floor))

@@ -1,24 +1,35 @@
 """Feeds as UTF-8 CSV files with a header line, whose fields are bound by position.
 
-A bare empty field is null and a quoted one is empty text. Rows arrive in the order of their file
-names, then in the order within each file.
+A bare empty field is null and a quoted one is empty text. Each record may end in LF or CRLF. Rows
+arrive in the order of their file names, then in the order within each file.
+
+Files of every size are read as lines, which any number of tasks can share, and the few records
+with a line break inside quotes are put together again afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shutterhouse.functions.text import csv_fields, enters_or_leaves_quotes, unquote
-from shutterhouse.operators.keys import assign_keys, number_rows
-from shutterhouse.operators.skew import with_group_totals
-from shutterhouse.schemas.feeds import text_fields
+from shutterhouse.errors import MissingFeedError
+from shutterhouse.functions import text
+from shutterhouse.operators.keys import number_rows
+from shutterhouse.schemas.feeds import FEEDS, text_fields
 from shutterhouse.schemas.table import Table
+from shutterhouse.sources.journal import Folder
 from shutterhouse.sources.quarantine import Screened, rejections
 from shutterhouse.workspace import materialize
 
-MAX_TASK_BYTES = 512 * 1024 * 1024
+# A feed folder, or the file or folder of each feed.
+Delivery = str | Mapping[Table, str]
+
+# A quote that is still open after this many lines is taken for a stray one.
+MAX_RECORD_LINES = 100_000
 
+_LINES_PER_BLOCK = 1 << 20
 _MALFORMED = "raw_record"
 
 _WRITE_OPTIONS = {
@@ -29,55 +40,59 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    # Left unset, this defaults to NUL, which then goes missing from quoted values.
-    "charToEscapeQuoteEscaping": '"',
-    # With the default, empty text, a quoted empty field would also be read as null.
-    "nullValue": "\0no value\0",
-    "multiLine": True,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _MALFORMED,
-}
-
 
 def feed_path(feed_dir: str, feed: Table) -> str:
     """Return where a feed folder keeps a feed: one CSV file, or a folder of them."""
     return f"{feed_dir}/{feed.name}.csv"
 
 
+def locate_feeds(spark: SparkSession, delivery: Delivery) -> dict[Table, str]:
+    """Return the path of each feed of a delivery; fail if it has none, or a named one is missing."""
+    named = not isinstance(delivery, str)
+    paths = delivery if named else {feed: feed_path(delivery, feed) for feed in FEEDS}
+    found = {feed: path for feed, path in paths.items() if Folder(spark, path).exists()}
+    if not found or (named and len(found) < len(paths)):
+        missing = ", ".join(path for feed, path in paths.items() if feed not in found)
+        raise MissingFeedError(f"There is no feed at {missing}." if missing else "No feed is given.")
+    return found
+
+
 def write_text_feed(rows: DataFrame, path: str, feed: Table) -> None:
     """Write the fields of an all-text feed to a new folder of CSV files."""
     rows.select(*text_fields(feed)).write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_text_feed(
-    spark: SparkSession, path: str, feed: Table, max_task_bytes: int = MAX_TASK_BYTES
+    spark: SparkSession,
+    path: str,
+    feed: Table,
+    convert: Callable[[DataFrame], DataFrame] = lambda records: records,
+    max_record_lines: int = MAX_RECORD_LINES,
 ) -> Screened:
-    """Read an all-text feed with each row's `file_name`; reject too few or too many fields.
+    """Read an all-text feed with each row's `file_name` and `line_no`.
 
-    The files are parsed once, in full, into the shared folder. Later steps thus see the same rows
-    even if more files arrive, and a short record is noticed whichever columns they use.
+    Every line that is not blank or a header ends up in an accepted or a rejected record. A record
+    is rejected if it has too few or too many fields, or a quote inside a bare field. A quote that
+    is not closed, or not within `max_record_lines`, costs only its own line.
 
-    Since values may hold line breaks, Spark's CSV reader gives each file to one task. If a file is
-    larger than `max_task_bytes`, the feed is read as lines instead, which any number of tasks can
-    share. That way is stricter: a quote inside a bare field makes its record malformed, and a quote
-    that is never closed can take the following lines of its file into the quarantine with it.
+    The files are parsed once, in full, into the shared folder, and `convert` is applied on the way
+    there. Later steps thus see the same rows even if more files arrive.
     """
-    fields = text_fields(feed)
-    files = spark.read.format("binaryFile").load(path)
-    if not files.select("length").where(F.col("length") > max_task_bytes).isEmpty():
-        records = materialize(_parse_in_splits(spark, path, fields), "feed")
-    elif "line_no" in feed.columns:
-        records = _in_arrival_order(_parse_whole_files(spark, path, fields))
-    else:
-        records = materialize(_parse_whole_files(spark, path, fields), "feed")
-    kept = [name for name in feed.columns if name in records.columns]
-    is_malformed = F.col(_MALFORMED).isNotNull()
+    fields, record = text_fields(feed), F.col("raw_line")
+    lines = _numbered_lines(spark, path)
+    records = _rejoin(lines, materialize(_quoted_breaks(lines, max_record_lines), "quoted-breaks"))
+    records = _without_carriage_return(records).join(_headers(lines), "line_no", "left_anti")
+    split = records.where(record != "").withColumn("fields", text.csv_fields(record, len(fields)))
+    parsed = split.select(
+        *(text.unquote(F.col("fields")[at]).alias(name) for at, name in enumerate(fields)),
+        F.when(F.col("fields").isNull(), record).alias(_MALFORMED),
+        "file_name",
+        "line_no",
+    )
+    parsed, is_malformed = materialize(convert(parsed), "feed"), F.col(_MALFORMED).isNotNull()
+    malformed = parsed.where(is_malformed).select(_MALFORMED, "file_name", "line_no")
     return Screened(
-        records.where(~is_malformed).select(*kept, "file_name"),
-        rejections(records.where(is_malformed).drop(*fields), feed, "malformed"),
+        parsed.where(~is_malformed).drop(_MALFORMED), rejections(malformed, feed, "malformed")
     )
 
 
@@ -88,74 +103,74 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def without_headers(lines: DataFrame) -> DataFrame:
     """Drop the first raw line of each file, whatever it says."""
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return lines.join(headers, "line_no", "left_anti")
+    return lines.join(_headers(lines), "line_no", "left_anti")
+
 
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
 
-def _parse_whole_files(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, _MALFORMED]))
-    records = reader.options(lineSep=_line_ending(spark, path), **_READ_OPTIONS).csv(path)
-    return records.withColumn("file_name", F.col("_metadata.file_path"))
 
+def _quoted_breaks(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """Give each `line_no` of a record with a quoted line break the line that `opens` it.
 
-def _parse_in_splits(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
-    records = _without_carriage_return(_rejoin_quoted_breaks(_numbered_lines(spark, path)))
-    record = F.col("raw_line")
+    Such a record runs from one *turn*, a line that enters or leaves quotes, to the next. Most turns
+    can only be one of the two, and so set the `phase`; those that could be either alternate from
+    there. A stray quote is therefore forgotten at the next plain turn. Turns are sorted in blocks,
+    which hand on only their phase.
+    """
+    line, block, this = F.col("raw_line"), ["file_name", "block"], F.struct("line_no", "leaves")
+    in_block = Window.partitionBy(*block).orderBy("line_no")
+    known_phase = F.expr("if(enters <> leaves, turn + int(leaves), NULL)")
+    turns = (
+        lines.where(line.contains('"'))
+        .withColumns({"enters": text.enters_quotes(line), "leaves": text.leaves_quotes(line)})
+        .where("enters OR leaves")
+        .withColumn("block", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
+        .withColumn("turn", F.row_number().over(in_block))
+        .withColumn("phase", F.last(known_phase, ignorenulls=True).over(in_block))
+        .withColumn("next", F.lead(this).over(in_block))
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = F.last(F.col("before") + F.col("phase"), ignorenulls=True).over(earlier)
+    blocks = (
+        turns.groupBy(*block)
+        .agg(F.max("turn").alias("turns"), F.max("phase").alias("phase"), F.min(this).alias("top"))
+        .withColumn("before", F.sum("turns").over(in_file) - F.col("turns"))
+        .withColumn("first_phase", F.coalesce(handed_on, F.lit(1)) - F.col("before"))
+        .select(*block, "first_phase", F.lead("top").over(in_file).alias("beyond"))
+    )
     return (
-        without_headers(records.where(record != ""))
-        .withColumn("fields", csv_fields(record, len(fields)))
-        .select(
-            *(unquote(F.col("fields")[at]).alias(name) for at, name in enumerate(fields)),
-            F.when(F.col("fields").isNull(), record).alias(_MALFORMED),
-            "file_name",
-            "line_no",
-        )
+        turns.join(blocks, block)
+        .withColumn("next", F.coalesce("next", "beyond"))
+        .where("(turn - coalesce(phase, first_phase)) % 2 = 0")
+        .where(f"next.leaves AND next.line_no - line_no < {max_record_lines}")
+        .selectExpr("line_no AS opens", "explode(sequence(line_no, next.line_no)) AS line_no")
     )
 
 
-def _rejoin_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that has a line break inside quotes.
-
-    Within a file, the lines that enter and leave such a value take turns, so they pair up as the
-    first and the last line of one record. Only those few lines are sorted.
-    """
-    is_turn = enters_or_leaves_quotes(F.col("raw_line"))
-    turns = assign_keys(lines.where(is_turn).select("file_name", "line_no"), ["line_no"])
-    spans = (
-        with_group_totals(turns, ["file_name"], "id", {"first_id": (F.min, F.col("id"))})
-        .groupBy("file_name", F.expr("(id - first_id) DIV 2"))
-        .agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
-        .selectExpr("opens", "explode(sequence(opens, closes)) AS line_no")
-    )
-    spans = materialize(spans, "quoted-breaks")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
+def _rejoin(lines: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Join the lines of each such record. Lines that turn out not to form one stay apart."""
+    joined = F.array_join("lines.raw_line", "\n")
+    record = F.array(F.struct(F.col("opens").alias("line_no"), joined.alias("raw_line")))
+    records = F.when(text.is_csv_record(joined), record).otherwise(F.col("lines"))
     rejoined = (
-        lines.join(spans, "line_no")
+        lines.join(breaks, "line_no")
         .groupBy("file_name", "opens")
-        .agg(F.array_join(in_order, "\n").alias("raw_line"))
-        .withColumnRenamed("opens", "line_no")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "raw_line"))).alias("lines"))
+        .select("file_name", F.inline(records))
     )
-    return lines.join(spans, "line_no", "left_anti").unionByName(rejoined)
+    return lines.join(breaks, "line_no", "left_anti").unionByName(rejoined)
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n")
-    return _in_arrival_order(lines.withColumnRenamed("value", "raw_line"))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value AS raw_line", "_metadata.file_path AS file_name", "_metadata.file_block_start AS split"
+    )
+    return number_rows(lines, ["file_name", "split"], "line_no").drop("split")
 
 
 def _without_carriage_return(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
-
-
-def _in_arrival_order(records: DataFrame) -> DataFrame:
-    origin = {
-        "file_name": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-    }
-    return number_rows(records.withColumns(origin), list(origin), "line_no").drop("_split")
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """Take a feed's line ending from a header; the parser's own guess is misled by values."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    line = F.col("raw_line")
+    stripped = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.withColumn("raw_line", stripped)

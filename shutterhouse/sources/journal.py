@@ -19,9 +19,13 @@ class Folder:
         self._root = self._path_class(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Tell whether there is a folder, or a file, at this location."""
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """List what the folder holds; nothing if it does not exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 

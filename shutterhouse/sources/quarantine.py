@@ -37,11 +37,17 @@ def rejections(
 
 
 def set_aside(store: Store, rejected: Iterable[DataFrame], strict: bool = False) -> None:
-    """Quarantine rejected rows, once per run. In strict mode, fail on the first one instead."""
+    """Quarantine rejected rows once. In strict mode, fail on the first one instead.
+
+    A named run knows whether it has done so. Otherwise the rows are compared with those already
+    there; a record from a CSV file holds its file and line, so equal lines stay apart.
+    """
     rows = union_all(rejected)
     if strict:
         offender = rows.first()
         if offender is not None:
             raise ConstraintError(f"{offender.feed}: {offender.reason}: {offender.record}")
     elif not store[QUARANTINE].is_done():
+        if store.run is None:
+            rows = rows.join(store.read(QUARANTINE), ["feed", "reason", "record"], "left_anti")
         store[QUARANTINE].append(rows)

@@ -16,8 +16,8 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -40,7 +40,8 @@ SliceValue = int | bool | date
 class Commit:
     """One state of a table: its folders, the run that wrote it and what that run counted.
 
-    `highest` holds the greatest value ever stored in each id column.
+    `highest` holds the greatest value ever stored in each id column, and `rows` how many the
+    folders hold.
     """
 
     number: int
@@ -49,6 +50,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     counts: dict[str, int] = field(default_factory=dict)
     highest: dict[str, int] = field(default_factory=dict)
+    rows: int = 0
 
 
 class StoredTable:
@@ -103,6 +105,22 @@ class StoredTable:
         prefix = _write_prefix(commit.number)
         return self._read([folder for folder in commit.folders if folder.startswith(prefix)])
 
+    def read_writes_after(self, is_earlier: Callable[[Commit], bool]) -> DataFrame:
+        """Return the rows still stored that were written after the last commit that is earlier."""
+        commit = self.last_commit()
+        number = commit.number
+        while number and not is_earlier(Commit(**self._commits.record(number))):
+            number -= 1
+        return self._read([name for name in commit.folders if name > _write_prefix(number + 1)])
+
+    def reserve_ids(self, through: int) -> None:
+        """Keep new rows from taking any id up to `through`, which is in use elsewhere."""
+        base = self.last_commit()
+        if through > self.highest():
+            highest = base.highest | {"id": through}
+            commit = replace(base, number=base.number + 1, run=None, counts={}, highest=highest)
+            self._commits.append(asdict(commit), after=base.number)
+
     def highest(self, column: str = "id") -> int:
         """Return the greatest value ever stored in an id column, or 0, without reading any row."""
         return self.last_commit().highest.get(column, 0)
@@ -110,11 +128,11 @@ class StoredTable:
     def append(self, rows: DataFrame) -> Counter[str]:
         """Add rows to the stored ones. Of a merge's result, only the inserted rows are written."""
         base = self.last_commit()
-        return self._write(only_changes(marked(rows, INSERTED)), base, base.folders)
+        return self._write(only_changes(marked(rows, INSERTED)), base, base.folders, base.rows)
 
     def replace(self, rows: DataFrame) -> Counter[str]:
         """Make `rows` the whole table."""
-        return self._write(rows, self.last_commit(), [])
+        return self._write(rows, self.last_commit(), [], 0)
 
     def replace_slices(
         self, rows: DataFrame, values: Iterable[SliceValue], metrics: Sequence[Column] = ()
@@ -124,9 +142,11 @@ class StoredTable:
         `metrics` are further named counts to take over the written rows.
         """
         base = self.last_commit()
-        dropped = _slice_names(values)
-        kept = [folder for folder in base.folders if _slice_of(folder) not in dropped]
-        return self._write(rows, base, kept, metrics)
+        names = _slice_names(values)
+        kept = [folder for folder in base.folders if _slice_of(folder) not in names]
+        dropped = [folder for folder in base.folders if _slice_of(folder) in names]
+        kept_rows = base.rows - (self._read(dropped).count() if dropped else 0) if kept else 0
+        return self._write(rows, base, kept, kept_rows, metrics)
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few, well-sized ones. Use it between runs."""
@@ -151,7 +171,12 @@ class StoredTable:
         return reader.option("basePath", self.location).parquet(*paths).select(*self.table.columns)
 
     def _write(
-        self, rows: DataFrame, base: Commit, kept: list[str], metrics: Sequence[Column] = ()
+        self,
+        rows: DataFrame,
+        base: Commit,
+        kept: list[str],
+        kept_rows: int,
+        metrics: Sequence[Column] = (),
     ) -> Counter[str]:
         table, number = self.table, base.number + 1
         name = _write_prefix(number) + uuid.uuid4().hex
@@ -164,7 +189,8 @@ class StoredTable:
             raise ConstraintError(f"{incomplete} rows of {table.name} lack a required value.")
 
         folders = kept + (self._folders_of(name) if figures["written"] else [])
-        commit = Commit(number, table.ddl, self._run, folders, figures, highest)
+        total = kept_rows + figures["written"]
+        commit = Commit(number, table.ddl, self._run, folders, figures, highest, total)
         self._commits.append(asdict(commit), after=base.number)
         if self._run is not None:
             self._written_by_run = commit

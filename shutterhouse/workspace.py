@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shutterhouse.errors import ShutterhouseError
 
@@ -73,3 +73,11 @@ def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = Non
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_observing(rows: DataFrame, purpose: str, *figures: Column) -> tuple:
+    """Return the materialized rows, and then some aggregates that were taken as they passed."""
+    observation = Observation()
+    named = (figure.alias(f"figure_{at}") for at, figure in enumerate(figures))
+    stored = materialize(rows.observe(observation, *named), purpose)
+    return stored, *(observation.get[f"figure_{at}"] for at in range(len(figures)))

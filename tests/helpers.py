@@ -11,6 +11,8 @@ from datetime import date, datetime, timezone
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shutterhouse.frames import small_frame
@@ -19,6 +21,9 @@ from shutterhouse.schemas.operational import OPERATIONAL_TABLES
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.extracts import dataset_path
 
+# Spark wraps a task's error once more if two branches of the plan share the stage that failed.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
 
 def day(text: str) -> date:
     """Read an ISO date."""

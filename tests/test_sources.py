@@ -1,5 +1,6 @@
 """CSV feeds, staging and the source database. All values and credentials are made up."""
 
+import csv
 import random
 import uuid
 
@@ -11,13 +12,8 @@ from shutterhouse.errors import SchemaMismatchError
 from shutterhouse.frames import small_frame
 from shutterhouse.schemas.feeds import MEDIAFILE_FEED, PAIR_FEED
 from shutterhouse.schemas.operational import MEDIAFILES, USERS
-from shutterhouse.sources import staging
-from shutterhouse.sources.csv_feeds import (
-    MAX_TASK_BYTES,
-    read_feed_lines,
-    read_text_feed,
-    write_text_feed,
-)
+from shutterhouse.sources import csv_feeds, staging
+from shutterhouse.sources.csv_feeds import read_feed_lines, read_text_feed, write_text_feed
 from shutterhouse.sources.extracts import EXTRACT_DATE, Extract, ExtractArchive, dataset_path
 from shutterhouse.sources.jdbc import SourceDatabase, read_operational_table
 from shutterhouse.sources.store import Store
@@ -25,14 +21,21 @@ from tests import gallery
 from tests.helpers import day, in_order, plan_of, rows_of, settings, table_frame, utc
 
 
-@pytest.fixture(params=[MAX_TASK_BYTES, 0], ids=["whole files", "in splits"])
-def read_feed(request, spark):
-    """Read an all-text feed in either way, with splits far smaller than the files."""
+@pytest.fixture
+def read_feed(spark, monkeypatch):
+    """Read an all-text feed with splits and blocks far smaller than the files."""
+    monkeypatch.setattr(csv_feeds, "_LINES_PER_BLOCK", 5)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        yield lambda path, feed: read_text_feed(spark, str(path), feed, request.param)
+        yield lambda path, feed, **options: read_text_feed(spark, str(path), feed, **options)
+
+
+def pairs_and_rejects(read):
+    rejects = rows_of(read.rejected.select(F.get_json_object("record", "$.raw_record")))
+    return rows_of(read.accepted.drop("file_name", "line_no")), [line for (line,) in rejects]
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path, read_feed):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, read_feed, ending):
     chance = random.Random(0)
     pieces = [*'"", \t\n\r\\#aé\0\ufeff \U0001f30a', "\r\n"]
 
@@ -43,9 +46,13 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path, read_feed):
 
     rows = [(value(), value()) for _ in range(20_000)] + [("x" * 2_000_000, "")]
     frame = small_frame(spark, rows, "object_storage_url_1 string, object_storage_url_2 string")
-    write_text_feed(frame, str(tmp_path / "feed"), PAIR_FEED)
+    if ending == "\n":
+        write_text_feed(frame, str(tmp_path / "feed"), PAIR_FEED)
+    else:
+        with open(tmp_path / "feed", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file, quoting=csv.QUOTE_NOTNULL).writerows([("first", "second"), *rows])
     read = read_feed(tmp_path / "feed", PAIR_FEED)
-    assert rows_of(read.accepted.drop("file_name")) == in_order(rows)
+    assert rows_of(read.accepted.drop("file_name", "line_no")) == in_order(rows)
     assert read.rejected.isEmpty()
 
 
@@ -54,7 +61,7 @@ def test_fields_bind_by_position_and_must_all_be_there(tmp_path, read_feed, endi
     lines = ["second,first,extra", "a,b", "short", "too,many,fields", '"",']
     (tmp_path / "feed.csv").write_bytes(ending.join(lines).encode())
     read = read_feed(tmp_path / "feed.csv", PAIR_FEED)
-    assert rows_of(read.accepted.drop("file_name")) == [("", None), ("a", "b")]
+    assert rows_of(read.accepted.drop("file_name", "line_no")) == [("", None), ("a", "b")]
     assert rows_of(read.rejected.select(F.get_json_object("record", "$.raw_record"), "reason")) == [
         ("short", "malformed"),
         ("too,many,fields", "malformed"),
@@ -74,17 +81,34 @@ def test_an_open_quote_does_not_reach_into_the_next_file(tmp_path, read_feed):
     (tmp_path / "a.csv").write_text('first,second\na,b\n"open,c\n')
     (tmp_path / "b.csv").write_text('first,second\n"two\n\nlines",d\ne,f\n')
     read = read_feed(tmp_path, PAIR_FEED)
-    assert rows_of(read.accepted.drop("file_name")) == [
+    assert rows_of(read.accepted.drop("file_name", "line_no")) == [
         ("a", "b"), ("e", "f"), ("two\n\nlines", "d")
     ]
     assert read.rejected.count() == 1
 
 
-def test_a_stray_quote_costs_only_its_own_record_in_a_split_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('first,second\n5" disk,b\nc,d\n"two\nlines",e\n')
-    read = read_text_feed(spark, str(tmp_path), PAIR_FEED, max_task_bytes=0)
-    assert rows_of(read.accepted.drop("file_name")) == [("c", "d"), ("two\nlines", "e")]
-    assert read.rejected.count() == 1
+@pytest.mark.parametrize("stray", ['a,"b', '"a,b', '5" disk,b', 'a,5"', '"'])
+def test_a_stray_quote_costs_only_its_own_line(tmp_path, read_feed, stray):
+    good = 'c,d\n"two\nlines",e\nf,"g, h"\ni,"three\r\nmore\nlines"\nj,k\n'
+    (tmp_path / "a.csv").write_bytes(f"first,second\n{stray}\n{good}".encode())
+    assert pairs_and_rejects(read_feed(tmp_path, PAIR_FEED)) == (
+        [("c", "d"), ("f", "g, h"), ("i", "three\r\nmore\nlines"), ("j", "k"), ("two\nlines", "e")],
+        [stray],
+    )
+
+
+@pytest.mark.parametrize("between", [['c,"d"'], ["c,d"] * 10], ids=["quoted", "too many"])
+def test_two_stray_quotes_do_not_swallow_the_lines_between(tmp_path, read_feed, between):
+    (tmp_path / "a.csv").write_text("\n".join(["first,second", 'a,"b', *between, 'e,5"']))
+    read = read_feed(tmp_path, PAIR_FEED, max_record_lines=10)
+    assert pairs_and_rejects(read) == ([("c", "d")] * len(between), ['a,"b', 'e,5"'])
+
+
+def test_line_endings_may_differ_between_files_and_lines(tmp_path, read_feed):
+    for name, content in {"a": b"h\r\na,b\r\n", "b": b"h\nc,d\n", "c": b"h\r\ne,f\ng,h\r\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    expected = [("a", "b"), ("c", "d"), ("e", "f"), ("g", "h")]
+    assert pairs_and_rejects(read_feed(tmp_path, PAIR_FEED)) == (expected, [])
 
 
 def test_a_partitioned_data_folder_is_pruned_by_date(spark, awkward_dir, tmp_path):
