@@ -13,7 +13,7 @@ from shutterhouse.frames import union_all
 from shutterhouse.functions.text import as_json
 from shutterhouse.operators.integrity import check_foreign_keys
 from shutterhouse.schemas.table import Table
-from shutterhouse.workspace import materialize
+from shutterhouse.workspace import materialize_observing
 
 NOT_NULL, UNIQUE, RULE, REFERENCE = KINDS = ("not_null", "unique", "rule", "reference")
 
@@ -48,11 +48,13 @@ class _KeyCheck:
         return rows.where(applies).selectExpr(f"{self.number} AS check", *values)
 
 
-def find_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def find_violations(
+    tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
     """Return each offending row once: `table_name`, the `kinds` and `checks` it breaks, `record`.
 
-    `tables` must include every table that one of them points at. All rows that share a unique
-    value offend.
+    Foreign keys are looked up in `parents`, and for a table that is not among them in `tables`.
+    All rows that share a unique value offend.
 
     One aggregation checks all unique keys and one join all foreign keys, on the key columns alone.
     Whole rows are only joined to the bad values of the checks that have any, so a sound table is
@@ -68,9 +70,8 @@ def find_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     claims = union_all(check.keys(tables[check.table]) for check in unique)
     bad_keys = claims.groupBy(*claims.columns).count().where("count > 1").drop("count")
     if foreign:
-        bad_keys = union_all([bad_keys, _dangling_keys(foreign, tables)])
-    bad_keys = materialize(bad_keys, "bad-keys")
-    failed_numbers = {number for (number,) in bad_keys.select("check").distinct().collect()}
+        bad_keys = union_all([bad_keys, _dangling_keys(foreign, tables, parents or {})])
+    bad_keys, failed_numbers = materialize_observing(bad_keys, "bad-keys", F.collect_set("check"))
     failed = [check for check in (*unique, *foreign) if check.number in failed_numbers]
     offending = union_all(
         _offending_rows(table, rows, [check for check in failed if check.table is table], bad_keys)
@@ -82,14 +83,17 @@ def find_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def _dangling_keys(checks: list[_KeyCheck], tables: Mapping[Table, DataFrame]) -> DataFrame:
+def _dangling_keys(
+    checks: list[_KeyCheck], tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
+) -> DataFrame:
     """Find the foreign key values without a parent. Each is looked up once, however common."""
     targets = list(dict.fromkeys(check.parent for check in checks))
     used = union_all(
         check.keys(tables[check.table]).withColumn("parent", F.lit(targets.index(check.parent)))
         for check in checks
     )
-    ids = union_all(tables[t].selectExpr(f"{at} AS parent", "id") for at, t in enumerate(targets))
+    known = {**tables, **parents}
+    ids = union_all(known[t].selectExpr(f"{at} AS parent", "id") for at, t in enumerate(targets))
     dangling = check_foreign_keys(used.distinct(), ids, {"parent": "parent", "bigint_0": "id"})
     return dangling.drop("parent")
 

@@ -13,10 +13,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shutterhouse.frames import empty_frame
 from shutterhouse.operators import graph_tasks
-from shutterhouse.operators.skew import group_size, with_group_totals
-from shutterhouse.workspace import materialize, new_folder
+from shutterhouse.operators.keys import assign_keys
+from shutterhouse.operators.skew import with_group_totals
+from shutterhouse.workspace import materialize, materialize_observing, new_folder
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_tasks)
@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 EDGES_PER_TASK = 1_000_000
 
 _VERTEX = ["graph", "vertex"]
+_HOPS_DDL = "vertex bigint, hops int"
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -65,25 +66,50 @@ def hop_counts(
 ) -> DataFrame:
     """Return the fewest `hops` to each `vertex` from its origin.
 
-    `origins` gives every `vertex` the `origin` of its component. Components that fit in a task
-    are searched there, many at a time. Larger ones take one distributed pass per hop.
+    `origins` gives every `vertex` the `origin` of its component. The edges are cut into bounded
+    blocks. In each pass, the blocks that have learned of a shorter distance relax their own edges
+    to a fixed point, and only the vertices on their borders are exchanged. Passes follow the
+    borders that a shortest path crosses, not its hops.
     """
-    labelled = edges.join(origins.selectExpr("vertex AS a", "origin"), "a")
-    labelled = labelled.withColumn("edge", F.xxhash64("a", "b"))
-    sized = with_group_totals(labelled, ["origin"], "edge", {"edges": group_size()})
-    sized = materialize(sized.drop("edge"), "sized-components")
-    fits = F.col("edges") <= edges_per_task
-    small_edges, large_edges = sized.agg(F.count_if(fits), F.count_if(~fits)).first()
-
-    slots = edges.sparkSession.sparkContext.defaultParallelism
-    buckets = max(slots, small_edges // edges_per_task + 1)
-    hops = (
-        sized.where(fits)
-        .select("a", "b", "origin", F.pmod(F.xxhash64("origin"), F.lit(buckets)).alias("bucket"))
-        .groupBy("bucket")
-        .applyInPandas(graph_tasks.count_hops, "vertex bigint, hops int")
+    blocks = materialize(_in_blocks(edges, origins, max(1, edges_per_task // 2)), "edge-blocks")
+    ends = blocks.selectExpr("block", "origin", "explode(array(a, b)) AS vertex").distinct()
+    # A vertex has one row here per block that it is in, however many edges it has.
+    shared = F.count("*").over(Window.partitionBy("vertex")) > 1
+    borders = ends.withColumn("shared", shared).where("shared OR vertex = origin")
+    borders = materialize(borders, "borders")
+
+    spark, folder = edges.sparkSession, new_folder(edges.sparkSession, "distances")
+    known = borders.selectExpr(
+        "block", "vertex", "if(vertex = origin, 0, NULL) AS hops", "vertex = origin AS is_news"
     )
-    return hops.unionByName(_spread_out(sized.where(~fits))) if large_edges else hops
+    for number in count():
+        informed = F.when(F.col("is_news"), F.col("block"))
+        known, low, high = materialize_observing(known, "known", F.min(informed), F.max(informed))
+        if number and low is None:
+            break
+        seeds = known.where("is_news")
+        active = blocks.where(F.col("block").between(low, high)).join(seeds, "block", "left_semi")
+        relaxed = active.groupBy("block").cogroup(seeds.groupBy("block"))
+        relaxed.applyInPandas(graph_tasks.relax, _HOPS_DDL).write.parquet(f"{folder}/{number}")
+        found = spark.read.schema(_HOPS_DDL).parquet(f"{folder}/{number}")
+        found = found.join(borders, "vertex", "left_semi").groupBy("vertex")
+        known = known.join(found.agg(F.min("hops").alias("found")), "vertex", "left").selectExpr(
+            *("block", "vertex", "least(hops, found) AS hops"),
+            "least(hops, found) IS DISTINCT FROM hops AS is_news",
+        )
+    passes = spark.read.schema(_HOPS_DDL).parquet(folder, recursiveFileLookup=True)
+    return passes.groupBy("vertex").agg(F.min("hops").alias("hops"))
+
+
+def _in_blocks(edges: DataFrame, origins: DataFrame, size: int) -> DataFrame:
+    """Cut each component, in vertex order, into pieces of `size` edges, and pack the pieces.
+
+    A block takes the pieces that begin within `size` edges, so it holds fewer than twice as many.
+    """
+    labelled = edges.join(origins.selectExpr("vertex AS a", "origin"), "a")
+    numbered = assign_keys(labelled, ["origin", F.least("a", "b"), F.greatest("a", "b")])
+    placed = with_group_totals(numbered, ["origin"], "id", {"first": (F.min, F.col("id"))})
+    return placed.selectExpr(f"(id - (id - first) % {size}) div {size} AS block", "origin", "a", "b")
 
 
 def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
@@ -100,21 +126,3 @@ def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
         partial(graph_tasks.contract, chunk_rows=edges_per_task),
         "graph bigint, vertex bigint, root bigint",
     )
-
-
-def _spread_out(edges: DataFrame) -> DataFrame:
-    """Search breadth first across the cluster. Only the last two levels can be met again."""
-    spark = edges.sparkSession
-    folder = new_folder(spark, "levels")
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (vertex, neighbour)")
-    frontier = empty_frame(spark, "vertex bigint")
-    reached = edges.selectExpr("origin AS vertex").distinct()
-    for hops in count():
-        level = f"{folder}/hops={hops}"
-        reached.write.parquet(level)
-        behind, frontier = frontier, spark.read.schema(reached.schema).parquet(level)
-        if frontier.isEmpty():
-            break
-        neighbours = arcs.join(frontier, "vertex", "left_semi").selectExpr("neighbour AS vertex")
-        reached = neighbours.distinct().join(behind.union(frontier), "vertex", "left_anti")
-    return spark.read.schema("vertex bigint, hops int").parquet(folder)

@@ -27,22 +27,27 @@ def contract(batches: Iterable[pd.DataFrame], chunk_rows: int) -> Iterator[pd.Da
         yield vertices.assign(root=vertices["vertex"].to_numpy()[roots])
 
 
-def count_hops(edges: pd.DataFrame) -> pd.DataFrame:
-    """Search whole components breadth first, all at once, each from its `origin`."""
+def relax(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
+    """Search a block breadth first. Each seed `vertex` joins when the search is `hops` deep."""
     tails, vertices = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
     heads = np.roll(tails, len(edges))[np.argsort(tails)]
     degrees = np.bincount(tails)
     ends = np.cumsum(degrees)
 
     hops = np.full(len(vertices), -1, dtype=np.int32)
-    frontier, depth = np.flatnonzero(np.isin(vertices, edges["origin"].unique())), 0
-    while len(frontier):
+    numbers = pd.Index(vertices).get_indexer(seeds["vertex"])
+    waiting = sorted(seeds.groupby("hops").indices.items(), key=lambda level: -level[0])
+    frontier, depth = np.empty(0, np.int64), 0
+    while len(frontier) or waiting:
+        if waiting and (waiting[-1][0] == depth or not len(frontier)):
+            depth, rows = waiting.pop()
+            frontier = np.union1d(frontier, numbers[rows][hops[numbers[rows]] < 0])
         hops[frontier] = depth
         counts = degrees[frontier]
         arcs = np.repeat(ends[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())
         reached = heads[arcs]
         frontier, depth = np.unique(reached[hops[reached] < 0]), depth + 1
-    return pd.DataFrame({"vertex": vertices, "hops": hops})
+    return pd.DataFrame({"vertex": vertices, "hops": hops})[hops >= 0]
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray, vertex_count: int) -> np.ndarray:

@@ -26,21 +26,15 @@ def highest(rows: DataFrame, column: str, known: int | None = None) -> int:
     return (rows.agg(F.max(column)).first()[0] or 0) if known is None else known
 
 
-def next_key(natural_key: Sequence[str], is_new: Column, above: int) -> Column:
-    """Give each row where `is_new` holds its own key greater than `above`; null elsewhere.
+def spread_keys(rows: DataFrame, natural_key: Sequence[str], above: int) -> DataFrame:
+    """Give a distinct `id` greater than `above` to rows that are unique on `natural_key`.
 
     A lane owns every `LANES`-th number, so lanes count their rows without knowing of each other.
     The whole natural key is hashed to pick the lane, so no owner or tag can crowd one.
     """
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(LANES))
-    in_turn = Window.partitionBy(lane).orderBy(*natural_key)
-    turn = F.count_if(is_new).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - 1
-    return F.when(is_new, turn * LANES + lane + (above + 1))
-
-
-def spread_keys(rows: DataFrame, natural_key: Sequence[str], above: int) -> DataFrame:
-    """Add a distinct `id` greater than `above` to rows that are unique on `natural_key`."""
-    return rows.withColumn(SURROGATE_KEY, next_key(natural_key, F.lit(True), above))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("bigint") - 1
+    return rows.withColumn(SURROGATE_KEY, turn * LANES + lane + (above + 1))
 
 
 def assign_keys(rows: DataFrame, order_by: Sequence[str | Column], above: int = 0) -> DataFrame:

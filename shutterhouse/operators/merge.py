@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shutterhouse.functions.logic import any_of
 from shutterhouse.functions.text import as_json
 from shutterhouse.operators.changes import ACTION, FLAGGED, INSERTED, KEPT, UPDATED, marked
-from shutterhouse.operators.keys import SURROGATE_KEY, assign_keys, highest, next_key, spread_keys
+from shutterhouse.operators.keys import SURROGATE_KEY, assign_keys, highest, spread_keys
 
 STORED = "_stored"
 INCOMING = "_incoming"
@@ -97,7 +97,7 @@ def upsert(
     is_new = F.col(STORED).isNull()
     is_matched = ~is_new & F.col(INCOMING).isNotNull()
     differs = any_of(~value.eqNullSafe(stored(name)) for name, value in update.items())
-    inserted = inserted_values(target, source, keys, is_new, ids_above)
+    inserted = inserted_values(target, source, keys)
 
     def value_of(name: str) -> Column:
         value = F.when(is_new, inserted[name])
@@ -106,11 +106,12 @@ def upsert(
         return value.otherwise(stored(name)).alias(name)
 
     action = F.when(is_new, INSERTED).when(is_matched & differs, UPDATED).otherwise(KEPT)
-    return pair_rows(target, source, keys).select(
+    merged = pair_rows(target, source, keys).select(
         *(name if name in keys else value_of(name) for name in target.drop(ACTION).columns),
         action.alias(ACTION),
         *(stored(name).alias(f"previous_{name}") for name in keep_previous),
     )
+    return with_new_ids(merged, target, source, keys, ids_above)
 
 
 def soft_delete_missing(
@@ -162,17 +163,30 @@ def incoming(name: str) -> Column:
     return F.col(f"{INCOMING}_{name}")
 
 
-def inserted_values(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], is_new: Column, ids_above: int | None
-) -> dict[str, Column]:
-    """Return the columns of a row inserted from a pair: the incoming ones, and a new id."""
+def inserted_values(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Return the columns of a row inserted from a pair: the incoming ones, and no id yet."""
     values = {name: incoming(name) for name in source.columns if name not in keys}
     if _needs_ids(target, source):
-        above = highest(target, SURROGATE_KEY, known=ids_above)
-        values[SURROGATE_KEY] = next_key(keys, is_new, above)
+        values[SURROGATE_KEY] = F.lit(None).cast("bigint")
     return values
 
 
+def with_new_ids(
+    merged: DataFrame,
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    ids_above: int | None,
+) -> DataFrame:
+    """Give the inserted rows of a merge their ids. Only they are shuffled for that."""
+    if not _needs_ids(target, source):
+        return merged
+    # The optimizer pushes nothing through a generator, so both branches share the join's shuffles.
+    rows = merged.selectExpr("inline(array(struct(*)))")
+    is_new, above = F.col(ACTION) == INSERTED, highest(target, SURROGATE_KEY, known=ids_above)
+    return rows.where(~is_new).union(spread_keys(rows.where(is_new), keys, above))
+
+
 def _needs_ids(target: DataFrame, source: DataFrame) -> bool:
     return SURROGATE_KEY in target.columns and SURROGATE_KEY not in source.columns
 

@@ -17,6 +17,8 @@ from shutterhouse.workspace import materialize
 # Keeps floating-point error from raising a required overlap above its true value.
 _SLACK = 1 - 1e-12
 
+_HELD_PER_PART = 256
+
 
 def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
     """Return every pair of sets with enough shared elements and a high enough Jaccard index.
@@ -46,17 +48,31 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
         .agg(F.count("*").alias("found"))
         .where(F.col("found") + F.col("held") >= required(size_a, size_b))
     )
-    shared = F.col("shared")
+    candidates, shared = materialize(candidates, "candidates"), F.col("shared")
+    hits = _held_elements(candidates, seeking).join(sought.drop("size_b"), ["set_b", "element"])
     return (
-        candidates.join(seeking.where("is_held").select("set_a", "element"), "set_a", "left")
-        .join(sought.selectExpr("set_b", "element", "true AS hit"), ["set_b", "element"], "left")
+        candidates.select(*pair, "found")
+        .union(hits.select(*pair, F.lit(1)))
         .groupBy(*pair)
-        .agg((F.max("found") + F.count("hit")).alias("shared"))
+        .agg(F.sum("found").alias("shared"))
         .withColumn("jaccard", shared / (size_a + size_b - shared))
         .where((shared >= min_shared) & (F.col("jaccard") >= min_jaccard))
     )
 
 
+def _held_elements(candidates: DataFrame, seeking: DataFrame) -> DataFrame:
+    """Give each candidate pair the elements that its first set held back.
+
+    These are salted into parts of bounded size, so a huge set spreads over many tasks.
+    """
+    parts = F.ceil(F.col("held") / _HELD_PER_PART)
+    held = seeking.where("is_held").select(
+        "set_a", "element", F.pmod(F.xxhash64("element"), parts).alias("part")
+    )
+    each_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return candidates.where("held > 0").withColumn("part", each_part).join(held, ["set_a", "part"])
+
+
 def _shareable_members(members: DataFrame, min_shared: int) -> DataFrame:
     """Add each set's `size` and each element's `popularity`, dropping what cannot be in a pair."""
     sized = with_group_totals(members, ["set"], "element", {"size": group_size()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +74,23 @@ def periodic_snapshot(
     )
 
 
+def totals_on(
+    entities: DataFrame, changes: DataFrame, key: str, dates: Sequence[date], running: Sequence[str]
+) -> DataFrame:
+    """Return the running measures of `periodic_snapshot` for some dates, and make no other day.
+
+    The dates are treated as consecutive days, and a change counts from the first that is not
+    before it.
+    """
+    dates, origin = sorted(set(dates)), date(1970, 1, 1)
+    calendar = F.lit(dates).cast("array<date>")
+    place = F.size(F.filter(calendar, lambda wanted: wanted < F.col("day")))
+    placed = changes.dropna(subset=["day"]).withColumn("day", F.date_from_unix_date(place))
+    places = DaySpan(origin, origin + timedelta(days=len(dates) - 1))
+    totals = periodic_snapshot(entities, placed, key, places, running=running)
+    return totals.withColumn("full_date", calendar[F.unix_date("full_date")])
+
+
 def daily_series(
     changes: DataFrame, days: DaySpan, *, daily: Sequence[str] = (), running: Sequence[str] = ()
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from shutterhouse.operators.merge import (
     inserted_values,
     pair_rows,
     stored,
+    with_new_ids,
 )
 from shutterhouse.operators.snapshots import deltas
 
@@ -91,7 +92,7 @@ def _advance(
     attributes = target.drop(*keys, *_VALIDITY).columns
     has_version = F.col(STORED).isNotNull()
     opens = F.col(INCOMING).isNotNull() & (~has_version | outdated)
-    inserted = inserted_values(target, source, keys, opens, ids_above)
+    inserted = inserted_values(target, source, keys)
 
     def version(values: list[Column], start: Column, end: Column, action: Column) -> Column:
         fields = [*values, start, end, end.isNull(), action]
@@ -116,4 +117,5 @@ def _advance(
         .select(*keys, F.inline("versions"))
         .where(F.col(ACTION).isNotNull())
     )
+    advanced = with_new_ids(advanced, target, source, keys, ids_above)
     return marked(target.where("NOT is_current"), KEPT).unionByName(advanced)

@@ -57,7 +57,7 @@ def test_graphs_do_not_connect_each_other(spark):
     ]
 
 
-@pytest.mark.parametrize(("chain_length", "edges_per_task"), [(5, 6), (3_000, 10_000)])
+@pytest.mark.parametrize(("chain_length", "edges_per_task"), [(5, 16), (3_000, 2_000), (3_000, 10_000)])
 def test_hops_are_the_shortest(spark, chain_length, edges_per_task):
     edges = shapes(chain_length)
     expected = search(edges)
@@ -68,3 +68,10 @@ def test_hops_are_the_shortest(spark, chain_length, edges_per_task):
         edges_per_task,
     )
     assert rows_of(hops) == sorted((vertex, hops) for vertex, (_, hops) in expected.items())
+
+
+def test_a_star_larger_than_any_task_is_two_hops_across(spark):
+    edges = spark.range(1, 50_000).selectExpr("0L AS a", "id AS b")
+    origins = spark.range(50_000).selectExpr("id AS vertex", "7L AS origin")
+    hops = hop_counts(edges, origins, edges_per_task=2_000)
+    assert rows_of(hops.groupBy("hops").count()) == [(0, 1), (1, 1), (2, 49_998)]

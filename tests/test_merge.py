@@ -1,14 +1,13 @@
 """The merge and versioning operators."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from shutterhouse.frames import small_frame
 from shutterhouse.operators import merge
 from shutterhouse.operators.changes import ACTION, load_metrics
 from shutterhouse.operators.diff import change_log
 from shutterhouse.operators.versions import scd2_attributes, scd2_membership
-from tests.helpers import day, rows_of
+from tests.helpers import JOB_FAILURE, day, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = day("2024-01-01"), day("2024-01-02"), day("2024-01-03")
 VERSIONS = (
@@ -52,7 +51,7 @@ def test_upsert_overwrites_chosen_columns_also_with_null(spark, target):
 @pytest.mark.parametrize("key", [1, 2])
 def test_upsert_refuses_a_repeated_key(spark, target, key):
     repeated = source(spark, (key, "a", "x"), (key, "a", "x"))
-    with pytest.raises(PySparkException, match="repeats the key"):
+    with pytest.raises(JOB_FAILURE, match="repeats the key"):
         merge.upsert(target, repeated, ["k"], ["v"]).collect()
 
 

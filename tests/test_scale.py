@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shutterhouse.operators import overlap
 from shutterhouse.operators.calendar import DaySpan
-from shutterhouse.operators.merge import append_above_high_water
+from shutterhouse.operators.merge import append_above_high_water, upsert
 from shutterhouse.operators.ranking import top_per_group
 from shutterhouse.operators.skew import group_size, splittable, with_group_totals
+from shutterhouse.operators.snapshots import totals_on
+from shutterhouse.operators.versions import scd2_membership
 from shutterhouse.plans.history import jobs as history
 from shutterhouse.plans.quality import jobs as quality
 from shutterhouse.plans.reports import jobs as reports
@@ -86,6 +89,39 @@ def test_a_hot_key_is_split_against_an_aggregated_lookup(skewed):
     assert "skew=true" in plan_of(joined)
 
 
+def test_the_elements_that_a_dominant_set_holds_back_are_spread(spark):
+    candidates = spark.range(3).selectExpr("0L AS set_a", "id AS set_b", "60000L AS held")
+    seeking = spark.range(60_000).selectExpr(
+        "id div 60000 AS set_a", "id AS element", "true AS is_held", "60000L AS held"
+    )
+    held = overlap._held_elements(candidates, seeking)
+    assert held.count() == 180_000 and largest_share(held) < 0.1
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+def test_kept_rows_cross_no_exchange_after_a_merge(skewed, versioned):
+    target, source = skewed, skewed.selectExpr("user_id", "if(id < 5, id || '', name) AS name")
+    if versioned:
+        validity = "date '2024-01-01' AS start_date", "date(NULL) AS end_date", "true AS is_current"
+        merged = scd2_membership(target.selectExpr("*", *validity), source, ["name"], day("2024-02-01"))
+    else:
+        merged = upsert(target, source, ["name"], ["user_id"])
+    ids = dict(rows_of(merged, "name", "id"))
+    assert ids.items() > dict(rows_of(target, "name", "id")).items()
+    assert len(set(ids.values())) == 90_005
+    plan = plan_of(merged).partition("Initial Plan")[0]
+    assert "Exchange" not in plan[: plan.index("FullOuter")]
+    assert plan.count("ReusedExchange") == 2
+
+
+def test_totals_on_distant_dates_make_no_days_in_between(spark):
+    """A row per entity and day would be almost sixty billion."""
+    entities, dates = spark.range(20_000), [day("2000-01-01"), day("9999-01-01")]
+    changes = entities.selectExpr("id", "date '2024-01-01' AS day", "1 AS n")
+    totals = totals_on(entities, changes, "id", dates, ["n"]).groupBy("full_date").sum("n")
+    assert rows_of(totals) == list(zip(dates, [0, 20_000]))
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["user_id"], ["name"], 3))
     assert "Partial" in plan[plan.index("Exchange") :]
