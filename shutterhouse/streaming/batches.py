@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shutterhouse.operators.changes import ACTION, INSERTED, KEPT, UPDATED, marked
 from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table
 from shutterhouse.sources.extracts import EXTRACT_DATE
-from shutterhouse.sources.store import Store
-from shutterhouse.workspace import materialize, scratch_space
+from shutterhouse.sources.store import Store, StoredTable
+from shutterhouse.workspace import materialize, materialize_observing, scratch_space
+
+# A stream's keyed tables are stored in this many slices by default. A batch opens only the slices
+# of its own keys, so large tables want more; the number must stay the same for a table's life.
+SLICES = 16
 
 
 def watch_feed(
@@ -38,8 +44,7 @@ def apply_batches(
     """Start a stream that runs, in order, the steps which `plan` gives for each batch.
 
     It polls at the interval `every`, such as '1 minute'. Without one, it works off what has arrived
-    and stops. Its progress is kept in the store, so the next start carries on from there. A batch
-    of an aggregation holds the groups that changed.
+    and stops. Its progress is kept in the store, so the next start carries on from there.
 
     Spark replays a batch that was cut short. Every commit is named after its batch, so the replay
     skips the tables that already have it.
@@ -55,8 +60,7 @@ def apply_batches(
                     step()
 
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_progress/{name}")
+        stream.writeStream.option("checkpointLocation", f"{store.root}/_progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply)
         .start()
@@ -69,6 +73,38 @@ def touched_by(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return stored.join(batch_keys, list(keys), "left_semi").select(*stored.columns)
 
 
+def in_slices(rows: DataFrame, keys: Sequence[str], slices: int) -> tuple[DataFrame, list[int]]:
+    """Materialize rows with the `slice` of their key, and return the slices that occur."""
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(slices)).cast("int"))
+    return materialize_observing(sliced, "sliced", F.collect_set("slice"))
+
+
+def keep_least(
+    stored: StoredTable,
+    offered: DataFrame,
+    touched: Sequence[int],
+    order_by: str,
+    may_insert: Column | bool = True,
+) -> None:
+    """Store each offered row unless the table has its key with an `order_by` that is as low.
+
+    What the table ends up with is thus the same in whatever order and batches rows are offered.
+    `offered` and `touched` come from `in_slices`. New keys are appended, and a slice is only
+    rewritten if one of its rows is displaced.
+    """
+    keys, rival = list(stored.table.grain), F.col("rival")
+    rivals = stored.read_slices(touched).join(offered, keys, "left_semi")
+    contest = offered.join(rivals.select(*keys, F.col(order_by).alias("rival")), keys, "left")
+    winners = contest.where(F.coalesce(F.col(order_by) < rival, F.lit(may_insert))).select(
+        *stored.table.columns, F.when(rival.isNull(), INSERTED).otherwise(UPDATED).alias(ACTION)
+    )
+    displacing = F.collect_set(F.when(F.col(ACTION) == UPDATED, F.col("slice")))
+    winners, rewritten = materialize_observing(winners, "winners", displacing)
+    others = stored.read_slices(rewritten).join(winners, keys, "left_anti")
+    rows = marked(others, KEPT).unionByName(winners)
+    stored.replace_slices(rows.hint("rebalance", "slice"), rewritten)
+
+
 def _watch(spark: SparkSession, folder: str, ddl: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(ddl).option("recursiveFileLookup", True)
     if files_per_batch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.collections import TAG
 from shutterhouse.schemas.feeds import QUARANTINE
 from shutterhouse.schemas.operational import TAG_LINKS, TAGS
-from shutterhouse.schemas.table import Table
+from shutterhouse.schemas.table import Table, unique
 from shutterhouse.sources.store import Store
-from shutterhouse.streaming.batches import apply_batches, touched_by
+from shutterhouse.streaming.batches import SLICES, apply_batches, in_slices, keep_least, touched_by
 from shutterhouse.workspace import materialize
 
 NEW_FILES = Table(
@@ -30,8 +31,11 @@ NEW_FILES = Table(
         "is_favorite": "boolean",
         "trashed_datetime": "timestamp",
         "uploaded_datetime": "timestamp",
+        "slice": "int",
     },
     nullable=("trashed_datetime",),
+    unique=(unique(URL),),
+    partition_by="slice",
 )
 
 NEW_TAG_LINKS = Table(
@@ -42,39 +46,55 @@ NEW_TAG_LINKS = Table(
         "tag_name": "string",
         "user_id": "bigint",
         "first_delivery": "date",
+        "slice": "int",
     },
+    unique=(unique("mediafile_id", "tag_id"),),
+    partition_by="slice",
 )
 
 
 def import_files(
-    feed: DataFrame, mediafiles: DataFrame, store: Store, every: str | None = None
+    feed: DataFrame,
+    mediafiles: DataFrame,
+    store: Store,
+    every: str | None = None,
+    slices: int = SLICES,
 ) -> StreamingQuery:
-    """Store each URL that `mediafiles` lacks once, from its first valid row, in `new_mediafiles`.
+    """Store each URL that `mediafiles` lacks once in `new_mediafiles`, from its first valid row.
 
-    Invalid rows go to the quarantine and claim no URL. The stored tables are the stream's only
-    memory, so a repeat is recognised however late it comes.
+    The first row is that with the lowest `line_no`, even if it is streamed last. Invalid rows go to
+    the quarantine and claim no URL. The stored tables are the stream's only memory, so a repeat is
+    recognised however late it comes.
     """
 
     def plan(run: Store, batch: DataFrame) -> Steps:
         screened = validation.split_by_problem(batch)
-        valid = screened.accepted.select(*NEW_FILES.columns)
-        stored_urls = mediafiles.select(URL).union(run.read(NEW_FILES).select(URL))
-        known = touched_by(valid, stored_urls, [URL])
-        new = first_per_key(valid, [URL], "line_no").join(known, URL, "left_anti")
+
+        def store_files() -> None:
+            valid = screened.accepted.drop("user_name", "delivery_date")
+            firsts, touched = in_slices(first_per_key(valid, [URL], "line_no"), [URL], slices)
+            known = mediafiles.select(URL).join(firsts, URL, "left_semi")
+            keep_least(run[NEW_FILES], firsts.join(known, URL, "left_anti"), touched, "line_no")
+
         return {
             QUARANTINE: lambda: run[QUARANTINE].append(screened.rejected),
-            NEW_FILES: lambda: run[NEW_FILES].append(new),
+            NEW_FILES: store_files,
         }
 
     return apply_batches(validation.convert_mediafile_feed(feed), store, "files", plan, every)
 
 
 def import_tag_links(
-    feed: DataFrame, mediafiles: DataFrame, store: Store, every: str | None = None
+    feed: DataFrame,
+    mediafiles: DataFrame,
+    store: Store,
+    every: str | None = None,
+    slices: int = SLICES,
 ) -> StreamingQuery:
     """Add the tags and links that arriving lists name to the tag tables in `store`.
 
-    Each new link is also noted in `new_tag_links`, with the delivery that first listed it.
+    Each new link is also noted in `new_tag_links`, with the earliest delivery that lists it, in
+    whatever order deliveries arrive.
     """
     pair = ["mediafile_id", "tag_id"]
 
@@ -92,13 +112,18 @@ def import_tag_links(
             now = datetime.now(timezone.utc)
             run[TAGS].append(merges.ingest_collections(TAG, known, listed, now, floors[TAGS]))
 
-        def note_new_links() -> None:
+        @cache
+        def listed_links() -> tuple[DataFrame, list[int]]:
             known = touched_by(listed, run.read(TAG_LINKS), ["mediafile_id"])
-            new = merges.listed_links(TAG, listed, run.read(TAGS)).join(known, pair, "left_anti")
-            run[NEW_TAG_LINKS].append(new.withColumnRenamed("name", "tag_name"))
+            links = merges.listed_links(TAG, listed, run.read(TAGS)).join(known, pair, "left")
+            return in_slices(links.withColumnRenamed("name", "tag_name"), pair, slices)
+
+        def note_new_links() -> None:
+            keep_least(run[NEW_TAG_LINKS], *listed_links(), "first_delivery", F.isnull("id"))
 
         def store_links() -> None:
-            new = run[NEW_TAG_LINKS].read_last_write().select(*pair)
+            links, _ = listed_links()
+            new = links.where("id IS NULL").select(*pair)
             run[TAG_LINKS].append(spread_keys(new, pair, floors[TAG_LINKS]))
 
         return {TAGS: create_tags, NEW_TAG_LINKS: note_new_links, TAG_LINKS: store_links}

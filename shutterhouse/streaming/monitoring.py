@@ -7,46 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shutterhouse.functions.times import utc_day
-from shutterhouse.operators.merge import upsert
+from shutterhouse.operators.merge import incoming, stored, upsert
 from shutterhouse.plans.ingest.validation import convert_mediafile_feed
 from shutterhouse.plans.steps import Steps
 from shutterhouse.schemas.table import Table, unique
 from shutterhouse.sources.store import Store
 from shutterhouse.streaming.batches import apply_batches
+from shutterhouse.workspace import materialize_observing
 
 FEED_QUALITY = Table(
     "feed_quality",
     {"delivery_date": "date", "outcome": "string", "row_count": "bigint", "max_delay_days": "int"},
     nullable=("max_delay_days",),
     unique=(unique("delivery_date", "outcome"),),
+    partition_by="delivery_date",
 )
 
 
-def monitor_file_feed(
-    feed: DataFrame, store: Store, every: str | None = None, overlap: str = "7 days"
-) -> StreamingQuery:
+def monitor_file_feed(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `feed_quality` at one row per delivery and `outcome`: 'valid', or the row's problem.
 
-    `max_delay_days` is the longest time from upload to delivery. Deliveries may arrive mixed, but
-    one is closed and forgotten once another that is `overlap` newer has begun.
+    `max_delay_days` is the longest time from upload to delivery. Each batch's counts are added to
+    the stored ones of its deliveries, so these may arrive in any order and however late.
     """
-    delay_days = F.datediff("delivery_date", utc_day("uploaded_datetime"))
-    counts = (
-        convert_mediafile_feed(feed)
-        .withColumn("delivered_at", F.col("delivery_date").cast("timestamp"))
-        .withWatermark("delivered_at", overlap)
-        .withColumn("outcome", F.coalesce("problem", F.lit("valid")))
-        .groupBy("delivered_at", *FEED_QUALITY.grain)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max(delay_days).alias("max_delay_days"),
+
+    def plan(run: Store, batch: DataFrame) -> Steps:
+        arrived = batch.groupBy(*FEED_QUALITY.grain).agg(
+            F.count("*").alias("row_count"), F.max("delay_days").alias("max_delay_days")
         )
-        .drop("delivered_at")
+        arrived, days = materialize_observing(arrived, "counts", F.collect_set("delivery_date"))
+        combined = {
+            "row_count": stored("row_count") + incoming("row_count"),
+            "max_delay_days": F.greatest(stored("max_delay_days"), incoming("max_delay_days")),
+        }
+        counts = run[FEED_QUALITY]
+        merged = upsert(counts.read_slices(days), arrived, FEED_QUALITY.grain, combined)
+        return {FEED_QUALITY: lambda: counts.replace_slices(merged, days)}
+
+    outcomes = convert_mediafile_feed(feed).select(
+        "delivery_date",
+        F.coalesce("problem", F.lit("valid")).alias("outcome"),
+        F.datediff("delivery_date", utc_day("uploaded_datetime")).alias("delay_days"),
     )
-
-    def plan(run: Store, changed: DataFrame) -> Steps:
-        measures = ["row_count", "max_delay_days"]
-        merged = upsert(run.read(FEED_QUALITY), changed, FEED_QUALITY.grain, measures)
-        return {FEED_QUALITY: lambda: run[FEED_QUALITY].replace(merged)}
-
-    return apply_batches(counts, store, "feed-quality", plan, every)
+    return apply_batches(outcomes, store, "feed-quality", plan, every)

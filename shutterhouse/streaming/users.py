@@ -14,10 +14,12 @@ from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import DIM_USER
 from shutterhouse.sources.extracts import EXTRACT_DATE
 from shutterhouse.sources.store import Store
-from shutterhouse.streaming.batches import apply_batches, touched_by
+from shutterhouse.streaming.batches import SLICES, apply_batches, in_slices, touched_by
 
 LIVE_DIM_USER = Table(
-    "live_dim_user", {**DIM_USER.columns, "first_seen": "date", "last_seen": "date"}
+    "live_dim_user",
+    {**DIM_USER.columns, "first_seen": "date", "last_seen": "date", "slice": "int"},
+    partition_by="slice",
 )
 
 _EARLIER_FLAG = {"is_dark_theme": "was_dark_theme", "is_ai_allowed": "was_ai_allowed"}
@@ -31,20 +33,24 @@ PREFERENCE_EVENTS = Table(
 
 
 def maintain_dim_user(
-    extracts: DataFrame, store: Store, every: str | None = None
+    extracts: DataFrame, store: Store, every: str | None = None, slices: int = SLICES
 ) -> StreamingQuery:
-    """Upsert arriving user extracts, in whatever order, into `live_dim_user`."""
+    """Upsert arriving user extracts, in whatever order, into `live_dim_user`.
+
+    A batch reads and rewrites only the slices that hold its users.
+    """
 
     def plan(run: Store, batch: DataFrame) -> Steps:
-        dimension = run[LIVE_DIM_USER]
-        return {LIVE_DIM_USER: lambda: dimension.replace(merge_users(dimension.read(), batch))}
+        dimension, (sliced, touched) = run[LIVE_DIM_USER], in_slices(batch, ["id"], slices)
+        merged = merge_users(dimension.read_slices(touched), sliced, dimension.highest())
+        return {LIVE_DIM_USER: lambda: dimension.replace_slices(merged, touched)}
 
     return apply_batches(extracts, store, "users", plan, every)
 
 
-def merge_users(dimension: DataFrame, extracts: DataFrame) -> DataFrame:
+def merge_users(dimension: DataFrame, extracts: DataFrame, ids_above: int) -> DataFrame:
     """Merge any mix of user extracts into the dimension; an older one never overwrites a newer."""
-    attributes = ["email", "display_name"]
+    attributes = ["email", "display_name", "slice"]
     newest = extracts.groupBy(F.col("id").alias("user_id")).agg(
         *(F.max_by(name, EXTRACT_DATE).alias(name) for name in attributes),
         F.min(EXTRACT_DATE).alias("first_seen"),
@@ -56,7 +62,7 @@ def merge_users(dimension: DataFrame, extracts: DataFrame) -> DataFrame:
         for name in [*attributes, "last_seen"]
     }
     update["first_seen"] = F.least(stored("first_seen"), incoming("first_seen"))
-    return upsert(dimension, newest, ["user_id"], update)
+    return upsert(dimension, newest, ["user_id"], update, ids_above=ids_above)
 
 
 def track_preferences(

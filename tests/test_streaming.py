@@ -21,7 +21,7 @@ class Inbox:
     def __init__(self, spark, folder, watch, table):
         folder.mkdir()
         self.folder = str(folder)
-        self.stream = watch(spark, self.folder, table)
+        self.stream = watch(spark, self.folder, table, files_per_batch=1)
 
     def drop(self, *rows):
         frame = small_frame(self.stream.sparkSession, rows, self.stream.schema.toDDL())
@@ -89,12 +89,29 @@ def test_each_tag_and_link_is_created_once(spark, store, lists):
     crash_then_restart(start, before_writing=TAG_LINKS)
     lists.drop(("u/1", None, "sun", FIFTH), ("u/2", None, "sun", FIFTH))
     start().awaitTermination()
-    noted = store.read(imports.NEW_TAG_LINKS).drop("tag_id")
+    noted = store.read(imports.NEW_TAG_LINKS).drop("tag_id", "slice")
     assert rows_of(noted) == [(1, "sun", 1, THIRD), (2, "sun", 1, FIFTH)]
     assert rows_of(store.read(TAGS), "name") == [("sea",), ("sun",)]
     assert len(set(rows_of(store.read(TAG_LINKS), "id"))) == store.read(TAG_LINKS).count() == 5
 
 
+def test_the_lowest_line_wins_even_if_it_comes_last(spark, store, files):
+    files.drop(file_row(9, "u/9"), file_row(2, "u/8"), file_row(3, "u/7"))
+    files.drop(file_row(1, "u/9"), file_row(8, "u/8"))
+    imports.import_files(files.stream, source(spark)[MEDIAFILES], store, slices=1).awaitTermination()
+    assert rows_of(store.read(imports.NEW_FILES), "line_no") == [(1,), (2,), (3,)]
+
+
+def test_the_earliest_delivery_counts_even_if_it_comes_last(spark, store, lists):
+    tables = source(spark)
+    store.replace_all({table: tables[table] for table in (TAGS, TAG_LINKS)})
+    for delivered in (FIFTH, THIRD, FOURTH):
+        lists.drop(("u/1", None, "sea, sun", delivered))
+    imports.import_tag_links(lists.stream, tables[MEDIAFILES], store).awaitTermination()
+    assert rows_of(store.read(imports.NEW_TAG_LINKS), "first_delivery") == [(THIRD,)]
+    assert store.read(TAG_LINKS).count() == 4
+
+
 def test_late_uploads_correct_their_own_day(store, files):
     def start():
         return uploads.count_daily_uploads(files.stream, store)
@@ -138,22 +155,22 @@ def test_lists_wait_for_a_slower_file_stream_and_then_expire(store, files, lists
     assert rows_of(store.read(matching.WAITING_ROWS), "delivery_date") == [(much_later,)] * 2
 
 
-def test_a_delivery_is_counted_across_batches_and_forgotten_once_closed(store, files):
+def test_a_delivery_is_counted_across_batches_however_late(store, files):
     def start():
         return monitoring.monitor_file_feed(files.stream, store)
 
     much_later = day("2024-02-01")
+    files.drop(file_row(4, "u/4", delivered=much_later))
+    start().awaitTermination()
     files.drop(file_row(1, "u/1"), file_row(2, "u/2", "bad"))
     crash_then_restart(start, before_writing=monitoring.FEED_QUALITY)
-    files.drop(file_row(3, "u/3", "2023-12-31"), file_row(4, "u/4", delivered=much_later))
-    query = start()
-    query.awaitTermination()
+    files.drop(file_row(3, "u/3", "2023-12-31"))
+    start().awaitTermination()
     assert rows_of(store.read(monitoring.FEED_QUALITY)) == [
         (THIRD, "bad_uploaded", 1, None),
         (THIRD, "valid", 2, 3),
         (much_later, "valid", 1, 30),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_an_older_extract_never_overwrites_a_newer_one(spark, store, tmp_path):
@@ -163,11 +180,20 @@ def test_an_older_extract_never_overwrites_a_newer_one(spark, store, tmp_path):
     key = store.read(users.LIVE_DIM_USER).first().id
     inbox.drop((1, "old@x.test", "Old", SECOND), (2, "new@x.test", "Gone", SECOND))
     users.maintain_dim_user(inbox.stream, store).awaitTermination()
-    first, second = rows_of(store.read(users.LIVE_DIM_USER))
+    first, second = rows_of(store.read(users.LIVE_DIM_USER).drop("slice"))
     assert first == (key, 1, "new@x.test", "New", SECOND, FIFTH)
     assert second[1:] == (2, "new@x.test", "Gone", SECOND, SECOND)
 
 
+def test_a_batch_of_users_leaves_the_other_slices_alone(spark, store, tmp_path):
+    inbox, dimension = Inbox(spark, tmp_path / "in", watch_extracts, USERS), store[users.LIVE_DIM_USER]
+    for ids, on in [(range(200), SECOND), ([7], THIRD)]:
+        inbox.drop(*((id_, f"{id_}@x.test", str(on), on) for id_ in ids))
+        users.maintain_dim_user(inbox.stream, store).awaitTermination()
+    assert dimension.read().count() == 200
+    assert len(set(rows_of(dimension.read_last_write(), "slice"))) == 1
+
+
 def test_last_flags_are_remembered_across_restarts(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path / "preferences", watch_extracts, PREFERENCES)
     inbox.drop((1, 7, True, True, SECOND))
