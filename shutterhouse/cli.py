@@ -13,20 +13,25 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shutterhouse.errors import ShutterhouseError
+from shutterhouse.frames import small_frame
 from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.plans.ingest.run import run_ingest
+from shutterhouse.plans.ingest.waiting import WAITING
+from shutterhouse.plans.installation import run_day
 from shutterhouse.plans.quality.audit import audit_tables
-from shutterhouse.plans.warehouse import corrections
+from shutterhouse.plans.warehouse import corrections, erasure
 from shutterhouse.plans.warehouse.run import run_warehouse
-from shutterhouse.schemas.feeds import QUARANTINE
+from shutterhouse.schemas.feeds import FEEDS, QUARANTINE
 from shutterhouse.schemas.logs import DELIVERY_LOG, LOAD_LOG, VIOLATIONS
 from shutterhouse.schemas.operational import ALBUM_LINKS, MEDIAFILES, OPERATIONAL_TABLES, USERS
 from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import EPOCH, WAREHOUSE_TABLES
 from shutterhouse.session import build_session
 from shutterhouse.sources import staging
+from shutterhouse.sources.csv_feeds import Delivery
 from shutterhouse.sources.jdbc import SourceDatabase, read_database
 from shutterhouse.sources.store import Store, count_rows
+from shutterhouse.streaming import imports, matching, monitoring, uploads, users
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +50,13 @@ _JOB_PACKAGES = (
     "models",
 )
 _DATA_TABLES = (*OPERATIONAL_TABLES, *WAREHOUSE_TABLES)
-_LOG_TABLES = (QUARANTINE, DELIVERY_LOG, LOAD_LOG, VIOLATIONS)
+_ALL_TABLES = (
+    *_DATA_TABLES,
+    *(QUARANTINE, DELIVERY_LOG, LOAD_LOG, VIOLATIONS, *WAITING.values()),
+    *(imports.NEW_FILES, imports.NEW_TAG_LINKS, matching.WAITING_ROWS, matching.LIST_MATCHES),
+    *(monitoring.FEED_QUALITY, uploads.SEEN_UPLOADS, uploads.DAILY_UPLOADS),
+    *(users.LIVE_DIM_USER, users.PREFERENCE_EVENTS),
+)
 _ROWS_SHOWN = 50
 
 Arguments = argparse.Namespace
@@ -82,10 +93,15 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Merge a folder of CSV feeds into the operational tables."""
-    return run_ingest(
-        spark, arguments.feeds, arguments.operational, arguments.load_time, strict=arguments.strict
-    )
+    """Merge a delivery of CSV feeds into the operational tables."""
+    delivery, target = _delivery(arguments), arguments.operational
+    return run_ingest(spark, delivery, target, arguments.load_time, strict=arguments.strict)
+
+
+def _cycle(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Import a delivery, and then load the warehouse from the operational tables."""
+    folders = arguments.operational, arguments.warehouse
+    return run_day(spark, _delivery(arguments), *folders, arguments.date, strict=arguments.strict)
 
 
 def _extract(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -127,6 +143,14 @@ def _repair(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return corrections.repair_gaps(warehouse, _source(spark, arguments), arguments.date)
 
 
+def _erase(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Erase departed users from the warehouse, and list the old folders that must be deleted."""
+    warehouse = Store(spark, arguments.warehouse)
+    folders = erasure.erase_departed(warehouse, _source(spark, arguments)[USERS])
+    log.warning("The erasure is complete once these %d folders are deleted.", len(folders))
+    return small_frame(spark, [(folder,) for folder in folders], "superseded_folder string")
+
+
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Check all stored operational or warehouse tables in full."""
     store = Store(spark, arguments.store)
@@ -136,7 +160,7 @@ def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Merge a stored table's small files, and log the folders that it no longer uses."""
     store = Store(spark, arguments.store)
-    named = [table for table in (*_DATA_TABLES, QUARANTINE) if table.name == arguments.table]
+    named = [table for table in _ALL_TABLES if table.name == arguments.table]
     (table,) = _stored(store, named)
     store[table].compact()
     for folder in store[table].unused_folders():
@@ -147,7 +171,7 @@ def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Query the tables of a store with Spark SQL."""
     store = Store(spark, arguments.store)
-    for table in _stored(store, (*_DATA_TABLES, *_LOG_TABLES)):
+    for table in _stored(store, _ALL_TABLES):
         store.read(table).createOrReplaceTempView(table.name)
     return spark.sql(arguments.statement)
 
@@ -157,6 +181,11 @@ def _job(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return ready_made_jobs()[arguments.name](spark, arguments.data)
 
 
+def _delivery(arguments: Arguments) -> Delivery:
+    only = [feed for feed in FEEDS if feed.name == arguments.only]
+    return dict.fromkeys(only, arguments.feeds) or arguments.feeds
+
+
 def _stored(store: Store, tables: Sequence[Table]) -> list[Table]:
     found = [table for table in tables if store[table].last_commit().number]
     if not found:
@@ -199,9 +228,17 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--staging", help="read the run date that `extract` staged here")
         return added
 
-    importing = add("import", _import, "feeds", "operational")
+    def add_import(name: str, command: Command, *folders: str) -> argparse.ArgumentParser:
+        added = add(name, command, "feeds", "operational", *folders)
+        added.add_argument("--strict", action="store_true", help="stop on the first invalid row")
+        added.add_argument(
+            "--only", choices=[feed.name for feed in FEEDS], help="the path holds just this feed"
+        )
+        return added
+
+    importing = add_import("import", _import)
     importing.add_argument("--load-time", type=datetime.fromisoformat, default=now)
-    importing.add_argument("--strict", action="store_true", help="stop on the first invalid row")
+    dated(add_import("cycle", _cycle, "warehouse"))
 
     extracting = dated(add("extract", _extract, "staging"))
     extracting.add_argument("--url", required=True, help="JDBC address of the database")
@@ -217,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     restating.add_argument("--albums", action="store_true", help="the album snapshot instead")
 
     add_run("repair", _repair)
+    add_run("erase", _erase)
     add("audit", _audit, "store")
     add("compact", _compact, "store").add_argument("table")
     add("sql", _sql, "store").add_argument("statement")

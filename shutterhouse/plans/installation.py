@@ -1,26 +1,51 @@
-"""Setting up a new installation from nothing but its feeds."""
+"""A whole installation: from a delivery of feeds to the loaded warehouse, day after day."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shutterhouse.plans.ingest.run import run_ingest
+from shutterhouse.plans.warehouse.corrections import MIRRORED
 from shutterhouse.plans.warehouse.run import run_warehouse
 from shutterhouse.schemas.operational import OPERATIONAL_TABLES
 from shutterhouse.schemas.warehouse import EPOCH
+from shutterhouse.sources.csv_feeds import Delivery
 from shutterhouse.sources.store import Store
 
 
+def run_day(
+    spark: SparkSession,
+    delivery: Delivery,
+    operational_dir: str,
+    warehouse_dir: str,
+    run_date: date,
+    *,
+    epoch: date = EPOCH,
+    strict: bool = False,
+) -> DataFrame:
+    """Import a delivery, load the warehouse from the result, and return the load's metrics.
+
+    If the import fails, the warehouse is not touched. New rows get ids above all that the
+    warehouse has seen, even of rows deleted since; a lower one would fall below a high-water mark
+    or inherit a departed user's history.
+    """
+    operational, warehouse = Store(spark, operational_dir), Store(spark, warehouse_dir)
+    for dimension, (table, id_column) in MIRRORED.items():
+        operational[table].reserve_ids(warehouse[dimension].highest(id_column))
+    load_time = datetime.combine(run_date, time.min)
+    run_ingest(spark, delivery, operational.root, load_time, strict=strict)
+    source = operational.read_all(OPERATIONAL_TABLES)
+    return run_warehouse(source, warehouse.root, run_date, epoch=epoch)
+
+
 def set_up_installation(
-    spark: SparkSession, feed_dir: str, root: str, run_date: date, epoch: date = EPOCH
+    spark: SparkSession, delivery: Delivery, root: str, run_date: date, epoch: date = EPOCH
 ) -> Store:
     """Import CSV feeds into `<root>/operational`, then load and return `<root>/warehouse`."""
-    operational = Store(spark, f"{root}/operational")
-    warehouse = Store(spark, f"{root}/warehouse")
+    operational, warehouse = Store(spark, f"{root}/operational"), Store(spark, f"{root}/warehouse")
     for table in OPERATIONAL_TABLES:
         operational[table].create()
-    run_ingest(spark, feed_dir, operational.root, datetime.combine(run_date, time.min))
-    run_warehouse(operational.read_all(OPERATIONAL_TABLES), warehouse.root, run_date, epoch=epoch)
+    run_day(spark, delivery, operational.root, warehouse.root, run_date, epoch=epoch)
     return warehouse

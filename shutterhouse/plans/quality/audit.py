@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,23 @@ from shutterhouse.workspace import scratch_space
 log = logging.getLogger(__name__)
 
 
-def report_violations(store: Store, tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Check tables against their constraints; store, warn of and return the offending rows."""
-    with scratch_space(store.spark):
-        offending = store[VIOLATIONS].replace(find_violations(tables))[INSERTED]
-    if offending:
-        log.warning("%d rows break constraints; see %s", offending, store[VIOLATIONS].location)
-    return store.read(VIOLATIONS)
+def report_violations(
+    store: Store,
+    tables: Mapping[Table, DataFrame],
+    run_date: date | None = None,
+    parents: Mapping[Table, DataFrame] | None = None,
+) -> DataFrame:
+    """Check tables against their constraints; warn of and return the offending rows.
+
+    They join those of earlier audits in `violations`, under `run_date` or else today's date.
+    """
+    stored, found_on = store[VIOLATIONS], F.lit(run_date) if run_date else F.current_date()
+    if not stored.is_done():
+        with scratch_space(store.spark):
+            found = find_violations(tables, parents).withColumn("found_on", found_on)
+            if offending := stored.append(found)[INSERTED]:
+                log.warning("%d rows break constraints; see %s", offending, stored.location)
+    return stored.read_last_write()
 
 
 def audit_tables(store: Store, tables: Mapping[Table, DataFrame]) -> DataFrame:

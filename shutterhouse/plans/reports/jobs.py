@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shutterhouse.operators.calendar import ONE_DAY, DaySpan
 from shutterhouse.operators.merge import last_per_key
-from shutterhouse.plans.reports import libraries, uploads, warehouse
+from shutterhouse.plans.reports import libraries, mart, uploads, warehouse
 from shutterhouse.plans.warehouse.run import open_sources, rebuild
 from shutterhouse.schemas.operational import (
     ALBUM_LINKS,
@@ -25,6 +25,7 @@ from shutterhouse.schemas.warehouse import (
     FACT_DUPLICATES,
     FACT_MEDIAFILE_ACTIVITY,
     TAG_BRIDGE,
+    WAREHOUSE_TABLES,
 )
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, latest_extract
 
@@ -35,6 +36,13 @@ def activity_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.activity_rollup(rebuild(archive, FACT_MEDIAFILE_ACTIVITY))
 
 
+def monthly_user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each user's uploads, library, tagging, copies and preferences per month."""
+    store = rebuild(open_sources(spark, data_dir, *WAREHOUSE_TABLES), *WAREHOUSE_TABLES)
+    store[mart.MONTHLY_USERS].replace(mart.monthly_users(store).hint("rebalance", "month_start"))
+    return store.read(mart.MONTHLY_USERS)
+
+
 def preferences_at_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each current file with the preferences its owner had on the upload day."""
     archive = ExtractArchive.open(spark, data_dir, USERS, PREFERENCES, MEDIAFILES)

@@ -20,6 +20,7 @@ from shutterhouse.plans.warehouse.sql import (
     LOADED_FILES,
     PAIR_FACT,
     PREFERENCE_HISTORY,
+    WHOLE_WAREHOUSE,
 )
 
 ACTIVITY_PER_PERIOD = f"""
@@ -242,3 +243,38 @@ FROM (SELECT {days_between("DATE '2020-01-02'", LATEST_DATE)} AS full_date)
 LEFT JOIN daily ON day BETWEEN full_date - 27 AND full_date
 GROUP BY full_date
 """
+
+MONTHLY_USERS = f"""
+WITH {WHOLE_WAREHOUSE},
+months AS (
+    SELECT user_id, date_trunc('month', full_date)::DATE AS month_start,
+           max(full_date) AS closing_day, sum(num_files_uploaded_today)::BIGINT AS uploads,
+           arg_max(total_files, full_date) AS closing_files
+    FROM activity_fact GROUP BY ALL
+),
+albums AS (
+    SELECT user_id, full_date AS closing_day, count(*) AS n, sum(mediafile_count)::BIGINT AS entries
+    FROM album_fact JOIN loaded_albums USING (album_id) GROUP BY ALL
+),
+tagging AS (
+    SELECT user_id, date_trunc('month', full_date)::DATE AS month_start,
+           count(*) FILTER (event_type = 'Tag added') AS added,
+           count(*) FILTER (event_type = 'Tag removed') AS removed
+    FROM tagging_fact JOIN loaded_tags USING (tag_id) GROUP BY ALL
+),
+pairs AS (
+    SELECT user_id, date_trunc('month', full_date)::DATE AS month_start,
+           count(DISTINCT (mediafile_1_id, mediafile_2_id)) AS n
+    FROM pair_fact GROUP BY ALL
+)
+SELECT months.user_id, month_start, uploads, closing_files,
+       coalesce(albums.n, 0) AS closing_albums, coalesce(entries, 0) AS closing_album_entries,
+       coalesce(added, 0) AS tags_added, coalesce(removed, 0) AS tags_removed,
+       coalesce(pairs.n, 0) AS duplicate_pairs, is_dark_theme, is_ai_allowed
+FROM months
+LEFT JOIN albums USING (user_id, closing_day)
+LEFT JOIN tagging USING (user_id, month_start)
+LEFT JOIN pairs USING (user_id, month_start)
+LEFT JOIN preference_history version ON version.user_id = months.user_id
+    AND start_date <= closing_day AND coalesce(end_date, DATE 'infinity') > closing_day
+"""

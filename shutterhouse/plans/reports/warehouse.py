@@ -18,7 +18,7 @@ from shutterhouse.operators.calendar import (
     with_neighbouring_dates,
 )
 from shutterhouse.operators.ranking import top_per_group
-from shutterhouse.operators.snapshots import daily_series, deltas, periodic_snapshot
+from shutterhouse.operators.snapshots import daily_series, deltas, totals_on
 from shutterhouse.operators.versions import distinct_member_changes, valid_on
 from shutterhouse.plans.warehouse import views
 from shutterhouse.plans.warehouse.dimensions import keys_of
@@ -124,9 +124,8 @@ def tag_usage(warehouse: Store, dates: Sequence[date], places: int = 20) -> Data
         distinct_member_changes(versions, "name", member, count)
         for count, member in counted.items()
     )
-    names, days = tags.select("name").distinct(), DaySpan.covering(dates)
-    daily = periodic_snapshot(names, changes.fillna(0), "name", days, running=list(counted))
-    usage = daily.where(F.col("full_date").isin(list(dates)) & (F.col("file_count") > 0))
+    names = tags.select("name").distinct()
+    usage = totals_on(names, changes.fillna(0), "name", dates, list(counted)).where("file_count > 0")
     return top_per_group(usage, ["full_date"], [F.desc("file_count"), "name"], places)
 
 

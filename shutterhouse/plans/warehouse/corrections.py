@@ -90,21 +90,6 @@ def find_discontinuities(warehouse: Store) -> DataFrame:
     )
 
 
-def anonymize_departed(dim_user: DataFrame, users: DataFrame) -> DataFrame:
-    """Erase the email and name of the users that a full copy of the source lacks.
-
-    Their keys, and so their facts, stay. This also frees the address for whoever takes it next.
-    """
-    present = users.select(F.col("id").alias("user_id"))
-    erased = dim_user.join(present, "user_id", "left_anti").withColumns(
-        {
-            "email": F.format_string("departed-%d@users.invalid", "user_id"),
-            "display_name": F.lit("Departed user"),
-        }
-    )
-    return upsert(dim_user, erased, ["user_id"], ["email", "display_name"])
-
-
 def repair_gaps(warehouse: Store, source: Mapping[Table, DataFrame], as_of: date) -> DataFrame:
     """Insert by key the files, albums and tags that first appeared below a high-water mark.
 
@@ -162,9 +147,10 @@ def _restate(
 ) -> DataFrame:
     keys = date_keys(warehouse.read(DIM_DATE), days).values()
     frozen = warehouse[fact].read_slices(keys)
-    merged = upsert(frozen, recounted, fact.grain, measures, keep_previous=measures)
+    above = warehouse[fact].highest()
+    merged = upsert(frozen, recounted, fact.grain, measures, ids_above=above, keep_previous=measures)
     merged = materialize(merged, "restated")
-    warehouse[fact].replace_slices(merged, keys)
+    warehouse[fact].replace_slices(merged.hint("rebalance", "date_key"), keys)
     return views.resolve_keys(only_changes(merged), warehouse)
 
 

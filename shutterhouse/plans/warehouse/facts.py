@@ -1,7 +1,8 @@
 """Loads of the four facts.
 
 The two snapshots return only the rows of the days asked for. The pair and tagging facts take the
-stored rows, of which only the run date's are needed, and return them after the run.
+stored rows, of which only the run date's are needed, and return them after the run. New rows get
+ids above `ids_above`, the highest that the fact has ever held.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from shutterhouse.operators.integrity import apply_defaults, enforce_rules
 from shutterhouse.operators.merge import replace_slice, upsert
 from shutterhouse.operators.snapshots import deltas, periodic_snapshot
 from shutterhouse.plans.warehouse.dimensions import keys_of
+from shutterhouse.schemas.operational import DUPLICATES
 from shutterhouse.schemas.warehouse import (
     FACT_DUPLICATES,
     FACT_TAGGING_ACTIVITY,
@@ -56,6 +58,17 @@ def linked_files(links: DataFrame, mediafiles: DataFrame) -> DataFrame:
     return links.drop("id").join(mediafiles.withColumnRenamed("id", "mediafile_id"), "mediafile_id")
 
 
+def with_snapshot_ids(
+    rows: DataFrame, key: str, highest_key: int, last_date_key: int, ids_above: int
+) -> DataFrame:
+    """Give the days after `last_date_key` a block of ids each, with a place for every `key`.
+
+    An id follows from its row alone, so a dense snapshot needs no sort to be numbered.
+    """
+    block = F.col("date_key") - (last_date_key + 1)
+    return rows.withColumn("id", block * highest_key + F.col(key) + ids_above)
+
+
 def load_fact_mediafile_activity(
     days: DaySpan, mediafiles: DataFrame, dim_user: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
@@ -99,10 +112,13 @@ def load_fact_duplicates(
     dim_user: DataFrame,
     dim_mediafile: DataFrame,
     date_key: int,
+    ids_above: int | None = None,
 ) -> DataFrame:
     """Record every pair of loaded files under the run date, credited to its first file's owner.
 
-    A second run of the day keeps what the first one recorded and raises no count.
+    A second run of the day keeps what the first one recorded and raises no count. A pair whose
+    first file id is not the smaller one fails the load. Keys rise with file ids, except for late
+    files that a repair inserted; such a pair is stored with the smaller key first and `is_swapped`.
     """
     first_owners = mediafiles.selectExpr("id AS mediafile_1_id", "user_id")
     pairs = duplicates.join(first_owners, "mediafile_1_id")
@@ -110,15 +126,17 @@ def load_fact_duplicates(
     for side in (2, 1):
         keys = dim_mediafile.selectExpr(f"mediafile_id AS mediafile_{side}_id", f"id AS key_{side}")
         pairs = pairs.join(keys, f"mediafile_{side}_id")
-    # Keys rise with file ids, except for late files that a repair inserted.
     recorded = pairs.join(keys_of(dim_user, "user"), "user_id").select(
         F.lit(date_key).cast("bigint").alias("date_key"),
-        "user_key",
+        *("user_key", "mediafile_1_id", "mediafile_2_id"),
         F.least("key_1", "key_2").alias("mediafile1_key"),
         F.greatest("key_1", "key_2").alias("mediafile2_key"),
+        F.expr("key_1 > key_2 AS is_swapped"),
     )
-    checked = enforce_rules(apply_defaults(recorded, FACT_DUPLICATES), FACT_DUPLICATES.rules)
-    return upsert(fact, checked, FACT_DUPLICATES.grain, ["duplicate_pair_count"])
+    rules = {**FACT_DUPLICATES.rules, **DUPLICATES.rules}
+    checked = enforce_rules(apply_defaults(recorded, FACT_DUPLICATES), rules)
+    earlier, grain = fact.withColumn("is_swapped", F.lit(False)), FACT_DUPLICATES.grain
+    return upsert(earlier, checked, grain, ["duplicate_pair_count"], ids_above=ids_above)
 
 
 def tag_added_events(bridge: DataFrame, as_of: date) -> DataFrame:
@@ -132,11 +150,14 @@ def tag_removed_events(bridge: DataFrame, as_of: date) -> DataFrame:
 
 
 def load_fact_tagging_activity(
-    fact: DataFrame, bridge: DataFrame, as_of: date, date_key: int
+    fact: DataFrame, bridge: DataFrame, as_of: date, date_key: int, ids_above: int
 ) -> DataFrame:
     """Replace the run date's events with those that the bridge now shows for that day."""
     events = tag_added_events(bridge, as_of).unionByName(tag_removed_events(bridge, as_of))
-    dated = events.withColumn("date_key", F.lit(date_key).cast("bigint"))
+    # A version is either current or closed, so it gives one event at most.
+    dated = events.withColumns(
+        {"date_key": F.lit(date_key).cast("bigint"), "id": F.col("bridge_tag_key") + ids_above}
+    )
     return replace_slice(fact, dated, "date_key", date_key)
 
 

@@ -12,12 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterhouse.errors import LoadStopped
+from shutterhouse.errors import ConstraintError, LoadStopped
 from shutterhouse.frames import union_all
-from shutterhouse.operators.calendar import DaySpan, with_full_date
+from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.operators.integrity import check_unique
 from shutterhouse.plans.quality.audit import audit_tables, report_violations
-from shutterhouse.plans.warehouse import corrections, views
+from shutterhouse.plans.warehouse import corrections, erasure, views
 from shutterhouse.plans.warehouse.run import load_tables, open_sources, rebuild, run_warehouse
 from shutterhouse.schemas.collections import ALBUM, TAG
 from shutterhouse.schemas.logs import LOAD_LOG
@@ -34,24 +34,18 @@ from shutterhouse.schemas.warehouse import (
     FACT_DUPLICATES,
     FACT_MEDIAFILE_ACTIVITY,
     FACT_TAGGING_ACTIVITY,
+    FACTS,
     TAG_BRIDGE,
     WAREHOUSE_TABLES,
 )
 from shutterhouse.sources import staging
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, dataset_path
 from shutterhouse.sources.store import Store
+from shutterhouse.workspace import materialize, scratch_space
 
 # The first day that a restatement recounts, unless the caller says otherwise.
 DEFAULT_RESTATE_FROM = date(2020, 2, 1)
 
-# The measure that is summed as each fact's control total.
-_CONTROL_MEASURES = {
-    FACT_ALBUM_STATS: "mediafile_count",
-    FACT_MEDIAFILE_ACTIVITY: "total_files",
-    FACT_DUPLICATES: "duplicate_pair_count",
-    FACT_TAGGING_ACTIVITY: "event_count",
-}
-
 
 def stage_operational_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every extract, then the latest once more, and describe each staged table and date.
@@ -155,17 +149,32 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
                 run_warehouse(
                     extract.tables, warehouse.root, extract.date, audit=False, stop_after=stop_after
                 )
-    measures = union_all(
-        warehouse.read(fact).selectExpr(
-            f"'{fact.name}' AS table_name", "date_key", f"{measure} AS m"
-        )
-        for fact, measure in _CONTROL_MEASURES.items()
-    )
-    totals = measures.groupBy("table_name", "date_key").agg(
-        F.count("*").alias("row_count"), F.sum("m").alias("measure_total")
-    )
-    return with_full_date(totals, warehouse.read(DIM_DATE)).select(
-        "table_name", "full_date", "row_count", "measure_total"
+    return views.control_totals(warehouse)
+
+
+def load_fact_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that fact rows keep their ids: load every extract, and then the latest once more.
+
+    Returns each fact row with the run date that added it, the id it got then and the id it has in
+    the end. Only tagging events, which a rerun replaces, get new ones.
+    """
+    warehouse, added = Store.fresh(spark, "warehouse"), []
+    archive = open_sources(spark, data_dir, *WAREHOUSE_TABLES)
+    for extract in archive:
+        marks = F.create_map(*(F.lit(x) for f in FACTS for x in (f.name, warehouse[f].highest())))
+        run_warehouse(extract.tables, warehouse.root, extract.date, audit=False)
+        new = views.fact_ids(warehouse).where(F.col("id") > marks[F.col("table_name")])
+        added.append(new.withColumn("loaded_on", F.lit(extract.date)))
+    for extract in list(archive)[-1:]:
+        run_warehouse(extract.tables, warehouse.root, extract.date, audit=False)
+
+    final = materialize(views.fact_ids(warehouse), "fact-ids")
+    if clash := check_unique(final, ["table_name", "id"]).first():
+        raise ConstraintError(f"Several rows of {clash.table_name} have the id {clash.id}.")
+    first = union_all(added or [final.withColumn("loaded_on", F.col("full_date"))])
+    row = ["table_name", "full_date", "source_id", "other_id"]
+    return final.join(first.withColumnRenamed("id", "first_id"), row, "left").select(
+        *row, "loaded_on", "first_id", "id"
     )
 
 
@@ -236,11 +245,17 @@ def snapshot_discontinuities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anonymize_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the user dimension after erasing the email and name of everyone who has left."""
-    archive = open_sources(spark, data_dir, DIM_USER)
-    stored = rebuild(archive, DIM_USER)[DIM_USER]
-    stored.replace(corrections.anonymize_departed(stored.read(), archive.latest()[USERS]))
-    return stored.read().drop("id")
+    """Return the user dimension after erasing the email and name of everyone who has left.
+
+    The dimension's earlier states live in this job's scratch space and go with it, so no file that
+    the job leaves behind holds the erased values.
+    """
+    archive, erased = open_sources(spark, data_dir, DIM_USER), Store.fresh(spark, "warehouse")
+    with scratch_space(spark):
+        warehouse = rebuild(archive, DIM_USER)
+        erasure.erase_departed(warehouse, archive.latest()[USERS])
+        erased[DIM_USER].replace(warehouse.read(DIM_USER))
+    return erased.read(DIM_USER).drop("id")
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

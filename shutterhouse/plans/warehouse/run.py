@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shutterhouse.errors import RunOrderError
-from shutterhouse.frames import run_together, small_frame
+from shutterhouse.frames import small_frame
 from shutterhouse.operators.calendar import DaySpan, date_key_of, pending_dates
 from shutterhouse.operators.changes import ALTERING, INSERTED
 from shutterhouse.plans.quality.audit import report_violations
@@ -52,7 +53,9 @@ from shutterhouse.schemas.warehouse import (
     WAREHOUSE_TABLES,
 )
 from shutterhouse.sources.extracts import ExtractArchive
-from shutterhouse.sources.store import Store, count_rows
+from shutterhouse.sources.store import Store
+
+log = logging.getLogger(__name__)
 
 # The operational tables that each load reads itself.
 _SOURCES = {
@@ -86,18 +89,18 @@ def run_warehouse(
     it has stored are skipped. The last date can be run again, on a changed source too, but an
     earlier one cannot.
 
-    With `audit`, the dimensions, the bridge and the fact rows of this run are checked against the
-    schema's constraints, and the offending rows are left in the `violations` table.
+    With `audit`, the rows that this run wrote are checked against the schema's constraints, and
+    the offending ones are added to the `violations` table. Neither the load nor the audit opens
+    the facts of earlier days or the versions closed then.
     """
     warehouse = Store(source[USERS].sparkSession, warehouse_dir)
     for table in (*WAREHOUSE_TABLES, LOAD_LOG):
         warehouse[table].create()
     run = warehouse.for_run(_run_name(warehouse, run_date))
     counts = load_tables(run, source, run_date, epoch=epoch, stop_after=stop_after)
-    measure = partial(_measure, run, run_date, counts)
-    checks = [partial(_audit_run, run)] if audit else []
-    metrics, *_ = run_together(run.spark, [measure, *checks])
-    run[LOAD_LOG].append(metrics)
+    if audit:
+        _audit_run(run, run_date)
+    run[LOAD_LOG].append(_measure(run, run_date, counts))
     return run[LOAD_LOG].read_last_write()
 
 
@@ -132,6 +135,18 @@ def rebuild(archive: ExtractArchive, *tables: Table) -> Store:
     return warehouse
 
 
+def append_snapshot(warehouse: Store, fact: Table, rows: DataFrame, days: DaySpan) -> None:
+    """Give the rows of a snapshot's new days their ids, and store them.
+
+    Every task holds rows of every day, so several days are first gathered by day. Their files then
+    follow their size, and a large day is still split.
+    """
+    (entity,), stored = (k for k in fact.foreign_keys if k.parent is not DIM_DATE), warehouse[fact]
+    by_day = rows.hint("rebalance", "date_key") if len(days) > 1 else rows
+    marks = warehouse[entity.parent].highest(), stored.highest("date_key"), stored.highest()
+    stored.append(facts.with_snapshot_ids(by_day, entity.column, *marks))
+
+
 def _with_ancestors(tables: Iterable[Table]) -> set[Table]:
     return set().union(*(table.with_ancestors() for table in tables))
 
@@ -152,26 +167,32 @@ def _run_name(warehouse: Store, run_date: date) -> str:
     return name
 
 
-def _audit_run(run: Store) -> None:
-    new_facts = {fact: run[fact].read_last_write() for fact in FACTS}
-    others = run.read_all(table for table in WAREHOUSE_TABLES if table not in FACTS)
-    report_violations(run, others | new_facts)
+def _bridge_since(warehouse: Store, run_date: date) -> DataFrame:
+    """Read the bridge's current versions, and those that runs from this date on have closed."""
+    day = run_date.toordinal()
+    return warehouse[TAG_BRIDGE].read_writes_after(lambda c: c.counts.get("run_day", day) < day)
+
+
+def _audit_run(run: Store, run_date: date) -> None:
+    """Appended rows lie above their table's marks, so they can only collide with each other."""
+    written = {table: run[table].read_last_write() for table in WAREHOUSE_TABLES}
+    parents = run.read_all([DIM_DATE, DIM_MEDIAFILE]) | {TAG_BRIDGE: _bridge_since(run, run_date)}
+    report_violations(run, written, run_date, parents)
 
 
 def _measure(run: Store, run_date: date, counts: Mapping[Table, Counter[str]]) -> DataFrame:
-    """Return a row of the load log per table. The stored rows are counted, not inferred."""
-    rows_after = dict(count_rows(run.read_all(counts), "rows_after").collect())
+    """Return a row of the load log per table, from what the writes themselves counted."""
     rows = [
         (
             run_date,
             table.name,
             counted[INSERTED],
             sum(counted[action] for action in ALTERING),
-            rows_after[table.name],
+            run[table].last_commit().rows,
         )
         for table, counted in counts.items()
     ]
-    return small_frame(run.spark, rows, LOAD_LOG.ddl).hint("rebalance")
+    return small_frame(run.spark, rows, LOAD_LOG.ddl).coalesce(1)
 
 
 @dataclass(frozen=True)
@@ -254,26 +275,26 @@ class _DailyLoad:
             self.as_of,
             stored.highest(),
         )
-        stored.replace_slices(versions, CURRENT_VERSIONS)
+        run_day = F.lit(self.as_of.toordinal()).alias("run_day")
+        stored.replace_slices(versions, CURRENT_VERSIONS, [run_day])
 
     def _album_stats(self) -> None:
+        days = self._pending_days(FACT_ALBUM_STATS)
         rows = facts.load_fact_album_stats(
-            self._pending_days(FACT_ALBUM_STATS),
+            days,
             self.source[ALBUM_LINKS],
             self.source[MEDIAFILES],
             self.store.read(DIM_ALBUM),
             self.store.read(DIM_DATE),
         )
-        self.store[FACT_ALBUM_STATS].append(rows)
+        append_snapshot(self.store, FACT_ALBUM_STATS, rows, days)
 
     def _mediafile_activity(self) -> None:
+        days = self._pending_days(FACT_MEDIAFILE_ACTIVITY)
         rows = facts.load_fact_mediafile_activity(
-            self._pending_days(FACT_MEDIAFILE_ACTIVITY),
-            self.source[MEDIAFILES],
-            self.store.read(DIM_USER),
-            self.store.read(DIM_DATE),
+            days, self.source[MEDIAFILES], self.store.read(DIM_USER), self.store.read(DIM_DATE)
         )
-        self.store[FACT_MEDIAFILE_ACTIVITY].append(rows)
+        append_snapshot(self.store, FACT_MEDIAFILE_ACTIVITY, rows, days)
 
     def _duplicates(self) -> None:
         stored, date_key = self.store[FACT_DUPLICATES], self._run_date_key()
@@ -284,18 +305,23 @@ class _DailyLoad:
             self.store.read(DIM_USER),
             self.store.read(DIM_MEDIAFILE),
             date_key,
+            stored.highest(),
         )
-        stored.replace_slices(rows, [date_key])
+        metrics = [F.count_if("is_swapped").alias("swapped")]
+        if swapped := stored.replace_slices(rows, [date_key], metrics)["swapped"]:
+            log.warning("%d pairs with a repaired file hold the second file's key first.", swapped)
 
     def _tagging_activity(self) -> None:
         stored, date_key = self.store[FACT_TAGGING_ACTIVITY], self._run_date_key()
-        earlier, bridge = stored.read_slices([date_key]), self.store.read(TAG_BRIDGE)
+        earlier, bridge = stored.read_slices([date_key]), _bridge_since(self.store, self.as_of)
         metrics = [
             F.lit(earlier.count()).alias("deleted"),
             F.count_if(F.col("event_type") == TAG_ADDED).alias("tags_added"),
             F.count_if(F.col("event_type") == TAG_REMOVED).alias("tags_removed"),
         ]
-        events = facts.load_fact_tagging_activity(earlier, bridge, self.as_of, date_key)
+        events = facts.load_fact_tagging_activity(
+            earlier, bridge, self.as_of, date_key, stored.highest()
+        )
         stored.replace_slices(events, [date_key], metrics)
 
     def _pending_days(self, fact: Table) -> DaySpan:

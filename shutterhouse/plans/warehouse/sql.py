@@ -170,7 +170,7 @@ pair_fact AS (
     WHERE greatest(known_since, a.loaded_on, b.loaded_on) <= pair.extract_date
 )"""
 
-_WHOLE_WAREHOUSE = f"""{runs_of(*ALL_SOURCES)}, {KNOWN_USERS}, {CALENDAR}, {LOADED_FILES},
+WHOLE_WAREHOUSE = f"""{runs_of(*ALL_SOURCES)}, {KNOWN_USERS}, {CALENDAR}, {LOADED_FILES},
 {LOADED_ALBUMS}, {LOADED_TAGS}, {PREFERENCE_HISTORY}, {BRIDGE}, {ALBUM_FACT}, {ACTIVITY_FACT},
 {PAIR_FACT}, {TAGGING_FACT},
 table_names(table_name) AS (
@@ -259,7 +259,7 @@ FROM bridge WHERE NOT is_current
 """
 
 LOAD_METRICS = f"""
-WITH {_WHOLE_WAREHOUSE},
+WITH {WHOLE_WAREHOUSE},
 alterations(table_name, run_date) AS (
     (SELECT 'dim_user', extract_date FROM app_users
      QUALIFY (email, display_name)
@@ -280,7 +280,7 @@ LEFT JOIN altered USING (run_date, table_name)
 """
 
 FACT_CONTROL_TOTALS = f"""
-WITH {_WHOLE_WAREHOUSE},
+WITH {WHOLE_WAREHOUSE},
 measures(table_name, full_date, measure) AS (
     SELECT 'fact_album_stats', full_date, mediafile_count FROM album_fact
     UNION ALL SELECT 'fact_mediafile_activity', full_date, total_files FROM activity_fact
@@ -291,8 +291,21 @@ SELECT table_name, full_date, count(*) AS row_count, sum(measure)::BIGINT AS mea
 FROM measures GROUP BY ALL
 """
 
+FACT_ROWS = f"""
+WITH {WHOLE_WAREHOUSE}
+SELECT 'fact_album_stats' AS table_name, full_date, album_id AS source_id, 0 AS other_id,
+       extract_date AS loaded_on
+FROM album_fact
+UNION ALL SELECT 'fact_mediafile_activity', full_date, user_id, 0, extract_date FROM activity_fact
+UNION ALL
+SELECT 'fact_duplicate_mediafiles', full_date, mediafile_1_id, mediafile_2_id, full_date
+FROM pair_fact
+UNION ALL
+SELECT 'fact_tagging_activity', full_date, mediafile_id, tag_id, full_date FROM tagging_fact
+"""
+
 AUDIT_OF_SOUND_LOAD = f"""
-WITH {_WHOLE_WAREHOUSE}
+WITH {WHOLE_WAREHOUSE}
 SELECT table_name, kind,
        (SELECT count(*) FROM insertions WHERE table_name = checked.table_name) AS rows_checked,
        CASE WHEN table_name = 'dim_user' AND kind = 'unique' THEN (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shutterhouse.frames import union_all
 from shutterhouse.operators.calendar import with_full_date
 from shutterhouse.plans.warehouse.dimensions import keys_of
 from shutterhouse.schemas.collections import Collection
@@ -29,6 +30,14 @@ from shutterhouse.sources.store import Store
 
 _DIMENSION_OF = {"user": DIM_USER, "mediafile": DIM_MEDIAFILE, "album": DIM_ALBUM, "tag": DIM_TAG}
 
+# The measure that is summed as each fact's control total.
+_CONTROL_MEASURES = {
+    FACT_ALBUM_STATS: "mediafile_count",
+    FACT_MEDIAFILE_ACTIVITY: "total_files",
+    FACT_DUPLICATES: "duplicate_pair_count",
+    FACT_TAGGING_ACTIVITY: "event_count",
+}
+
 
 def resolve_keys(rows: DataFrame, warehouse: Store) -> DataFrame:
     """Add the `full_date` or source id behind each date, user, file, album and tag key."""
@@ -66,19 +75,19 @@ def tag_versions(warehouse: Store) -> DataFrame:
     )
 
 
-def album_stats(warehouse: Store) -> DataFrame:
-    """Return the daily album snapshot."""
+def album_stats(warehouse: Store, *also: str) -> DataFrame:
+    """Return the daily album snapshot. Here and below, `also` names further stored columns."""
     fact = resolve_keys(warehouse.read(FACT_ALBUM_STATS), warehouse)
-    return fact.select("album_id", "full_date", *ALBUM_MEASURES)
+    return fact.select("album_id", "full_date", *ALBUM_MEASURES, *also)
 
 
-def mediafile_activity(warehouse: Store) -> DataFrame:
+def mediafile_activity(warehouse: Store, *also: str) -> DataFrame:
     """Return the daily user snapshot."""
     fact = resolve_keys(warehouse.read(FACT_MEDIAFILE_ACTIVITY), warehouse)
-    return fact.select("user_id", "full_date", *ACTIVITY_MEASURES)
+    return fact.select("user_id", "full_date", *ACTIVITY_MEASURES, *also)
 
 
-def duplicate_pairs(warehouse: Store) -> DataFrame:
+def duplicate_pairs(warehouse: Store, *also: str) -> DataFrame:
     """Return the duplicate pairs that stood on each run date, the smaller file id first."""
     fact = resolve_keys(warehouse.read(FACT_DUPLICATES), warehouse)
     files = warehouse.read(DIM_MEDIAFILE)
@@ -91,15 +100,46 @@ def duplicate_pairs(warehouse: Store) -> DataFrame:
         F.greatest("file_1", "file_2").alias("mediafile_2_id"),
         "user_id",
         "duplicate_pair_count",
+        *also,
     )
 
 
-def tagging_events(warehouse: Store) -> DataFrame:
+def tagging_events(warehouse: Store, *also: str) -> DataFrame:
     """Return the tagging events, each with the day on which its version of the link started."""
     versions = warehouse.read(TAG_BRIDGE).selectExpr(
         "id AS bridge_tag_key", "mediafile_key", "tag_key", "start_date AS version_start"
     )
     events = warehouse.read(FACT_TAGGING_ACTIVITY).join(versions, "bridge_tag_key")
     return resolve_keys(events, warehouse).select(
-        "full_date", "mediafile_id", "tag_id", "event_type", "version_start", "event_count"
+        "full_date", "mediafile_id", "tag_id", "event_type", "version_start", "event_count", *also
+    )
+
+
+def fact_ids(warehouse: Store) -> DataFrame:
+    """Return the `id` of every fact row, beside its day and the one or two source ids it is about."""
+    subjects = {
+        FACT_ALBUM_STATS: (album_stats, "album_id", "0L"),
+        FACT_MEDIAFILE_ACTIVITY: (mediafile_activity, "user_id", "0L"),
+        FACT_DUPLICATES: (duplicate_pairs, "mediafile_1_id", "mediafile_2_id"),
+        FACT_TAGGING_ACTIVITY: (tagging_events, "mediafile_id", "tag_id"),
+    }
+    return union_all(
+        view(warehouse, "id")
+        .selectExpr(f"'{fact.name}'", "full_date", *ids, "id")
+        .toDF("table_name", "full_date", "source_id", "other_id", "id")
+        for fact, (view, *ids) in subjects.items()
+    )
+
+
+def control_totals(warehouse: Store) -> DataFrame:
+    """Return each fact's `row_count` and `measure_total` per day."""
+    measures = union_all(
+        warehouse.read(fact).selectExpr(f"'{fact.name}' AS table_name", "date_key", f"{name} AS m")
+        for fact, name in _CONTROL_MEASURES.items()
+    )
+    totals = measures.groupBy("table_name", "date_key").agg(
+        F.count("*").alias("row_count"), F.sum("m").alias("measure_total")
+    )
+    return with_full_date(totals, warehouse.read(DIM_DATE)).select(
+        "table_name", "full_date", "row_count", "measure_total"
     )

@@ -27,7 +27,7 @@ LOAD_LOG = Table(
     },
 )
 
-# One row per row that the last audit found at fault; `record` holds its values as JSON.
+# One row per row that an audit found at fault; `record` holds its values as JSON.
 VIOLATIONS = Table(
     "violations",
     {
@@ -35,7 +35,9 @@ VIOLATIONS = Table(
         "kinds": "array<string>",
         "checks": "array<string>",
         "record": "string",
+        "found_on": "date",
     },
+    partition_by="found_on",
 )
 
 # One row per row that lacks required values.

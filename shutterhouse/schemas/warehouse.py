@@ -1,6 +1,6 @@
 """The warehouse: six dimensions, the tag bridge and four facts.
 
-Dimensions and the bridge have a surrogate key `id`; a fact row is identified by its grain. A `*_id`
+Every table has a surrogate key `id`, and a fact row is also identified by its grain. A `*_id`
 column holds an operational id and a `*_key` column the `id` of another warehouse table. Facts are
 stored by day and versioned tables by `is_current`, so that a run never rewrites closed history.
 """
@@ -132,8 +132,8 @@ TAG_BRIDGE = Table(
 
 FACT_ALBUM_STATS = Table(
     "fact_album_stats",
-    {"album_key": "bigint", "date_key": "bigint"} | dict.fromkeys(ALBUM_MEASURES, "bigint"),
-    unique=(unique("album_key", "date_key"),),
+    dict.fromkeys(("id", "album_key", "date_key", *ALBUM_MEASURES), "bigint"),
+    unique=(unique("album_key", "date_key"), PRIMARY_KEY),
     rules=_not_negative(ALBUM_MEASURES),
     foreign_keys=(ForeignKey("album_key", DIM_ALBUM), ForeignKey("date_key", DIM_DATE)),
     partition_by="date_key",
@@ -141,8 +141,8 @@ FACT_ALBUM_STATS = Table(
 
 FACT_MEDIAFILE_ACTIVITY = Table(
     "fact_mediafile_activity",
-    {"date_key": "bigint", "user_key": "bigint"} | dict.fromkeys(ACTIVITY_MEASURES, "bigint"),
-    unique=(unique("date_key", "user_key"),),
+    dict.fromkeys(("id", "date_key", "user_key", *ACTIVITY_MEASURES), "bigint"),
+    unique=(unique("date_key", "user_key"), PRIMARY_KEY),
     rules=_not_negative(ACTIVITY_MEASURES),
     foreign_keys=(ForeignKey("date_key", DIM_DATE), ForeignKey("user_key", DIM_USER)),
     partition_by="date_key",
@@ -151,13 +151,14 @@ FACT_MEDIAFILE_ACTIVITY = Table(
 FACT_DUPLICATES = Table(
     "fact_duplicate_mediafiles",
     {
+        "id": "bigint",
         "date_key": "bigint",
         "user_key": "bigint",
         "mediafile1_key": "bigint",
         "mediafile2_key": "bigint",
         "duplicate_pair_count": "bigint",
     },
-    unique=(unique("date_key", "mediafile1_key", "mediafile2_key"),),
+    unique=(unique("date_key", "mediafile1_key", "mediafile2_key"), PRIMARY_KEY),
     rules={
         "pair_count_positive": "duplicate_pair_count >= 1",
         "smaller_key_first": "mediafile1_key < mediafile2_key",
@@ -175,12 +176,13 @@ FACT_DUPLICATES = Table(
 FACT_TAGGING_ACTIVITY = Table(
     "fact_tagging_activity",
     {
+        "id": "bigint",
         "date_key": "bigint",
         "bridge_tag_key": "bigint",
         "event_type": "string",
         "event_count": "bigint",
     },
-    unique=(unique("date_key", "bridge_tag_key", "event_type"),),
+    unique=(unique("date_key", "bridge_tag_key", "event_type"), PRIMARY_KEY),
     rules={"event_count_positive": "event_count >= 1"},
     foreign_keys=(ForeignKey("date_key", DIM_DATE), ForeignKey("bridge_tag_key", TAG_BRIDGE)),
     defaults={"event_count": 1},

@@ -88,6 +88,7 @@ EXACT_RESULTS = [
     ExactResult(upkeep.merge_tag_variants, upkeep_sql.MERGED_TAG_GROUPS),
     ExactResult(upkeep.export_name_lists, upkeep_sql.EXPORTED_NAME_LISTS),
     ExactResult(reports.activity_calendar_rollup, reports_sql.ACTIVITY_PER_PERIOD),
+    ExactResult(reports.monthly_user_mart, reports_sql.MONTHLY_USERS),
     ExactResult(reports.preferences_at_upload, reports_sql.PREFERENCES_AT_UPLOAD),
     ExactResult(reports.preference_adoption_daily, reports_sql.DAILY_PREFERENCE_ADOPTION),
     ExactResult(reports.tag_usage_as_of, reports_sql.TOP_TAGS_PER_RUN),

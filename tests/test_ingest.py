@@ -2,9 +2,12 @@
 
 import pytest
 
-from shutterhouse.errors import ConstraintError, LoadStopped
+from shutterhouse.errors import ConstraintError, LoadStopped, MissingFeedError
 from shutterhouse.plans.ingest import jobs, merges
 from shutterhouse.plans.ingest.run import run_deliveries, run_ingest
+from shutterhouse.plans.ingest.waiting import WAITING
+from shutterhouse.plans.installation import run_day
+from shutterhouse.plans.warehouse.run import run_warehouse
 from shutterhouse.schemas.feeds import FEEDS, LIST_FEED, MEDIAFILE_FEED, QUARANTINE
 from shutterhouse.schemas.operational import (
     ALBUM_LINKS,
@@ -125,3 +128,52 @@ def test_a_restarted_delivery_stores_and_quarantines_each_row_once(spark, tmp_pa
     for _ in range(2):
         assert run_deliveries(Store(spark, store.root), feeds).count() == 8
         assert sizes() == [1, 1, 1]
+
+
+def test_one_feed_alone_writes_only_its_tables_and_quarantines_once(spark, tmp_path):
+    path, store = tmp_path / "any name.txt", Store(spark, str(tmp_path / "target"))
+    path.write_text(gallery.FEED_TEXTS[MEDIAFILE_FEED] + "short,row\n")
+    for inserted in (4, 0):
+        totals = run_ingest(spark, {MEDIAFILE_FEED: str(path)}, store.root, LOAD_TIME)
+        assert sum(count for (count,) in rows_of(totals, "rows_inserted")) == inserted
+        assert store.read(QUARANTINE).count() == 4
+    written = {folder.name for folder in (tmp_path / "target").iterdir()}
+    assert written == {USERS.name, MEDIAFILES.name, QUARANTINE.name}
+
+
+def test_a_missing_feed_is_refused_before_anything_is_written(spark, feed_dir, tmp_path):
+    one_missing = {MEDIAFILE_FEED: f"{feed_dir}/feed_mediafiles.csv", LIST_FEED: f"{tmp_path}/none"}
+    for delivery in ({}, str(tmp_path), one_missing):
+        with pytest.raises(MissingFeedError):
+            run_ingest(spark, delivery, str(tmp_path), LOAD_TIME)
+    assert not list(tmp_path.iterdir())
+
+
+def test_only_unmatched_rows_wait_and_those_that_expire_are_reported(spark, tmp_path):
+    lists = [(url, "Trip", None, gallery.SECOND) for url in ("u/1", "u/2", "u/3")]
+    rows = {
+        MEDIAFILE_FEED: [
+            (1, "Ann", "a@x.test", "u/1", "t", None, "2024-01-02", gallery.SECOND),
+            (2, "Ann", "a@x.test", "u/2", "t", None, "2024-01-02", gallery.THIRD),
+        ],
+        LIST_FEED: [*lists, ("u/4", "Trip", None, gallery.FOURTH)],
+    }
+    feeds = {feed: table_frame(spark, feed, rows.get(feed, [])) for feed in FEEDS}
+    store = Store(spark, str(tmp_path))
+    run_deliveries(store, feeds, retry_days=1)
+    assert [commit.rows for commit in store[WAITING[LIST_FEED]].history()] == [2, 1, 1]
+    assert store.read(ALBUM_LINKS).count() == 2
+    ((reason, record),) = rows_of(store.read(QUARANTINE), "reason", "record")
+    assert reason == "never_matched" and "u/3" in record
+
+
+def test_a_day_reuses_no_id_and_loads_nothing_after_a_failed_import(spark, tmp_path):
+    operational, warehouse = str(tmp_path / "operational"), str(tmp_path / "warehouse")
+    deleted_since = {MEDIAFILES: [(2**40, *gallery.FILES[0][1:])]}
+    run_warehouse(gallery.source(spark, deleted_since), warehouse, gallery.THIRD, epoch=gallery.EPOCH)
+    (tmp_path / "files.csv").write_text('h\nDi,d@x.test,u/8,t,,"2024\nDi,d@x.test,u/9,t,,2024-01-04')
+    day = (spark, {MEDIAFILE_FEED: f"{tmp_path}/files.csv"}, operational, warehouse)
+    with pytest.raises(ConstraintError, match="malformed"):
+        run_day(*day, gallery.FIFTH, strict=True)
+    inserted = dict(rows_of(run_day(*day, gallery.FOURTH), "table_name", "rows_inserted"))
+    assert inserted["dim_user"] == inserted["dim_mediafile"] == 1

@@ -1,14 +1,17 @@
 """The daily load over several runs, on a library small enough to work out by hand."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shutterhouse.errors import RunOrderError
 from shutterhouse.operators.audit import find_violations
 from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.plans.reports.warehouse import user_overview
-from shutterhouse.plans.warehouse import corrections, views
+from shutterhouse.plans.warehouse import corrections, erasure, jobs, sql, views
 from shutterhouse.plans.warehouse.run import load_tables, run_warehouse
 from shutterhouse.schemas.collections import ALBUM
 from shutterhouse.schemas.logs import LOAD_LOG, VIOLATIONS
@@ -25,12 +28,14 @@ from shutterhouse.schemas.warehouse import (
     FACT_DUPLICATES,
     FACT_MEDIAFILE_ACTIVITY,
     FACT_TAGGING_ACTIVITY,
+    FACTS,
     TAG_BRIDGE,
     WAREHOUSE_TABLES,
 )
-from shutterhouse.sources.store import Store
+from shutterhouse.sources.store import Store, StoredTable
+from shutterhouse.workspace import scratch_space
 from tests.gallery import EPOCH, FIFTH, FILES, FOURTH, ROWS, SECOND, THIRD, source
-from tests.helpers import rows_of, utc
+from tests.helpers import JOB_FAILURE, rows_of, run_sql, utc
 
 FLIPPED = {PREFERENCES: [(9, 1, False, False)]}
 
@@ -146,15 +151,80 @@ def test_an_earlier_date_is_refused(spark, warehouse):
         run_warehouse(source(spark), warehouse.root, FOURTH, epoch=EPOCH)
 
 
-def test_repeating_a_run_changes_no_row_or_key(spark, warehouse):
-    before = {table: rows_of(warehouse.read(table)) for table in WAREHOUSE_TABLES}
+def test_repeating_a_run_changes_nothing_but_the_ids_of_its_events(spark, warehouse):
+    def contents():
+        tables = warehouse.read_all(WAREHOUSE_TABLES)
+        tables[FACT_TAGGING_ACTIVITY] = tables[FACT_TAGGING_ACTIVITY].drop("id")
+        return {table: rows_of(rows) for table, rows in tables.items()}
+
+    before, events = contents(), warehouse[FACT_TAGGING_ACTIVITY]
+    used = events.highest()
     run_warehouse(source(spark, LATER), warehouse.root, FIFTH, epoch=EPOCH, audit=False)
-    assert {table: rows_of(warehouse.read(table)) for table in WAREHOUSE_TABLES} == before
+    assert contents() == before
+    assert min(rows_of(events.read_last_write(), "id")) > (used,)
+    assert all(warehouse[t].last_commit().rows == len(rows) for t, rows in before.items())
+
+
+def test_a_late_run_opens_no_old_fact_and_no_closed_history(spark, empty, monkeypatch):
+    for run_date, changed in {THIRD: None, FOURTH: FLIPPED}.items():
+        run_warehouse(source(spark, changed), empty.root, run_date, epoch=EPOCH, audit=False)
+    history = {
+        folder
+        for table in WAREHOUSE_TABLES
+        for folder in empty[table].last_commit().folders
+        if table in FACTS or folder.endswith("is_current=false")
+    }
+    opened, read = set(), StoredTable._read
+    monkeypatch.setattr(StoredTable, "_read", lambda t, names: opened.update(names) or read(t, names))
+    run_warehouse(source(spark, LATER), empty.root, FIFTH, epoch=EPOCH)
+    assert len(history) > 10 and opened and not opened & history
+
+
+def test_a_backfill_writes_one_file_for_each_small_day(spark, sample_dir):
+    files = [f for f in jobs.load_fact_album_stats(spark, sample_dir).inputFiles() if "fact_" in f]
+    assert len(files) == len({Path(name).parent.name for name in files}) > 50
+
+
+def test_fact_rows_keep_their_ids(spark, sample_dir):
+    found, expected = jobs.load_fact_row_ids(spark, sample_dir), run_sql(sql.FACT_ROWS, sample_dir)
+    assert rows_of(found, *expected.column_names) == rows_of(expected)
+    for name, rows in found.toArrow().to_pandas().groupby("table_name"):
+        assert rows.id.is_unique and rows.first_id.is_unique and rows.first_id.min() > 0
+        assert rows.sort_values("first_id").loaded_on.is_monotonic_increasing
+        rerun = (rows.loaded_on == rows.loaded_on.max()) & (name == FACT_TAGGING_ACTIVITY.name)
+        assert (rows.id == rows.first_id)[~rerun].all() and (rows.id > rows.first_id.max())[rerun].all()
+
+
+def text_in_files(folder):
+    tables = (pq.ParquetFile(path).read() for path in Path(folder).rglob("*.parquet"))
+    return "".join(str(table.to_pylist()) for table in tables)
+
+
+def test_nothing_of_a_departed_user_is_left_outside_the_listed_folders(spark, empty):
+    for run_date, changed in {THIRD: None, FOURTH: LATER, FIFTH: LATER}.items():
+        run_warehouse(source(spark, changed), empty.root, run_date, epoch=EPOCH)
+    for folder in erasure.erase_departed(empty, source(spark, LATER)[USERS].where("id <> 4")):
+        shutil.rmtree(folder)
+    stored = text_in_files(empty.root)
+    assert "b@x.test" in stored and not any(gone in stored for gone in ("c@x.test", "Cy", "Di"))
+    assert rows_of(empty.read(VIOLATIONS), "found_on") == [(FOURTH,)] * 2 + [(FIFTH,)] * 2
+
+
+def test_the_erasing_job_leaves_only_the_erased_dimension(spark, sample_dir):
+    with scratch_space(spark):
+        files = jobs.anonymize_departed_users(spark, sample_dir).inputFiles()
+        left = Path(files[0].removeprefix("file://")).parents[3].rglob("*.parquet")
+        assert len(list(left)) == len(files)
+
+
+def test_a_reversed_pair_fails_the_load(spark, empty):
+    with pytest.raises(JOB_FAILURE, match="smaller_file_first"):
+        load_tables(empty, source(spark, {DUPLICATES: [(1, 4, 1)]}), THIRD, [FACT_DUPLICATES])
 
 
 def test_a_failed_run_must_be_finished_and_keeps_what_it_stored(spark, empty):
     self_pair = {DUPLICATES: [(1, 4, 4)]}
-    with pytest.raises(PySparkException, match="smaller_key_first"):
+    with pytest.raises(JOB_FAILURE, match="smaller_key_first"):
         run_warehouse(source(spark, self_pair), empty.root, THIRD, epoch=EPOCH)
     assert empty.read(FACT_DUPLICATES).isEmpty() and empty.read(LOAD_LOG).isEmpty()
     with pytest.raises(RunOrderError, match="unfinished"):
@@ -209,5 +279,6 @@ def test_a_repaired_file_can_be_paired(spark, empty):
         ("dim_mediafile", 1, True)
     ]
     assert corrections.repair_gaps(empty, source(spark), THIRD).isEmpty()
-    load_tables(empty, source(spark), FOURTH, [FACT_DUPLICATES], epoch=EPOCH)
+    counts = load_tables(empty, source(spark), FOURTH, [FACT_DUPLICATES], epoch=EPOCH)
+    assert counts[FACT_DUPLICATES]["swapped"] == 1
     assert rows_of(views.duplicate_pairs(empty)) == [(FOURTH, 1, 4, 1, 1)]
