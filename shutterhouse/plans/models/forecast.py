@@ -2,75 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shutterhouse.plans.models.linear import LinearModel, fit
 
 PERIOD_DAYS = 14
 
-# How many earlier periods serve as training examples.
-_TRAINING_PERIODS = 4
-
-_LOOKBACK_DAYS = (PERIOD_DAYS, 28, 56, 112, 365)
+_LOOKBACK_PERIODS = (1, 2, 4, 8, 26)
 
 _FEATURES = (
-    *(f"ln(1 + uploads_{days})" for days in _LOOKBACK_DAYS),
-    *(f"ln(1 + active_{days})" for days in _LOOKBACK_DAYS),
+    *(f"ln(1 + uploads_{periods})" for periods in _LOOKBACK_PERIODS),
+    *(f"ln(1 + active_{periods})" for periods in _LOOKBACK_PERIODS),
     "ln(days_idle)",
     "ln(days_known)",
-    f"ln(1 + {PERIOD_DAYS} * uploads_365 / (least(days_known, 365) + 28))",
-    f"ln(1 + {PERIOD_DAYS} * active_365 / (least(days_known, 365) + 28))",
+    f"ln(1 + {PERIOD_DAYS} * uploads_26 / (least(days_known, 364) + 28))",
+    f"ln(1 + {PERIOD_DAYS} * active_26 / (least(days_known, 364) + 28))",
 )
 
 
-def histories(daily: DataFrame, starts: Sequence[date]) -> DataFrame:
-    """Summarise each user's daily uploads before each of `starts`, with the `actual_uploads` after.
+def histories(daily: DataFrame, start: date) -> DataFrame:
+    """Summarise each user's uploads before every `period`, beside its `actual_uploads`.
 
-    A user appears for a start only if they had uploaded before it.
+    Period 0 begins on `start`. A user has a row for each period after that of their first upload,
+    up to period 0, so the windows run over no more rows than the calendar has periods.
     """
-    days_before = F.col("days_before")
+    offset = F.datediff("full_date", F.lit(start))
+    busy = (
+        daily.where(offset < PERIOD_DAYS)
+        .groupBy("user_id", F.floor(offset / PERIOD_DAYS).alias("period"))
+        .agg(
+            F.sum("uploads").alias("uploads"),
+            F.count("*").alias("active"),
+            F.min(offset).alias("first_day"),
+            F.max(offset).alias("last_day"),
+        )
+    )
+    periods = busy.groupBy("user_id").agg(F.expr("explode(sequence(min(period), 0)) AS period"))
+    timeline = Window.partitionBy("user_id").orderBy("period")
+    past, begins = timeline.rowsBetween(Window.unboundedPreceding, -1), F.col("period") * PERIOD_DAYS
 
-    def total(within: tuple[int, int]) -> Column:
-        return F.sum(F.when(days_before.between(*within), F.col("uploads")).otherwise(0))
+    def recent(measure: str, count: int) -> Column:
+        return F.sum(measure).over(timeline.rowsBetween(-count, -1)).alias(f"{measure}_{count}")
 
     return (
-        daily.withColumn("start", F.explode(F.lit(list(starts))))
-        .withColumn("days_before", F.datediff("start", "full_date"))
-        .groupBy("user_id", "start")
-        .agg(
-            *(total((1, days)).alias(f"uploads_{days}") for days in _LOOKBACK_DAYS),
-            *(
-                F.count_if(days_before.between(1, days)).alias(f"active_{days}")
-                for days in _LOOKBACK_DAYS
-            ),
-            F.min(F.when(days_before > 0, days_before)).alias("days_idle"),
-            F.max(days_before).alias("days_known"),
-            total((1 - PERIOD_DAYS, 0)).alias("actual_uploads"),
+        periods.join(busy, ["user_id", "period"], "left")
+        .fillna(0, ["uploads", "active"])
+        .select(
+            *("user_id", "period", F.col("uploads").alias("actual_uploads")),
+            *(recent(name, count) for name in ("uploads", "active") for count in _LOOKBACK_PERIODS),
+            (begins - F.max("last_day").over(past)).alias("days_idle"),
+            (begins - F.min("first_day").over(past)).alias("days_known"),
         )
         .where("days_known > 0")
     )
 
 
 def train(daily: DataFrame, start: date) -> LinearModel:
-    """Learn from the periods that ended before `start`. No later upload is looked at."""
-    earlier = [
-        start - timedelta(days=PERIOD_DAYS * (back + 1)) for back in range(_TRAINING_PERIODS)
-    ]
-    examples = histories(daily.where(F.col("full_date") < start), earlier).drop("user_id", "start")
+    """Learn from all periods that ended before `start`. No later upload is looked at."""
+    examples = histories(daily.where(F.col("full_date") < start), start).where("period < 0")
     estimator = LinearRegression(regParam=1e-3, solver="normal")
-    return fit(estimator, examples, _FEATURES, "ln(1 + actual_uploads)")
+    return fit(estimator, examples.drop("user_id", "period"), _FEATURES, "ln(1 + actual_uploads)")
 
 
 def predict(model: LinearModel, daily: DataFrame, start: date) -> DataFrame:
     """Forecast the period that begins on `start`, beside the one before and what really came."""
-    return histories(daily, [start]).select(
+    current = histories(daily, start).where("period = 0")
+    return current.select(
         "user_id",
-        F.col(f"uploads_{PERIOD_DAYS}").alias("previous_uploads"),
+        F.col("uploads_1").alias("previous_uploads"),
         "actual_uploads",
         F.expm1(F.greatest(model.value(), F.lit(0.0))).alias("forecast_uploads"),
     )

@@ -1,24 +1,30 @@
 """Tag suggestions from the vocabularies of similar users, without ever pairing users or names.
 
-A user joins one circle for each of their few most widely used names. The model is each circle's
-most common names, and a name's score is its share summed over the user's circles. The work is
-linear in the number of tags. Every name that no circle vouches for competes on popularity, so each
-user gets a full list as long as there are names they lack.
+Implicit matrix factorisation learns each user's taste from every tag there is. A user then belongs
+to three circles: those of a like taste, those with the same rarest shared name, and everyone. A
+name's score is its highest share of holders in any of these.
+
+Each circle ranks all of its names once. A user with n names finds their best lacking ones within
+the first n + `places` of a ranking, so the top of the list is exact and the work stays linear.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.operators.keys import assign_keys
 from shutterhouse.operators.ranking import top_per_group
 from shutterhouse.workspace import materialize
 
-_CIRCLES_PER_USER = 4
-_NAMES_PER_CIRCLE = 40
+# Circles are numbered: a name's by its rank, everyone's 0, and those of a taste below that.
+_EVERYONE = 0
 
 # Added to a circle's size, so that a tiny circle's shares count for less.
 _PRIOR_MEMBERS = 10
@@ -34,21 +40,25 @@ class Suggestions:
     popular: DataFrame
 
 
-def suggest_tags(tags: DataFrame, places: int = 10) -> Suggestions:
+def suggest_tags(tags: DataFrame, places: int = 10, tastes: int = 64, seed: int = 1) -> Suggestions:
     """Suggest to each owner of tags the `places` best names that they do not have yet."""
     vocabulary = tags.select("user_id", "name").distinct()
     ranked = assign_keys(vocabulary.groupBy("name").count(), [F.desc("count"), "name"])
-    ranked = ranked.selectExpr("name", "id AS rank")
+    ranked = ranked.selectExpr("name", "id AS rank", "count > 1 AS is_shared")
     owned = materialize(vocabulary.join(ranked, "name").drop("name"), "owned-ranks")
-
-    popular = materialize(_best_lacking_ranks(owned, places), "popular")
-    vouched = _circle_scores(owned).join(owned, ["user_id", "rank"], "left_anti")
-    scored = (
-        vouched.unionByName(popular.selectExpr("user_id", "rank", "0D AS score"))
-        .groupBy("user_id", "rank")
-        .agg(F.sum(F.col("score").cast("decimal(12, 9)")).alias("score"))
+    users = owned.groupBy("user_id").agg(
+        (F.count("*") + places).alias("reach"),
+        F.expr("max(rank) FILTER (WHERE is_shared) AS rarest"),
     )
+    users = materialize(assign_keys(users, ["user_id"]), "users")
+
+    circles = F.explode(F.array_compact(F.array(F.lit(_EVERYONE), "rarest", -1 - F.col("taste"))))
+    members = users.join(_tastes(owned, users, tastes, seed), "id", "left")
+    members = materialize(members.select("user_id", "reach", circles.alias("circle")), "circles")
+    lacking = materialize(_best_lacking(owned, members), "lacking")
+    scored = lacking.groupBy("user_id", "rank").agg(F.max("share").alias("score"))
     learned = top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], places)
+    popular = top_per_group(lacking.where(f"circle = {_EVERYONE}"), ["user_id"], ["rank"], places)
     return Suggestions(
         *(
             rows.join(ranked, "rank").select("user_id", "place", "name")
@@ -64,29 +74,40 @@ def with_adoption(suggestions: DataFrame, later_tags: DataFrame) -> DataFrame:
     return checked.select(*suggestions.columns, "adopted")
 
 
-def _circle_scores(owned: DataFrame) -> DataFrame:
-    circles = top_per_group(owned, ["user_id"], ["rank"], _CIRCLES_PER_USER)
-    circles = materialize(circles.selectExpr("user_id", "rank AS circle"), "circles")
-    holders = circles.join(owned, "user_id").groupBy("circle", "rank").count()
-    common = top_per_group(holders, ["circle"], [F.desc("count"), "rank"], _NAMES_PER_CIRCLE)
-    # All members hold the circle's own name, so the highest count is the circle's size.
-    members = F.max("count").over(Window.partitionBy("circle"))
-    shares = common.select(
-        "circle", "rank", (F.col("count") / (members + _PRIOR_MEMBERS)).alias("score")
+def _tastes(owned: DataFrame, users: DataFrame, tastes: int, seed: int) -> DataFrame:
+    """Factorise who has which name, and cluster the directions of the users' factors."""
+    if users.isEmpty():
+        return users.selectExpr("id", "0 AS taste")
+    blocks = owned.sparkSession.sparkContext.defaultParallelism
+    factorisation = ALS(
+        rank=32, maxIter=5, regParam=0.5, implicitPrefs=True, alpha=5.0, seed=seed
+    ).setNumBlocks(blocks)
+    held = owned.join(users, "user_id").selectExpr("id AS user", "rank AS item", "1F AS rating")
+    factors = materialize(factorisation.fit(held).userFactors, "factors")
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(
+        factors.select("id", array_to_vector("features").alias("factors"))
     )
-    return circles.join(materialize(shares, "circle-shares"), "circle").drop("circle")
-
-
-def _best_lacking_ranks(owned: DataFrame, places: int) -> DataFrame:
-    """Find each user's most popular lacking names: with n names, these rank within n + `places`."""
-    blocks = (
-        owned.groupBy("user_id")
-        .agg((F.count("*") + places).alias("reach"))
-        .selectExpr("*", f"explode(sequence(1L, reach, {_RANKS_PER_BLOCK}L)) AS start")
+    tastes = directions.select("features").distinct().limit(tastes).count()
+    if tastes < 2:
+        return users.selectExpr("id", "0 AS taste")
+    clusters = KMeans(k=tastes, maxIter=10, predictionCol="taste", seed=seed).fit(directions)
+    return clusters.transform(directions).select("id", "taste")
+
+
+def _best_lacking(owned: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each member the top names of their circles that they lack, with each one's `share`."""
+    holders = members.join(owned, "user_id").groupBy("circle", "rank").count()
+    listed = materialize(assign_keys(holders, ["circle", F.desc("count"), "rank"]), "rankings")
+    extents = listed.groupBy("circle").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    sizes = members.groupBy("circle").agg(F.count("*").alias("members"))
+    block_end = f"least(start + {_RANKS_PER_BLOCK - 1}, last)"
+    return (
+        members.join(materialize(extents.join(sizes, "circle"), "circle-sizes"), "circle")
+        .withColumn("last", F.expr("least(last, first + reach - 1)"))
+        .withColumn("start", F.expr(f"explode(sequence(first, last, {_RANKS_PER_BLOCK}L))"))
         .repartition("user_id", "start")
+        .selectExpr("user_id", "members", f"explode(sequence(start, {block_end})) AS id")
+        .join(listed, "id")
+        .join(owned, ["user_id", "rank"], "left_anti")
+        .selectExpr("user_id", "circle", "rank", f"count / (members + {_PRIOR_MEMBERS}) AS share")
     )
-    within_reach = blocks.selectExpr(
-        "user_id", f"explode(sequence(start, least(start + {_RANKS_PER_BLOCK - 1}, reach))) AS rank"
-    )
-    lacking = within_reach.join(owned, ["user_id", "rank"], "left_anti")
-    return top_per_group(lacking, ["user_id"], ["rank"], places)

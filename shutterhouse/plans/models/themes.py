@@ -1,33 +1,37 @@
 """Themes behind users' private tag names, by latent Dirichlet allocation.
 
-A basket is the set of names that one user has, or that one file carries. The topic model covers
-the most widely shared names, which bounds both the model and every basket's vector. Then every
-name, however rare, takes the theme that prevails in its baskets.
+A basket is the set of names that one user has, or that one file carries. Every name is hashed into
+a vector of fixed width, which bounds both the model and every basket's vector without leaving a
+name out. Each name then takes the theme that prevails in its own baskets.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from functools import partial
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterhouse.frames import empty_frame, small_frame
+from shutterhouse.frames import empty_frame, run_together
 from shutterhouse.operators.ranking import top_per_group
 from shutterhouse.workspace import materialize
 
-MODELLED_NAMES = 50_000
-
 _PASSES = 15
+# A single start can settle with two unrelated groups of names in one theme.
+_STARTS = 3
 _NAMES_IN_LABEL = 3
 
 
-def tag_themes(tags: DataFrame, links: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame:
+def tag_themes(
+    tags: DataFrame, links: DataFrame, themes: int = 12, width: int = 1 << 15, seed: int = 1
+) -> DataFrame:
     """Return one row per tag name: its `user_count`, `theme`, `theme_label` and `affinity`.
 
     `affinity` is the theme's mean weight in the name's baskets, and the label lists the theme's
-    most used names. All three are null for a name that is never found with a shared one.
+    most used names. All three are null for a name that is never found with another.
     """
     names = tags.groupBy("name").agg(F.count_distinct("user_id").alias("user_count"))
     names = materialize(names, "tag-names")
@@ -37,7 +41,7 @@ def tag_themes(tags: DataFrame, links: DataFrame, themes: int = 12, seed: int =
     baskets = tags.selectExpr("false AS is_file", "user_id AS holder", "name").union(of_files)
     baskets = materialize(baskets.distinct(), "baskets")
 
-    mixtures = _basket_mixtures(baskets, names, themes, seed)
+    mixtures = _basket_mixtures(baskets, themes, width, seed)
     weights = F.array(*(F.avg(F.col("mixture")[theme]) for theme in range(themes)))
     prevailing = (
         baskets.join(mixtures, ["is_file", "holder"])
@@ -59,35 +63,30 @@ def tag_themes(tags: DataFrame, links: DataFrame, themes: int = 12, seed: int =
     )
 
 
-def _basket_mixtures(baskets: DataFrame, names: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Fit the topic model, and return the `mixture` of each basket that has a modelled name."""
-    spark = baskets.sparkSession
-    # Names stand in as hashes, so the vocabulary's size does not depend on their length.
-    term = F.hex(F.xxhash64("name")).alias("term")
-    shared = names.where("user_count > 1").orderBy(F.desc("user_count"), "name")
-    vocabulary = sorted(set(shared.limit(MODELLED_NAMES).select(term).collect()))
-    if not vocabulary:
-        return empty_frame(spark, "is_file boolean, holder bigint, mixture array<double>")
-
+def _basket_mixtures(baskets: DataFrame, themes: int, width: int, seed: int) -> DataFrame:
+    """Fit the topic model, and return the `mixture` of each basket that combines several names."""
+    spark, slot = baskets.sparkSession, F.pmod(F.xxhash64("name"), F.lit(16 * width))
     # Inference costs far more than its bytes suggest, so these partitions must not be coalesced.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = (
-        baskets.select("is_file", "holder", term)
-        .join(F.broadcast(small_frame(spark, vocabulary, "term string")), "term")
-        .repartition(partitions, "is_file", "holder")
-        .groupBy("is_file", "holder")
-        .agg(F.collect_set("term").alias("terms"), F.count("*").alias("names"))
+        baskets.groupBy("is_file", "holder")
+        .agg(F.collect_set(slot).alias("terms"), F.count("*").alias("names"))
+        .where("names > 1")
+        .repartition(partitions, F.xxhash64("is_file", "holder"))
     )
-    counter = CountVectorizerModel.from_vocabulary(
-        [row.term for row in vocabulary], "terms", "features"
-    )
-    vectors = materialize(counter.transform(documents).drop("terms"), "basket-vectors")
-    # Only a basket of several names says which names belong together.
-    telling = vectors.where("names > 1")
-    model = LDA(
-        k=themes, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0
-    ).fit(vectors if telling.isEmpty() else telling)
+    hashing = HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="features")
+    vectors = materialize(hashing.transform(documents).drop("terms"), "basket-vectors")
+    if vectors.isEmpty():
+        return empty_frame(spark, "is_file boolean, holder bigint, mixture array<double>")
+    starts = [partial(_fit, vectors, themes, seed + start) for start in range(_STARTS)]
+    model, _ = max(run_together(spark, starts), key=lambda fitted: fitted[1])
     mixtures = model.transform(vectors).select(
         "is_file", "holder", vector_to_array("topicDistribution").alias("mixture")
     )
     return materialize(mixtures, "mixtures")
+
+
+def _fit(vectors: DataFrame, themes: int, seed: int) -> tuple[LDAModel, float]:
+    estimator = LDA(k=themes, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
+    model = estimator.fit(vectors)
+    return model, model.logLikelihood(vectors)

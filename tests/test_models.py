@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shutterhouse.frames import small_frame
 from shutterhouse.plans.models import forecast, jobs, segments, suggestions, themes
+from shutterhouse.plans.models import sql as models_sql
 from shutterhouse.plans.reports.uploads import daily_uploads
 from shutterhouse.schemas.operational import MEDIAFILES, TAG_LINKS, TAGS
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, dataset_path, latest_extract
-from tests.helpers import day, rows_of, table_frame
+from tests.helpers import assert_same_rows, day, rows_of, run_sql, table_frame
 
 
 @pytest.mark.parametrize(
@@ -31,6 +32,29 @@ def test_models_cope_with_awkward_and_empty_data(spark, job, awkward_dir, empty_
     assert not some.dropna().isEmpty() and none.isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (jobs.predict_trashing, models_sql.DISCARDED_FILES),
+        (jobs.forecast_user_uploads, models_sql.UPLOADS_IN_LAST_PERIODS),
+        (jobs.segment_users, models_sql.USER_HABITS),
+    ],
+    ids=["trashing", "forecast", "segments"],
+)
+def test_what_is_not_learned_matches_its_sql(spark, sample_dir, job, sql):
+    expected = run_sql(sql, sample_dir)
+    assert_same_rows(rows_of(job(spark, sample_dir), *expected.column_names), rows_of(expected))
+
+
+def test_every_period_since_the_first_upload_is_an_example(spark):
+    uploads = [(1, day("2019-01-01"), 5), (1, day("2019-01-20"), 7)]
+    daily = small_frame(spark, uploads, "user_id long, full_date date, uploads long")
+    found = forecast.histories(daily, day("2020-12-01"))
+    columns = ("period", "actual_uploads", "uploads_1", "uploads_2", "days_idle", "days_known")
+    assert rows_of(found, *columns)[:2] == [(-49, 7, 5, 5, 14, 14), (-48, 0, 7, 12, 9, 28)]
+    assert found.count() == 50
+
+
 def test_discarded_files_outscore_kept_ones(spark, large_sample_dir):
     scored = jobs.predict_trashing(spark, large_sample_dir).toArrow().to_pandas()
     discarded = scored.was_discarded.sum()
@@ -119,6 +143,21 @@ def test_a_user_with_nearly_every_name_gets_just_the_rest(spark):
     assert learned.where("user_id = 2").count() == 10
 
 
+def test_a_user_whose_telling_names_are_all_rare_gets_the_last_of_them(spark):
+    chance = random.Random(0)
+    owned = [(user, f"common {n}") for user in range(400) for n in chance.sample(range(150), 5)]
+    owned += [(user, f"rare {n}") for user in range(12) for n in range(4) if (user, n) != (0, 0)]
+    learned = suggestions.suggest_tags(small_frame(spark, owned, "user_id long, name string")).learned
+    assert rows_of(learned.where("user_id = 0 AND place = 1"), "name") == [("rare 0",)]
+
+
+def test_names_that_only_one_user_combines_get_a_theme_in_a_narrow_model(spark):
+    rows = [(10 * user + n, user, f"name {n} of {user}") for user in range(30) for n in range(3)]
+    tags = small_frame(spark, rows, "id long, user_id long, name string")
+    found = themes.tag_themes(tags, table_frame(spark, TAG_LINKS, []), themes=3, width=16)
+    assert found.where("theme IS NOT NULL").count() == 90
+
+
 def test_planted_themes_are_kept_apart(spark):
     chance, hobbies = random.Random(0), ["sea", "food", "pets"]
     owned = [
