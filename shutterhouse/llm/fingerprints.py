@@ -86,7 +86,8 @@ def _build(text: str) -> _Tree:
         or paragraph.endswith(("\n\n", "\n\r\n"))
         or end == len(leaves)
     ]
-    sections = [sha256(b"".join([_SECTION, *leaves[a:b]])).digest() for a, b in pairwise([0, *ends])]
+    branches = (b"".join(leaves[start:end]) for start, end in pairwise([0, *ends]))
+    sections = [sha256(_SECTION + branch).digest() for branch in branches]
     root = sha256(b"".join([_ROOT, *sections])).hexdigest()
     paragraph_ends = list(accumulate(map(len, paragraphs)))
     return _Tree(root, _shortened(sections), ends, _shortened(leaves), paragraph_ends)

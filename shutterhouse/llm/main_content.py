@@ -15,7 +15,7 @@ from typing import NamedTuple
 from shutterhouse.llm import html_tokens as markup
 from shutterhouse.llm.wrappers import GROUP, VARIES, Term
 
-# Text is template once it has stood unchanged on this many pages, counting the one being read twice.
+# Text is template once it has stood unchanged on so many pages; the one being read counts twice.
 _TEMPLATE_PAGES = 4
 _TEMPLATE_WEIGHT = 0.01
 _CAPTION_CHARS = 40

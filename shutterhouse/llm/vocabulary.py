@@ -20,7 +20,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WHITE_SPACE_TO_ONE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # Up to the end of Latin Extended-B, all Unicode versions in use agree and NFC changes nothing.
-_BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+_BEYOND_LATIN = re.compile(f"[^\\x00-{chr(0x24F)}]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -70,7 +70,9 @@ class Vocabulary:
         self.token_bytes: list[bytes | None] = [None] * (max((ids | self.added).values()) + 1)
         for token, number in (ids | self.added).items():
             as_bytes = definition["decoder"] and all(character in byte_of for character in token)
-            self.token_bytes[number] = bytes(map(byte_of.get, token)) if as_bytes else token.encode()
+            self.token_bytes[number] = (
+                bytes(map(byte_of.get, token)) if as_bytes else token.encode()
+            )
 
     def words(self, text: str) -> Iterator[str | int]:
         """Normalise and split text into words. An added token comes as its id."""
@@ -78,7 +80,8 @@ class Vocabulary:
             if place % 2:
                 yield self.added[stretch]
             elif not _BEYOND_LATIN.search(stretch):
-                yield from self.word_pattern.findall(stretch.lower() if self.lower_case else stretch)
+                plain = stretch.lower() if self.lower_case else stretch
+                yield from self.word_pattern.findall(plain)
             else:
                 # Unicode tables differ by version, and the file means those of its own library.
                 plain = self.normalizer.normalize_str(stretch) if self.normalizer else stretch
@@ -115,7 +118,9 @@ def _require_support(definition: dict) -> None:
     known_steps = ({"type": "NFC"}, {"type": "Lowercase"}, _WHITE_SPACE_TO_ONE)
     supported = {
         "model": model["type"] == "BPE" and not any(map(model.get, model_options)),
-        "normalizer": all(s in known_steps for s in _steps(definition["normalizer"], "normalizers")),
+        "normalizer": all(
+            step in known_steps for step in _steps(definition["normalizer"], "normalizers")
+        ),
         "pre-tokenizer": _split_pattern(definition) is not None,
         "decoder": not definition["decoder"] or definition["decoder"]["type"] == "ByteLevel",
         "added tokens": not any(

@@ -142,7 +142,9 @@ def from_json(stored: str) -> Term:
     return term(json.loads(stored))
 
 
-def _align_parts(left: Sequence[Term], right: Sequence[Term], count_pages: CountPages) -> list[Term]:
+def _align_parts(
+    left: Sequence[Term], right: Sequence[Term], count_pages: CountPages
+) -> list[Term]:
     """Fold the known repeats, then those that mismatches reveal; what is left over is optional."""
     known = list(dict.fromkeys(_squares_of((*left, *right))))
     while True:

@@ -40,11 +40,11 @@ def test_forged_markers_survive_the_round_trip(spark, template):
 
 @pytest.mark.parametrize("turns_per_part", [2, 256])
 def test_the_state_is_carried_from_block_to_block(spark, turns_per_part):
-    chance, template = random.Random(1), ChatTemplate()
+    chance, template, opening = random.Random(1), ChatTemplate(), ("system", "user")
     chats = [chance.choices(["system", "user", "assistant", "tool", "?"], k=9) for _ in range(60)]
     rows = [(n, at, role, "") for n, roles in enumerate(chats) for at, role in enumerate(roles)]
     expected = [
-        (n, at, role in (template.next_roles.get(chats[n][at - 1], ()) if at else ("system", "user")))
+        (n, at, role in (template.next_roles.get(chats[n][at - 1], ()) if at else opening))
         for n, at, role, _ in rows
     ]
     found = chat_segments(small_frame(spark, rows, DDL), template, turns_per_part)

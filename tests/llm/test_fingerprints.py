@@ -19,7 +19,7 @@ def compared(spark, pairs):
 
 
 def test_roots_are_equal_exactly_if_texts_are(spark):
-    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\n\nb", "a\r\nb", "a\nb\n", "\na\nb", "z" * 2_000_000] * 2
+    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\n\nb", "a\r\nb", "a\nb\n", "\na\nb", "z" * 2**21] * 2
     found = rows_of(documents(spark, texts).select("text", merkle_tree("text")["root"]))
     pairs = {(text or "", root) for text, root in found}
     assert len(pairs) == len({root for _, root in pairs}) == len({text or "" for text in texts})

@@ -135,4 +135,5 @@ def test_the_job_returns_what_the_article_element_holds(spark, sample_dir):
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((id_, text, len(text)))
-    assert rows_of(jobs.html_extraction(spark, sample_dir), "page_id", "text", "n_chars") == expected
+    report = jobs.html_extraction(spark, sample_dir)
+    assert rows_of(report, "page_id", "text", "n_chars") == expected

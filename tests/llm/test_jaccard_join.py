@@ -52,7 +52,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pairwise(spark, monkeypatch):
 
     def counting(groups, share):
         pairs = group_pairs(groups, share)
-        opened.append(pairs.selectExpr("coalesce(sum(size(queries) * size(members)), 0)").first()[0])
+        opened.append(pairs.selectExpr("sum(size(queries) * size(members))").first()[0] or 0)
         return pairs
 
     monkeypatch.setattr(jaccard_join, "_group_pairs", counting)

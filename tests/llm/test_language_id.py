@@ -67,7 +67,8 @@ def test_training_does_not_depend_on_partitions(labelled, model):
 
 def test_nothing_is_learned_from_an_empty_table(spark, model):
     nothing = train_language_model(small_frame(spark, [], DDL))
-    assert rows_of(identify_languages(documents(spark, ["abc"]), nothing), "lang_pred") == [("und",)]
+    found = identify_languages(documents(spark, ["abc"]), nothing)
+    assert rows_of(found, "lang_pred") == [("und",)]
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 

@@ -17,7 +17,8 @@ from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 
 PIECES = [
-    *" \t\n\r\x0b\x1c\x85\xa0 　​'sS.!1²ΣσİßǅÅẹ́한하東🙂",
+    *" \t\n\r\x0b\x1c\x85\xa0'sS.!1²ΣσİßǅÅe한東🙂",
+    *map(chr, (0x301, 0x323, 0x1112, 0x1161, 0x2003, 0x200B, 0x212B, 0x3000)),
     *("the", "'ll", "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>"),
 ]
 
