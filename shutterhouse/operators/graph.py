@@ -109,7 +109,8 @@ def _in_blocks(edges: DataFrame, origins: DataFrame, size: int) -> DataFrame:
     labelled = edges.join(origins.selectExpr("vertex AS a", "origin"), "a")
     numbered = assign_keys(labelled, ["origin", F.least("a", "b"), F.greatest("a", "b")])
     placed = with_group_totals(numbered, ["origin"], "id", {"first": (F.min, F.col("id"))})
-    return placed.selectExpr(f"(id - (id - first) % {size}) div {size} AS block", "origin", "a", "b")
+    piece_start = f"(id - (id - first) % {size})"
+    return placed.selectExpr(f"{piece_start} div {size} AS block", "origin", "a", "b")
 
 
 def _contract(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:

@@ -43,7 +43,8 @@ def histories(daily: DataFrame, start: date) -> DataFrame:
     )
     periods = busy.groupBy("user_id").agg(F.expr("explode(sequence(min(period), 0)) AS period"))
     timeline = Window.partitionBy("user_id").orderBy("period")
-    past, begins = timeline.rowsBetween(Window.unboundedPreceding, -1), F.col("period") * PERIOD_DAYS
+    past = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.col("period") * PERIOD_DAYS
 
     def recent(measure: str, count: int) -> Column:
         return F.sum(measure).over(timeline.rowsBetween(-count, -1)).alias(f"{measure}_{count}")

@@ -18,7 +18,13 @@ from shutterhouse.schemas.table import Table, unique
 from shutterhouse.sources.store import Store
 from shutterhouse.workspace import materialize_observing
 
-_COUNTS = ("closing_albums", "closing_album_entries", "tags_added", "tags_removed", "duplicate_pairs")
+_COUNTS = (
+    "closing_albums",
+    "closing_album_entries",
+    "tags_added",
+    "tags_removed",
+    "duplicate_pairs",
+)
 _USER_MONTH = ["user_key", "month_start"]
 
 MONTHLY_USERS = Table(

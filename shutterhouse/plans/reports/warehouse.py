@@ -125,7 +125,8 @@ def tag_usage(warehouse: Store, dates: Sequence[date], places: int = 20) -> Data
         for count, member in counted.items()
     )
     names = tags.select("name").distinct()
-    usage = totals_on(names, changes.fillna(0), "name", dates, list(counted)).where("file_count > 0")
+    totals = totals_on(names, changes.fillna(0), "name", dates, list(counted))
+    usage = totals.where("file_count > 0")
     return top_per_group(usage, ["full_date"], [F.desc("file_count"), "name"], places)
 
 

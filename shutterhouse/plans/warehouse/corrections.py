@@ -148,7 +148,9 @@ def _restate(
     keys = date_keys(warehouse.read(DIM_DATE), days).values()
     frozen = warehouse[fact].read_slices(keys)
     above = warehouse[fact].highest()
-    merged = upsert(frozen, recounted, fact.grain, measures, ids_above=above, keep_previous=measures)
+    merged = upsert(
+        frozen, recounted, fact.grain, measures, ids_above=above, keep_previous=measures
+    )
     merged = materialize(merged, "restated")
     warehouse[fact].replace_slices(merged.hint("rebalance", "date_key"), keys)
     return views.resolve_keys(only_changes(merged), warehouse)

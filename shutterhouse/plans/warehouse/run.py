@@ -46,7 +46,6 @@ from shutterhouse.schemas.warehouse import (
     FACT_DUPLICATES,
     FACT_MEDIAFILE_ACTIVITY,
     FACT_TAGGING_ACTIVITY,
-    FACTS,
     TAG_ADDED,
     TAG_BRIDGE,
     TAG_REMOVED,

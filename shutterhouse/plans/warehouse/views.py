@@ -116,7 +116,7 @@ def tagging_events(warehouse: Store, *also: str) -> DataFrame:
 
 
 def fact_ids(warehouse: Store) -> DataFrame:
-    """Return the `id` of every fact row, beside its day and the one or two source ids it is about."""
+    """Return the `id` of every fact row, with its day and the source ids that it is about."""
     subjects = {
         FACT_ALBUM_STATS: (album_stats, "album_id", "0L"),
         FACT_MEDIAFILE_ACTIVITY: (mediafile_activity, "user_id", "0L"),

@@ -47,13 +47,13 @@ def feed_path(feed_dir: str, feed: Table) -> str:
 
 
 def locate_feeds(spark: SparkSession, delivery: Delivery) -> dict[Table, str]:
-    """Return the path of each feed of a delivery; fail if it has none, or a named one is missing."""
+    """Return the path of each feed of a delivery; fail if it has none or lacks a named one."""
     named = not isinstance(delivery, str)
     paths = delivery if named else {feed: feed_path(delivery, feed) for feed in FEEDS}
     found = {feed: path for feed, path in paths.items() if Folder(spark, path).exists()}
     if not found or (named and len(found) < len(paths)):
         missing = ", ".join(path for feed, path in paths.items() if feed not in found)
-        raise MissingFeedError(f"There is no feed at {missing}." if missing else "No feed is given.")
+        raise MissingFeedError(f"There is no feed at {missing}." if paths else "No feed is given.")
     return found
 
 
@@ -165,7 +165,9 @@ def _rejoin(lines: DataFrame, breaks: DataFrame) -> DataFrame:
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "value AS raw_line", "_metadata.file_path AS file_name", "_metadata.file_block_start AS split"
+        "value AS raw_line",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
     )
     return number_rows(lines, ["file_name", "split"], "line_no").drop("split")
 

@@ -57,7 +57,9 @@ def test_graphs_do_not_connect_each_other(spark):
     ]
 
 
-@pytest.mark.parametrize(("chain_length", "edges_per_task"), [(5, 16), (3_000, 2_000), (3_000, 10_000)])
+@pytest.mark.parametrize(
+    ("chain_length", "edges_per_task"), [(5, 16), (3_000, 2_000), (3_000, 10_000)]
+)
 def test_hops_are_the_shortest(spark, chain_length, edges_per_task):
     edges = shapes(chain_length)
     expected = search(edges)

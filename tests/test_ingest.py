@@ -170,8 +170,10 @@ def test_only_unmatched_rows_wait_and_those_that_expire_are_reported(spark, tmp_
 def test_a_day_reuses_no_id_and_loads_nothing_after_a_failed_import(spark, tmp_path):
     operational, warehouse = str(tmp_path / "operational"), str(tmp_path / "warehouse")
     deleted_since = {MEDIAFILES: [(2**40, *gallery.FILES[0][1:])]}
-    run_warehouse(gallery.source(spark, deleted_since), warehouse, gallery.THIRD, epoch=gallery.EPOCH)
-    (tmp_path / "files.csv").write_text('h\nDi,d@x.test,u/8,t,,"2024\nDi,d@x.test,u/9,t,,2024-01-04')
+    earlier = gallery.source(spark, deleted_since)
+    run_warehouse(earlier, warehouse, gallery.THIRD, epoch=gallery.EPOCH)
+    lines = ["header", 'Di,d@x.test,u/8,t,,"2024', "Di,d@x.test,u/9,t,,2024-01-04"]
+    (tmp_path / "files.csv").write_text("\n".join(lines))
     day = (spark, {MEDIAFILE_FEED: f"{tmp_path}/files.csv"}, operational, warehouse)
     with pytest.raises(ConstraintError, match="malformed"):
         run_day(*day, gallery.FIFTH, strict=True)

@@ -147,7 +147,8 @@ def test_a_user_whose_telling_names_are_all_rare_gets_the_last_of_them(spark):
     chance = random.Random(0)
     owned = [(user, f"common {n}") for user in range(400) for n in chance.sample(range(150), 5)]
     owned += [(user, f"rare {n}") for user in range(12) for n in range(4) if (user, n) != (0, 0)]
-    learned = suggestions.suggest_tags(small_frame(spark, owned, "user_id long, name string")).learned
+    tags = small_frame(spark, owned, "user_id long, name string")
+    learned = suggestions.suggest_tags(tags).learned
     assert rows_of(learned.where("user_id = 0 AND place = 1"), "name") == [("rare 0",)]
 
 

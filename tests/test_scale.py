@@ -103,7 +103,8 @@ def test_kept_rows_cross_no_exchange_after_a_merge(skewed, versioned):
     target, source = skewed, skewed.selectExpr("user_id", "if(id < 5, id || '', name) AS name")
     if versioned:
         validity = "date '2024-01-01' AS start_date", "date(NULL) AS end_date", "true AS is_current"
-        merged = scd2_membership(target.selectExpr("*", *validity), source, ["name"], day("2024-02-01"))
+        versions = target.selectExpr("*", *validity)
+        merged = scd2_membership(versions, source, ["name"], day("2024-02-01"))
     else:
         merged = upsert(target, source, ["name"], ["user_id"])
     ids = dict(rows_of(merged, "name", "id"))

@@ -105,7 +105,8 @@ def test_two_stray_quotes_do_not_swallow_the_lines_between(tmp_path, read_feed,
 
 
 def test_line_endings_may_differ_between_files_and_lines(tmp_path, read_feed):
-    for name, content in {"a": b"h\r\na,b\r\n", "b": b"h\nc,d\n", "c": b"h\r\ne,f\ng,h\r\n"}.items():
+    files = {"a": b"h\r\na,b\r\n", "b": b"h\nc,d\n", "c": b"h\r\ne,f\ng,h\r\n"}
+    for name, content in files.items():
         (tmp_path / f"{name}.csv").write_bytes(content)
     expected = [("a", "b"), ("c", "d"), ("e", "f"), ("g", "h")]
     assert pairs_and_rejects(read_feed(tmp_path, PAIR_FEED)) == (expected, [])

@@ -98,7 +98,8 @@ def test_each_tag_and_link_is_created_once(spark, store, lists):
 def test_the_lowest_line_wins_even_if_it_comes_last(spark, store, files):
     files.drop(file_row(9, "u/9"), file_row(2, "u/8"), file_row(3, "u/7"))
     files.drop(file_row(1, "u/9"), file_row(8, "u/8"))
-    imports.import_files(files.stream, source(spark)[MEDIAFILES], store, slices=1).awaitTermination()
+    known = source(spark)[MEDIAFILES]
+    imports.import_files(files.stream, known, store, slices=1).awaitTermination()
     assert rows_of(store.read(imports.NEW_FILES), "line_no") == [(1,), (2,), (3,)]
 
 
@@ -186,7 +187,8 @@ def test_an_older_extract_never_overwrites_a_newer_one(spark, store, tmp_path):
 
 
 def test_a_batch_of_users_leaves_the_other_slices_alone(spark, store, tmp_path):
-    inbox, dimension = Inbox(spark, tmp_path / "in", watch_extracts, USERS), store[users.LIVE_DIM_USER]
+    inbox = Inbox(spark, tmp_path / "users", watch_extracts, USERS)
+    dimension = store[users.LIVE_DIM_USER]
     for ids, on in [(range(200), SECOND), ([7], THIRD)]:
         inbox.drop(*((id_, f"{id_}@x.test", str(on), on) for id_ in ids))
         users.maintain_dim_user(inbox.stream, store).awaitTermination()

@@ -175,7 +175,9 @@ def test_a_late_run_opens_no_old_fact_and_no_closed_history(spark, empty, monkey
         if table in FACTS or folder.endswith("is_current=false")
     }
     opened, read = set(), StoredTable._read
-    monkeypatch.setattr(StoredTable, "_read", lambda t, names: opened.update(names) or read(t, names))
+    monkeypatch.setattr(
+        StoredTable, "_read", lambda table, folders: opened.update(folders) or read(table, folders)
+    )
     run_warehouse(source(spark, LATER), empty.root, FIFTH, epoch=EPOCH)
     assert len(history) > 10 and opened and not opened & history
 
@@ -192,7 +194,8 @@ def test_fact_rows_keep_their_ids(spark, sample_dir):
         assert rows.id.is_unique and rows.first_id.is_unique and rows.first_id.min() > 0
         assert rows.sort_values("first_id").loaded_on.is_monotonic_increasing
         rerun = (rows.loaded_on == rows.loaded_on.max()) & (name == FACT_TAGGING_ACTIVITY.name)
-        assert (rows.id == rows.first_id)[~rerun].all() and (rows.id > rows.first_id.max())[rerun].all()
+        assert (rows.id == rows.first_id)[~rerun].all()
+        assert (rows.id > rows.first_id.max())[rerun].all()
 
 
 def text_in_files(folder):
