@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterhouse.frames import union_all
+from shutterhouse.frames import empty_frame, union_all
 from shutterhouse.functions.text import as_json
-from shutterhouse.operators.integrity import check_foreign_keys
 from shutterhouse.schemas.table import Table
 from shutterhouse.workspace import materialize_observing
 
 NOT_NULL, UNIQUE, RULE, REFERENCE = KINDS = ("not_null", "unique", "rule", "reference")
 
+_OFFENDING_DDL = "table_name string, checks array<string>, record string"
+
 
 @dataclass(frozen=True)
 class _KeyCheck:
-    """A unique key, or a foreign key to `parent`, under a number of its own."""
+    """A unique key with a number of its own, or a foreign key with that of its `parent`."""
 
     number: int
     table: Table
@@ -41,61 +43,73 @@ class _KeyCheck:
             for at, name in enumerate(self.columns)
         }
 
-    def keys(self, rows: DataFrame) -> DataFrame:
-        """Select the values to check. A key with a null passes."""
+    def entry(self, slots: list[str], holders: int) -> str:
+        """Write as SQL the value to check, under all `slots`. A key with a null has no `check`."""
         applies = " AND ".join([f"({self.among})", *(f"{c} IS NOT NULL" for c in self.columns)])
-        values = (f"{name} AS {slot}" for name, slot in self.slots.items())
-        return rows.where(applies).selectExpr(f"{self.number} AS check", *values)
+        own = {slot: name for name, slot in self.slots.items()}
+        values = (f"CAST({own.get(s, 'NULL')} AS {s.rpartition('_')[0]}) AS {s}" for s in slots)
+        check = f"if({applies}, {self.number}, NULL) AS check"
+        return f"struct({check}, {', '.join(values)}, {holders} AS holders)"
 
 
 def find_violations(
-    tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame] | None = None
+    tables: Mapping[Table, DataFrame],
+    parents: Mapping[Table, DataFrame] | None = None,
+    with_sound_rows: Collection[Table] = (),
 ) -> DataFrame:
     """Return each offending row once: `table_name`, the `kinds` and `checks` it breaks, `record`.
 
     Foreign keys are looked up in `parents`, and for a table that is not among them in `tables`.
-    All rows that share a unique value offend.
+    All rows that share a unique value offend. Of the tables `with_sound_rows`, which are known to
+    lack no value and break no rule, only the keys are read.
 
-    One aggregation checks all unique keys and one join all foreign keys, on the key columns alone.
+    One scan of each table's key columns and one aggregation check all unique and foreign keys.
     Whole rows are only joined to the bad values of the checks that have any, so a sound table is
     scanned but never shuffled in full.
     """
     numbers = count()
     unique = [_KeyCheck(next(numbers), t, k.columns, k.among) for t in tables for k in t.unique]
+    number_of = defaultdict(numbers.__next__)
     foreign = [
-        _KeyCheck(next(numbers), table, (key.column,), parent=key.parent)
+        _KeyCheck(number_of[key.parent], table, (key.column,), parent=key.parent)
         for table in tables
         for key in table.foreign_keys
     ]
-    claims = union_all(check.keys(tables[check.table]) for check in unique)
-    bad_keys = claims.groupBy(*claims.columns).count().where("count > 1").drop("count")
-    if foreign:
-        bad_keys = union_all([bad_keys, _dangling_keys(foreign, tables, parents or {})])
+    bad_keys = _bad_keys([*unique, *foreign], tables, parents or {})
     bad_keys, failed_numbers = materialize_observing(bad_keys, "bad-keys", F.collect_set("check"))
     failed = [check for check in (*unique, *foreign) if check.number in failed_numbers]
-    offending = union_all(
+    suspects = {t for t in tables if t not in with_sound_rows} | {check.table for check in failed}
+    found = [
         _offending_rows(table, rows, [check for check in failed if check.table is table], bad_keys)
         for table, rows in tables.items()
-    )
+        if table in suspects
+    ]
+    offending = union_all(found or [empty_frame(bad_keys.sparkSession, _OFFENDING_DDL)])
     kinds = F.transform("checks", lambda check: F.substring_index(check, "(", 1))
     return offending.select(
         "table_name", F.array_distinct(kinds).alias("kinds"), "checks", "record"
     )
 
 
-def _dangling_keys(
+def _bad_keys(
     checks: list[_KeyCheck], tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
 ) -> DataFrame:
-    """Find the foreign key values without a parent. Each is looked up once, however common."""
-    targets = list(dict.fromkeys(check.parent for check in checks))
-    used = union_all(
-        check.keys(tables[check.table]).withColumn("parent", F.lit(targets.index(check.parent)))
-        for check in checks
-    )
-    known = {**tables, **parents}
-    ids = union_all(known[t].selectExpr(f"{at} AS parent", "id") for at, t in enumerate(targets))
-    dangling = check_foreign_keys(used.distinct(), ids, {"parent": "parent", "bigint_0": "id"})
-    return dangling.drop("parent")
+    """Count each value's holders: a unique key may have only one, and a foreign key needs one."""
+    slots = sorted({slot for check in checks for slot in check.slots.values()})
+    ids = {c.parent: _KeyCheck(c.number, c.parent, ("id",)) for c in checks if c.parent}
+    scans = [(parents[table], [ids[table]]) for table in ids if table in parents]
+    for table, rows in tables.items():
+        as_parent = [ids[table]] if table in ids and table not in parents else []
+        scans.append((rows, [check for check in checks if check.table is table] + as_parent))
+
+    def entries(rows: DataFrame, own: list[_KeyCheck]) -> DataFrame:
+        listed = ", ".join(check.entry(slots, holders=int(not check.parent)) for check in own)
+        return rows.selectExpr(f"inline(array({listed}))")
+
+    values = union_all(entries(rows, own) for rows, own in scans if own).where("check IS NOT NULL")
+    counted = values.groupBy("check", *slots).agg(F.sum("holders").alias("holders"))
+    is_reference, holders = F.col("check").isin([c.number for c in ids.values()]), F.col("holders")
+    return counted.where(F.when(is_reference, holders == 0).otherwise(holders > 1))
 
 
 def _offending_rows(
@@ -103,8 +117,8 @@ def _offending_rows(
 ) -> DataFrame:
     breaches = [(NOT_NULL, name, f"{name} IS NULL") for name in table.required]
     breaches += [(RULE, name, f"NOT ({rule})") for name, rule in table.rules.items()]
-    for check in failed:
-        hit = f"_fails_{check.number}"
+    for at, check in enumerate(failed):
+        hit = f"_fails_{at}"
         values = bad_keys.where(f"check = {check.number}").selectExpr(
             *(f"{slot} AS {name}" for name, slot in check.slots.items()), f"true AS {hit}"
         )

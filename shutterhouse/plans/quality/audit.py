@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ def report_violations(
     tables: Mapping[Table, DataFrame],
     run_date: date | None = None,
     parents: Mapping[Table, DataFrame] | None = None,
+    with_sound_rows: Collection[Table] = (),
 ) -> DataFrame:
     """Check tables against their constraints; warn of and return the offending rows.
 
@@ -32,8 +33,8 @@ def report_violations(
     stored, found_on = store[VIOLATIONS], F.lit(run_date) if run_date else F.current_date()
     if not stored.is_done():
         with scratch_space(store.spark):
-            found = find_violations(tables, parents).withColumn("found_on", found_on)
-            if offending := stored.append(found)[INSERTED]:
+            found = find_violations(tables, parents, with_sound_rows)
+            if offending := stored.append(found.withColumn("found_on", found_on))[INSERTED]:
                 log.warning("%d rows break constraints; see %s", offending, stored.location)
     return stored.read_last_write()
 

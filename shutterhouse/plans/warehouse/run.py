@@ -176,7 +176,8 @@ def _audit_run(run: Store, run_date: date) -> None:
     """Appended rows lie above their table's marks, so they can only collide with each other."""
     written = {table: run[table].read_last_write() for table in WAREHOUSE_TABLES}
     parents = run.read_all([DIM_DATE, DIM_MEDIAFILE]) | {TAG_BRIDGE: _bridge_since(run, run_date)}
-    report_violations(run, written, run_date, parents)
+    sound = [table for table in written if not run[table].last_commit().counts["breaking_rules"]]
+    report_violations(run, written, run_date, parents, sound)
 
 
 def _measure(run: Store, run_date: date, counts: Mapping[Table, Counter[str]]) -> DataFrame:

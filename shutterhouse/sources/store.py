@@ -205,10 +205,12 @@ class StoredTable:
         """
         table, observation = self.table, Observation()
         lacks_value = " OR ".join(f"{column} IS NULL" for column in table.required) or "false"
+        breaks_rule = " OR ".join(f"NOT ({rule})" for rule in table.rules.values()) or "false"
         observed = marked(rows, INSERTED).observe(
             observation,
             F.expr("count(*) AS written"),
             F.expr(f"count_if({lacks_value}) AS incomplete"),
+            F.expr(f"count_if({breaks_rule}) AS breaking_rules"),
             *(F.expr(f"max({column}) AS max_{column}") for column in table.id_columns),
             *load_metrics(),
             *metrics,

@@ -11,7 +11,7 @@ from shutterhouse.errors import RunOrderError
 from shutterhouse.operators.audit import find_violations
 from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.plans.reports.warehouse import user_overview
-from shutterhouse.plans.warehouse import corrections, erasure, jobs, sql, views
+from shutterhouse.plans.warehouse import corrections, erasure, facts, jobs, sql, views
 from shutterhouse.plans.warehouse.run import load_tables, run_warehouse
 from shutterhouse.schemas.collections import ALBUM
 from shutterhouse.schemas.logs import LOAD_LOG, VIOLATIONS
@@ -182,6 +182,23 @@ def test_a_late_run_opens_no_old_fact_and_no_closed_history(spark, empty, monkey
     assert len(history) > 10 and opened and not opened & history
 
 
+def test_faults_in_a_days_facts_are_reported_and_kept(spark, empty):
+    load = facts.load_fact_mediafile_activity
+
+    def faulty(*inputs):
+        rows = load(*inputs).where("total_files > 0")
+        orphans = rows.withColumn("user_key", F.lit(0))
+        return rows.withColumn("total_files", F.lit(-1)).union(orphans).union(orphans)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(facts, "load_fact_mediafile_activity", faulty)
+        run_warehouse(source(spark), empty.root, SECOND, epoch=EPOCH)
+    run_warehouse(source(spark), empty.root, THIRD, epoch=EPOCH)
+    assert rows_of(empty.read(VIOLATIONS), "found_on", "kinds") == [
+        (SECOND, ["rule"]), *[(SECOND, ["unique", "reference"])] * 2
+    ]
+
+
 def test_a_backfill_writes_one_file_for_each_small_day(spark, sample_dir):
     files = [f for f in jobs.load_fact_album_stats(spark, sample_dir).inputFiles() if "fact_" in f]
     assert len(files) == len({Path(name).parent.name for name in files}) > 50
@@ -240,8 +257,8 @@ def test_a_failed_run_must_be_finished_and_keeps_what_it_stored(spark, empty):
 
 def test_a_same_day_rerun_replaces_events_but_keeps_pairs(spark, empty):
     for changed in (None, {TAG_LINKS: [(1, 1, 1)], DUPLICATES: [(2, 1, 2)]}):
-        facts = [FACT_TAGGING_ACTIVITY, FACT_DUPLICATES]
-        counts = load_tables(empty, source(spark, changed), THIRD, facts, epoch=EPOCH)
+        tables = [FACT_TAGGING_ACTIVITY, FACT_DUPLICATES]
+        counts = load_tables(empty, source(spark, changed), THIRD, tables, epoch=EPOCH)
     events = views.tagging_events(empty)
     assert rows_of(events, "mediafile_id", "event_type") == [(1, "Tag added"), (2, "Tag removed")]
     counted = counts[FACT_TAGGING_ACTIVITY]
