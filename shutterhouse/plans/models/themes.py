@@ -88,5 +88,6 @@ def _basket_mixtures(baskets: DataFrame, themes: int, width: int, seed: int) ->
 
 def _fit(vectors: DataFrame, themes: int, seed: int) -> tuple[LDAModel, float]:
     estimator = LDA(k=themes, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
-    model = estimator.fit(vectors)
+    # The default prior, spread over all slots of the vector, would outweigh a small theme.
+    model = estimator.setTopicConcentration(0.01).fit(vectors)
     return model, model.logLikelihood(vectors)
