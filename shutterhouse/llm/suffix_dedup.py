@@ -93,7 +93,9 @@ def _repeats(texts: DataFrame, length: int, anchor_length: int, crowd: int) -> D
     overflow = dictionary.where("crowded")
     if not overflow.isEmpty():
         spread = _repeats(overflow.select("id", "text", "copies"), length, length, crowd)
-        named = spread.join(overflow.select("id", *_ENTRY), "id")
+        # A phrase is shorter than two matches, so all of its matches overlap.
+        joined = spread.groupBy("id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        named = joined.join(overflow.select("id", *_ENTRY), "id")
         matches = matches.union(named.select(*_ENTRY, "start", "end"))
     return places.join(materialize(matches, "matches"), _ENTRY).selectExpr(
         "id", "start + match_start AS start", "start + match_end AS end"
