@@ -35,12 +35,13 @@ _ENTRY_DDL = "anchor bigint, phrase bigint"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, index_bytes: int = run_index.CAPACITY
+    docs: DataFrame, min_bytes: int = 200, index_bytes: int = 1 << 19
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
     Texts are compared as UTF-8, and all occurrences go, within one document or across several.
-    Matches may overlap but never cross documents. No single index exceeds `index_bytes`.
+    Matches may overlap but never cross documents. Phrases that must meet in one index never
+    exceed `index_bytes`, which affects only the cost.
 
     Adds to `docs` (`doc_id`, `text`), replacing any columns of these names:
 
