@@ -74,6 +74,9 @@ class StoredTable:
             raise SchemaMismatchError(
                 f"{self.location} holds ({commit.schema}), not ({self.table.ddl})."
             )
+        if commit.folders and not commit.rows:
+            # Earlier versions of this library did not record the number.
+            return replace(commit, rows=self._read(commit.folders).count())
         return commit
 
     def history(self) -> list[Commit]:
