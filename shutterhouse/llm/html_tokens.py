@@ -50,6 +50,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LAYOUT_SWITCH = re.compile(r"(?:has|with|no)[-_]\S+")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 _MAX_DEPTH = 64
 
 
@@ -63,7 +65,7 @@ class Page(NamedTuple):
 
 def tokenize(html: str) -> Page:
     """Read a whole page. Scripts, styles and comments are skipped, and end tags are implied."""
-    reader, pieces = _Reader(), _MARKUP.split(html)
+    reader, pieces = _Reader(), _MARKUP.split(_ENDLESS_REFERENCE.sub("&#0", html))
     reader.add_text(pieces[0])
     for closing, tag, attributes, text in zip(*(pieces[group::5] for group in range(2, 6))):
         if tag and closing:

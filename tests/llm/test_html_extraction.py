@@ -84,7 +84,9 @@ def test_mismatches_become_slots_options_and_repeats(pages, expression):
         ("<script>'</p><p>no'</script><!-- <p>no --><STYLE>p{}</STYLE>1 < 2", ["1 < 2"]),
         ("<p title='a>b'>x</span></div><p>y<script>never closed", ["x", "y"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"&#{'9' * 5000};", [chr(0xFFFD)]),
     ],
+    ids=["inline", "skipped", "unbalanced", "deep", "reference"],
 )
 def test_broken_markup_is_read(page, texts):
     assert tokenize(page).texts == texts
