@@ -24,6 +24,9 @@ def test_a_new_installation_can_be_run_from_the_command_line(spark, tmp_path):
         ["load", *run, "--no-audit"],
         ["restate", *run, "--since", str(gallery.SECOND)],
         ["repair", *run],
+        ["erase", *run],
+        ["import", f"{feeds}/feed_duplicates.csv", operational, "--only", "feed_duplicates"],
+        ["cycle", feeds, operational, warehouse, "--date", str(gallery.THIRD)],
         ["compact", warehouse, "dim_date"],
         ["audit", operational],
         ["sql", warehouse, question, "--output", answer],

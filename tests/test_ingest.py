@@ -1,4 +1,4 @@
-"""The whole import, from CSV files and from deliveries."""
+"""The whole import, from CSV files and from deliveries. All rows, good or broken, are made up."""
 
 import pytest
 
