@@ -9,7 +9,7 @@ spreads over the cluster. Extraction then aligns each page with the wrapper of i
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -27,6 +27,9 @@ from shutterhouse.llm.wrappers import Term, Text
 from shutterhouse.operators.skew import splittable
 from shutterhouse.workspace import materialize
 
+# Turns the sorted rows of one lane into the wrappers to align.
+ReadTerms = Callable[[Iterable[tuple]], Iterator[Term]]
+
 _FAN_IN = 64
 _WRAPPERS_AT_ONCE = 256
 _LANES = pa.schema([("host", pa.string()), ("lane", pa.int64()), ("wrapper", pa.string())])
@@ -58,7 +61,7 @@ def infer_wrappers(
         "host", F.pmod("stream", "lanes").alias("lane"), "tokens", "pages", "texts"
     )
 
-    def align_lanes(rows: DataFrame, order: str, read_terms) -> DataFrame:
+    def align_lanes(rows: DataFrame, order: str, read_terms: ReadTerms) -> DataFrame:
         ordered = rows.repartition("host", "lane").sortWithinPartitions("host", "lane", order)
         task = partial(_align_lanes, read_terms=read_terms, max_terms=max_terms)
         return ordered.mapInArrow(task, "host string, lane bigint, wrapper string")
@@ -121,7 +124,7 @@ def _stored_terms(rows: Iterable[tuple]) -> Iterator[Term]:
 
 
 def _align_lanes(
-    batches: Iterable[pa.RecordBatch], read_terms, max_terms: int
+    batches: Iterable[pa.RecordBatch], read_terms: ReadTerms, max_terms: int
 ) -> Iterator[pa.RecordBatch]:
     def generalise(wrapper: Term, term: Term) -> Term:
         return wrappers.pruned(wrappers.align(wrapper, term) if wrapper else term, max_terms)
