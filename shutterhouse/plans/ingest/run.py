@@ -170,10 +170,10 @@ class _Import:
     load_time: datetime
 
     def run(self, stop_after: Table | None) -> dict[Table, Counter[str]]:
-        steps, dependants = {}, {}
+        counts, dependants = {}, {}
         if MEDIAFILE_FEED in self.valid:
-            steps |= {USERS: self._add_users, MEDIAFILES: self._add_mediafiles}
-        counts = run_steps(self.store, steps, stop_after)
+            owners_and_files = {USERS: self._add_users, MEDIAFILES: self._add_mediafiles}
+            counts = run_steps(self.store, owners_and_files, stop_after)
         if PREFERENCE_FEED in self.valid:
             dependants[PREFERENCES] = self._add_preferences
         if PAIR_FEED in self.valid:
