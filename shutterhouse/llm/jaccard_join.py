@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shutterhouse.llm import token_sets
 from shutterhouse.llm.components import with_component
-from shutterhouse.llm.corpus import one_per_id, or_empty, stored_result
+from shutterhouse.llm.corpus import in_small_batches, one_per_id, or_empty, stored_result
 from shutterhouse.operators.skew import splittable
 from shutterhouse.workspace import materialize
 
@@ -46,7 +46,7 @@ def near_duplicate_classes(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    texts = one_per_id(docs).select(
+    texts = one_per_id(in_small_batches(docs)).select(
         F.col("doc_id").cast("bigint").alias("id"), or_empty("text").alias("text")
     )
     sketches = texts.mapInArrow(
@@ -134,7 +134,10 @@ def _groups(families: DataFrame, group_tokens: int) -> DataFrame:
     parts = families.groupBy(*_FAMILY).agg(F.ceil(F.sum(weight)).alias("parts"))
     groups = (
         families.join(splittable(parts, "leader"), _FAMILY)
-        .groupBy(*_FAMILY, F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        # Without this, the grouping would reuse the join's partitioning by family alone.
+        .repartition(*_FAMILY, "part")
+        .groupBy(*_FAMILY, "part")
         .agg(F.min("id").alias("group"), F.expr("collect_list((id, size, tokens)) AS members"))
         .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
     )
