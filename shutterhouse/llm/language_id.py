@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import arrays, byte_cnn
@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 _EXCERPT_CHARS = 512
+_SPARE_PLACES = 16
 
 
 class LanguageModel(NamedTuple):
@@ -40,8 +41,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn to tell `lang` from `text`, on at most `sample_rows` excerpts of 512 characters.
 
-    The sample is shared equally between the languages. A hash of `doc_id` picks it, so the same
-    rows give the same model. Rows with a null `lang` or without a letter teach nothing; if no
+    The sample is shared about equally between the languages. A hash of each row picks it, so the
+    same rows give the same model. Rows with a null `lang` or without a letter teach nothing; if no
     others are left, the model knows no language. Many languages need more filters and steps.
     """
     sample = _sample(labelled.where("lang IS NOT NULL"), sample_rows, seed)
@@ -87,17 +88,13 @@ def _sample(labelled: DataFrame, sample_rows: int, seed: int) -> list[tuple[str,
         raise ValueError(f"A sample of {sample_rows} rows cannot hold every language.")
     if not counts:
         return []
-    quota = sample_rows // len(counts)
-    # Twice the quota passes the scan on average, so the exact cut below works on few rows.
-    rates = F.create_map(*(F.lit(x) for lang, n in counts for x in (lang, 2 * (quota + 8) / n)))
+    sizes = F.create_map(*(F.lit(value) for language_size in counts for value in language_size))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53))
+    # A row's draw tells about which place it would take in its shuffled language, without a sort.
+    place = draw / (1 << 53) * sizes[F.col("lang")]
     start = draw % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARS)
-    in_turn = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    drawn = (
-        labelled.where(draw / (1 << 53) < rates[F.col("lang")])
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= quota)
+    drawn = labelled.where(place < sample_rows / len(counts) + _SPARE_PLACES).select(
+        place.alias("place"), "lang", excerpt.alias("excerpt")
     )
-    return sorted(map(tuple, drawn.select("lang", "excerpt").collect()))
+    return sorted(row[1:] for row in drawn.orderBy(*drawn.columns).take(sample_rows))
