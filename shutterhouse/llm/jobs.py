@@ -34,8 +34,7 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Add the `ids` of each text under the standard tokenizer, and the text `decoded` from them."""
-    vocabulary = Vocabulary(tokenizer_path(TOKENIZER_FILE))
-    return tokenization.decode(tokenization.encode(docs, vocabulary), vocabulary)
+    return tokenization.round_trip(docs, Vocabulary(tokenizer_path(TOKENIZER_FILE)))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

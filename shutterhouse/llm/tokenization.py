@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.llm import arrays
-from shutterhouse.llm.corpus import in_small_batches, or_empty
+from shutterhouse.llm.corpus import in_small_batches, or_empty, with_fields
 from shutterhouse.llm.transducer import TextDecoder
 from shutterhouse.llm.vocabulary import Vocabulary
 from shutterhouse.llm.words import is_space
@@ -35,15 +35,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special tokens are added, but those spelled out in a text get their ids. A null or empty
     text has no ids. Rows are independent of each other, so repeated rows get equal ids.
     """
-    begin_added = (token.encode()[0] for token in vocabulary.added)
-    begins_word = ~np.isin(np.arange(256), [*_MAY_BEGIN_SPACE, *begin_added])
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _segment_encoder(vocabulary)
-        for texts in batches:
-            chunks = arrays.text_slices(texts, _ENCODE_BYTES)
-            yield from (_encode_texts(texts[rows], begins_word, ids_of) for rows in chunks)
+        return _encoded(batches, vocabulary)
 
     return in_small_batches(docs).withColumn("ids", token_ids(or_empty("text")))
 
@@ -56,20 +51,50 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        gap = vocabulary.separator
-        pieces = [b"" if data is None else gap + data for data in (*vocabulary.token_bytes, None)]
-        pieces = pa.array(pieces, pa.large_binary())
-        for lists in batches:
-            counts = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in arrays.slices(counts, arrays.CHUNK_BYTES):
-                ids = lists[rows].flatten().fill_null(-1).to_numpy().astype(np.uint64)
-                data, offsets = arrays.byte_view(pieces.take(np.minimum(ids, len(pieces) - 1)))
-                bounds = pairwise(offsets[arrays.offsets_of(counts[rows])].tolist())
-                yield pa.array([_decode(data[a + len(gap) : b]) for a, b in bounds], pa.string())
+        return map(_list_decoder(vocabulary), batches)
 
     return in_small_batches(docs).withColumn("decoded", decoded_text("ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Do what `encode` and then `decode` do, with one Python worker per task instead of two."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts_of = _list_decoder(vocabulary)
+        for ids in _encoded(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, texts_of(ids)], ["ids", "decoded"])
+
+    return with_fields(in_small_batches(docs), both(or_empty("text")), "ids", "decoded")
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    begin_added = (token.encode()[0] for token in vocabulary.added)
+    begins_word = ~np.isin(np.arange(256), [*_MAY_BEGIN_SPACE, *begin_added])
+    ids_of = _segment_encoder(vocabulary)
+    for texts in batches:
+        for rows in arrays.text_slices(texts, _ENCODE_BYTES):
+            yield _encode_texts(texts[rows], begins_word, ids_of)
+
+
+def _list_decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    """Return a function from lists of ids to their texts."""
+    gap = vocabulary.separator
+    pieces = [b"" if data is None else gap + data for data in (*vocabulary.token_bytes, None)]
+    pieces = pa.array(pieces, pa.large_binary())
+
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        counts, texts = lists.value_lengths().fill_null(0).to_numpy(), []
+        for rows in arrays.slices(counts, arrays.CHUNK_BYTES):
+            ids = lists[rows].flatten().fill_null(-1).to_numpy().astype(np.uint64)
+            data, offsets = arrays.byte_view(pieces.take(np.minimum(ids, len(pieces) - 1)))
+            bounds = pairwise(offsets[arrays.offsets_of(counts[rows])].tolist())
+            texts += (_decode(data[start + len(gap) : end]) for start, end in bounds)
+        return pa.array(texts, pa.string())
+
+    return texts_of
+
+
 class _Memo(dict):
     """Remembers the results of a function, and starts afresh when they outgrow their budget."""
 

@@ -118,7 +118,7 @@ def test_the_job_matches_the_library_without_a_shuffle(spark, sample_dir):
     ]
     expected = small_frame(spark, rows, "id bigint, n bigint, ids string, text string")
     report = jobs.bpe_round_trip(spark, sample_dir)
-    assert "Exchange" not in plan_of(report)
+    assert "Exchange" not in plan_of(report) and plan_of(report).count("both(") == 1
     assert rows_of(report) == rows_of(
         expected.selectExpr("id", "n", "sha2(ids, 256)", "sha2(text, 256)")
     )
