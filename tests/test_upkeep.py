@@ -55,7 +55,8 @@ def test_the_import_reads_an_export_back(spark, awkward_dir, tmp_path):
         if names
         for name in names.split(", ")
     ]
-    assert expected and rows_of(parse_lists(read_back.drop("file_name"))) == sorted(expected)
+    names = parse_lists(read_back.drop("file_name", "line_no"))
+    assert expected and rows_of(names) == sorted(expected)
 
 
 def test_a_pause_of_exactly_thirty_minutes_continues_a_session(spark):
