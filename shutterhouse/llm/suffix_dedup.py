@@ -57,9 +57,10 @@ def remove_repeated_bytes(
     docs, text = one_per_id(in_small_batches(docs)), or_empty("text").cast("binary")
     texts = docs.select(F.col("doc_id").alias("id"), text.alias("text"))
     marked = with_results(docs, _repeats_per_document(texts, min_bytes, index_bytes))
+    # Marked so that a later filter on the result does not make the optimizer run it twice.
     remove = F.arrow_udf(
         phrases.remove_spans, f"spans {SPANS_DDL}, kept_bytes binary, kept_text string"
-    )
+    ).asNondeterministic()
     return with_fields(marked, remove(text, "spans"), "spans", "kept_bytes", "kept_text")
 
 

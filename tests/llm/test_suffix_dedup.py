@@ -15,7 +15,7 @@ from shutterhouse.llm import jobs
 from shutterhouse.llm.arrays import byte_view
 from shutterhouse.llm.run_index import build_index, matching_statistics, suffix_array
 from shutterhouse.llm.suffix_dedup import remove_repeated_bytes
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 
 
@@ -98,6 +98,7 @@ def test_matches_need_the_full_length_and_never_cross_documents(spark):
 def test_kept_text_drops_the_remains_of_cut_characters(spark):
     result = remove_repeated_bytes(documents(spark, ["1é-same-é2", "3ũ-same-è4"]), 6)
     assert rows_of(result, "kept_text", "kept_bytes")[0] == ("12", "1é2".encode())
+    assert plan_of(result.where("kept_text <> ''")).count("EvalPython") == 1
 
 
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
