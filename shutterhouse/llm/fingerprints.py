@@ -1,9 +1,10 @@
-"""Document fingerprints as Merkle trees: paragraphs under sections under one root.
+"""Document fingerprints as Merkle trees: a root over sections, paragraphs and their sentences.
 
 A paragraph is a line together with the line breaks after it. A section ends at a blank line, or
-after a paragraph whose hash says so; since boundaries follow the content, an insertion changes its
-own section and shifts no other. Roots are equal exactly if texts are. Two trees are compared
-without their texts, and only sections that differ are opened.
+after a paragraph whose hash says so, and a long sentence is cut after words in the same way. Since
+boundaries follow the content, an insertion changes its own branch and shifts no other. Roots are
+equal exactly if texts are. Two trees are compared without their texts, and only branches that
+differ are opened.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,31 +27,42 @@ from shutterhouse.llm.corpus import or_empty
 from shutterhouse.llm.spans import SPANS_DDL
 
 PARAGRAPHS_PER_SECTION = 8
+LONG_SENTENCE_CHARS, WORDS_PER_PIECE = 200, 8
 
-_PARAGRAPH = re.compile(r"[^\r\n]+[\r\n]*|[\r\n]+")
+_SENTENCE = re.compile(r"(?=.)[^.!?。！？\r\n]*+[.!?。！？]*+[ \t]*+[\r\n]*+", re.DOTALL)
+_WORD = re.compile(r"\S+\s*|\s+")
 # A tag per level keeps a leaf from ever hashing like an inner node.
-_LEAF, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
+_LEAF, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
 _TREE_DDL = """
     root string, sections array<bigint>, section_ends array<int>,
-    paragraphs array<bigint>, paragraph_ends array<int>"""
+    paragraphs array<bigint>, paragraph_ends array<int>,
+    sentences array<bigint>, sentence_ends array<int>"""
 _TREES_AT_ONCE = 512
 
+_Ranges = list[tuple[int, int]]
+
 
 class _Tree(NamedTuple):
-    """Nodes keep 64 bits of their hash. Sections end at a paragraph, these at a code point."""
+    """Nodes keep 64 bits of their hash. Each ends at a child, and a sentence at a code point."""
 
     root: str
     sections: list[int]
     section_ends: list[int]
     paragraphs: list[int]
     paragraph_ends: list[int]
+    sentences: list[int]
+    sentence_ends: list[int]
+
+    def levels(self) -> Iterator[tuple[list[int], list[int]]]:
+        """Yield the hashes and ends of each level below the root, from the top down."""
+        return zip(self[1::2], self[2::2])
 
 
 def merkle_tree(text: str | Column) -> Column:
     """Return the tree of a whole text. Its field `root`, a SHA-256 in hex, is the fingerprint.
 
-    A null text has the tree of the empty one, which has no sections. A text without line breaks is
-    one paragraph, however long. The tree depends on nothing but the text.
+    A null text has the tree of the empty one, which has no sections. A text without white space
+    and stops is one leaf, however long. The tree depends on nothing but the text.
     """
     return F.arrow_udf(_build_trees, _TREE_DDL)(or_empty(text))
 
@@ -58,12 +72,12 @@ def compare_trees(old: str | Column, new: str | Column) -> Column:
 
     The result has the fields:
 
-    - `removed`, `added`: the code point ranges of the paragraphs that only the old or only the new
+    - `removed`, `added`: the code point ranges of the sentences that only the old or only the new
       text has, half open and with neighbours joined
     - `likeness`: the share of both texts that lies outside these, from 0 to 1
 
-    A moved paragraph is no edit. Repeated paragraphs pair off one to one, earlier ones first. Two
-    empty texts have likeness 1, and a null tree is that of an empty text.
+    A moved paragraph or sentence is no edit. Repeated ones pair off one to one, earlier ones first.
+    Two empty texts have likeness 1, and a null tree is that of an empty text.
     """
     ddl = f"likeness double, removed {SPANS_DDL}, added {SPANS_DDL}"
     return F.arrow_udf(_compare_trees, ddl)(old, new)
@@ -71,30 +85,52 @@ def compare_trees(old: str | Column, new: str | Column) -> Column:
 
 def _build_trees(texts: pa.Array) -> pa.Array:
     hashes, ends = pa.list_(pa.int64()), pa.list_(pa.int32())
-    layout = pa.struct(zip(_Tree._fields, (pa.string(), hashes, ends, hashes, ends)))
+    layout = pa.struct(zip(_Tree._fields, (pa.string(), *(hashes, ends) * 3)))
     chunks = (texts[rows].to_pylist() for rows in arrays.text_slices(texts))
     return pa.concat_arrays([pa.array(list(map(_build, chunk)), layout) for chunk in chunks])
 
 
 def _build(text: str) -> _Tree:
-    paragraphs = _PARAGRAPH.findall(text)
-    leaves = [sha256(_LEAF + paragraph.encode()).digest() for paragraph in paragraphs]
-    ends = [
-        end
-        for end, (paragraph, leaf) in enumerate(zip(paragraphs, leaves), start=1)
-        if leaf[-1] % PARAGRAPHS_PER_SECTION == 0
-        or paragraph.endswith(("\n\n", "\n\r\n"))
-        or end == len(leaves)
+    sentences = list(_sentences(text))
+    leaves = [sha256(_LEAF + sentence.encode()).digest() for sentence in sentences]
+    paragraph_ends = _ends([sentence[-1] in "\r\n" for sentence in sentences])
+    paragraphs = _parents(_PARAGRAPH, leaves, paragraph_ends)
+    closes_section = [
+        digest[-1] % PARAGRAPHS_PER_SECTION == 0 or sentences[end - 1].endswith(("\n\n", "\n\r\n"))
+        for digest, end in zip(paragraphs, paragraph_ends)
     ]
-    branches = (b"".join(leaves[start:end]) for start, end in pairwise([0, *ends]))
-    sections = [sha256(_SECTION + branch).digest() for branch in branches]
-    root = sha256(b"".join([_ROOT, *sections])).hexdigest()
-    paragraph_ends = list(accumulate(map(len, paragraphs)))
-    return _Tree(root, _shortened(sections), ends, _shortened(leaves), paragraph_ends)
+    section_ends = _ends(closes_section)
+    sections = _parents(_SECTION, paragraphs, section_ends)
+    return _Tree(
+        sha256(b"".join([_ROOT, *sections])).hexdigest(),
+        *(_shortened(sections), section_ends),
+        *(_shortened(paragraphs), paragraph_ends),
+        *(_shortened(leaves), list(accumulate(map(len, sentences)))),
+    )
+
+
+def _sentences(text: str) -> Iterator[str]:
+    for sentence in _SENTENCE.findall(text):
+        if len(sentence) <= LONG_SENTENCE_CHARS:
+            yield sentence
+        else:
+            words = _WORD.findall(sentence)
+            ends = _ends([crc32(word.encode()) % WORDS_PER_PIECE == 0 for word in words])
+            yield from ("".join(words[start:end]) for start, end in pairwise([0, *ends]))
+
+
+def _ends(closes: list[bool]) -> list[int]:
+    """Return where groups end, given which items close one. The last item always does."""
+    return [end for end, last in enumerate(closes, start=1) if last or end == len(closes)]
+
+
+def _parents(tag: bytes, children: list[bytes], ends: list[int]) -> list[bytes]:
+    branches = (b"".join(children[start:end]) for start, end in pairwise([0, *ends]))
+    return [sha256(tag + branch).digest() for branch in branches]
 
 
 def _shortened(digests: list[bytes]) -> list[int]:
-    return [int.from_bytes(digest[:8], signed=True) for digest in digests]
+    return np.frombuffer(b"".join(digests), ">i8")[::4].tolist()
 
 
 def _compare_trees(old: pa.Array, new: pa.Array) -> pa.Array:
@@ -115,39 +151,34 @@ def _lists(lists: pa.ListArray) -> list[list[int]]:
     return [values[start:end] for start, end in pairwise(bounds.tolist())]
 
 
-def _compare(old: _Tree, new: _Tree) -> tuple[float, list, list]:
-    size = sum(old.paragraph_ends[-1:] + new.paragraph_ends[-1:])
+def _compare(old: _Tree, new: _Tree) -> tuple[float, _Ranges, _Ranges]:
+    size = sum(old.sentence_ends[-1:] + new.sentence_ends[-1:])
     if old.root == new.root or not size:
         return 1.0, [], []
-    old_leaves, new_leaves = _differing_branches(old, new), _differing_branches(new, old)
-    removed, added = _edits(old_leaves, new_leaves), _edits(new_leaves, old_leaves)
+    removed, added = [(0, len(old.sections))], [(0, len(new.sections))]
+    for (old_hashes, old_ends), (new_hashes, new_ends) in zip(old.levels(), new.levels()):
+        removed, added = (
+            _unpaired(old_hashes, old_ends, removed, _counted(new_hashes, added)),
+            _unpaired(new_hashes, new_ends, added, _counted(old_hashes, removed)),
+        )
     return 1 - sum(end - start for start, end in removed + added) / size, removed, added
 
 
-def _differing_branches(tree: _Tree, other: _Tree) -> list[tuple[int, int, int]]:
-    """Return the hash, start and end of each paragraph in the sections that `other` lacks."""
-    firsts, starts = [0, *tree.section_ends], [0, *tree.paragraph_ends]
-    return [
-        (tree.paragraphs[leaf], starts[leaf], starts[leaf + 1])
-        for section in _unpaired(tree.sections, other.sections)
-        for leaf in range(firsts[section], firsts[section + 1])
-    ]
-
-
-def _edits(leaves: list[tuple], others: list[tuple]) -> list[tuple[int, int]]:
-    spans: list[tuple[int, int]] = []
-    for place in _unpaired([leaf[0] for leaf in leaves], [leaf[0] for leaf in others]):
-        _, start, end = leaves[place]
-        if spans and spans[-1][1] == start:
-            start, _ = spans.pop()
-        spans.append((start, end))
-    return spans
-
-
-def _unpaired(hashes: list[int], others: list[int]) -> Iterator[int]:
-    partners = Counter(others)
-    for place, value in enumerate(hashes):
-        if partners.get(value):
-            partners[value] -= 1
-        else:
-            yield place
+def _counted(hashes: list[int], opened: _Ranges) -> Counter[int]:
+    return Counter(chain.from_iterable(hashes[first:last] for first, last in opened))
+
+
+def _unpaired(
+    hashes: list[int], ends: list[int], opened: _Ranges, partners: Counter[int]
+) -> _Ranges:
+    """Return what lies under the opened nodes that find no partner, with neighbours joined."""
+    below: _Ranges = []
+    for node in chain.from_iterable(range(*nodes) for nodes in opened):
+        if partners.get(hashes[node]):
+            partners[hashes[node]] -= 1
+            continue
+        start = ends[node - 1] if node else 0
+        if below and below[-1][1] == start:
+            start, _ = below.pop()
+        below.append((start, ends[node]))
+    return below

@@ -35,6 +35,21 @@ def test_an_edit_is_located_and_changes_few_sections(spark):
     assert len(before) > 1000 and len(set(before) ^ set(after)) <= 5
 
 
+def test_an_edit_within_a_paragraph_is_located_to_its_sentence(spark):
+    old, new = "It rains. Is it cold? 冷。Stay in!", "It rains. Is it warm? 冷。Stay in!"
+    (found,) = compared(spark, [(old, new)])
+    assert [old[span["start"] : span["end"]] for span in found["removed"]] == ["Is it cold? "]
+    assert [new[span["start"] : span["end"]] for span in found["added"]] == ["Is it warm? "]
+
+
+def test_an_insertion_into_a_text_without_stops_shifts_nothing(spark):
+    words = prose(random.Random(1), 5_000)
+    old, new = " ".join(words), " ".join([*words[:100], "inserted", *words[100:]])
+    (found,) = compared(spark, [(old, new)])
+    (added,) = found["added"]
+    assert "inserted" in new[added["start"] : added["end"]] and found["likeness"] > 0.98
+
+
 def test_likeness_is_the_share_of_text_in_paired_paragraphs(spark):
     chance, pairs, expected = random.Random(0), [], []
     for _ in range(200):
