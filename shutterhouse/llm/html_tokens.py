@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 TEXT, CLOSE = "#", ">"
 ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
+# The role of an element that only its class, id or ARIA role makes look like furniture.
+SUSPECT = "suspect"
 
 # HTML elements by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -153,8 +155,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     names = [name for name in names if not _LAYOUT_SWITCH.match(name)]
     words = set(re.findall("[a-z]+", " ".join(names)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if hidden or (role != MAIN and words & _FURNITURE_WORDS):
+    if hidden:
         role = FURNITURE
+    elif role != MAIN and words & _FURNITURE_WORDS:
+        role = role if role == FURNITURE else SUSPECT
     elif values.get("role") in (ARTICLE, MAIN):
         role = values["role"]
     elif HEADER in words and not role:

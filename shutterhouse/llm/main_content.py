@@ -4,7 +4,8 @@ The evidence is what the wrapper has matched on all pages of the host. Text that
 template, text that is mostly links is navigation, and a list of small records holds comments or
 teasers. The article is the region with the most of the remaining text per page, so a page with a
 short article and a long sidebar is read like its neighbours. Where markup names the purpose of an
-element, it is believed, which also serves hosts with a single page.
+element, it is believed, which also serves hosts with a single page. A class name is doubted only
+if it would hide the page's one article, as `content-sidebar-wrap` or `post tag-social` would.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ class _Region(NamedTuple):
 
 def main_blocks(matched: Term) -> list[int]:
     """Return the numbers of the article's blocks, given a wrapper aligned with one page."""
-    page = _region(matched)
+    page = _region(matched, doubt_names=False)
+    if page is None or not _shows_article(page):
+        page = _region(matched, doubt_names=True)
     if page is None:
         return []
     region, titles = page, []
@@ -53,7 +56,7 @@ def main_blocks(matched: Term) -> list[int]:
     return sorted(block for part in (*titles, region) for block in _kept(part, part.varies))
 
 
-def _region(term: Term) -> _Region | None:
+def _region(term: Term, doubt_names: bool) -> _Region | None:
     if term.text:
         count, chars, link_chars, constant = term.text
         varies = constant == VARIES or term.pages < _TEMPLATE_PAGES
@@ -63,18 +66,34 @@ def _region(term: Term) -> _Region | None:
 
     tag, role = (GROUP, "") if term.label.startswith(GROUP) else markup.tag_and_role(term.label)
     # Some frameworks put a whole page into one form, so a form is looked into.
-    if role == markup.FURNITURE and tag != "form":
+    if (role == markup.FURNITURE and tag != "form") or (role == markup.SUSPECT and not doubt_names):
         return None
-    parts = [part for part in map(_region, term.parts) if part]
+    parts = [region for part in term.parts if (region := _region(part, doubt_names))]
     if not parts:
         return None
     *sums, varies = map(sum, zip(*(part[4:] for part in parts)))
     region = _Region(term, tag, role, parts, *sums, bool(varies))
     if role == markup.FURNITURE and not any(_headings(region, {"h1"})):
         return None
+    if role == markup.SUSPECT:
+        region = region._replace(role=markup.ARTICLE if tag == markup.ARTICLE else "")
+        return region if _holds_titled_article(region) else None
     return None if _is_record_list(region) else region
 
 
+def _shows_article(page: _Region) -> bool:
+    return any(_with_role(page, markup.ARTICLE)) or any(_headings(page, {"h1"}))
+
+
+def _holds_titled_article(region: _Region) -> bool:
+    """Tell whether a region is, or frames, a single article with a top-level heading."""
+    if region.term.repeated:
+        return False
+    if region.role in (markup.MAIN, markup.ARTICLE):
+        return any(_headings(region, {"h1"}))
+    return any(map(_holds_titled_article, region.parts))
+
+
 def _is_record_list(region: _Region) -> bool:
     """Tell a repeated box that begins with a short caption, such as an author, and no heading."""
     first = region.parts[0]

@@ -139,3 +139,18 @@ def test_the_job_returns_what_the_article_element_holds(spark, sample_dir):
         expected.append((id_, text, len(text)))
     report = jobs.html_extraction(spark, sample_dir)
     assert rows_of(report, "page_id", "text", "n_chars") == expected
+
+
+def test_a_misleading_class_name_hides_no_article(spark):
+    # These pages are made up for the test.
+    story, aside = "<h1>Title</h1><p>Body text.</p>", '<div class="sidebar"><p>Elsewhere</p></div>'
+    teaser = '<div class="related"><article><h1>Other</h1><p>A longer teaser.</p></article></div>'
+    cases = {
+        f'<div class="content-sidebar-wrap"><main>{story}</main>{aside}</div>': "Title Body text.",
+        f'<main><article class="tag-social">{story}{aside}</article></main>': "Title Body text.",
+        f"<article>{story}</article>{teaser}": "Title Body text.",
+        f"<div hidden><article>{story}</article></div>{aside}": "",
+        '<div class="masthead"><h1>Site</h1><p>Its motto</p></div>': "",
+    }
+    pages = spark.createDataFrame([(None, html) for html in cases], "url string, html string")
+    assert dict(extract_main_text(pages).select("html", "text").collect()) == cases
