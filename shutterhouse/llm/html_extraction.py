@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase
 from zlib import crc32
 
 import pyarrow as pa
@@ -36,9 +37,11 @@ _LANES = pa.schema([("host", pa.string()), ("lane", pa.int64()), ("wrapper", pa.
 
 
 def host_of(url: str | Column) -> Column:
-    """Return the host of a URL in lower case, or empty text if it names none."""
+    """Return the host of a URL with A to Z in lower case, or empty text if it names none."""
     pattern = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
-    return F.lower(F.regexp_extract(or_empty(url), pattern, 1))
+    # The first `lower` in an executor stalls all its tasks while Unicode case tables are built.
+    host = F.regexp_extract(or_empty(url), pattern, 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 @stored_result
