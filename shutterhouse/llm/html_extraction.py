@@ -3,7 +3,8 @@
 Inference shuffles no HTML. Pages are reduced to their token stream and a few numbers per text
 block, and equal streams are summed up before the shuffle. A host's streams are aligned one after
 another in lanes of bounded size, and the lanes' wrappers are aligned in turn, so a huge host
-spreads over the cluster. Extraction then aligns each page with the wrapper of its host.
+spreads over the cluster. Extraction then aligns each page with the wrapper of its host. A small
+wrapper is copied to each page. The pages of a large one are shuffled into lots that share a copy.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from shutterhouse.llm import arrays, wrappers
 from shutterhouse.llm.corpus import in_small_batches, or_empty, stored_result
 from shutterhouse.llm.html_tokens import Page, tokenize
 from shutterhouse.llm.main_content import main_blocks
-from shutterhouse.llm.wrappers import Term, Text
+from shutterhouse.llm.wrappers import Matcher, Term, Text
 from shutterhouse.operators.skew import splittable
 from shutterhouse.workspace import materialize
 
@@ -33,6 +34,8 @@ ReadTerms = Callable[[Iterable[tuple]], Iterator[Term]]
 
 _FAN_IN = 64
 _WRAPPERS_AT_ONCE = 256
+_SMALL_WRAPPER_BYTES = 64 << 10
+_LOT_BYTES = 4 << 20
 _LANES = pa.schema([("host", pa.string()), ("lane", pa.int64()), ("wrapper", pa.string())])
 
 
@@ -45,13 +48,11 @@ def host_of(url: str | Column) -> Column:
 
 
 @stored_result
-def infer_wrappers(
-    pages: DataFrame, streams_per_lane: int = 2000, max_terms: int = 2000
-) -> DataFrame:
+def infer_wrappers(pages: DataFrame, streams_per_lane: int = 2000) -> DataFrame:
     """Infer one `wrapper`, as JSON, for each `host` from all of its `pages` (`url`, `html`).
 
-    A wrapper keeps its `max_terms` most used terms. That loses no text: a part of a page that the
-    wrapper lacks is added when the page is aligned with it. Pages without a host get no wrapper.
+    A wrapper keeps every term with its statistics, however large the pages or rare the term.
+    Pages without a host get no wrapper.
     """
     named = pages.select(host_of("url").alias("host"), or_empty("html").alias("text"))
     streams = in_small_batches(named.where("host <> ''")).mapInArrow(
@@ -66,7 +67,7 @@ def infer_wrappers(
 
     def align_lanes(rows: DataFrame, order: str, read_terms: ReadTerms) -> DataFrame:
         ordered = rows.repartition("host", "lane").sortWithinPartitions("host", "lane", order)
-        task = partial(_align_lanes, read_terms=read_terms, max_terms=max_terms)
+        task = partial(_align_lanes, read_terms=read_terms)
         return ordered.mapInArrow(task, "host string, lane bigint, wrapper string")
 
     aligned = align_lanes(laned, "tokens", _stream_terms)
@@ -88,12 +89,42 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     texts, and a column named `text` is replaced.
     """
     known = infer_wrappers(pages) if host_wrappers is None else host_wrappers
+    pages, is_large = pages.drop("text"), F.octet_length("wrapper") > _SMALL_WRAPPER_BYTES
+    large = known.where(is_large).select("host", "wrapper")
+    if large.isEmpty():
+        return _extract_by_page(pages, known)
+    hosted = pages.select(host_of("url").alias("host"), F.struct("*").alias("page"))
+    others = hosted.join(large.select("host"), "host", "anti").select("page.*")
+    return _extract_by_page(others, known.where(~is_large)).union(_extract_by_lot(hosted, large))
+
+
+def _extract_by_page(pages: DataFrame, known: DataFrame) -> DataFrame:
     known = known.select(F.struct("host", "wrapper").alias("text"))
-    paired = pages.drop("text").join(known, host_of("url") == F.col("text.host"), "left")
+    paired = pages.join(known, host_of("url") == F.col("text.host"), "left")
     extract = F.arrow_udf(_extract, "string")
     return in_small_batches(paired).withColumn("text", extract(or_empty("html"), "text.wrapper"))
 
 
+def _extract_by_lot(hosted: DataFrame, known: DataFrame) -> DataFrame:
+    """Send a wrapper ahead of each lot of its host's pages. A larger wrapper has larger lots."""
+    html = or_empty("page.html")
+    crawled = hosted.groupBy("host").agg(F.sum(F.octet_length(html)).alias("bytes"))
+    size = F.greatest(F.octet_length("wrapper"), F.lit(_LOT_BYTES))
+    sizes = crawled.join(known.select("host", size.alias("size")), "host")
+    widths = materialize(sizes.selectExpr("host", "bytes div size + 1 AS lots"), "lots")
+    # Wrappers compress so well that Spark would take them for small enough to broadcast.
+    copies = known.join(widths.hint("shuffle_hash"), "host").select(
+        "host", F.expr("explode(sequence(0, lots - 1))").alias("lot"), "wrapper"
+    )
+    dealt = hosted.join(splittable(widths, "host"), "host").select(
+        "host", F.pmod(F.xxhash64(F.to_json("page")), "lots").alias("lot"), "page"
+    )
+    rows = copies.unionByName(dealt, allowMissingColumns=True).repartition("host", "lot")
+    ordered = rows.sortWithinPartitions("host", "lot", F.isnull("wrapper"))
+    lots = in_small_batches(ordered.select("wrapper", "page", html.alias("text")))
+    return lots.mapInArrow(_extract_lots, lots.drop("wrapper").schema).select("page.*", "text")
+
+
 def _texts(page: Page) -> list[Text]:
     sizes = zip(page.texts, page.link_chars)
     return [Text(1, len(text), linked, crc32(text.encode())) for text, linked in sizes]
@@ -127,27 +158,32 @@ def _stored_terms(rows: Iterable[tuple]) -> Iterator[Term]:
 
 
 def _align_lanes(
-    batches: Iterable[pa.RecordBatch], read_terms: ReadTerms, max_terms: int
+    batches: Iterable[pa.RecordBatch], read_terms: ReadTerms
 ) -> Iterator[pa.RecordBatch]:
-    def generalise(wrapper: Term, term: Term) -> Term:
-        return wrappers.pruned(wrappers.align(wrapper, term) if wrapper else term, max_terms)
-
     lanes = (
-        (*lane, wrappers.to_json(reduce(generalise, read_terms(rows), None)))
+        (*lane, wrappers.to_json(reduce(wrappers.align, read_terms(rows))))
         for lane, rows in groupby(_rows(batches), itemgetter(0, 1))
     )
     for some in batched(lanes, _WRAPPERS_AT_ONCE):
         yield pa.record_batch(list(zip(*some)), _LANES)
 
 
+def _main_text(html: str, matcher: Matcher | None) -> str:
+    page = tokenize(html)
+    term = wrappers.literal(page.tokens, _texts(page), 1, numbered=True)
+    matched = matcher.match(term) if matcher else term
+    return " ".join([page.texts[block] for block in main_blocks(matched)])
+
+
+def _read_matcher(stored: str) -> Matcher:
+    return Matcher(wrappers.from_json(stored))
+
+
 def _extract(htmls: pa.Array, stored: pa.Array) -> pa.Array:
-    read_wrapper = lru_cache(_WRAPPERS_AT_ONCE)(wrappers.from_json)
+    read_matcher = lru_cache(_WRAPPERS_AT_ONCE)(_read_matcher)
 
     def main_text(html: str, wrapper: str | None) -> str:
-        page = tokenize(html)
-        term = wrappers.literal(page.tokens, _texts(page), 1, numbered=True)
-        matched = wrappers.align(read_wrapper(wrapper), term) if wrapper else term
-        return " ".join([page.texts[block] for block in main_blocks(matched)])
+        return _main_text(html, read_matcher(wrapper) if wrapper else None)
 
     chunks = (
         list(map(main_text, htmls[rows].to_pylist(), stored[rows].to_pylist()))
@@ -156,6 +192,20 @@ def _extract(htmls: pa.Array, stored: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array(chunk, pa.string()) for chunk in chunks])
 
 
+def _extract_lots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each page with the last wrapper that came before it."""
+    matcher = None
+    for batch in arrays.text_chunks(batches):
+        texts = []
+        for wrapper, html in _rows([batch.select(["wrapper", "text"])]):
+            if wrapper:
+                matcher = _read_matcher(wrapper)
+            else:
+                texts.append(_main_text(html, matcher))
+        pages = batch["page"].filter(batch["wrapper"].is_null())
+        yield pa.record_batch([pages, pa.array(texts, pa.string())], ["page", "text"])
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

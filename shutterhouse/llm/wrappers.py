@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import operator
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
@@ -25,9 +26,12 @@ GROUP = "("
 VARIES = -1
 
 _LONGEST_SQUARE = 4
+# More siblings than this are looked up by label, not passed over one by one.
+_SCANNED_SIBLINGS = 64
 
 Square = tuple[str, ...]
 CountPages = Callable[[int, int], int]
+LabelTree = dict[str, "LabelTree"]
 
 
 class Text(NamedTuple):
@@ -100,20 +104,30 @@ def walk(term: Term) -> Iterator[Term]:
         pending.extend(term.parts)
 
 
-def pruned(wrapper: Term, max_terms: int) -> Term:
-    """Forget the terms seen on the fewest pages until at most `max_terms` are left."""
-    support = sorted((term.pages for term in walk(wrapper)), reverse=True)
-    if len(support) <= max_terms:
-        return wrapper
+class Matcher:
+    """Aligns pages with one wrapper, without passing over all that only other pages use."""
 
-    def prune(term: Term) -> Term:
-        parts = term.parts if term.label.startswith(GROUP) else filter(is_common, term.parts)
-        return term._replace(parts=list(map(prune, parts)))
+    def __init__(self, wrapper: Term) -> None:
+        self._wrapper = wrapper
+        wide = (term for term in walk(wrapper) if len(term.parts) > _SCANNED_SIBLINGS)
+        self._places = {id(term): _places_of(term.parts) for term in wide}
 
-    def is_common(term: Term) -> bool:
-        return term.pages > support[max_terms]
+    def match(self, page: Term) -> Term:
+        """Align a page with every term that it could match."""
+        terms = self._near(self._wrapper, _label_tree(page)) if self._places else self._wrapper
+        return align(terms, page)
 
-    return prune(wrapper)
+    def _near(self, term: Term, used: LabelTree) -> Term:
+        """Select the parts with a label in `used`, and those that may form a square with one."""
+        parts, selected = term.parts, []
+        if places := self._places.get(id(term)):
+            steps = range(-2 * _LONGEST_SQUARE, 2 * _LONGEST_SQUARE + 1)
+            near = {at + step for label in used for at in places.get(label, ()) for step in steps}
+            parts = [parts[at] for at in sorted(near) if 0 <= at < len(parts)]
+        for part in parts:
+            below = used if part.label.startswith(GROUP) else used.get(part.label)
+            selected.append(self._near(part, below) if below else part)
+        return term._replace(parts=selected)
 
 
 def expression(term: Term) -> str:
@@ -148,8 +162,7 @@ def _align_parts(
     """Fold the known repeats, then those that mismatches reveal; what is left over is optional."""
     known = list(dict.fromkeys(_squares_of((*left, *right))))
     while True:
-        for square in known:
-            left, right = _fold(left, square), _fold(right, square)
+        left, right = _fold_all(left, known), _fold_all(right, known)
         ours, theirs = _labels(left), _labels(right)
         if ours == theirs:
             return [align(one, other, count_pages) for one, other in zip(left, right)]
@@ -165,6 +178,11 @@ def _align_parts(
             break
         known.append(shortest)
 
+    # In a long row difflib skips frequent labels. Left unmatched, each page would add them anew.
+    replaced = ((ours[a:b], theirs[c:d]) for kind, a, b, c, d in stretches if kind == "replace")
+    if any(set(one) & set(other) for one, other in replaced):
+        stretches = SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
+
     parts = []
     for kind, a, b, c, d in stretches:
         if kind == "equal":
@@ -178,6 +196,27 @@ def _labels(terms: Iterable[Term]) -> Square:
     return tuple([term.label for term in terms])
 
 
+def _label_tree(page: Term) -> LabelTree:
+    """Return the paths of labels that occur on a page, each once."""
+    pending = [(page, tree := {})]
+    while pending:
+        term, below = pending.pop()
+        pending += [(part, below.setdefault(part.label, {})) for part in term.parts]
+    return tree
+
+
+def _places_of(terms: Sequence[Term]) -> dict[str, list[int]]:
+    """Return where each label stands among siblings, alone or within a group."""
+    places, pending = defaultdict(list), list(enumerate(terms))
+    while pending:
+        at, term = pending.pop()
+        if term.label.startswith(GROUP):
+            pending += [(at, part) for part in term.parts]
+        else:
+            places[term.label].append(at)
+    return places
+
+
 def _squares_of(terms: Iterable[Term]) -> Iterator[Square]:
     """Yield what is known to repeat among siblings, inner repeats first."""
     for term in terms:
@@ -199,6 +238,18 @@ def _squares_at(labels: Square, start: int, end: int) -> Iterator[Square]:
                 break
 
 
+def _fold_all(terms: Sequence[Term], squares: Iterable[Square]) -> Sequence[Term]:
+    """Fold the squares in turn, with no pass over the terms for one that would change nothing."""
+    counts = None
+    for square in squares:
+        if counts is None:
+            counts = Counter(_labels(terms))
+            done = {(term.label,) for term in terms if term.repeated and counts[term.label] == 1}
+        if square not in done and all(label in counts for label in square):
+            terms, counts = _fold(terms, square), None
+    return terms
+
+
 def _fold(terms: Sequence[Term], square: Square) -> list[Term]:
     """Replace each run of occurrences of a square by one repeated term."""
     labels, size, folded, at = _labels(terms), len(square), [], 0

@@ -8,7 +8,7 @@ from functools import reduce
 import pytest
 
 from shutterhouse.frames import small_frame
-from shutterhouse.llm import jobs, wrappers
+from shutterhouse.llm import html_extraction, jobs, wrappers
 from shutterhouse.llm.html_extraction import extract_main_text, infer_wrappers
 from shutterhouse.llm.html_tokens import tokenize
 from tests.helpers import rows_of
@@ -102,17 +102,55 @@ def test_each_layout_gives_just_its_article(spark, limits):
     assert rows_of(found, "page_id", "text") == [(n, text) for n, (*_, text) in enumerate(made)]
 
 
-def test_a_host_may_use_several_layouts_and_a_pruned_wrapper_loses_no_text(spark):
+def test_a_host_may_use_several_layouts_and_a_partial_wrapper_loses_no_text(spark):
     chance = random.Random(1)
     made = [made_page(chance, LAYOUTS[name]) for name in ["semantic", "named", "bare"] * 12]
     pages = small_frame(spark, [(n, "//one.test", page) for n, (page, _) in enumerate(made)], DDL)
     expected = [(n, text) for n, (_, text) in enumerate(made)]
-    for max_terms in (2000, 10):
-        found = extract_main_text(pages, infer_wrappers(pages, max_terms=max_terms))
+    for crawl in (pages, pages.where("page_id = 0"), pages.selectExpr("url", "'' AS html")):
+        found = extract_main_text(pages, infer_wrappers(crawl))
         assert rows_of(found, "page_id", "text") == expected
     assert rows_of(infer_wrappers(pages.coalesce(1))) == rows_of(infer_wrappers(pages))
 
 
+def own_name(number):
+    return "".join("bcdfghjklm"[int(digit)] for digit in str(number))
+
+
+@pytest.mark.parametrize("items", [5, 1500])
+@pytest.mark.parametrize("item", ["<li><a>item</a>", "<li class={}><a>item</a>"])
+def test_the_size_of_a_menu_does_not_change_the_texts(spark, item, items):
+    menu = "".join(item.format(own_name(n)) for n in range(items))
+    chance, layout = random.Random(3), LAYOUTS["opaque"].replace("{menu}", f"<ul>{menu}</ul>")
+    made = [made_page(chance, layout) for _ in range(12)]
+    pages = small_frame(spark, [(n, "//one.test", page) for n, (page, _) in enumerate(made)], DDL)
+    found = extract_main_text(pages)
+    assert rows_of(found, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(made)]
+
+
+def test_a_long_row_without_repeats_is_kept_once():
+    row = "".join(f"<li class={own_name(n % 5)}>a" for n in range(300))
+    wrapper = wrapper_of(*(f"<li class={first}>a{row}" for first in "xyz"))
+    assert [term.pages for term in wrapper.parts] == [1] * 3 + [3] * 300
+
+
+def test_a_rare_layout_is_learnt_among_thousands_of_commoner_terms(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "_LOT_BYTES", 1)
+    links = "".join(f"<nav class={own_name(n)}><a>item</a></nav>" for n in range(1500))
+    sites = [
+        *[("//large.test", LAYOUTS["opaque"]), ("//small.test", LAYOUTS["opaque"])] * 8,
+        (None, LAYOUTS["semantic"]),
+    ]
+    chance = random.Random(4)
+    cases = [(url, *made_page(chance, layout)) for url, layout in sites]
+    cases += [cases[0], ("//large.test", None, ""), *[("//large.test", links, "")] * 12]
+    pages = small_frame(spark, cases, "url string, html string, wanted string")
+    clashing = with_clashes(pages, "host", "wrapper", "page", "lot", "text")
+    found = extract_main_text(clashing)
+    assert found.columns == clashing.columns
+    assert rows_of(found, "wanted", "text") == sorted((wanted, wanted) for *_, wanted in cases)
+
+
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     page, text = made_page(random.Random(2), LAYOUTS["semantic"])
     long = "".join(f"<p>{n}</p>" for n in range(20_000))
