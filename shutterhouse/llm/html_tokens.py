@@ -2,12 +2,13 @@
 
 An element opens with its *label* `tag/role/name` and ends with `CLOSE`; a block of text is `TEXT`.
 Inline markup is dissolved into its block, and elements without any text leave no token, so pages
-from one template differ in few places.
+from one template differ in few places. Elements may nest to any depth.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -54,7 +55,6 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?
 _LAYOUT_SWITCH = re.compile(r"(?:has|with|no)[-_]\S+")
 # Python refuses to read a number of thousands of digits, and no character has one.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
-_MAX_DEPTH = 64
 
 
 class Page(NamedTuple):
@@ -90,6 +90,7 @@ class _Reader:
     def __init__(self) -> None:
         self.page = Page([], [], [])
         self.open_tags: list[str] = []
+        self.open_depths: dict[str, list[int]] = defaultdict(list)
         self.block: list[str] = []
         self.in_link, self.link_chars = False, 0
 
@@ -111,8 +112,8 @@ class _Reader:
     def end_tag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        elif tag in self.open_tags:
-            self.close_down_to(len(self.open_tags) - 1 - self.open_tags[::-1].index(tag))
+        elif depths := self.open_depths.get(tag):
+            self.close_down_to(depths[-1])
             self.in_link = False
         elif tag in _BLOCKS or tag == "br":
             self.block.append(" ")
@@ -127,7 +128,7 @@ class _Reader:
                 self.page.link_chars.append(min(self.link_chars, len(text)))
             self.block, self.link_chars = [], 0
         while len(self.open_tags) > depth:
-            self.open_tags.pop()
+            self.open_depths[self.open_tags.pop()].pop()
             if tokens[-1] in (TEXT, CLOSE):
                 tokens.append(CLOSE)
             else:
@@ -138,7 +139,8 @@ class _Reader:
         ended = ("p", *_ENDED_BY.get(tag, ())) if tag in _BLOCKS else ()
         while depth and self.open_tags[depth - 1] in ended:
             depth -= 1
-        self.close_down_to(min(depth, _MAX_DEPTH - 1))
+        self.close_down_to(depth)
+        self.open_depths[tag].append(depth)
         self.open_tags.append(tag)
         self.page.tokens.append(label)
 

@@ -10,11 +10,11 @@ if it would hide the page's one article, as `content-sidebar-wrap` or `post tag-
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from shutterhouse.llm import html_tokens as markup
-from shutterhouse.llm.wrappers import GROUP, VARIES, Term
+from shutterhouse.llm.wrappers import GROUP, VARIES, Term, any_depth
 
 # Text is template once it has stood unchanged on so many pages; the one being read counts twice.
 _TEMPLATE_PAGES = 4
@@ -23,7 +23,10 @@ _CAPTION_CHARS = 40
 
 
 class _Region(NamedTuple):
-    """A term that the page uses, with sums over its texts. `weight` is its prose per page."""
+    """A term that the page uses, with sums over its texts. `weight` is its prose per page.
+
+    It is `titled` if it is, or holds, a top-level heading that is not template.
+    """
 
     term: Term
     tag: str
@@ -34,8 +37,10 @@ class _Region(NamedTuple):
     link_chars: int
     weight: float
     varies: bool
+    titled: bool = False
 
 
+@any_depth
 def main_blocks(matched: Term) -> list[int]:
     """Return the numbers of the article's blocks, given a wrapper aligned with one page."""
     page = _region(matched, doubt_names=False)
@@ -43,16 +48,17 @@ def main_blocks(matched: Term) -> list[int]:
         page = _region(matched, doubt_names=True)
     if page is None:
         return []
-    region, titles = page, []
+    region, steps = page, []
     for role in (markup.MAIN, markup.ARTICLE):
         named = max(_with_role(region, role), key=lambda part: part.weight, default=region)
-        if named.weight >= 0.1 * region.weight or any(_headings(named, {"h1"})):
-            titles += _titles_before(named, region) if region is not page else ()
+        if named.weight >= 0.1 * region.weight or named.titled:
+            steps += [(named, region)] if region is not page else ()
             region = named
     while region.role != markup.ARTICLE and (inner := _dominant_part(region)):
-        titles += _titles_before(inner, region)
+        steps.append((inner, region))
         region = inner
-    titles = [] if any(_headings(region, {"h1"})) else titles[-1:]
+    passed = (_titles_before(inner, frame) for inner, frame in reversed(steps) if frame.titled)
+    titles = [] if region.titled else next(filter(None, passed), [])[-1:]
     return sorted(block for part in (*titles, region) for block in _kept(part, part.varies))
 
 
@@ -71,9 +77,10 @@ def _region(term: Term, doubt_names: bool) -> _Region | None:
     parts = [region for part in term.parts if (region := _region(part, doubt_names))]
     if not parts:
         return None
-    *sums, varies = map(sum, zip(*(part[4:] for part in parts)))
-    region = _Region(term, tag, role, parts, *sums, bool(varies))
-    if role == markup.FURNITURE and not any(_headings(region, {"h1"})):
+    *sums, varies, titled = map(sum, zip(*(part[4:] for part in parts)))
+    titled = titled or (tag == "h1" and varies)
+    region = _Region(term, tag, role, parts, *sums, bool(varies), bool(titled))
+    if role == markup.FURNITURE and not region.titled:
         return None
     if role == markup.SUSPECT:
         region = region._replace(role=markup.ARTICLE if tag == markup.ARTICLE else "")
@@ -82,16 +89,14 @@ def _region(term: Term, doubt_names: bool) -> _Region | None:
 
 
 def _shows_article(page: _Region) -> bool:
-    return any(_with_role(page, markup.ARTICLE)) or any(_headings(page, {"h1"}))
+    return any(_with_role(page, markup.ARTICLE)) or page.titled
 
 
 def _holds_titled_article(region: _Region) -> bool:
     """Tell whether a region is, or frames, a single article with a top-level heading."""
-    if region.term.repeated:
-        return False
-    if region.role in (markup.MAIN, markup.ARTICLE):
-        return any(_headings(region, {"h1"}))
-    return any(map(_holds_titled_article, region.parts))
+    roles = (markup.MAIN, markup.ARTICLE)
+    found = _outermost([region], lambda part: part.term.repeated or part.role in roles)
+    return any(part.titled and not part.term.repeated for part in found)
 
 
 def _is_record_list(region: _Region) -> bool:
@@ -113,7 +118,7 @@ def _dominant_part(region: _Region) -> _Region | None:
     if not boxes or own_prose > 0.15 * region.weight:
         return None
     for box in boxes:
-        if box.weight >= 0.3 * region.weight and any(_headings(box, {"h1"})) and box.parts[1:]:
+        if box.weight >= 0.3 * region.weight and box.titled and box.parts[1:]:
             return box
     heaviest = max(boxes, key=lambda box: box.weight)
     has_twin = sum(box.term.label == heaviest.term.label for box in boxes) > 1
@@ -121,17 +126,24 @@ def _dominant_part(region: _Region) -> _Region | None:
     return heaviest if heaviest.weight >= (0.5 if alone else 0.95) * region.weight else None
 
 
+def _outermost(regions: list[_Region], wanted: Callable[[_Region], bool]) -> Iterator[_Region]:
+    """Yield, in page order, the wanted regions that lie in no other wanted one."""
+    pending = regions[::-1]
+    while pending:
+        if wanted(region := pending.pop()):
+            yield region
+        else:
+            pending += reversed(region.parts)
+
+
 def _with_role(region: _Region, role: str) -> Iterator[_Region]:
-    for part in region.parts:
-        yield from [part] if part.role == role else _with_role(part, role)
+    return _outermost(region.parts, lambda part: part.role == role)
 
 
 def _headings(region: _Region, tags: set[str], drop_template: bool = True) -> Iterator[_Region]:
-    if region.tag in tags and (region.varies or not drop_template):
-        yield region
-    else:
-        for part in region.parts:
-            yield from _headings(part, tags, drop_template)
+    return _outermost(
+        [region], lambda part: part.tag in tags and (part.varies or not drop_template)
+    )
 
 
 def _titles_before(inner: _Region, region: _Region) -> list[_Region]:
@@ -139,19 +151,22 @@ def _titles_before(inner: _Region, region: _Region) -> list[_Region]:
     return [t for t in _headings(region, {"h1"}) if max(_kept(t, False), default=first) < first]
 
 
-def _kept(region: _Region, drop_template: bool, in_article: bool = False) -> Iterator[int]:
+def _kept(region: _Region, drop_template: bool) -> Iterator[int]:
     """Yield a region's blocks. Its prose always stays, even a line that every article ends with."""
-    yield from region.term.blocks
-    in_article = in_article or region.role == markup.ARTICLE
-    for part in region.parts:
-        if part.role == markup.HEADER:
-            for heading in _headings(part, markup.HEADINGS, drop_template):
-                yield from _kept(heading, False)
-        elif part.tag in markup.PROSE or part.tag == markup.TEXT:
-            yield from _kept(part, False)
-        elif not (
-            (in_article and part.role == markup.ARTICLE)
-            or (drop_template and not part.varies)
-            or 2 * part.link_chars > part.chars
-        ):
-            yield from _kept(part, drop_template, in_article)
+    pending = [(region, drop_template, False)]
+    while pending:
+        region, drop_template, in_article = pending.pop()
+        yield from region.term.blocks
+        in_article = in_article or region.role == markup.ARTICLE
+        for part in region.parts:
+            if part.role == markup.HEADER:
+                for heading in _headings(part, markup.HEADINGS, drop_template):
+                    pending.append((heading, False, False))
+            elif part.tag in markup.PROSE or part.tag == markup.TEXT:
+                pending.append((part, False, False))
+            elif not (
+                (in_article and part.role == markup.ARTICLE)
+                or (drop_template and not part.varies)
+                or 2 * part.link_chars > part.chars
+            ):
+                pending.append((part, drop_template, in_article))

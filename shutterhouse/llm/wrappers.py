@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import json
 import operator
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
-from functools import reduce
+from functools import wraps
 from typing import NamedTuple
 
 from shutterhouse.llm.html_tokens import CLOSE, CONTAINERS, TEXT
@@ -64,6 +65,25 @@ class Term(NamedTuple):
     blocks: tuple[int, ...] = ()
 
 
+def any_depth(function: Callable) -> Callable:
+    """Let the calls within a function nest as deeply as a page's elements do.
+
+    This holds for direct calls between Python functions, which take no C stack. The recursion
+    must therefore not pass through `map`, `reduce` or a generator.
+    """
+
+    @wraps(function)
+    def run(*arguments, **options):
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(2**31 - 1)
+        try:
+            return function(*arguments, **options)
+        finally:
+            sys.setrecursionlimit(limit)
+
+    return run
+
+
 def literal(tokens: Iterable[str], texts: Iterable[Text], pages: int, numbered: bool) -> Term:
     """Return the wrapper of `pages` pages that have exactly these tokens."""
     stack: list[tuple[str, list[Term]]] = [("", [])]
@@ -83,8 +103,13 @@ def literal(tokens: Iterable[str], texts: Iterable[Text], pages: int, numbered:
     return Term("", stack[0][1], pages)
 
 
+@any_depth
 def align(one: Term, other: Term, count_pages: CountPages = operator.add) -> Term:
     """Generalise two terms of the same label to one that matches whatever either does."""
+    return _align(one, other, count_pages)
+
+
+def _align(one: Term, other: Term, count_pages: CountPages) -> Term:
     return Term(
         one.label,
         _align_parts(one.parts, other.parts, count_pages) if one.text is None else (),
@@ -112,6 +137,7 @@ class Matcher:
         wide = (term for term in walk(wrapper) if len(term.parts) > _SCANNED_SIBLINGS)
         self._places = {id(term): _places_of(term.parts) for term in wide}
 
+    @any_depth
     def match(self, page: Term) -> Term:
         """Align a page with every term that it could match."""
         terms = self._near(self._wrapper, _label_tree(page)) if self._places else self._wrapper
@@ -130,9 +156,14 @@ class Matcher:
         return term._replace(parts=selected)
 
 
+@any_depth
 def expression(term: Term) -> str:
     """Write a wrapper for people to read, as in `<ul>(<li>#slot</li>)+</ul>(<p>#fixed</p>)?`."""
-    inner, tag = "".join(map(expression, term.parts)), term.label.partition("/")[0]
+    return _expression(term)
+
+
+def _expression(term: Term) -> str:
+    inner, tag = "".join([_expression(part) for part in term.parts]), term.label.partition("/")[0]
     if term.text:
         inner = "#slot" if term.text.constant == VARIES else "#fixed"
     elif tag and not tag.startswith(GROUP):
@@ -142,18 +173,25 @@ def expression(term: Term) -> str:
 
 
 def to_json(wrapper: Term) -> str:
-    """Write a wrapper for storage."""
-    return json.dumps(wrapper, separators=(",", ":"))
+    """Write a wrapper for storage, as a flat list of terms since JSON cannot nest to any depth."""
+    terms = [(term.label, len(term.parts), *term[2:-1]) for term in walk(wrapper)]
+    return json.dumps(terms, separators=(",", ":"))
 
 
 def from_json(stored: str) -> Term:
-    """Read what `to_json` wrote."""
+    """Read what `to_json` wrote, or a wrapper that was stored as nested lists."""
 
-    def term(fields: list) -> Term:
+    def nested(fields: list) -> Term:
         label, parts, pages, optional, repeated, text, _ = fields
-        return Term(label, list(map(term, parts)), pages, optional, repeated, text and Text(*text))
+        return Term(label, [*map(nested, parts)], pages, optional, repeated, text and Text(*text))
 
-    return term(json.loads(stored))
+    rows, terms = json.loads(stored), []
+    if isinstance(rows[0], str):
+        return nested(rows)
+    for label, size, pages, optional, repeated, text in reversed(rows):
+        at = len(terms) - size
+        terms[at:] = [Term(label, terms[at:], pages, optional, repeated, text and Text(*text))]
+    return terms[0]
 
 
 def _align_parts(
@@ -165,7 +203,7 @@ def _align_parts(
         left, right = _fold_all(left, known), _fold_all(right, known)
         ours, theirs = _labels(left), _labels(right)
         if ours == theirs:
-            return [align(one, other, count_pages) for one, other in zip(left, right)]
+            return [_align(one, other, count_pages) for one, other in zip(left, right)]
         stretches = SequenceMatcher(None, ours, theirs).get_opcodes()
         revealed = (
             square
@@ -186,7 +224,7 @@ def _align_parts(
     parts = []
     for kind, a, b, c, d in stretches:
         if kind == "equal":
-            parts += (align(one, other, count_pages) for one, other in zip(left[a:b], right[c:d]))
+            parts += [_align(one, other, count_pages) for one, other in zip(left[a:b], right[c:d])]
         else:
             parts += (term._replace(optional=True) for term in (*left[a:b], *right[c:d]))
     return parts
@@ -271,5 +309,7 @@ def _generalise(run: list[Term]) -> Term:
     """Align occurrences from the same pages, by halves so that long runs stay cheap."""
     if len(run) > 16:
         run = [_generalise(run[: len(run) // 2]), _generalise(run[len(run) // 2 :])]
-    optional = all(term.optional for term in run)
-    return reduce(lambda one, other: align(one, other, max), run)._replace(optional=optional)
+    general = run[0]
+    for term in run[1:]:
+        general = _align(general, term, max)
+    return general._replace(optional=all(term.optional for term in run))

@@ -1,6 +1,7 @@
 """Wrappers generalise pages, and the article is what is left. All pages here are made up."""
 
 import html
+import json
 import random
 import re
 from functools import reduce
@@ -151,6 +152,27 @@ def test_a_rare_layout_is_learnt_among_thousands_of_commoner_terms(spark, monkey
     assert rows_of(found, "wanted", "text") == sorted((wanted, wanted) for *_, wanted in cases)
 
 
+@pytest.mark.parametrize(("unclosed", "depth"), [("<div>", 70), ("<main>", 70), ("<div>", 3000)])
+def test_unclosed_elements_do_not_change_the_texts(spark, unclosed, depth):
+    chance = random.Random(5)
+    made = [(host, *made_page(chance, unclosed * depth + LAYOUTS[host])) for host in [*LAYOUTS] * 8]
+    rows = [(n, f"//{host}.test", page) for n, (host, page, _) in enumerate(made)]
+    found = extract_main_text(small_frame(spark, rows, DDL))
+    assert rows_of(found, "page_id", "text") == [(n, text) for n, (*_, text) in enumerate(made)]
+
+
+def test_a_wrapper_of_any_depth_is_folded_and_stored():
+    opened, closed = "<nav>" * 12_000, "</nav>" * 12_000
+    stored = wrappers.to_json(wrapper_of(f"{opened}a{closed}", f"{opened}b{closed}" * 2))
+    is_whole = wrappers.expression(wrappers.from_json(stored)) == f"({opened}#slot{closed})+"
+    assert is_whole
+
+
+def test_a_wrapper_stored_as_nested_lists_is_read():
+    wrapper = wrapper_of("<h1>a</h1><p>b", "<p>c<p>d")
+    assert wrappers.to_json(wrappers.from_json(json.dumps(wrapper))) == wrappers.to_json(wrapper)
+
+
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     page, text = made_page(random.Random(2), LAYOUTS["semantic"])
     long = "".join(f"<p>{n}</p>" for n in range(20_000))
