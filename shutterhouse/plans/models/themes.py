@@ -7,16 +7,12 @@ name out. Each name then takes the theme that prevails in its own baskets.
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shutterhouse.frames import empty_frame, run_together
+from shutterhouse.frames import empty_frame
 from shutterhouse.operators.ranking import top_per_group
+from shutterhouse.plans.models import topics
 from shutterhouse.workspace import materialize
 
 _PASSES = 15
@@ -65,29 +61,17 @@ def tag_themes(
 
 def _basket_mixtures(baskets: DataFrame, themes: int, width: int, seed: int) -> DataFrame:
     """Fit the topic model, and return the `mixture` of each basket that combines several names."""
-    spark, slot = baskets.sparkSession, F.pmod(F.xxhash64("name"), F.lit(16 * width))
+    spark, slot = baskets.sparkSession, F.pmod(F.xxhash64("name"), F.lit(width))
     # Inference costs far more than its bytes suggest, so these partitions must not be coalesced.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = (
         baskets.groupBy("is_file", "holder")
-        .agg(F.collect_set(slot).alias("terms"), F.count("*").alias("names"))
+        .agg(F.collect_set(slot).alias("slots"), F.count("*").alias("names"))
         .where("names > 1")
         .repartition(partitions, F.xxhash64("is_file", "holder"))
     )
-    hashing = HashingTF(numFeatures=width, binary=True, inputCol="terms", outputCol="features")
-    vectors = materialize(hashing.transform(documents).drop("terms"), "basket-vectors")
+    vectors = materialize(documents.drop("names"), "basket-vectors")
     if vectors.isEmpty():
         return empty_frame(spark, "is_file boolean, holder bigint, mixture array<double>")
-    starts = [partial(_fit, vectors, themes, seed + start) for start in range(_STARTS)]
-    model, _ = max(run_together(spark, starts), key=lambda fitted: fitted[1])
-    mixtures = model.transform(vectors).select(
-        "is_file", "holder", vector_to_array("topicDistribution").alias("mixture")
-    )
-    return materialize(mixtures, "mixtures")
-
-
-def _fit(vectors: DataFrame, themes: int, seed: int) -> tuple[LDAModel, float]:
-    estimator = LDA(k=themes, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
-    # The default prior, spread over all slots of the vector, would outweigh a small theme.
-    model = estimator.setTopicConcentration(0.01).fit(vectors)
-    return model, model.logLikelihood(vectors)
+    model = topics.fit(vectors, themes, width, _PASSES, range(seed, seed + _STARTS))
+    return topics.mixtures(vectors, model)

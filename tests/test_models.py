@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import small_frame
-from shutterhouse.plans.models import forecast, jobs, segments, suggestions, themes
+from shutterhouse.plans.models import forecast, jobs, segments, suggestions, themes, topics
 from shutterhouse.plans.models import sql as models_sql
 from shutterhouse.plans.reports.uploads import daily_uploads
 from shutterhouse.schemas.operational import MEDIAFILES, TAG_LINKS, TAGS
@@ -174,3 +176,40 @@ def test_planted_themes_are_kept_apart(spark):
         hobbies_in[theme].add(name.split()[0])
     assert hobbies_in.pop(None) == {"loner"}
     assert all(len(mixed) == 1 for mixed in hobbies_in.values())
+
+
+def test_further_starts_of_the_theme_model_take_no_further_jobs(spark, monkeypatch):
+    rows = [(3 * user + n, user, f"name {user % 2 + n}") for user in range(20) for n in range(3)]
+    tags = small_frame(spark, rows, "id long, user_id long, name string")
+    context = spark.sparkContext
+
+    def jobs_with(starts):
+        monkeypatch.setattr(themes, "_STARTS", starts)
+        context.setLocalProperty("spark.jobGroup.id", f"{starts} starts")
+        try:
+            themes.tag_themes(tags, table_frame(spark, TAG_LINKS, []), themes=2, width=16)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{starts} starts"))
+
+    assert jobs_with(3) - jobs_with(1) < themes._PASSES
+
+
+def test_baskets_inferred_in_lots_agree_with_mllib(spark):
+    chance, width = random.Random(0), 60
+    held = [chance.sample(range(n % 3, width, 3), chance.randint(1, 19)) for n in range(200)]
+    rows = [(n, slots, [float(s in slots) for s in range(width)]) for n, slots in enumerate(held)]
+    baskets = small_frame(spark, rows, "id long, slots array<long>, flags array<double>")
+    vectors = baskets.select("id", array_to_vector("flags").alias("features")).coalesce(1)
+    known = LDA(k=3, seed=1, maxIter=10, subsamplingRate=1.0, learningOffset=1.0)
+    known = known.setTopicConcentration(0.01).fit(vectors)
+    weights, prior = known.topicsMatrix().toArray().T, known.estimatedDocConcentration().toArray()
+    model, baskets = topics.TopicModel(weights, prior), baskets.drop("flags")
+
+    expected = known.transform(vectors).select("id", vector_to_array("topicDistribution"))
+    found, expected = (dict(rows_of(f)) for f in (topics.mixtures(baskets, model), expected))
+    assert found == {n: pytest.approx(mixture, abs=0.01) for n, mixture in expected.items()}
+    learned = topics.fit(baskets, 3, width, passes=10, seeds=[1, 2, 3])
+    of_known, of_learned = topics.log_likelihoods(baskets, [model, learned])
+    assert of_known == pytest.approx(known.logLikelihood(vectors), rel=1e-4)
+    assert of_learned >= 1.01 * of_known
