@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shutterhouse.errors import ConstraintError, LoadStopped
-from shutterhouse.frames import union_all
+from shutterhouse.errors import LoadStopped
+from shutterhouse.frames import run_together, union_all
 from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.operators.integrity import check_unique
 from shutterhouse.plans.quality.audit import audit_tables, report_violations
-from shutterhouse.plans.warehouse import corrections, erasure, views
+from shutterhouse.plans.warehouse import corrections, erasure, row_ids, views
 from shutterhouse.plans.warehouse.run import load_tables, open_sources, rebuild, run_warehouse
 from shutterhouse.schemas.collections import ALBUM, TAG
 from shutterhouse.schemas.logs import LOAD_LOG
@@ -41,7 +42,7 @@ from shutterhouse.schemas.warehouse import (
 from shutterhouse.sources import staging
 from shutterhouse.sources.extracts import EXTRACT_DATE, ExtractArchive, dataset_path
 from shutterhouse.sources.store import Store
-from shutterhouse.workspace import materialize, scratch_space
+from shutterhouse.workspace import scratch_space
 
 # The first day that a restatement recounts, unless the caller says otherwise.
 DEFAULT_RESTATE_FROM = date(2020, 2, 1)
@@ -158,24 +159,18 @@ def load_fact_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each fact row with the run date that added it, the id it got then and the id it has in
     the end. Only tagging events, which a rerun replaces, get new ones.
     """
-    warehouse, added = Store.fresh(spark, "warehouse"), []
+    warehouse, loads = Store.fresh(spark, "warehouse"), {fact: {} for fact in FACTS}
     archive = open_sources(spark, data_dir, *WAREHOUSE_TABLES)
     for extract in archive:
-        marks = F.create_map(*(F.lit(x) for f in FACTS for x in (f.name, warehouse[f].highest())))
         run_warehouse(extract.tables, warehouse.root, extract.date, audit=False)
-        new = views.fact_ids(warehouse).where(F.col("id") > marks[F.col("table_name")])
-        added.append(new.withColumn("loaded_on", F.lit(extract.date)))
+        for fact in FACTS:
+            loads[fact][extract.date] = warehouse[fact].last_commit()
     for extract in list(archive)[-1:]:
         run_warehouse(extract.tables, warehouse.root, extract.date, audit=False)
 
-    final = materialize(views.fact_ids(warehouse), "fact-ids")
-    if clash := check_unique(final, ["table_name", "id"]).first():
-        raise ConstraintError(f"Several rows of {clash.table_name} have the id {clash.id}.")
-    first = union_all(added or [final.withColumn("loaded_on", F.col("full_date"))])
-    row = ["table_name", "full_date", "source_id", "other_id"]
-    return final.join(first.withColumnRenamed("id", "first_id"), row, "left").select(
-        *row, "loaded_on", "first_id", "id"
-    )
+    run_together(spark, [partial(row_ids.require_unique_ids, warehouse[fact]) for fact in FACTS])
+    traced = {fact: row_ids.with_first_ids(warehouse[fact], loads[fact]) for fact in FACTS}
+    return views.fact_subjects(warehouse, traced, "loaded_on", "first_id", "id")
 
 
 def rerun_tagging_day(spark: SparkSession, data_dir: str) -> DataFrame:

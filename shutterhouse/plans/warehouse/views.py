@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from shutterhouse.operators.calendar import with_full_date
 from shutterhouse.plans.warehouse.dimensions import keys_of
 from shutterhouse.schemas.collections import Collection
 from shutterhouse.schemas.operational import PREFERENCE_FLAGS
+from shutterhouse.schemas.table import Table
 from shutterhouse.schemas.warehouse import (
     ACTIVITY_MEASURES,
     ALBUM_MEASURES,
@@ -23,6 +26,7 @@ from shutterhouse.schemas.warehouse import (
     FACT_DUPLICATES,
     FACT_MEDIAFILE_ACTIVITY,
     FACT_TAGGING_ACTIVITY,
+    FACTS,
     TAG_BRIDGE,
     VALIDITY_COLUMNS,
 )
@@ -89,45 +93,36 @@ def mediafile_activity(warehouse: Store, *also: str) -> DataFrame:
 
 def duplicate_pairs(warehouse: Store, *also: str) -> DataFrame:
     """Return the duplicate pairs that stood on each run date, the smaller file id first."""
-    fact = resolve_keys(warehouse.read(FACT_DUPLICATES), warehouse)
-    files = warehouse.read(DIM_MEDIAFILE)
-    for side in (1, 2):
-        ids = files.selectExpr(f"id AS mediafile{side}_key", f"mediafile_id AS file_{side}")
-        fact = fact.join(ids, f"mediafile{side}_key")
-    return fact.select(
-        "full_date",
-        F.least("file_1", "file_2").alias("mediafile_1_id"),
-        F.greatest("file_1", "file_2").alias("mediafile_2_id"),
-        "user_id",
-        "duplicate_pair_count",
-        *also,
+    return _resolve_pairs(warehouse.read(FACT_DUPLICATES), warehouse).select(
+        "full_date", "mediafile_1_id", "mediafile_2_id", "user_id", "duplicate_pair_count", *also
     )
 
 
 def tagging_events(warehouse: Store, *also: str) -> DataFrame:
     """Return the tagging events, each with the day on which its version of the link started."""
-    versions = warehouse.read(TAG_BRIDGE).selectExpr(
-        "id AS bridge_tag_key", "mediafile_key", "tag_key", "start_date AS version_start"
-    )
-    events = warehouse.read(FACT_TAGGING_ACTIVITY).join(versions, "bridge_tag_key")
-    return resolve_keys(events, warehouse).select(
+    return _resolve_events(warehouse.read(FACT_TAGGING_ACTIVITY), warehouse).select(
         "full_date", "mediafile_id", "tag_id", "event_type", "version_start", "event_count", *also
     )
 
 
 def fact_ids(warehouse: Store) -> DataFrame:
     """Return the `id` of every fact row, with its day and the source ids that it is about."""
+    return fact_subjects(warehouse, warehouse.read_all(FACTS), "id")
+
+
+def fact_subjects(warehouse: Store, facts: Mapping[Table, DataFrame], *also: str) -> DataFrame:
+    """Stack rows of the facts under their day and the source ids that they are about."""
     subjects = {
-        FACT_ALBUM_STATS: (album_stats, "album_id", "0L"),
-        FACT_MEDIAFILE_ACTIVITY: (mediafile_activity, "user_id", "0L"),
-        FACT_DUPLICATES: (duplicate_pairs, "mediafile_1_id", "mediafile_2_id"),
-        FACT_TAGGING_ACTIVITY: (tagging_events, "mediafile_id", "tag_id"),
+        FACT_ALBUM_STATS: (resolve_keys, "album_id", "0L"),
+        FACT_MEDIAFILE_ACTIVITY: (resolve_keys, "user_id", "0L"),
+        FACT_DUPLICATES: (_resolve_pairs, "mediafile_1_id", "mediafile_2_id"),
+        FACT_TAGGING_ACTIVITY: (_resolve_events, "mediafile_id", "tag_id"),
     }
     return union_all(
-        view(warehouse, "id")
-        .selectExpr(f"'{fact.name}'", "full_date", *ids, "id")
-        .toDF("table_name", "full_date", "source_id", "other_id", "id")
-        for fact, (view, *ids) in subjects.items()
+        resolve(facts[fact], warehouse)
+        .selectExpr(f"'{fact.name}'", "full_date", *ids, *also)
+        .toDF("table_name", "full_date", "source_id", "other_id", *also)
+        for fact, (resolve, *ids) in subjects.items()
     )
 
 
@@ -143,3 +138,20 @@ def control_totals(warehouse: Store) -> DataFrame:
     return with_full_date(totals, warehouse.read(DIM_DATE)).select(
         "table_name", "full_date", "row_count", "measure_total"
     )
+
+
+def _resolve_pairs(rows: DataFrame, warehouse: Store) -> DataFrame:
+    rows, files = resolve_keys(rows, warehouse), warehouse.read(DIM_MEDIAFILE)
+    for side in (1, 2):
+        ids = files.selectExpr(f"id AS mediafile{side}_key", f"mediafile_id AS file_{side}")
+        rows = rows.join(ids, f"mediafile{side}_key")
+    return rows.selectExpr(
+        "*", "least(file_1, file_2) AS mediafile_1_id", "greatest(file_1, file_2) AS mediafile_2_id"
+    )
+
+
+def _resolve_events(rows: DataFrame, warehouse: Store) -> DataFrame:
+    versions = warehouse.read(TAG_BRIDGE).selectExpr(
+        "id AS bridge_tag_key", "mediafile_key", "tag_key", "start_date AS version_start"
+    )
+    return resolve_keys(rows.join(versions, "bridge_tag_key"), warehouse)

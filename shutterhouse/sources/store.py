@@ -102,6 +102,10 @@ class StoredTable:
         folders = self.last_commit().folders
         return self._read([folder for folder in folders if _slice_of(folder) in wanted])
 
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """Return the rows in some folders of this or an earlier commit."""
+        return self._read(sorted(folders))
+
     def read_last_write(self) -> DataFrame:
         """Return only the rows that the last commit wrote."""
         commit = self.last_commit()

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shutterhouse.errors import RunOrderError
+from shutterhouse.errors import ConstraintError, RunOrderError
 from shutterhouse.operators.audit import find_violations
 from shutterhouse.operators.calendar import DaySpan
 from shutterhouse.plans.reports.warehouse import user_overview
-from shutterhouse.plans.warehouse import corrections, erasure, facts, jobs, sql, views
+from shutterhouse.plans.warehouse import corrections, erasure, facts, jobs, row_ids, sql, views
 from shutterhouse.plans.warehouse.run import load_tables, run_warehouse
 from shutterhouse.schemas.collections import ALBUM
 from shutterhouse.schemas.logs import LOAD_LOG, VIOLATIONS
@@ -35,7 +35,7 @@ from shutterhouse.schemas.warehouse import (
 from shutterhouse.sources.store import Store, StoredTable
 from shutterhouse.workspace import scratch_space
 from tests.gallery import EPOCH, FIFTH, FILES, FOURTH, ROWS, SECOND, THIRD, source
-from tests.helpers import JOB_FAILURE, rows_of, run_sql, utc
+from tests.helpers import JOB_FAILURE, plan_of, rows_of, run_sql, table_frame, utc
 
 FLIPPED = {PREFERENCES: [(9, 1, False, False)]}
 
@@ -215,6 +215,37 @@ def test_fact_rows_keep_their_ids(spark, sample_dir):
         assert (rows.id > rows.first_id.max())[rerun].all()
 
 
+def test_fact_days_that_were_written_once_are_traced_without_a_shuffle(spark, empty):
+    stored, loads = empty[FACT_MEDIAFILE_ACTIVITY], {}
+    for number, run_date in enumerate((SECOND, THIRD), start=1):
+        stored.append(table_frame(spark, stored.table, [(number, number, 7, 0, 0, 0)]))
+        loads[run_date] = stored.last_commit()
+    traced = row_ids.with_first_ids(stored, loads)
+    assert "Exchange" not in plan_of(traced) and plan_of(traced).count("FileScan") == 2
+    assert rows_of(traced, "loaded_on", "first_id", "id") == [(SECOND, 1, 1), (THIRD, 2, 2)]
+
+
+def test_ids_that_a_rewrite_changed_or_repeated_are_noticed(spark, empty):
+    stored = empty[FACT_DUPLICATES]
+
+    def write_day(*ids):
+        rows = [(id_, 1, 1, 1, other, 1) for other, id_ in enumerate(ids, start=2)]
+        action = F.expr(f"if(id > {stored.highest()}, 'inserted', 'kept') AS action")
+        stored.replace_slices(table_frame(spark, stored.table, rows).select("*", action), [1])
+        return stored.last_commit()
+
+    def traced():
+        columns = ("mediafile2_key", "loaded_on", "first_id", "id")
+        return rows_of(row_ids.with_first_ids(stored, loads), *columns)
+
+    loads = {SECOND: write_day(1), THIRD: write_day(1, 2)}
+    assert traced() == [(2, SECOND, 1, 1), (3, THIRD, 2, 2)]
+    write_day(1, 9, 9)
+    assert traced() == [(2, SECOND, 1, 1), (3, THIRD, 2, 9), (4, None, None, 9)]
+    with pytest.raises(ConstraintError, match="have the id 9"):
+        row_ids.require_unique_ids(stored)
+
+
 def text_in_files(folder):
     tables = (pq.ParquetFile(path).read() for path in Path(folder).rglob("*.parquet"))
     return "".join(str(table.to_pylist()) for table in tables)
