@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import empty_frame, union_all
@@ -45,11 +45,23 @@ class _KeyCheck:
 
     def entry(self, slots: list[str], holders: int) -> str:
         """Write as SQL the value to check, under all `slots`. A key with a null has no `check`."""
-        applies = " AND ".join([f"({self.among})", *(f"{c} IS NOT NULL" for c in self.columns)])
         own = {slot: name for name, slot in self.slots.items()}
         values = (f"CAST({own.get(s, 'NULL')} AS {s.rpartition('_')[0]}) AS {s}" for s in slots)
-        check = f"if({applies}, {self.number}, NULL) AS check"
-        return f"struct({check}, {', '.join(values)}, {holders} AS holders)"
+        return f"struct({self._tag}, {', '.join(values)}, {holders} AS holders)"
+
+    def brief_entry(self, holders: int) -> str:
+        """Write as SQL the value to check as one `number`: an id itself, or else a hash."""
+        number = self.columns[0] if self.is_id else f"xxhash64({', '.join(self.columns)})"
+        return f"struct({self._tag}, CAST({number} AS bigint) AS number, {holders} AS holders)"
+
+    @property
+    def is_id(self) -> bool:
+        return [self.table.columns[name] for name in self.columns] == ["bigint"]
+
+    @property
+    def _tag(self) -> str:
+        applies = " AND ".join([f"({self.among})", *(f"{c} IS NOT NULL" for c in self.columns)])
+        return f"if({applies}, {self.number}, NULL) AS check"
 
 
 def find_violations(
@@ -63,9 +75,9 @@ def find_violations(
     All rows that share a unique value offend. Of the tables `with_sound_rows`, which are known to
     lack no value and break no rule, only the keys are read.
 
-    One scan of each table's key columns and one aggregation check all unique and foreign keys.
-    Whole rows are only joined to the bad values of the checks that have any, so a sound table is
-    scanned but never shuffled in full.
+    One scan of each table's key columns and one aggregation clear the unique and foreign keys that
+    hold. Only the others are counted value by value, and whole rows are only joined to their bad
+    values, so a sound table is scanned but never shuffled in full.
     """
     numbers = count()
     unique = [_KeyCheck(next(numbers), t, k.columns, k.among) for t in tables for k in t.unique]
@@ -75,27 +87,67 @@ def find_violations(
         for table in tables
         for key in table.foreign_keys
     ]
-    bad_keys = _bad_keys([*unique, *foreign], tables, parents or {})
-    bad_keys, failed_numbers = materialize_observing(bad_keys, "bad-keys", F.collect_set("check"))
-    failed = [check for check in (*unique, *foreign) if check.number in failed_numbers]
+    spark, failed = next(iter(tables.values())).sparkSession, []
+    bad_keys = empty_frame(spark, "check int")
+    if doubted := _doubted([*unique, *foreign], tables, parents or {}):
+        bad_keys, failed_numbers = materialize_observing(
+            _bad_keys(doubted, tables, parents or {}), "bad-keys", F.collect_set("check")
+        )
+        failed = [check for check in doubted if check.number in failed_numbers]
     suspects = {t for t in tables if t not in with_sound_rows} | {check.table for check in failed}
     found = [
         _offending_rows(table, rows, [check for check in failed if check.table is table], bad_keys)
         for table, rows in tables.items()
         if table in suspects
     ]
-    offending = union_all(found or [empty_frame(bad_keys.sparkSession, _OFFENDING_DDL)])
+    offending = union_all(found or [empty_frame(spark, _OFFENDING_DDL)])
     kinds = F.transform("checks", lambda check: F.substring_index(check, "(", 1))
     return offending.select(
         "table_name", F.array_distinct(kinds).alias("kinds"), "checks", "record"
     )
 
 
+def _doubted(
+    checks: list[_KeyCheck], tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
+) -> list[_KeyCheck]:
+    """Return all checks that fail, and hardly any other.
+
+    Each number sets one bit of a word, so up to 64 neighbouring ids are shuffled as one row. Equal
+    hashes can only cast doubt on a unique key; as they could hide an orphan, they clear no other.
+    """
+    numbers = _entries(checks, tables, parents, _KeyCheck.brief_entry)
+    bits = numbers.selectExpr(
+        "check", "holders", "number >> 6 AS word", "shiftleft(1L, int(number & 63)) AS bit"
+    )
+    words = bits.groupBy("check", "word").agg(
+        F.expr("bit_or(bit) AS seen"),
+        F.expr("bit_or(bit * holders) AS held"),
+        F.expr("sum(holders) AS holders"),
+    )
+    orphaned, repeated = F.expr("seen <> held"), F.expr("holders > bit_count(held)")
+    failing = words.where(F.when(_is_reference(checks), orphaned).otherwise(repeated))
+    found = {number for (number,) in failing.select("check").distinct().collect()}
+    return [c for c in checks if c.number in found or (c.parent and not c.is_id)]
+
+
 def _bad_keys(
     checks: list[_KeyCheck], tables: Mapping[Table, DataFrame], parents: Mapping[Table, DataFrame]
 ) -> DataFrame:
     """Count each value's holders: a unique key may have only one, and a foreign key needs one."""
     slots = sorted({slot for check in checks for slot in check.slots.values()})
+    values = _entries(checks, tables, parents, lambda check, holders: check.entry(slots, holders))
+    counted = values.groupBy("check", *slots).agg(F.sum("holders").alias("holders"))
+    holders = F.col("holders")
+    return counted.where(F.when(_is_reference(checks), holders == 0).otherwise(holders > 1))
+
+
+def _entries(
+    checks: list[_KeyCheck],
+    tables: Mapping[Table, DataFrame],
+    parents: Mapping[Table, DataFrame],
+    entry: Callable[[_KeyCheck, int], str],
+) -> DataFrame:
+    """Return the `entry` of every checked key and parent id, from one scan of each table."""
     ids = {c.parent: _KeyCheck(c.number, c.parent, ("id",)) for c in checks if c.parent}
     scans = [(parents[table], [ids[table]]) for table in ids if table in parents]
     for table, rows in tables.items():
@@ -103,13 +155,14 @@ def _bad_keys(
         scans.append((rows, [check for check in checks if check.table is table] + as_parent))
 
     def entries(rows: DataFrame, own: list[_KeyCheck]) -> DataFrame:
-        listed = ", ".join(check.entry(slots, holders=int(not check.parent)) for check in own)
+        listed = ", ".join(entry(check, int(not check.parent)) for check in own)
         return rows.selectExpr(f"inline(array({listed}))")
 
-    values = union_all(entries(rows, own) for rows, own in scans if own).where("check IS NOT NULL")
-    counted = values.groupBy("check", *slots).agg(F.sum("holders").alias("holders"))
-    is_reference, holders = F.col("check").isin([c.number for c in ids.values()]), F.col("holders")
-    return counted.where(F.when(is_reference, holders == 0).otherwise(holders > 1))
+    return union_all(entries(rows, own) for rows, own in scans if own).where("check IS NOT NULL")
+
+
+def _is_reference(checks: list[_KeyCheck]) -> Column:
+    return F.col("check").isin([check.number for check in checks if check.parent])
 
 
 def _offending_rows(

@@ -47,12 +47,23 @@ def stored_id_floors(store: Store) -> dict[Table, int]:
 
 def scanned_id_floors(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
     """Return the id floors of any operational tables, from one scan of their id columns."""
-    ids = union_all(
-        rows.unpivot(F.lit(table.name).alias("table_name"), table.id_columns, "column", "value")
-        for table, rows in tables.items()
-    )
-    found = ids.groupBy("table_name", "column").max("value").collect()
-    return id_floors({t: {c: value for name, c, value in found if name == t.name} for t in tables})
+
+    def maxima(table: Table, rows: DataFrame) -> DataFrame:
+        entries = ", ".join(f"'{name}', CAST(max({name}) AS bigint)" for name in table.id_columns)
+        highest = f"map_filter(map({entries}), (name, value) -> value IS NOT NULL) AS highest"
+        return rows.selectExpr(f"'{table.name}' AS table_name", highest)
+
+    found = dict(union_all(maxima(table, rows) for table, rows in tables.items()).collect())
+    return id_floors({table: found[table.name] for table in tables})
+
+
+def join_on_url(rows: DataFrame, other: DataFrame, url: str = URL, how: str = "inner") -> DataFrame:
+    """Join on equal URLs, with their hash as the leading key.
+
+    Spark sorts quickly only by a key's first eight bytes, and URLs all begin alike.
+    """
+    left, right = (side.withColumn("_url_hash", F.xxhash64(url)) for side in (rows, other))
+    return left.join(right, ["_url_hash", url], how).drop("_url_hash")
 
 
 def ingest_users(users: DataFrame, valid: DataFrame, ids_above: int | None = None) -> DataFrame:
@@ -97,7 +108,7 @@ def listed_names(
     URLs are resolved before the lists are split, so each long URL is shuffled only once.
     """
     files = mediafiles.selectExpr(URL, "id AS mediafile_id", "user_id")
-    return parse_lists(feed.join(files, URL).drop(URL), collections)
+    return parse_lists(join_on_url(feed, files).drop(URL), collections)
 
 
 def ingest_collections(
@@ -138,7 +149,7 @@ def ingest_duplicate_pairs(
     """Store each reported pair of known files once, the smaller file id first."""
     for side in (1, 2):
         files = mediafiles.selectExpr(f"{URL} AS {URL}_{side}", f"id AS file_{side}")
-        pairs = pairs.join(files, f"{URL}_{side}")
+        pairs = join_on_url(pairs, files, f"{URL}_{side}")
     ordered = pairs.select(
         F.least("file_1", "file_2").alias("mediafile_1_id"),
         F.greatest("file_1", "file_2").alias("mediafile_2_id"),

@@ -197,7 +197,7 @@ class _Import:
         """The stored files are narrowed first, so a small delivery only scans them."""
         valid, users = self.valid[MEDIAFILE_FEED], self.store.read(USERS)
         urls = valid.select(merges.URL).distinct()
-        named = self.store.read(MEDIAFILES).join(urls, merges.URL, "left_semi")
+        named = merges.join_on_url(self.store.read(MEDIAFILES), urls, how="left_semi")
         files = merges.ingest_mediafiles(named, valid, users, self.floors[MEDIAFILES])
         self.store[MEDIAFILES].append(files)
 

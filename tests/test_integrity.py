@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shutterhouse.frames import small_frame
-from shutterhouse.operators import integrity
+from shutterhouse.operators import audit, integrity
 from shutterhouse.operators.audit import find_violations
 from shutterhouse.operators.deletes import cascade_delete
 from shutterhouse.plans.quality.audit import audit_tables
@@ -86,6 +86,24 @@ def test_an_audit_finds_each_planted_fault(spark, tmp_path):
     ]
 
 
+def test_an_audit_counts_only_the_failing_keys_value_by_value(spark, monkeypatch):
+    ids = [-(1 << 63), -1, 0, 63, 64, (1 << 63) - 1]
+    users = [(id_, f"{id_}@x.test", "Ann") for id_ in ids]
+    flags = [(id_, user, True, True) for id_, user in [*zip(ids, ids), (63, 62), (65, 127)]]
+    tables = {t: table_frame(spark, t, rows) for t, rows in ((USERS, users), (PREFERENCES, flags))}
+    counted, count = [], audit._bad_keys
+    monkeypatch.setattr(
+        audit, "_bad_keys", lambda checks, *rest: counted.extend(checks) or count(checks, *rest)
+    )
+    assert rows_of(find_violations(tables), "checks") == [
+        (["reference(user_id)"],),
+        (["unique(id)"],),
+        (["unique(id)", "reference(user_id)"],),
+    ]
+    keys = [(check.table, *check.columns) for check in counted]
+    assert keys == [(PREFERENCES, "id"), (PREFERENCES, "user_id")]
+
+
 @pytest.fixture
 def library(spark):
     rows = {

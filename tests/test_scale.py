@@ -11,6 +11,7 @@ from shutterhouse.operators.skew import group_size, splittable, with_group_total
 from shutterhouse.operators.snapshots import totals_on
 from shutterhouse.operators.versions import scd2_membership
 from shutterhouse.plans.history import jobs as history
+from shutterhouse.plans.ingest import merges
 from shutterhouse.plans.quality import jobs as quality
 from shutterhouse.plans.reports import jobs as reports
 from shutterhouse.plans.warehouse.dimensions import collection_members
@@ -123,6 +124,14 @@ def test_totals_on_distant_dates_make_no_days_in_between(spark):
     assert rows_of(totals) == list(zip(dates, [0, 20_000]))
 
 
+def test_urls_are_sorted_by_their_hash_to_be_joined(latest):
+    files = latest[MEDIAFILES]
+    lists = files.selectExpr(merges.URL, "'Trip' AS album_names", "'' AS tag_names")
+    listed = merges.listed_names(lists, files)
+    assert "SortMergeJoin [_url_hash" in plan_of(listed)
+    assert rows_of(listed, "mediafile_id") == rows_of(files, "id")
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["user_id"], ["name"], 3))
     assert "Partial" in plan[plan.index("Exchange") :]
